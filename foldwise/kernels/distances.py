@@ -19,12 +19,18 @@ class Euclidean:
     def cost(difference: np.ndarray) -> np.ndarray:
         return difference * difference
 
+    @staticmethod
+    def encode_queries(queries: np.ndarray) -> np.ndarray:
+        return np.column_stack([-2 * queries, np.vecdot(queries, queries), np.ones(len(queries))])
+
+    @staticmethod
+    def encode_points(points: np.ndarray) -> np.ndarray:
+        return np.column_stack([points, np.ones(len(points)), np.vecdot(points, points)])
+
     @staticmethod
     def screen(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Every pair's distance from one matrix product, right only to within ``widen``."""
-        left = np.column_stack([-2 * queries, np.vecdot(queries, queries), np.ones(len(queries))])
-        right = np.column_stack([points, np.ones(len(points)), np.vecdot(points, points)])
-        return left @ right.T
+        """The distances between encoded queries and points from one matrix product, right to within ``widen``."""
+        return queries @ points.T
 
     @staticmethod
     def widen(radius: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -49,13 +55,22 @@ class Mismatches:
     def cost(difference: np.ndarray) -> np.ndarray:
         return (difference != 0).astype(np.float64)
 
+    @staticmethod
+    def encode_queries(queries: np.ndarray) -> np.ndarray:
+        return queries
+
+    @staticmethod
+    def encode_points(points: np.ndarray) -> np.ndarray:
+        return np.column_stack([points, np.linspace(0, 0.5, len(points))])
+
     @staticmethod
     def screen(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Every pair's distance, plus a fraction that already breaks the many ties in the order of ``points``."""
-        counts = np.zeros((len(queries), len(points)), np.min_scalar_type(points.shape[1]))
-        for wanted, present in zip(queries.T, np.ascontiguousarray(points.T)):
+        """The distances, each plus a fraction that breaks the many ties in the order that the points were encoded."""
+        *codes, fractions = np.ascontiguousarray(points.T)
+        counts = np.zeros((len(queries), len(points)), np.min_scalar_type(len(codes)))
+        for wanted, present in zip(queries.T, codes):
             counts += wanted[:, None] != present
-        return counts + np.linspace(0, 0.5, len(points))
+        return counts + fractions
 
     @staticmethod
     def widen(radius: np.ndarray, queries: np.ndarray) -> np.ndarray:

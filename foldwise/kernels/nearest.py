@@ -1,6 +1,6 @@
 """Nearest neighbours within one cell of bounded size, and merging the answers of several cells."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +11,11 @@ from foldwise.kernels.arrow import to_matrix
 from foldwise.kernels.distances import Metric
 from foldwise.kernels.regions import Regions
 
-BLOCK_QUERIES = 64
-LEAF_ROWS = 96
-# Below this many rows, comparing with all of them is cheaper than deciding which to skip.
-SCAN_ROWS = 1500
+LEAF_ROWS = 128
+# Bounds on the queries and matches that are worked on together, and on the pairs of one matrix product.
+BLOCK_QUERIES = 2**12
+BLOCK_MATCHES = 2**16
+TILE_PAIRS = 2**15
 # Distances that agree in this many bits tie, so that rounding cannot separate equally distant rows.
 DISTANCE_BITS = 42
 
@@ -45,7 +46,13 @@ class Matches:
         return Matches(self.counts[mask], self.distances[chosen], self.ids[chosen], self.targets[chosen])
 
     def first(self, k: int) -> "Matches":
-        return self.keep(np.arange(len(self.ids)) - np.repeat(self.starts, self.counts) < k)
+        return self.keep(_places_in_runs(self.counts) < k)
+
+    def repeat(self, copies: np.ndarray) -> "Matches":
+        """Each query's list as many times as the query has copies."""
+        counts = np.repeat(self.counts, copies)
+        places = np.repeat(np.repeat(self.starts, copies), counts) + _places_in_runs(counts)
+        return Matches(counts, self.distances[places], self.ids[places], self.targets.take(places, axis=0))
 
     def radius(self, k: int) -> np.ndarray:
         """Each query's k-th distance; infinite if it has fewer neighbours."""
@@ -85,83 +92,84 @@ class Cell:
     def __init__(self, rows: pa.Table, k: int, metric: Metric):
         rows = rows.sort_by("id")
         points = to_matrix(rows["features"])
-        useful = _first_copies(points, k)
+        # A point with k equal ones before it is nobody's neighbour.
+        order, copies = group_copies(points)
+        useful = np.sort(order[_places_in_runs(copies) < k])
+        points = points[useful]
         self.k, self.metric = k, metric
         self.ids = np.asarray(rows["id"], np.int64)[useful]
         self.targets = to_matrix(rows["targets"])[useful]
-        points = points[useful]
-        depth = (len(points) // LEAF_ROWS).bit_length() - 1 if len(points) > max(SCAN_ROWS, 8 * k) else 0
-        self.regions = Regions.fit(points, depth, metric)
-        self.leaf = self.regions.locate(points)
-        self.by_leaf = np.argsort(self.leaf, kind="stable")
-        self.leaf_starts = np.searchsorted(self.leaf[self.by_leaf], np.arange(self.regions.count + 1))
-        self.centred = points - self.regions.origin
         self.columns = np.ascontiguousarray(points.T)
+        self.regions = Regions.fit(points, (len(points) // max(LEAF_ROWS, 2 * k) // 2).bit_length(), metric)
+        encoded = metric.encode_points(points - self.regions.origin)
+        self.leaves = {leaf: (members, encoded[members]) for leaf, members in _grouped(self.regions.locate(points))}
 
     def search(
         self, queries: np.ndarray, radius: np.ndarray | None = None, reach: float = 1.0
     ) -> Iterator[tuple[np.ndarray, Matches]]:
-        """Blocks of query positions, with their k nearest rows within ``radius``.
+        """Blocks of query positions, with their k nearest rows within ``radius``. Equal queries are searched once.
 
         Rows are looked for in the leaves within ``reach`` times that radius, so a reach below 1 may miss some.
         """
-        homes = self.regions.locate(queries)
-        shift = self._neighbourhood_shift()
-        if radius is None:
-            radius = self._first_radius(queries, homes >> shift, shift)
-        # Neighbouring queries share their candidates. One that needs far more would slow down its whole block.
-        far = radius > 4 * np.median(radius)
-        for group in (np.flatnonzero(~far), np.flatnonzero(far)):
-            for block in _blocks(group[np.argsort(homes[group], kind="stable")]):
-                wanted = self.regions.touched(queries[block], radius[block] * self.metric.cost(np.float64(reach)))
-                wanted = wanted.any(axis=0)
-                if reach < 1:
-                    wanted |= np.isin(np.arange(self.regions.count) >> shift, homes[block] >> shift)
-                yield block, self._nearest(queries[block], np.flatnonzero(wanted[self.leaf]), radius[block])
-
-    def _neighbourhood_shift(self) -> int:
-        """How many levels above the leaves a node can be expected to hold twice k rows."""
-        return min(self.regions.count - 1, max(1, 2 * self.k * self.regions.count // len(self.ids))).bit_length()
-
-    def _first_radius(self, queries: np.ndarray, nodes: np.ndarray, shift: int) -> np.ndarray:
-        """An upper bound on each query's k-th distance, from the rows in its own node."""
-        radius = np.full(len(queries), np.inf)
-        if self.regions.count == 1:
-            return radius
-        for node in np.unique(nodes):
-            rows = self.by_leaf[self.leaf_starts[node << shift] : self.leaf_starts[(node + 1) << shift]]
-            if len(rows) >= self.k:
-                for block in _blocks(np.flatnonzero(nodes == node)):
-                    centred = queries[block] - self.regions.origin
-                    kth = self._kth(self.metric.screen(centred, self.centred[rows]))
-                    radius[block] = np.floor(kth) if self.metric.mostly_copies else self.metric.widen(kth, centred)
-        return radius
-
-    def _nearest(self, queries: np.ndarray, rows: np.ndarray, radius: np.ndarray) -> Matches:
-        """Screen ``rows`` quickly, then measure and order the few that can be among the nearest."""
+        size = int(np.clip(BLOCK_MATCHES // self.k, 1, BLOCK_QUERIES))
+        by_home = np.argsort(self.regions.locate(queries), kind="stable")
+        blocks = np.split(by_home, range(size, len(queries), size))
+        while blocks:
+            block = blocks.pop()
+            order, copies = group_copies(queries[block])
+            distinct = block[order[np.cumsum(copies) - copies]]
+            pairs = self._screen(queries[distinct], None if radius is None else radius[distinct], reach)
+            if pairs is None:
+                blocks += np.array_split(block, 2)
+                continue
+            matches = self._nearest(queries[distinct], *pairs)
+            yield block[order], matches if len(distinct) == len(block) else matches.repeat(copies)
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _screen(self, queries: np.ndarray, radius: np.ndarray | None, reach: float) -> tuple | None:
+        """The pairs of a query and a row that can be among the nearest, by quick and slightly inexact distances.
+
+        None if so many distances tie that the queries must be taken fewer at a time.
+        """
         centred = queries - self.regions.origin
-        screened = self.metric.screen(centred, self.centred[rows])
-        limit = self.metric.widen(radius, centred)
-        if len(rows) > self.k:
-            limit = np.fmin(limit, self.metric.widen(self._kth(screened), centred))
-        owners, columns = np.divmod(np.flatnonzero(~(screened > limit[:, None])), max(len(rows), 1))
-        close = rows[columns]
-        distances = np.zeros(len(close))
+        encoded = self.metric.encode_queries(centred)
+        if radius is None:
+            radius = np.full(len(queries), np.inf)
+            for leaf, residents in _grouped(self.regions.locate(queries)):
+                if leaf in self.leaves and len(self.leaves[leaf][0]) >= self.k:
+                    screened = self.metric.screen(encoded[residents], self.leaves[leaf][1])
+                    screened.partition(self.k - 1, axis=1)
+                    radius[residents] = np.fmin(np.abs(screened[:, self.k - 1]), np.inf)
+
+        shortlist = _Shortlist(self.k, radius, lambda tighter: self.metric.widen(tighter, centred))
+        visitors, leaves = self.regions.touched(queries, shortlist.limit * self.metric.cost(np.float64(reach)))
+        for leaf, visits in _grouped(leaves):
+            if leaf in self.leaves:
+                members, points = self.leaves[leaf]
+                for start in range(0, len(visits), tile := 1 + TILE_PAIRS // len(members)):
+                    owners = visitors[visits[start : start + tile]]
+                    shortlist.offer(owners, members, self.metric.screen(encoded[owners], points))
+                    if shortlist.is_stuck and len(queries) > 1:
+                        return None
+        return shortlist.pairs()
+
+    @np.errstate(over="ignore")
+    def _nearest(self, queries: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> Matches:
+        """Measure the screened pairs exactly, and keep the k nearest rows of each query."""
+        counts = np.bincount(owners, minlength=len(queries))
+        distances = np.zeros(len(rows))
         for present, wanted in zip(self.columns, queries.T):
-            distances += self.metric.cost(present[close] - wanted[owners])
+            distances += self.metric.cost(present.take(rows) - wanted.repeat(counts))
         distances = _coarsen(distances)
 
-        counts = np.bincount(owners, minlength=len(queries))
-        filled = np.arange(counts.max()) < counts[:, None]
-        table = np.full(filled.shape, np.inf)
-        table[filled] = distances
-        # The rows are in id order, so a stable sort breaks ties by id.
-        order = np.argsort(table, axis=1, kind="stable")[:, : self.k] + (np.cumsum(counts) - counts)[:, None]
-        best = order[filled[:, : self.k]]
-        return Matches(np.minimum(counts, self.k), distances[best], self.ids[close[best]], self.targets[close[best]])
-
-    def _kth(self, screened: np.ndarray) -> np.ndarray:
-        return np.nan_to_num(np.partition(screened, self.k - 1, axis=1)[:, self.k - 1], nan=np.inf, posinf=np.inf)
+        # The pairs come by query and then by id, so a stable sort of each query's distances breaks ties by id.
+        starts, kept = np.cumsum(counts) - counts, np.minimum(counts, self.k)
+        best = np.zeros((len(queries), kept.max()), np.intp)
+        for count, alike in _grouped(counts):
+            order = np.argsort(distances[starts[alike, None] + np.arange(count)], axis=1, kind="stable")[:, : self.k]
+            best[alike, : order.shape[1]] = starts[alike, None] + order
+        best = best[np.arange(kept.max()) < kept[:, None]]
+        return Matches(kept, distances[best], self.ids[rows[best]], self.targets.take(rows[best], axis=0))
 
 
 class EmptyCell:
@@ -172,19 +180,66 @@ class EmptyCell:
         yield np.arange(len(queries)), nothing
 
 
-def _blocks(positions: np.ndarray) -> Iterator[np.ndarray]:
-    return (positions[start : start + BLOCK_QUERIES] for start in range(0, len(positions), BLOCK_QUERIES))
+class _Shortlist:
+    """Pairs within each query's ``limit``. When they pile up, the limits shrink to the k-th distance seen so far."""
+
+    def __init__(self, k: int, radius: np.ndarray, widen: Callable[[np.ndarray], np.ndarray]):
+        self.k, self.widen, self.limit = k, widen, widen(radius)
+        self.parts = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+        self.added = 0
+
+    @property
+    def is_stuck(self) -> bool:
+        return len(self.parts[0][0]) > 8 * BLOCK_MATCHES
+
+    def offer(self, owners: np.ndarray, rows: np.ndarray, screened: np.ndarray) -> None:
+        within = np.flatnonzero(~(screened > self.limit[owners, None]))
+        whose = within // len(rows)
+        self.parts.append((owners[whose], rows[within - whose * len(rows)], screened.take(within)))
+        self.added += len(within)
+        if self.added > 8 * BLOCK_MATCHES:
+            self._tighten()
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Queries and rows, sorted in that order."""
+        owners, rows, _ = self._tighten()
+        keys = np.sort(owners << 32 | rows)
+        return keys >> 32, keys & 0xFFFFFFFF
+
+    def _tighten(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners, rows, screened = (np.concatenate(column) for column in zip(*self.parts))
+        # Non-negative floats sort as their bits do, so one integer sort orders the pairs by query and distance.
+        keys = np.sort(owners << 32 | np.abs(screened).astype(np.float32).view(np.uint32))
+        counts = np.bincount(owners, minlength=len(self.limit))
+        full, kth = counts >= self.k, np.full(len(counts), np.inf, np.float32)
+        kth[full] = keys[(np.cumsum(counts) - counts)[full] + self.k - 1].astype(np.uint32).view(np.float32)
+        self.limit = np.fmin(self.limit, self.widen(np.nextafter(kth, np.inf).astype(np.float64)))
+        kept = np.flatnonzero(~(screened > self.limit[owners]))
+        self.parts, self.added = [(owners[kept], rows[kept], screened[kept])], 0
+        return self.parts[0]
+
+
+def group_copies(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal points together, earlier ones first, and the length of each run of equal points."""
+    order = np.argsort((points * np.sqrt(np.arange(points.shape[1]) + np.pi)).sum(axis=1), kind="stable")
+    ordered = points[order]
+    starts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
+    return order, np.diff(starts, append=len(points))
+
+
+def _places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """Counts from 0 anew for each run."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small non-negative labels, with the positions at which it stands."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max())), kind="stable")
+    sizes = np.bincount(labels)
+    present = np.flatnonzero(sizes)
+    return zip(present.tolist(), np.split(order, np.cumsum(sizes[present])[:-1]))
 
 
 def _coarsen(distances: np.ndarray) -> np.ndarray:
     dropped = 52 - DISTANCE_BITS
     return ((distances.view(np.int64) + (1 << dropped - 1)) >> dropped << dropped).view(np.float64)
-
-
-def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
-    """Positions of all points but those that have k equal ones before them, which can be nobody's neighbour."""
-    fingerprint = points @ np.sqrt(np.arange(points.shape[1]) + np.pi)
-    order = np.argsort(fingerprint, kind="stable")
-    places = np.arange(len(points))
-    is_new = np.append(True, (points[order[1:]] != points[order[:-1]]).any(axis=1))
-    return np.sort(order[places - np.maximum.accumulate(places * is_new) < k])

@@ -106,7 +106,8 @@ class Backpropagation:
         self.gradient = np.empty(weights.shape, weights.dtype)
         layers, self.slopes = layer_views(weights, widths), layer_views(self.gradient, widths)
         signals = [np.ones((len(weights), rows, units + 1), weights.dtype) for units in widths[1:-1]]
-        self.forward = [(layer, signal, signal[..., :-1]) for layer, signal in zip(layers, signals)]
+        # NumPy takes the maximum of two arrays three times as fast as that of an array and a number.
+        self.forward = [(layer, signal, signal[..., :-1], 0 * signal) for layer, signal in zip(layers, signals)]
         self.last = layers[-1]
         self.backward = [
             (signal.mT, signal[..., :-1], layer[:, :-1].mT, slopes)
@@ -116,9 +117,9 @@ class Backpropagation:
     def __call__(self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
         """The gradient of the rows' losses, each times its share. ``inputs`` end in a column of ones."""
         current = inputs
-        for layer, signal, units in self.forward:
+        for layer, signal, units, zeros in self.forward:
             np.matmul(current, layer, out=units)
-            current = np.maximum(signal, 0, out=signal)
+            current = np.maximum(signal, zeros, out=signal)
         delta = current @ self.last
         self.slope(delta, targets)
         delta *= shares

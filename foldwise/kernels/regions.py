@@ -6,7 +6,8 @@ import numpy as np
 
 from foldwise.kernels.distances import Metric
 
-_AXIS_SAMPLE = 2048
+# How many points decide which way is widest.
+_AXIS_SAMPLE = 512
 
 
 @dataclass(frozen=True)
@@ -35,38 +36,47 @@ class Regions:
             beyond = inside[:, axis[node]] >= threshold[node]
             members[left], members[right] = inside[~beyond], inside[beyond]
             low[left : right + 1], high[left : right + 1] = low[node], high[node]
-            if np.isfinite(threshold[node]):
-                high[left, axis[node]] = threshold[node]
+            high[left, axis[node]] = min(threshold[node], high[node, axis[node]])
             low[right, axis[node]] = threshold[node]
         used, axis = np.unique(axis, return_inverse=True)
-        return cls(metric, origin, basis[:, used], axis, threshold, low[nodes:, used], high[nodes:, used])
+        return cls(metric, origin, basis[:, used], axis, threshold, low[:, used], high[:, used])
 
     @property
-    def count(self) -> int:
-        return len(self.low)
+    def depth(self) -> int:
+        return len(self.axis).bit_length()
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The box of each point."""
         placed, rows = self._place(points), np.arange(len(points))
-        node = np.zeros(len(points), np.intp)
-        for _ in range(self.count.bit_length() - 1):
-            node = 2 * node + 1 + (placed[rows, self.axis[node]] >= self.threshold[node])
-        return node - len(self.axis)
+        nodes = np.zeros(len(points), np.intp)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + 1 + (placed[rows, self.axis[nodes]] >= self.threshold[nodes])
+        return nodes - len(self.axis)
 
     def margins(self, points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
         """For points in the given boxes: a distance that nothing in another box can undercut."""
-        placed = self._place(points)
-        to_walls = np.minimum(placed - self.low[boxes], self.high[boxes] - placed)
+        placed, nodes = self._place(points), boxes + len(self.axis)
+        to_walls = np.minimum(placed - self.low[nodes], self.high[nodes] - placed)
         nearest = self.metric.cost(to_walls).min(axis=1, initial=np.finfo(np.float32).max)
         rounding = self.metric.widen(nearest, points - self.origin) - nearest
         return nearest - rounding
 
-    def touched(self, points: np.ndarray, radius: np.ndarray) -> np.ndarray:
-        """A points-by-boxes mask of the boxes that may hold something within each point's radius."""
-        bounds = np.zeros((len(points), self.count))
-        for place, low, high in zip(self._place(points).T[:, :, None], self.low.T, self.high.T):
-            bounds += self.metric.cost(np.maximum(np.maximum(low - place, place - high), 0))
-        return bounds <= self.metric.widen(radius, points - self.origin)[:, None]
+    def touched(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a point's position and a box that may hold something within that point's radius."""
+        placed, limit = self._place(points), self.metric.widen(radius, points - self.origin)
+        rows = np.arange(len(points))
+        nodes, bounds = np.zeros(len(points), np.intp), np.zeros(len(points))
+        for _ in range(self.depth):
+            axis, threshold = self.axis[nodes], self.threshold[nodes]
+            place = placed[rows, axis]
+            beyond = place >= threshold
+            # The child across the cut is as far away as its parent, except along the axis of the cut.
+            to_parent = place - np.clip(place, self.low[nodes, axis], self.high[nodes, axis])
+            across = bounds - self.metric.cost(to_parent) + self.metric.cost(place - threshold)
+            crosses = np.flatnonzero(~(across > limit[rows]) & np.isfinite(threshold))
+            rows, bounds = np.append(rows, rows[crosses]), np.append(bounds, across[crosses])
+            nodes = np.append(2 * nodes + 1 + beyond, 2 * nodes[crosses] + 2 - beyond[crosses])
+        return rows, nodes - len(self.axis)
 
     def _place(self, points: np.ndarray) -> np.ndarray:
         return (points - self.origin) @ self.basis
@@ -76,8 +86,8 @@ def _even_cut(points: np.ndarray) -> tuple[int, float]:
     """The widest axis and a cut between two different values near its median; infinite if all points are equal."""
     if len(points) < 2:
         return 0, np.inf
-    offsets = points - points[len(points) // 2]
-    axis = int(offsets.var(axis=0).argmax())
+    spread = (points[:: 1 + len(points) // _AXIS_SAMPLE] - points[0]).var(axis=0)
+    axis = int((spread if spread.any() else np.ptp(points, axis=0)).argmax())
     values = np.sort(points[:, axis])
     steps = np.flatnonzero(values[1:] > values[:-1]) + 1
     if not len(steps):

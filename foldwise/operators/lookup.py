@@ -77,17 +77,16 @@ def map_with_context(
     """
     if not context.fits_broadcast:
         return map_beside_context(rows, context.frame, key, prepare, schema)
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(context.frame.toArrow().sort_by(key))
+    shared = context.broadcast
 
     def handle(batches: Batches) -> Batches:
-        contexts = dict(runs(shared.value, key))
+        contexts = dict(runs(shared.value.sort_by(key), key))
         handler_of = cache(lambda value: prepare(contexts.get(value)))
         for batch in batches:
             for value, run in runs(batch.sort_by(key), key):
                 yield from handler_of(value)(run)
 
-    placed = rows.repartition(task_count(spark)) if spread else rows
+    placed = rows.repartition(task_count(rows.sparkSession)) if spread else rows
     return map_batches(placed, lambda batches: _combine(handle(batches)), schema)
 
 
@@ -95,11 +94,12 @@ def map_beside_context(
     rows: DataFrame, context: DataFrame, key: str, prepare: Prepare, schema: str | StructType
 ) -> DataFrame:
     """As ``map_with_context``, always by a shuffle that sorts each key's context in front of its rows."""
+    # Both sides share the columns that agree in name and type. The context's other ones get names of their own.
+    row_types = dict(rows.dtypes)
+    names = [name if row_types.get(name) == kind else f"_context_{name}" for name, kind in context.dtypes]
+    row_columns, context_columns = rows.columns, context.columns
     tasks = task_count(rows.sparkSession)
-    salted_rows, salted_context = salt_hot_keys(rows, context, key)
-    together = salted_context.select(key, SALT, F.struct(*context.columns).alias("context")).unionByName(
-        salted_rows.select(key, SALT, F.struct(*rows.columns).alias("row")), allowMissingColumns=True
-    )
+    together = _stacked(*salt_hot_keys(rows, context.toDF(*names), key))
     # The slices of one key go to different tasks, so no task sees a context twice.
     placed = together.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash({key})) + {SALT}, {tasks}))"))
 
@@ -109,17 +109,29 @@ def map_beside_context(
             for value, run in runs(batch, key):
                 if value != current:
                     current, parts, handler = value, [], None
-                leading = run["row"].null_count
+                leading = run["_is_row"].false_count
                 if leading:
-                    parts.append(pa.RecordBatch.from_struct_array(run["context"][:leading]))
+                    parts.append(run[:leading].select(names).rename_columns(context_columns))
                 if leading < run.num_rows:
                     handler = handler or prepare(pa.Table.from_batches(parts) if parts else None)
-                    yield from handler(pa.RecordBatch.from_struct_array(run["row"][leading:]))
+                    yield from handler(run[leading:].select(row_columns))
 
-    ordered = placed.drop(SALT).sortWithinPartitions(key, F.isnotnull("row"))
+    ordered = placed.drop(SALT).sortWithinPartitions(key, "_is_row")
     return map_batches(ordered, lambda batches: _combine(handle(batches)), schema)
 
 
+def _stacked(rows: DataFrame, context: DataFrame) -> DataFrame:
+    """The union of both sides. Missing arrays are empty, as Spark converts runs of null ones in quadratic time."""
+    types = dict(rows.dtypes + context.dtypes)
+
+    def padded(side: DataFrame) -> DataFrame:
+        blanks = {name: f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind})" for name, kind in types.items()}
+        columns = [name if name in side.columns else f"{blanks[name]} AS {name}" for name in types]
+        return side.selectExpr(*columns, f"{side is rows} AS _is_row")
+
+    return padded(context).union(padded(rows))
+
+
 def _combine(batches: Batches) -> Batches:
     """Concatenate small batches, each of which would otherwise be a message to the JVM."""
     waiting, size = [], 0

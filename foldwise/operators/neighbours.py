@@ -33,7 +33,7 @@ from foldwise.runtime.session import task_count
 from foldwise.runtime.tasks import Batches, map_batches, map_groups, schema_with
 from foldwise.runtime.workspace import Measured, checkpoint, measure
 
-CELL_ROWS = 2**16
+CELL_BYTES = 32 * 2**20
 # One level cuts a cell into at most 2 ** 8 parts, aiming at this filling and sampling this many rows for each.
 MAX_CUT_DEPTH = 8
 TARGET_FILL = 0.7
@@ -96,9 +96,9 @@ class NeighbourIndex:
         if k < 1:
             raise ValueError(f"k must be at least 1, got {k}")
         self.k, self.metric, self.by = k, metric, by
-        self.cell_rows = max(cell_rows or CELL_ROWS, 4 * k)
         self.levels: list[Measured] = []
         self.cells = measure(self._at_root(known).select("_cell", "id", "features", "targets"))
+        self.cell_rows = max(cell_rows or CELL_BYTES * self.cells.rows // max(self.cells.bytes, 1), 4 * k)
         # No cut separates equal vectors. They are thinned out once, as soon as they are likely to be the cause.
         thinned = False
         while crowded := self._crowded_cells():
@@ -203,7 +203,7 @@ def _fan_out(reach: float, regions: Regions, batch: pa.RecordBatch) -> Batches:
     for start in range(0, batch.num_rows, 1024):
         queries = batch.slice(start, 1024)
         radius = np.asarray(queries["_radius"]) * regions.metric.cost(np.float64(reach))
-        rows, parts = np.nonzero(regions.touched(to_matrix(queries["features"]), radius))
+        rows, parts = regions.touched(to_matrix(queries["features"]), radius)
         yield _into(queries.take(rows), parts)
 
 

@@ -4,7 +4,9 @@ import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -50,6 +52,13 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        """The rows as an Arrow table that every Python task can read."""
+        if not self.fits_broadcast:
+            raise ValueError(f"{self.bytes} bytes are too many to broadcast")
+        return self.frame.sparkSession.sparkContext.broadcast(self.frame.toArrow())
+
 
 def measure(frame: DataFrame) -> Measured:
     """Checkpoint ``frame``, counting its rows and bytes in the same pass."""

@@ -64,5 +64,5 @@ def as_if_huge(settings, monkeypatch):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     monkeypatch.setattr(lookup, "MIN_SLICE_ROWS", 5)
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 30)
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 3000)
     monkeypatch.setattr(models, "SHELF_BYTES", 300)

@@ -54,6 +54,13 @@ def test_a_cell_finds_exactly_the_nearest_rows(rows, width, levels, offset, k, m
     assert search(cell_of(ids, points, k, metric), queries) == [ids[np.lexsort((ids, d))[:k]].tolist() for d in distances]
 
 
+def test_queries_to_which_all_rows_tie_are_answered_a_few_at_a_time():
+    points = np.column_stack([np.linspace(0, 1, 5000), np.zeros(5000)])
+    queries = np.column_stack([np.linspace(0, 1, 400), np.full(400, 2.0**40)])
+    queries[0, 1] = 1e200
+    assert search(cell_of(np.arange(5000), points, 2, Euclidean), queries) == [[0, 1]] * 400
+
+
 def test_rounding_of_standardised_codes_does_not_break_ties():
     for mean, scale in ((1.7, 0.3), (2.1, 0.7), (1.9, 1.1), (2.3, 0.9)):
         points, query = (np.array([[1.0], [3.0]]) - mean) / scale, (np.array([[2.0]]) - mean) / scale

@@ -90,7 +90,7 @@ class TestApproximateJobs:
 
     @pytest.fixture(autouse=True)
     def small_cells(self, monkeypatch):
-        monkeypatch.setattr(neighbours, "CELL_ROWS", 200)
+        monkeypatch.setattr(neighbours, "CELL_BYTES", 32_000)
 
     def test_most_neighbours_are_the_nearest_and_all_distances_are_true(self, spark, medium_tables):
         exact = run_sql(medium_tables, knn_regression_sql.NEAREST_LABELLED).to_pandas()
