@@ -50,6 +50,7 @@ _ALL_JOBS = (
     knn_regression.knn_k_sweep_approx,
     knn_regression.knn_leave_one_out,
     knn_regression.knn_repeated_holdout,
+    knn_regression.knn_holdout_refit,
     knn_regression.knn_regression_job,
     knn_classification.knn_classify,
     knn_classification.knn_encoding_comparison,

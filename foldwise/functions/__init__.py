@@ -1 +1 @@
-"""Column expressions. Arguments are column names or SQL expressions, and results are Columns."""
+"""Column expressions. Arguments are column names or SQL expressions, and ``*_sql`` helpers return SQL text."""

@@ -1,22 +1,26 @@
-"""Strict reading of numbers from text.
+"""Strict reading of numbers from text fields.
 
-Spark's casts also accept 'NaN', '4.5f' and hexadecimal floats, so each field is matched against a pattern first.
-The helpers return SQL text, so that they can stand inside a lambda. Java's ``\\s`` and ``\\d`` are ASCII only.
+Spark's casts also accept 'NaN', '4.5f', hexadecimal floats and stray control characters. All of those need a character
+that no plain decimal number has, so one scan of a line's fields rules them out. Java's ``\\s`` and ``\\d`` are ASCII.
 """
 
-INTEGER = r"\A\s*+[+-]?+\d++\s*+\z"
-DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from foldwise.functions.validity import finite_sql
 
-def blank_sql(text: str) -> str:
-    return rf"{text} NOT RLIKE r'\S'"
+
+def read_numbers(fields: str, kind: str) -> Column:
+    """An array of fields as an array of 'int', 'bigint' or 'double'. Check the result with ``unreadable_sql``."""
+    is_plain = rf"concat_ws('', {fields}) NOT RLIKE r'[^\d\s.eE+-]'"
+    return F.expr(f"if({is_plain}, try_cast({fields} AS array<{kind}>), NULL)")
 
 
-def integer_sql(field: str, kind: str) -> str:
-    """The field as an ``int`` or ``bigint``; null if it is no whole number or out of range."""
-    return f"if({field} RLIKE r'{INTEGER}', try_cast({field} AS {kind}), NULL)"
+def unreadable_sql(numbers: str) -> str:
+    """SQL that is true if some field was no number, or one too large for its type."""
+    return f"forall({numbers}, value -> {finite_sql('double(value)')}) IS NOT TRUE"
 
 
-def decimal_sql(field: str) -> str:
-    """The field as a double; null if it is no decimal number. '1e999' overflows to infinity."""
-    return f"if({field} RLIKE r'{DECIMAL}', try_cast({field} AS double), NULL)"
+def blank_sql(text: str) -> str:
+    """SQL that is true for text that is empty or only ASCII white space."""
+    return rf"{text} NOT RLIKE r'\S'"

@@ -1,6 +1,6 @@
-"""Between numbered columns and ``array<double>`` vectors."""
+"""``array<double>`` vectors, handled element by element so that they stay inside generated code."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,29 @@ def numbered(prefix: str, count: int) -> tuple[str, ...]:
 
 def assemble(values: Sequence[str]) -> Column:
     """Numeric columns of any type as one vector of doubles."""
-    return F.expr(f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)")
+    return _array(f"double({value})" for value in values)
 
 
 def unpack(vector: str, names: Sequence[str]) -> list[Column]:
     """A vector's elements as named columns."""
     return [F.expr(f"{vector}[{position}] AS {name}") for position, name in enumerate(names)]
+
+
+def standardised(vector: str, means: Sequence[float], scales: Sequence[float]) -> Column:
+    """``(vector - means) / scales``."""
+    pairs = enumerate(zip(means, scales))
+    return _array(f"({vector}[{position}] - {_exact(mean)}) / {_exact(scale)}" for position, (mean, scale) in pairs)
+
+
+def affine(vector: str, kernel: Sequence[Sequence[float]], biases: Sequence[float]) -> Column:
+    """``vector @ kernel + biases``, for a kernel with one row per element of the vector."""
+    products = [[f"{vector}[{position}] * {_exact(weight)}" for weight in row] for position, row in enumerate(kernel)]
+    return _array(" + ".join([*terms, _exact(bias)]) for *terms, bias in zip(*products, biases))
+
+
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")
+
+
+def _exact(number: float) -> str:
+    return f"double('{float(number)!r}')"

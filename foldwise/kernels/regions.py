@@ -24,6 +24,8 @@ class Regions:
 
     @classmethod
     def fit(cls, points: np.ndarray, depth: int, metric: Metric) -> "Regions":
+        if not np.isfinite(points).all():
+            raise ValueError("features must hold only finite numbers")
         origin, basis = metric.axes(points[:: 1 + len(points) // _AXIS_SAMPLE])
         nodes = 2**depth - 1
         axis, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.validity import finite_sql
+from foldwise.functions.vectors import affine, standardised
 from foldwise.kernels.arrow import runs, to_matrix, to_vectors, with_columns
 from foldwise.kernels.network import Network
 from foldwise.operators.lookup import Handler, lookup_join, map_with_context
@@ -19,6 +20,8 @@ from foldwise.runtime.workspace import Measured, measure
 
 # About how many bytes of models one process holds at a time.
 SHELF_BYTES = 8 * 2**20
+# Up to this size, a linear model is applied as a column expression and never leaves the JVM.
+MAX_INLINE_WEIGHTS = 64
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,10 @@ class Model:
     def predict(self, features: np.ndarray) -> np.ndarray:
         return self.network.predict((features - self.mean) / self.scale)
 
+    def transform(self, samples: DataFrame) -> DataFrame:
+        """Replace the unscaled ``features`` by ``outputs``."""
+        return predict(samples.withColumn("features", standardised("features", self.mean, self.scale)), self.network)
+
     def record(self) -> dict:
         """The model as values of ``MODEL_COLUMNS``."""
         layers = [{"kernel": layer[:-1].tolist(), "bias": layer[-1].tolist()} for layer in self.network.layers]
@@ -54,12 +61,15 @@ def check_models(models: DataFrame, inputs: int, outputs: int) -> DataFrame:
     return models.withColumn("problem", F.expr(problem))
 
 
-def predict(samples: DataFrame, model: Model | Network) -> DataFrame:
-    """Replace ``features`` by one model's ``outputs``. Needs no shuffle, and works on streams."""
+def predict(samples: DataFrame, network: Network) -> DataFrame:
+    """Replace the scaled ``features`` by one network's ``outputs``. Needs no shuffle, and works on streams."""
+    if len(network.layers) == 1 and len(network.weights) <= MAX_INLINE_WEIGHTS:
+        [layer] = network.layers
+        return samples.withColumn("outputs", affine("features", layer[:-1], layer[-1])).drop("features")
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            outputs = to_vectors(model.predict(to_matrix(batch["features"])))
+            outputs = to_vectors(network.predict(to_matrix(batch["features"])))
             yield with_columns(batch.drop_columns(["features"]), outputs=outputs)
 
     return map_batches(samples, score, schema_with(samples.drop("features"), "outputs array<double>"))
@@ -111,13 +121,17 @@ def errors_by_split(samples: DataFrame, networks: Mapping[int, Network]) -> Data
         for batch in batches:
             for split, rows in runs(batch.sort_by("split"), "split"):
                 features, targets = to_matrix(rows["features"]), to_matrix(rows["targets"])
-                for number, network in shared.value.items():
-                    error = np.linalg.norm(network.predict(features) - targets, axis=1).sum()
-                    yield pa.record_batch({"config_no": [number], "split": [split], "n": [len(rows)], "sum": [error]})
+                totals = {
+                    number: np.linalg.norm(network.predict(features) - targets, axis=1).sum()
+                    for number, network in shared.value.items()
+                }
+                yield pa.RecordBatch.from_pylist(
+                    [dict(config_no=number, split=split, n=len(rows), total=total) for number, total in totals.items()]
+                )
 
     rows = samples.select("split", "features", "targets").repartition(task_count(spark))
-    sums = map_batches(rows, add_errors, "config_no bigint, split string, n bigint, sum double")
-    return sums.groupBy("config_no", "split").agg(F.expr("sum(sum) / sum(n) AS mee"))
+    sums = map_batches(rows, add_errors, "config_no bigint, split string, n bigint, total double")
+    return sums.groupBy("config_no", "split").agg(F.expr("sum(total) / sum(n) AS mee"))
 
 
 def _flattened(models: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -38,10 +38,13 @@ def number_pieces(frame: DataFrame, by: Sequence[str], piece: Sequence[str]) ->
     The ``piece`` columns name a stretch of a group's rows that one task reads consecutively, and sort in the order
     of those stretches. Neither they nor the ``by`` columns may be null.
     """
+    if not by:
+        return number_pieces(frame.withColumn("_everything", F.lit(True)), ["_everything"], piece).drop("_everything")
     keys = [*by, *piece]
     rows = checkpoint(frame.withColumn("_serial", F.monotonically_increasing_id()))
     pieces = rows.groupBy(*keys).agg(F.expr("min(_serial) AS _first"), F.expr("count(*) AS _rows"))
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    # This window sees one row per piece, not per input row.
+    group = f"PARTITION BY {', '.join(by)}"
     offsets = pieces.selectExpr(
         *keys,
         f"sum(_rows) OVER ({group} ORDER BY {', '.join(piece)}) - _rows - _first + 1 AS _offset",

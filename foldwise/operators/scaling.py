@@ -1,11 +1,13 @@
 """Standardising the ``features`` vector by its mean and population deviation."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import standardised
 from foldwise.operators.lookup import lookup_join
 from foldwise.presets import SCALE_FLOOR
 from foldwise.runtime.workspace import Measured, measure
@@ -15,10 +17,11 @@ def feature_moments(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n, mean, scale`` per group and feature ``position``, from 0. Works on streams too."""
     values = samples.selectExpr(*by, "posexplode(features) AS (position, value)")
     return values.groupBy(*by, "position").agg(
-        F.expr("count(*) AS n"),
+        F.expr("count(value) AS n"),
         # A constant feature is divided by the floor alone, which would magnify any rounding in its average.
         F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-        F.expr(f"stddev_pop(value) + {SCALE_FLOOR}D AS scale"),
+        # A variance that overflows comes out as NaN, which would spread to every row of the group.
+        F.expr(f"nanvl(stddev_pop(value), double('inf')) + {SCALE_FLOOR}D AS scale"),
     )
 
 
@@ -34,17 +37,15 @@ class Scaler:
     def fit(cls, samples: DataFrame) -> "Scaler":
         moments = sorted(feature_moments(samples).collect())
         rows = moments[0].n if moments else 0
+        if any(moment.n != rows or moment.mean is None or not math.isfinite(moment.mean) for moment in moments):
+            raise ValueError("features must be equally long and hold only finite numbers")
         return cls(rows, tuple(moment.mean for moment in moments), tuple(moment.scale for moment in moments))
 
     def transform(self, samples: DataFrame) -> DataFrame:
         """Standardise ``features``. A scaler that saw no rows can scale none."""
         if not self.rows:
             return samples.where("false")
-        terms = (
-            f"(features[{position}] - double('{mean!r}')) / double('{scale!r}')"
-            for position, (mean, scale) in enumerate(zip(self.mean, self.scale))
-        )
-        return samples.withColumn("features", F.expr(f"array({', '.join(terms)})"))
+        return samples.withColumn("features", standardised("features", self.mean, self.scale))
 
 
 def fit_group_scalers(samples: DataFrame, by: str) -> Measured:
@@ -59,5 +60,5 @@ def fit_group_scalers(samples: DataFrame, by: str) -> Measured:
 
 def scale_by_group(samples: DataFrame, scalers: Measured, by: str) -> DataFrame:
     """Standardise each sample by its group's scaler and add its ``n_train``. Groups without a scaler drop out."""
-    standardised = F.expr("transform(features, (value, i) -> (value - feature_mean[i]) / feature_scale[i])")
-    return lookup_join(samples, scalers, by).withColumn("features", standardised).drop("feature_mean", "feature_scale")
+    scaled = F.expr("transform(features, (value, i) -> (value - feature_mean[i]) / feature_scale[i])")
+    return lookup_join(samples, scalers, by).withColumn("features", scaled).drop("feature_mean", "feature_scale")

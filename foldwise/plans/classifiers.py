@@ -3,9 +3,10 @@
 Each job writes its ``models`` with their scalers, in the layout of ``cls_models``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.decisions import family_class, output_score
@@ -15,9 +16,9 @@ from foldwise.kernels.distances import Euclidean
 from foldwise.operators.classifiers import solve_linear_classifiers, train_classifiers
 from foldwise.operators.knn import classification_errors, label_index
 from foldwise.operators.lookup import lookup_join
+from foldwise.operators.metrics import count_correct, split_accuracies
 from foldwise.operators.models import apply_models
 from foldwise.operators.scaling import fit_group_scalers, scale_by_group
-from foldwise.plans.evaluation import count_correct
 from foldwise.presets import (
     CLASSIFIER_EPOCHS,
     LOGISTIC_CLASSIFIER,
@@ -30,21 +31,31 @@ from foldwise.runtime.tasks import in_parallel
 from foldwise.runtime.workspace import Measured, checkpoint, measure, output_folder
 from foldwise.sinks.artifacts import write_report
 from foldwise.sources.lines import accepted, count_rejected, parse_label_first
-from foldwise.sources.samples import SPLITS, class_samples
+from foldwise.sources.samples import class_samples
 from foldwise.sources.tables import ATTRIBUTES, SCHEMAS, read_table
 
 WEIGHTS = numbered("w", len(ATTRIBUTES))
 
 
-def logistic_regression(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every dataset's unpenalised logistic classifier, with the log loss of exactly those weights."""
-    fitted = _fit_linear(spark, tables_dir, output_folder(spark, output_dir, "logistic"), "Linear", logit_log_loss)
+def logistic_regression(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, optimizer: str | None = None
+) -> DataFrame:
+    """Every dataset's unpenalised logistic classifier, with the log loss of exactly those weights.
+
+    The optimum is solved for directly, unless an ``optimizer`` asks for mini-batch training.
+    """
+    fitted = _fit_linear(spark, tables_dir, output_dir, LOGISTIC_CLASSIFIER, optimizer, logit_log_loss)
     return fitted.withColumnRenamed("loss", "log_loss")
 
 
-def linear_svm(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every dataset's unpenalised margin classifier, with the hinge loss of exactly those weights."""
-    fitted = _fit_linear(spark, tables_dir, output_folder(spark, output_dir, "margin"), "SVM", hinge_loss)
+def linear_svm(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, optimizer: str | None = None
+) -> DataFrame:
+    """Every dataset's unpenalised margin classifier, with the hinge loss of exactly those weights.
+
+    The optimum is solved for directly, unless an ``optimizer`` asks for mini-batch training.
+    """
+    fitted = _fit_linear(spark, tables_dir, output_dir, MARGIN_CLASSIFIER, optimizer, hinge_loss)
     return fitted.withColumnRenamed("loss", "hinge_loss")
 
 
@@ -60,8 +71,8 @@ def mlp_classifier(
     samples = checkpoint(class_samples(spark, tables_dir))
     training = samples.where("split = 'train'")
     scalers = fit_group_scalers(training, "dataset_id")
-    models = _save(train_classifiers(scale_by_group(training, scalers, "dataset_id"), [config], epochs), scalers, folder)
-    return _scored(samples.drop("label"), models).select(
+    fitted = train_classifiers(scale_by_group(training, scalers, "dataset_id"), [config], epochs)
+    return _scored(samples.drop("label"), _save(fitted, scalers, folder)).select(
         F.expr("id AS row_id"),
         "dataset_id",
         "split",
@@ -98,16 +109,26 @@ def compare_classifiers(
 
     *counts, malformed = in_parallel(spark, trained, nearest, lambda: count_rejected(parsed))
     write_report(spark, folder, malformed_lines=malformed)
-    accuracies = [F.expr(f"max(if(split = '{split}', correct / n, NULL)) AS acc_{split}") for split in SPLITS]
     per_model = DataFrame.unionByName(*counts).groupBy("dataset_id", "model")
-    return per_model.agg(F.expr("max(if(split = 'train', n, NULL)) AS n_train"), *accuracies)
+    return per_model.agg(F.expr("max(if(split = 'train', n, NULL)) AS n_train"), *split_accuracies())
 
 
-def _fit_linear(spark: SparkSession, tables_dir: str, folder: str, family: str, loss) -> DataFrame:
+def _fit_linear(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None,
+    config: Config,
+    optimizer: str | None,
+    loss: Callable[[str, str], Column],
+) -> DataFrame:
     samples = checkpoint(class_samples(spark, tables_dir, ("train",)).drop("split"))
     scalers = fit_group_scalers(samples, "dataset_id")
     scaled = scale_by_group(samples, scalers, "dataset_id")
-    models = _save(solve_linear_classifiers(scaled, family), scalers, folder)
+    if optimizer is None:
+        fitted = solve_linear_classifiers(scaled, config.model)
+    else:
+        fitted = train_classifiers(scaled, [replace(config, optimizer=optimizer)])
+    models = _save(fitted, scalers, output_folder(spark, output_dir, "linear-classifiers"))
     terms = [F.expr("layers[0].bias[0] AS bias"), *unpack("flatten(layers[0].kernel)", WEIGHTS)]
     weights = measure(models.select("dataset_id", *terms))
 

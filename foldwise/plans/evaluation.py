@@ -7,6 +7,7 @@ from foldwise.functions import losses
 from foldwise.functions.decisions import FAMILIES, predicted_class, signed
 from foldwise.functions.vectors import unpack
 from foldwise.operators.lookup import salted_join
+from foldwise.operators.metrics import count_correct
 from foldwise.sources.samples import SPLITS, Reader, class_samples, labelled_samples, logged_predictions, logged_scores
 from foldwise.sources.tables import OUTPUTS, TARGETS, read_table
 
@@ -82,12 +83,6 @@ def scored_samples(
     return logged_scores(spark, tables_dir, families, read).join(samples, "id")
 
 
-def count_correct(scored: DataFrame) -> DataFrame:
-    """Per dataset, model and split: ``n`` scores, and how many are ``correct``."""
-    correct = F.count_if(predicted_class("score", "model") == F.col("label"))
-    return scored.groupBy("dataset_id", "model", "split").agg(F.expr("count(*) AS n"), correct.alias("correct"))
-
-
 def _with_targets(spark: SparkSession, tables_dir: str, how: str = "inner") -> DataFrame:
     """Any number of runs may have scored the same sample, so the join is salted."""
     targets = labelled_samples(spark, tables_dir).select("id", "targets")

@@ -1,6 +1,6 @@
 """From raw lines and unchecked tables to clean samples, with everything faulty set aside."""
 
-import logging
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from foldwise.functions.validity import problem
 from foldwise.functions.vectors import unpack
 from foldwise.runtime.tasks import in_parallel
 from foldwise.runtime.workspace import checkpoint, output_folder
+from foldwise.sinks.artifacts import write_report
 from foldwise.sinks.tables import KeyedTable
 from foldwise.sources.lines import (
     accepted,
@@ -22,8 +23,6 @@ from foldwise.sources.lines import (
 from foldwise.sources.samples import LABELS, SPLITS, labelled_samples
 from foldwise.sources.tables import ATTRIBUTES, FEATURES, TARGETS, read_table, typed
 
-log = logging.getLogger(__name__)
-
 # Per table: the column that names a sample, and the arguments of ``problem`` for each column that is checked.
 _FLOATING = {"floating": True}
 SAMPLE_CHECKS = {
@@ -95,11 +94,13 @@ def upsert_labeled_samples(spark: SparkSession, tables_dir: str, output_dir: str
     """Merge the delivered labelled lines into the stored ``samples`` table, and return what it then holds.
 
     The first run fills the table from ``reg_train``. A stopped run leaves the table as it was and can be repeated.
+    Each run reports its inserted, replaced and rejected rows under ``merges``.
     """
     folder = output_folder(spark, output_dir, "stored-samples")
     table = KeyedTable(spark, f"{folder}/samples", STORED_SAMPLE_COLUMNS, ["id"])
     table.write(_stored_columns(labelled_samples(spark, tables_dir).selectExpr("*", "bigint(NULL) AS line_id")), 0)
-    log.info("merged into %s: %s", table.path, merge_labelled_lines(table, read_table(spark, tables_dir, "reg_lines")))
+    counts = merge_labelled_lines(table, read_table(spark, tables_dir, "reg_lines"))
+    write_report(spark, f"{folder}/merges/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}", **counts)
     return table.read()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.kernels.distances import Euclidean, Mismatches
 from foldwise.operators.knn import classification_errors, classify, holdout_sweep_by_dataset, label_index, per_k
+from foldwise.operators.metrics import split_accuracies
 from foldwise.presets import NEIGHBOURS, SWEEP_KS
 from foldwise.runtime.tasks import in_parallel
 from foldwise.runtime.workspace import checkpoint, output_folder
@@ -78,5 +79,5 @@ def knn_classification_job(
         lambda: sweep.write.parquet(f"{folder}/holdout_errors"),
         lambda: write_report(spark, folder, malformed_lines=count_rejected(parsed)),
     )
-    accuracies = [F.expr(f"max(if(split = '{split}', (n - error) / n, NULL)) AS acc_{split}") for split in SPLITS]
-    return errors.join(choices, ["dataset_id", "k"]).groupBy("dataset_id", F.expr("k AS best_k")).agg(*accuracies)
+    counts = errors.join(choices, ["dataset_id", "k"]).selectExpr("*", "n - error AS correct")
+    return counts.groupBy("dataset_id", F.expr("k AS best_k")).agg(*split_accuracies())

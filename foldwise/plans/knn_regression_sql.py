@@ -90,6 +90,10 @@ HOLDOUT_ERRORS_BY_SEED = f"WITH samples AS {SCALED_LABELLED} " + " UNION ALL ".j
     f"SELECT {seed} AS seed, k, mee AS mee_val, is_best FROM {_holdout_errors('samples', seed)}" for seed in range(42, 47)
 )
 
+PREDICTIONS_WITH_BEST_K = f"""
+    WITH samples AS {SCALED_LABELLED}, best AS (SELECT k FROM {_holdout_errors("samples")} WHERE is_best)
+    SELECT id, {each("{c}", OUTPUTS)}, k AS best_k FROM {_predicted(SCALED_BLIND, "samples", "[(FROM best)]")}"""
+
 PREDICTIONS_FROM_LINES = f"""
     WITH labelled AS {_latest(LABELLED_LINES)},
     samples AS {scaled("labelled", "labelled")},

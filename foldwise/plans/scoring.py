@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.decisions import output_score, predicted_class
-from foldwise.functions.losses import euclidean_error
 from foldwise.functions.vectors import assemble, unpack
+from foldwise.operators.metrics import mee_by_split
 from foldwise.operators.models import apply_models, check_models
 from foldwise.operators.splits import three_way_split
 from foldwise.runtime.workspace import checkpoint, measure, output_folder
@@ -30,11 +30,8 @@ def evaluate_by_split(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Each usable saved regression model's training, validation and test error; null for an empty split."""
     models = usable_regressors(spark, tables_dir, output_folder(spark, output_dir, "model-evaluation"))
     samples = three_way_split(measure(labelled_samples(spark, tables_dir))).drop("id")
-    scored = apply_models(samples, models, ["model_id"])
-    errors = scored.withColumn("error", euclidean_error("outputs", "targets", len(OUTPUTS))).groupBy("model_id")
-    columns = {"train": "mee_tr", "val": "mee_val", "test": "mee_ts"}
-    means = [F.expr(f"avg(error) FILTER (WHERE split = '{split}') AS {name}") for split, name in columns.items()]
-    return models.select("model_id").join(errors.agg(*means), "model_id", "left")
+    errors = mee_by_split(apply_models(samples, models, ["model_id"]), "model_id", len(OUTPUTS))
+    return models.select("model_id").join(errors, "model_id", "left")
 
 
 def batch_classify(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -59,6 +59,8 @@ class Config:
             raise ValueError("a network needs hidden layers, and no other family has them")
         if min(self.batch, self.k, *self.hidden) < 1:
             raise ValueError("batch, k and layer widths must be at least 1")
+        if self.lr <= 0 or self.l2 < 0:
+            raise ValueError("lr must be positive, and l2 not negative")
 
     def record(self) -> dict:
         """The configuration as a row of ``CONFIG_COLUMNS``, without the parameters that its family does not vary."""

@@ -7,8 +7,7 @@ for one that holds nothing, and otherwise why it was rejected. Typed columns mea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.text import blank_sql, decimal_sql, integer_sql
-from foldwise.functions.validity import finite_sql
+from foldwise.functions.text import blank_sql, read_numbers, unreadable_sql
 from foldwise.operators.lookup import lookup_join
 from foldwise.runtime.workspace import checkpoint, measure
 from foldwise.sources.samples import LABELS, SPLITS
@@ -21,20 +20,21 @@ def parse_id_first(lines: DataFrame, features: int, targets: int = 0) -> DataFra
     """Comma-separated ``id, features, targets``. '#' starts a comment anywhere, and later fields are ignored."""
     count = features + targets
     fields = lines.selectExpr("*", f"split(substring_index(line, '#', 1), ',', {count + 2}) AS fields")
-    values = fields.selectExpr(
-        "*",
-        f"{integer_sql('fields[0]', 'bigint')} AS id",
-        f"transform(slice(fields, 2, {count}), field -> {decimal_sql('field')}) AS numbers",
+    values = fields.withColumns(
+        {
+            "ids": read_numbers("slice(fields, 1, 1)", "bigint"),
+            "numbers": read_numbers(f"slice(fields, 2, {count})", "double"),
+        }
     )
     return values.selectExpr(
         *lines.columns,
-        "id",
+        "ids[0] AS id",
         f"slice(numbers, 1, {features}) AS features",
         f"slice(numbers, {features + 1}, {targets}) AS targets",
         f"""CASE WHEN size(fields) = 1 AND {blank_sql('fields[0]')} THEN '{BLANK}'
                  WHEN size(fields) <= {count} THEN 'too few fields'
-                 WHEN id IS NULL THEN 'bad id'
-                 WHEN {_any_bad('numbers')} THEN 'bad number'
+                 WHEN ids[0] IS NULL THEN 'bad id'
+                 WHEN {unreadable_sql("numbers")} THEN 'bad number'
             END AS reason""",
     )
 
@@ -48,19 +48,20 @@ def parse_regression_lines(lines: DataFrame, kind: str) -> DataFrame:
 def parse_whitespace(lines: DataFrame, attributes: int) -> DataFrame:
     """White-space separated ``label`` and integer ``codes``. Later fields are ignored."""
     fields = lines.selectExpr("*", r"regexp_extract_all(line, r'\S+', 0) AS fields")
-    values = fields.selectExpr(
-        "*",
-        f"{decimal_sql('get(fields, 0)')} AS number",
-        f"transform(slice(fields, 2, {attributes}), field -> {integer_sql('field', 'int')}) AS codes",
+    values = fields.withColumns(
+        {
+            "labels": read_numbers("slice(fields, 1, 1)", "double"),
+            "codes": read_numbers(f"slice(fields, 2, {attributes})", "int"),
+        }
     )
     return values.selectExpr(
         *lines.columns,
-        "try_cast(number AS int) AS label",
+        "try_cast(get(labels, 0) AS int) AS label",
         "codes",
         f"""CASE WHEN size(fields) = 0 THEN '{BLANK}'
                  WHEN size(fields) <= {attributes} THEN 'too few fields'
-                 WHEN (number IN {LABELS}) IS NOT TRUE THEN 'bad label'
-                 WHEN exists(codes, code -> code IS NULL) THEN 'bad attribute'
+                 WHEN (labels[0] IN {LABELS}) IS NOT TRUE THEN 'bad label'
+                 WHEN {unreadable_sql("codes")} THEN 'bad attribute'
             END AS reason""",
     )
 
@@ -70,7 +71,7 @@ def parse_label_first(lines: DataFrame) -> DataFrame:
 
     A dataset's first well-formed training line sets its width, and lines of any other width are rejected.
     """
-    values = lines.selectExpr("*", f"transform(split(line, ','), field -> {decimal_sql('field')}) AS numbers")
+    values = lines.withColumn("numbers", read_numbers("split(line, ',')", "double"))
     formed = checkpoint(
         values.selectExpr(
             *lines.columns,
@@ -79,7 +80,7 @@ def parse_label_first(lines: DataFrame) -> DataFrame:
             f"""CASE WHEN {blank_sql('line')} THEN '{BLANK}'
                      WHEN split NOT IN {SPLITS} THEN 'unknown split'
                      WHEN size(numbers) < 2 THEN 'too few fields'
-                     WHEN {_any_bad('numbers')} THEN 'bad number'
+                     WHEN {unreadable_sql("numbers")} THEN 'bad number'
                      WHEN numbers[0] NOT IN {LABELS} THEN 'bad label'
                 END AS reason""",
         )
@@ -111,7 +112,3 @@ def latest_by_id(parsed: DataFrame) -> DataFrame:
     """``id, line_id, features, targets`` of each id's last accepted line, which corrects the earlier ones."""
     latest = accepted(parsed).groupBy("id").agg(F.expr("max(struct(line_id, features, targets)) AS latest"))
     return latest.select("id", "latest.*")
-
-
-def _any_bad(numbers: str) -> str:
-    return f"exists({numbers}, value -> ({finite_sql('value')}) IS NOT TRUE)"

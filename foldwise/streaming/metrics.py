@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.losses import euclidean_error
 from foldwise.operators.lookup import lookup_join
-from foldwise.plans.evaluation import count_correct, scored_samples
+from foldwise.operators.metrics import count_correct
+from foldwise.plans.evaluation import scored_samples
 from foldwise.runtime.workspace import measure, output_folder
 from foldwise.sinks.tables import KeyedTable
 from foldwise.sources.samples import labelled_samples, logged_predictions

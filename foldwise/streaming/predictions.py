@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import unpack
 from foldwise.operators.knn import regress
-from foldwise.operators.models import load_models, predict
+from foldwise.operators.models import load_models
 from foldwise.operators.neighbours import NeighbourIndex
 from foldwise.plans.preparation import scaled_samples
 from foldwise.plans.scoring import usable_regressors
@@ -27,7 +27,7 @@ def stream_predict(spark: SparkSession, tables_dir: str, output_dir: str | None
     if not loaded:
         return small_frame(spark, [], columns)
     [(label, model)] = loaded
-    scored = predict(blind_samples(spark, tables_dir, stream_table), model)
+    scored = model.transform(blind_samples(spark, tables_dir, stream_table))
     rows = scored.select("id", F.expr(f"{label['model_id']}L AS model_id"), *unpack("outputs", OUTPUTS))
     drain(rows.writeStream.format("parquet").option("path", f"{folder}/predictions"), folder)
     return spark.read.schema(columns).parquet(f"{folder}/predictions")

@@ -44,6 +44,7 @@ CASES = [
     (knn_regression.knn_k_sweep_regression, knn_regression_sql.ERRORS_BY_K),
     (knn_regression.knn_leave_one_out, knn_regression_sql.LEAVE_ONE_OUT_ERRORS),
     (knn_regression.knn_repeated_holdout, knn_regression_sql.HOLDOUT_ERRORS_BY_SEED),
+    (knn_regression.knn_holdout_refit, knn_regression_sql.PREDICTIONS_WITH_BEST_K),
     (knn_regression.knn_regression_job, knn_regression_sql.PREDICTIONS_FROM_LINES),
     (knn_classification.knn_classify, knn_classification_sql.TEST_VOTES),
     (knn_classification.knn_encoding_comparison, knn_classification_sql.ACCURACY_BY_ENCODING),
