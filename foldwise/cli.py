@@ -155,4 +155,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = str if default is None else type(default[0] if is_list else default)
     if kind in (int, float, str):
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, type=kind, nargs="+" if is_list else None, default=default, help=f"default: {default}")
+        nargs = "+" if is_list else None
+        command.add_argument(flag, type=kind, nargs=nargs, default=default, help="default: %(default)s")

@@ -1,8 +1,9 @@
-"""The scaler and the regressors as ``pyspark.ml`` stages, for use on your own DataFrames and in a ``Pipeline``.
+"""The scaler and the models as ``pyspark.ml`` stages, for use on your own DataFrames and in a ``Pipeline``.
 
-Samples have a unique ``id`` and the vectors ``features`` and ``targets``, of any width. If they also have a ``split``
-column, stages are fitted on its 'train' rows and stop early on its 'val' rows. A fitted regressor replaces
-``features`` by ``outputs``. The stages take plain arguments and are not stored by ``pyspark.ml`` persistence.
+Samples have a unique ``id``, a ``features`` vector of any width and either a ``targets`` vector or a ``label`` of 0 or
+1. If they also have a ``split`` column, stages are fitted on its 'train' rows and stop early on its 'val' rows.
+A fitted regressor replaces ``features`` by ``outputs``, and a fitted classifier by ``score`` and ``prediction``.
+The stages take plain arguments and are not stored by ``pyspark.ml`` persistence.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,16 +13,32 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.decisions import family_class, output_score
+from foldwise.kernels.distances import Euclidean, Metric
+from foldwise.kernels.network import Network
+from foldwise.operators.classifiers import train_classifiers
 from foldwise.operators.full_batch import compress, least_squares
-from foldwise.operators.knn import holdout_sweep, regress
+from foldwise.operators.knn import best_k, classify, holdout_sweep, holdout_sweep_by_dataset, label_index, regress
 from foldwise.operators.metrics import mee_by_split
 from foldwise.operators.models import predict
 from foldwise.operators.neighbours import NeighbourIndex
 from foldwise.operators.scaling import Scaler
 from foldwise.operators.training import Trainer
-from foldwise.presets import COMPARISON_SCHEDULE, HOLDOUT_SHARE, NEIGHBOURS, NETWORK, SEED, Config, Schedule
+from foldwise.presets import (
+    CLASSIFIER_EPOCHS,
+    COMPARISON_SCHEDULE,
+    HOLDOUT_SHARE,
+    NEIGHBOURS,
+    NETWORK,
+    NETWORK_CLASSIFIER,
+    SEED,
+    Config,
+    Schedule,
+)
 from foldwise.runtime.workspace import checkpoint, measure
 
+_NO_ROWS = "there are no training rows to fit on"
+
 
 class FittedStage(Model):
     """A fitted stage. ``summary`` is what the fit found: a scaler, a model, a training record or the chosen k."""
@@ -60,27 +77,61 @@ class TrainedRegressor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> FittedStage:
         samples = checkpoint(dataset if "split" in dataset.columns else dataset.withColumn("split", F.lit("train")))
-        _training_rows(samples)
-        [fit] = Trainer(samples, seed=self.seed).fit([self.config], self.schedule, both_losses=True)
-        return FittedStage(lambda rows: predict(rows, fit.network), fit)
+        fits = Trainer(samples, seed=self.seed).fit([self.config], self.schedule, both_losses=True)
+        if not fits:
+            raise ValueError(_NO_ROWS)
+        return FittedStage(lambda rows: predict(rows, fits[0].network), fits[0])
 
 
 class NeighbourRegressor(Estimator):
     """The mean targets of the nearest rows. Of several ``ks``, the best on a hold-out is then used with all rows."""
 
-    def __init__(self, ks: Sequence[int] = (NEIGHBOURS,), holdout_share: float = HOLDOUT_SHARE):
+    def __init__(self, ks: Sequence[int] = (NEIGHBOURS,), share: float = HOLDOUT_SHARE):
         super().__init__()
-        self.ks, self.holdout_share = ks, holdout_share
+        self.ks, self.share = ks, share
 
     def _fit(self, dataset: DataFrame) -> FittedStage:
         known, k = _training_rows(dataset), min(self.ks)
         if len(self.ks) > 1:
-            best = holdout_sweep(measure(known), self.ks, self.holdout_share).where("is_best").first()
-            k = best.k if best else k
+            k = best_k(holdout_sweep(measure(known), self.ks, self.share)) or k
         index = NeighbourIndex(known, k)
         return FittedStage(lambda queries: regress(index, queries, k), k)
 
 
+class TrainedClassifier(Estimator):
+    """A network, logistic or margin classifier, trained for a fixed number of epochs."""
+
+    def __init__(self, config: Config = NETWORK_CLASSIFIER, epochs: int = CLASSIFIER_EPOCHS, seed: int = SEED):
+        super().__init__()
+        self.config, self.epochs, self.seed = config, epochs, seed
+
+    def _fit(self, dataset: DataFrame) -> FittedStage:
+        training, family = measure(_training_rows(dataset)), self.config.model
+        samples = _as_one_dataset(training.frame).withColumn("n_train", F.lit(training.rows))
+        network = Network.of_layers(train_classifiers(samples, [self.config], self.epochs, self.seed).first().layers)
+
+        def apply(rows: DataFrame) -> DataFrame:
+            scored = predict(rows, network).withColumn("score", output_score("outputs[0]", repr(family)))
+            return scored.withColumn("prediction", family_class("score", family)).drop("outputs")
+
+        return FittedStage(apply, network)
+
+
+class NeighbourClassifier(Estimator):
+    """The vote of the nearest rows. Of several ``ks``, the best on a hold-out is then used with all rows."""
+
+    def __init__(self, ks: Sequence[int] = (NEIGHBOURS,), metric: Metric = Euclidean, share: float = HOLDOUT_SHARE):
+        super().__init__()
+        self.ks, self.metric, self.share = ks, metric, share
+
+    def _fit(self, dataset: DataFrame) -> FittedStage:
+        known, k = _as_one_dataset(_training_rows(dataset)), min(self.ks)
+        if len(self.ks) > 1:
+            k = best_k(holdout_sweep_by_dataset(known, self.ks, self.metric, self.share)) or k
+        index = label_index(known, k, self.metric, by=None)
+        return FittedStage(lambda queries: classify(index, queries, k).withColumnRenamed("vote", "score"), k)
+
+
 def evaluate(models: Mapping[str, Transformer], samples: DataFrame) -> DataFrame:
     """``name, mee_tr, mee_val, mee_ts`` of any transformers that add ``outputs`` to samples with a ``split``."""
     scored = (
@@ -90,8 +141,12 @@ def evaluate(models: Mapping[str, Transformer], samples: DataFrame) -> DataFrame
     return mee_by_split(reduce(DataFrame.unionByName, scored), "name")
 
 
+def _as_one_dataset(samples: DataFrame) -> DataFrame:
+    return samples.selectExpr("0L AS dataset_id", "id", "features", "int(label) AS label")
+
+
 def _training_rows(samples: DataFrame) -> DataFrame:
     rows = samples.where("split = 'train'") if "split" in samples.columns else samples
     if rows.isEmpty():
-        raise ValueError("there are no training rows to fit on")
+        raise ValueError(_NO_ROWS)
     return rows

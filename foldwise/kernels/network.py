@@ -58,6 +58,12 @@ class Network:
     widths: tuple[int, ...]
     weights: np.ndarray
 
+    @classmethod
+    def of_layers(cls, layers: Sequence[tuple]) -> "Network":
+        """From pairs of a kernel and a bias."""
+        widths = (len(layers[0][0]), *(len(bias) for _, bias in layers))
+        return cls(widths, np.concatenate([np.vstack([kernel, bias]) for kernel, bias in layers], axis=None))
+
     @property
     def layers(self) -> list[np.ndarray]:
         return layer_views(self.weights, self.widths)

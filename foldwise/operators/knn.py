@@ -45,9 +45,9 @@ def holdout_sweep(samples: Measured, ks: Sequence[int], share: float = HOLDOUT_S
     return per_k(sweep, ks).select("k", "error", "is_best")
 
 
-def label_index(known: DataFrame, k: int, metric: Metric) -> NeighbourIndex:
-    """An index of ``dataset_id, id, features, label`` in which every dataset is a problem of its own."""
-    return NeighbourIndex(known.withColumn("targets", F.expr("array(double(label))")), k, metric, DATASET)
+def label_index(known: DataFrame, k: int, metric: Metric, by: str | None = DATASET) -> NeighbourIndex:
+    """An index of ``id, features, label`` in which, by default, every dataset is a problem of its own."""
+    return NeighbourIndex(known.withColumn("targets", F.expr("array(double(label))")), k, metric, by)
 
 
 def classify(index: NeighbourIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -91,3 +91,8 @@ def per_k(sweep: DataFrame, ks: Sequence[int]) -> DataFrame:
     )
     kept = [name for name in sweep.columns if name != "errors"]
     return unfolded.selectExpr(*kept, "place", "choice.k", "choice.error", "choice = array_min(choices) AS is_best")
+
+
+def best_k(sweep: DataFrame) -> int | None:
+    """The k that the sweep of a single problem marks as best; None if there were too few rows to hold any out."""
+    return next((row.k for row in sweep.where("is_best").collect()), None)

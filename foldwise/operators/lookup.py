@@ -4,7 +4,6 @@ The per-key side is broadcast if its measured size allows. Otherwise both sides
 key are dealt over several tasks, and only that key's data is copied to them.
 """
 
-import math
 from collections.abc import Callable, Iterable
 from functools import cache
 
@@ -21,7 +20,9 @@ from foldwise.runtime.workspace import Measured
 SALT = "_salt"
 # A key is not worth splitting into slices smaller than this.
 MIN_SLICE_ROWS = 1000
-OUTPUT_BATCH_BYTES = 4 * 2**20
+SORTED_BYTES = 32 * 2**20
+HANDLED_ROWS = 10_000
+OUTPUT_BYTES = 4 * 2**20
 
 Handler = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 Prepare = Callable[[pa.Table | None], Handler]
@@ -47,17 +48,13 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFram
     """
     spark = rows.sparkSession
     tasks = task_count(spark)
-    counts = rows.rollup(key).agg(F.expr("count(*) AS n"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("n")).limit(2 * tasks + 1).collect()
-    slice_rows = max(MIN_SLICE_ROWS, largest[0].n / (2 * tasks) if largest else 0)
-    hot = [
-        {key: count[key], "_slices": min(tasks, math.ceil(count.n / slice_rows))}
-        for count in largest[1:]
-        if count.n > slice_rows
-    ]
+    counts = rows.groupBy(key).agg(F.expr("count(*) AS _rows"))
+    slice_rows = counts.selectExpr(f"greatest({MIN_SLICE_ROWS}, sum(_rows) / {2 * tasks})").scalar()
+    needed = counts.select(key, F.least(F.lit(tasks), F.ceil(F.col("_rows") / slice_rows)).cast("int").alias("_slices"))
+    hot = needed.where("_slices > 1").collect()
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
-    slices = F.broadcast(small_frame(spark, hot, f"{key} {rows.schema[key].dataType.simpleString()}, _slices int"))
+    slices = F.broadcast(small_frame(spark, [row.asDict() for row in hot], needed.schema.toDDL()))
     row_salt = F.expr(f"if(_slices IS NULL, 0, pmod(hash({', '.join(rows.columns)}), _slices))")
     every_salt = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
     return (
@@ -82,12 +79,14 @@ def map_with_context(
     def handle(batches: Batches) -> Batches:
         contexts = dict(runs(shared.value.sort_by(key), key))
         handler_of = cache(lambda value: prepare(contexts.get(value)))
-        for batch in batches:
+        # The rows come in no order, so sorting many at a time spares the handlers a stream of tiny batches.
+        for batch in _combine(batches, SORTED_BYTES) if len(contexts) > 1 else batches:
             for value, run in runs(batch.sort_by(key), key):
-                yield from handler_of(value)(run)
+                for start in range(0, run.num_rows, HANDLED_ROWS):
+                    yield from handler_of(value)(run.slice(start, HANDLED_ROWS))
 
     placed = rows.repartition(task_count(rows.sparkSession)) if spread else rows
-    return map_batches(placed, lambda batches: _combine(handle(batches)), schema)
+    return map_batches(placed, lambda batches: _combine(handle(batches), OUTPUT_BYTES), schema)
 
 
 def map_beside_context(
@@ -117,28 +116,30 @@ def map_beside_context(
                     yield from handler(run[leading:].select(row_columns))
 
     ordered = placed.drop(SALT).sortWithinPartitions(key, "_is_row")
-    return map_batches(ordered, lambda batches: _combine(handle(batches)), schema)
+    return map_batches(ordered, lambda batches: _combine(handle(batches), OUTPUT_BYTES), schema)
 
 
 def _stacked(rows: DataFrame, context: DataFrame) -> DataFrame:
     """The union of both sides. Missing arrays are empty, as Spark converts runs of null ones in quadratic time."""
-    types = dict(rows.dtypes + context.dtypes)
+    blanks = {
+        name: f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in rows.dtypes + context.dtypes
+    }
 
     def padded(side: DataFrame) -> DataFrame:
-        blanks = {name: f"CAST({'array()' if kind.startswith('array') else 'NULL'} AS {kind})" for name, kind in types.items()}
-        columns = [name if name in side.columns else f"{blanks[name]} AS {name}" for name in types]
+        columns = [name if name in side.columns else blank for name, blank in blanks.items()]
         return side.selectExpr(*columns, f"{side is rows} AS _is_row")
 
     return padded(context).union(padded(rows))
 
 
-def _combine(batches: Batches) -> Batches:
-    """Concatenate small batches, each of which would otherwise be a message to the JVM."""
+def _combine(batches: Batches, target_bytes: int) -> Batches:
+    """Concatenate consecutive batches until they reach the target size."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += batch.get_total_buffer_size()
-        if size >= OUTPUT_BATCH_BYTES:
+        size += batch.nbytes
+        if size >= target_bytes:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0
     if waiting:

@@ -91,13 +91,22 @@ class NeighbourIndex:
     """
 
     def __init__(
-        self, known: DataFrame, k: int, metric: Metric = Euclidean, by: str | None = None, cell_rows: int | None = None
+        self,
+        known: DataFrame | Measured,
+        k: int,
+        metric: Metric = Euclidean,
+        by: str | None = None,
+        cell_rows: int | None = None,
     ):
         if k < 1:
             raise ValueError(f"k must be at least 1, got {k}")
         self.k, self.metric, self.by = k, metric, by
         self.levels: list[Measured] = []
-        self.cells = measure(self._at_root(known).select("_cell", "id", "features", "targets"))
+        columns = ["_cell", "id", "features", "targets"]
+        if isinstance(known, Measured):
+            self.cells = known.projected(self._at_root(known.frame).select(*columns))
+        else:
+            self.cells = measure(self._at_root(known).select(*columns))
         self.cell_rows = max(cell_rows or CELL_BYTES * self.cells.rows // max(self.cells.bytes, 1), 4 * k)
         # No cut separates equal vectors. They are thinned out once, as soon as they are likely to be the cause.
         thinned = False

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.ranking import with_position
 from foldwise.presets import HOLDOUT_SHARE, SEED, TRAIN_SHARE, VALIDATION_SHARE
-from foldwise.runtime.workspace import Measured
+from foldwise.runtime.workspace import Measured, checkpoint
 
 _DIGITS_PER_PASS = 3
 _MAX_FETCHED_KEYS = 16**_DIGITS_PER_PASS
@@ -66,7 +66,7 @@ def _cut(samples: Measured, sizes: dict[str, int], rest: str, seed: int) -> Data
     """Label rows by comparing their keys with the keys at the cuts, so that the rows are never sorted or moved."""
     keyed = samples.frame.withColumn("_key", shuffle_key(seed))
     ends = list(accumulate(sizes.values()))
-    cuts = _keys_at(keyed, samples.rows, [end for end in ends if end < samples.rows])
+    cuts = _keys_at(keyed.select("_key"), samples.rows, [end for end in ends if end < samples.rows])
     cases = " ".join(f"WHEN _key < '{cuts.get(end, _AFTER_EVERY_KEY)}' THEN '{name}'" for name, end in zip(sizes, ends))
     return keyed.withColumn("split", F.expr(f"CASE {cases} ELSE '{rest}' END")).drop("_key")
 
@@ -88,18 +88,20 @@ class _Bucket(NamedTuple):
         raise RuntimeError("the samples changed while they were being split")
 
 
-def _keys_at(keyed: DataFrame, count: int, places: list[int]) -> dict[int, str]:
+def _keys_at(keys: DataFrame, count: int, places: list[int]) -> dict[int, str]:
     """The keys at the given places of the sorted order, from 0.
 
     Each pass counts the keys by a longer prefix, within the buckets that hold a wanted key, and so fetches at most
-    4096 counts per place. A trillion rows take four passes.
+    4096 counts per place. A trillion rows take four passes, of which only the first two read them all.
     """
     buckets = {place: _Bucket("", count, place) for place in places}
     digits = 0
     while buckets and digits < _KEY_DIGITS:
-        inside = keyed.where(F.substring("_key", 1, digits).isin([bucket.prefix for bucket in buckets.values()]))
+        keys = keys.where(F.substring("_key", 1, digits).isin([bucket.prefix for bucket in buckets.values()]))
         few_left = all(bucket.size <= _MAX_FETCHED_KEYS for bucket in buckets.values())
+        if digits and not few_left:
+            keys = checkpoint(keys)
         digits = _KEY_DIGITS if few_left else digits + _DIGITS_PER_PASS
-        histogram = sorted(inside.groupBy(F.substring("_key", 1, digits)).count().collect())
+        histogram = sorted(keys.groupBy(F.substring("_key", 1, digits)).count().collect())
         buckets = {place: bucket.narrow(histogram) for place, bucket in buckets.items()}
     return {place: bucket.prefix for place, bucket in buckets.items()}

@@ -43,7 +43,10 @@ def replay_stopping(
         "trial_id", f"struct(place + before AS place, epoch, least(best_before, {best_in_trial}) AS best) AS moment"
     )
     stalled = "moment.place - coalesce(moment.best.place, 0)"
-    stops = ", ".join(f"struct({p:d} AS patience, min(if({stalled} >= {p:d}, moment, NULL)) AS stop)" for p in patiences)
+    stops = ", ".join(
+        f"struct({patience:d} AS patience, min(if({stalled} >= {patience:d}, moment, NULL)) AS stop)"
+        for patience in patiences
+    )
     trials = moments.groupBy("trial_id").agg(F.expr("max(moment) AS last"), F.expr(f"array({stops}) AS stops"))
     return trials.selectExpr("trial_id", "last", "inline(stops)").selectExpr(
         "trial_id",

@@ -8,8 +8,8 @@ from foldwise.functions.decisions import FAMILIES, predicted_class, signed
 from foldwise.functions.vectors import unpack
 from foldwise.operators.lookup import salted_join
 from foldwise.operators.metrics import count_correct
-from foldwise.sources.samples import SPLITS, Reader, class_samples, labelled_samples, logged_predictions, logged_scores
-from foldwise.sources.tables import OUTPUTS, TARGETS, read_table
+from foldwise.sources.samples import SPLITS, class_samples, labelled_samples, logged_predictions, logged_scores
+from foldwise.sources.tables import OUTPUTS, TARGETS
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -37,30 +37,31 @@ def error_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def threshold_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of every logged probability, vote and margin, by its own family's boundary rule."""
     decided = logged_scores(spark, tables_dir).withColumn("prediction", predicted_class("score", "model"))
-    return decided.select(F.expr("id AS row_id"), "model", "prediction", signed("prediction").alias("signed_prediction"))
+    classes = decided.selectExpr("id AS row_id", "model", "prediction")
+    return classes.withColumn("signed_prediction", signed("prediction"))
 
 
 def classification_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and error rate of the logged scores per dataset, model and split."""
-    counts = count_correct(scored_samples(spark, tables_dir))
+    counts = count_correct(_with_labels(spark, tables_dir))
     return counts.selectExpr("* EXCEPT (correct)", "correct / n AS accuracy", "(n - correct) / n AS error_rate")
 
 
 def log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log loss of the logged probabilities per dataset, model and split."""
-    groups = scored_samples(spark, tables_dir, ("NN", "Linear")).groupBy("dataset_id", "model", "split")
+    groups = _with_labels(spark, tables_dir, ("NN", "Linear")).groupBy("dataset_id", "model", "split")
     return groups.agg(F.expr("count(*) AS n"), F.avg(losses.log_loss("score", "label")).alias("log_loss"))
 
 
 def hinge_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hinge loss of the logged margins per dataset and split."""
-    groups = scored_samples(spark, tables_dir, ("SVM",)).groupBy("dataset_id", "split")
+    groups = _with_labels(spark, tables_dir, ("SVM",)).groupBy("dataset_id", "split")
     return groups.agg(F.expr("count(*) AS n"), F.avg(losses.hinge_loss("score", "label")).alias("hinge_loss"))
 
 
 def classifier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each family's mean test accuracy over the datasets, and on how many no other family beats it."""
-    counts = count_correct(scored_samples(spark, tables_dir, splits=("test",)))
+    counts = count_correct(_with_labels(spark, tables_dir, splits=("test",)))
     accuracies = counts.selectExpr(
         "model", "correct / n AS accuracy", "max(correct / n) OVER (PARTITION BY dataset_id) AS best"
     )
@@ -71,16 +72,12 @@ def classifier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def scored_samples(
-    spark: SparkSession,
-    tables_dir: str,
-    families: tuple[str, ...] = FAMILIES,
-    splits: tuple[str, ...] = SPLITS,
-    read: Reader = read_table,
+def _with_labels(
+    spark: SparkSession, tables_dir: str, families: tuple[str, ...] = FAMILIES, splits: tuple[str, ...] = SPLITS
 ) -> DataFrame:
-    """Logged scores beside their samples' dataset, split and label. A sample has at most one score per family."""
-    samples = class_samples(spark, tables_dir, splits, read).drop("features")
-    return logged_scores(spark, tables_dir, families, read).join(samples, "id")
+    """A sample has at most one score per family, so no key of this join is hot."""
+    samples = class_samples(spark, tables_dir, splits).drop("features")
+    return logged_scores(spark, tables_dir, families).join(samples, "id")
 
 
 def _with_targets(spark: SparkSession, tables_dir: str, how: str = "inner") -> DataFrame:

@@ -1,6 +1,15 @@
 """What the exact evaluation jobs return, in DuckDB SQL."""
 
-from foldwise.sources.samples_sql import CLASS_SAMPLES, LABELLED, OUTPUTS, PREDICTIONS, SCORES, SQUARED_ERROR, TARGETS, each
+from foldwise.sources.samples_sql import (
+    CLASS_SAMPLES,
+    LABELLED,
+    OUTPUTS,
+    PREDICTIONS,
+    SCORES,
+    SQUARED_ERROR,
+    TARGETS,
+    each,
+)
 
 _SCORED = f"{SCORES} JOIN {CLASS_SAMPLES} USING (row_id)"
 

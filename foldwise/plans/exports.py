@@ -13,7 +13,7 @@ from foldwise.sinks.exports import (
     RANKING_COLUMNS,
     export_predictions,
     export_ranking,
-    read_export,
+    read_predictions,
     read_ranking,
 )
 from foldwise.sources.samples import logged_predictions
@@ -36,7 +36,7 @@ def write_predictions(
     """Export each run to ``predictions/run_id=<run>`` in the submission format; returns the lines as read back."""
     path = f"{output_folder(spark, output_dir, 'run-exports')}/predictions"
     export_predictions(logged_predictions(spark, tables_dir), path, comments, by="run_id")
-    return read_export(spark, path, by="run_id").where(f"line_no > {HEADER_LINES}")
+    return read_predictions(spark, path, by="run_id").where(f"line_no > {HEADER_LINES}")
 
 
 def write_search_results(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,5 +14,6 @@ PREDICTION_LINES = f"""
 
 SEARCH_RANKINGS = f"""
     SELECT search_id, rank, model, nullif(array_to_string(nn.hidden, ','), '') AS hidden,
-           coalesce(nn.lr, lin.lr) AS lr, nn.l2, nn.batch, mee_tr, mee_val, nullif(lin.optimizer, '') AS optimizer, knn.k
+           coalesce(nn.lr, lin.lr) AS lr, nn.l2, nn.batch, mee_tr, mee_val,
+           nullif(lin.optimizer, '') AS optimizer, knn.k
     FROM {RANKED_TRIALS}"""

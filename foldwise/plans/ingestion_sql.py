@@ -16,7 +16,8 @@ def _id_first(kind: str, names: list[str]) -> str:
         SELECT * FROM (
             SELECT line_id, {_read("f[1]", _INTEGER, "BIGINT")} AS id,
                    {each(_read("f[{n} + 1]", _DECIMAL, "DOUBLE") + " AS {c}", names)}
-            FROM (SELECT line_id, string_split(split_part(line, '#', 1), ',') AS f FROM reg_lines WHERE kind = '{kind}'))
+            FROM (SELECT line_id, string_split(split_part(line, '#', 1), ',') AS f
+                  FROM reg_lines WHERE kind = '{kind}'))
         WHERE id IS NOT NULL AND {each("isfinite({c})", names, " AND ")}"""
 
 

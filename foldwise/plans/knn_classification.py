@@ -26,9 +26,8 @@ ENCODINGS = {"codes": Euclidean, "one_hot": Mismatches}
 
 def knn_classify(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Classify every test row by the vote of the k nearest training rows of its dataset."""
-    samples = checkpoint(class_samples(spark, tables_dir))
-    index = label_index(samples.where("split = 'train'"), k, Mismatches)
-    voted = classify(index, samples.where("split = 'test'").select("id", "dataset_id", "features"), k)
+    index = label_index(class_samples(spark, tables_dir, ("train",)), k, Mismatches)
+    voted = classify(index, class_samples(spark, tables_dir, ("test",)).select("id", "dataset_id", "features"), k)
     return voted.withColumnRenamed("id", "row_id")
 
 

@@ -41,7 +41,8 @@ def _errors(queries: str, known: str, ks: str, condition: str = "true") -> str:
 
 def _holdout_errors(rows: str, seed: int = 42) -> str:
     placed = shuffled(rows, seed=str(seed))
-    return _errors(f"(FROM {placed} WHERE position > n * 8 // 10)", f"(FROM {placed} WHERE position <= n * 8 // 10)", _SWEEP_KS)
+    held_out, kept = (f"(FROM {placed} WHERE position {side} n * 8 // 10)" for side in (">", "<="))
+    return _errors(held_out, kept, _SWEEP_KS)
 
 
 def _split_errors(split: str, ks: str) -> str:
@@ -74,7 +75,8 @@ DISTANCE_PROFILE = f"""
     FROM {SCALED_BLIND} q, {SCALED_LABELLED} t GROUP BY q.id"""
 
 ERRORS_BY_SPLIT = f"WITH samples AS {SCALED_SPLIT} " + " UNION ALL ".join(
-    f"SELECT '{split}' AS split, n AS n_rows, mee FROM {_split_errors(split, '[5]')}" for split in ("train", "val", "test")
+    f"SELECT '{split}' AS split, n AS n_rows, mee FROM {_split_errors(split, '[5]')}"
+    for split in ("train", "val", "test")
 )
 
 ERRORS_BY_K = f"""
@@ -87,7 +89,8 @@ LEAVE_ONE_OUT_ERRORS = f"""
     SELECT k, n, mee FROM {_errors("samples", "samples", _SEARCH_KS, "q.id <> t.id")}"""
 
 HOLDOUT_ERRORS_BY_SEED = f"WITH samples AS {SCALED_LABELLED} " + " UNION ALL ".join(
-    f"SELECT {seed} AS seed, k, mee AS mee_val, is_best FROM {_holdout_errors('samples', seed)}" for seed in range(42, 47)
+    f"SELECT {seed} AS seed, k, mee AS mee_val, is_best FROM {_holdout_errors('samples', seed)}"
+    for seed in range(42, 47)
 )
 
 PREDICTIONS_WITH_BEST_K = f"""

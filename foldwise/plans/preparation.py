@@ -10,7 +10,7 @@ from foldwise.operators.scaling import Scaler, feature_moments, fit_group_scaler
 from foldwise.operators.splits import holdout_by_group, shuffled, three_way_split
 from foldwise.presets import HOLDOUT_SHARE, SEED, TRAIN_SHARE, VALIDATION_SHARE
 from foldwise.runtime.workspace import Measured, checkpoint, measure, output_folder
-from foldwise.sinks.artifacts import write_scaler, write_splits
+from foldwise.sinks.artifacts import write_scaler
 from foldwise.sources.samples import blind_samples, class_samples, labelled_samples
 from foldwise.sources.tables import ATTRIBUTES, FEATURES, TARGETS
 
@@ -21,7 +21,7 @@ def scaled_samples(samples: DataFrame) -> tuple[Measured, Scaler]:
     """The samples, checkpointed and standardised by all of their rows, and that scaler."""
     stored = measure(samples)
     scaler = Scaler.fit(stored.frame)
-    return Measured(scaler.transform(stored.frame), stored.rows, stored.bytes), scaler
+    return stored.projected(scaler.transform(stored.frame)), scaler
 
 
 def scaled_splits(samples: DataFrame, seed: int = SEED) -> tuple[DataFrame, Scaler]:
@@ -31,6 +31,19 @@ def scaled_splits(samples: DataFrame, seed: int = SEED) -> tuple[DataFrame, Scal
     return scaler.transform(split), scaler
 
 
+def store_splits(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write the labelled samples' ``scaler``, and their scaled ``splits`` so that each can be read alone."""
+    samples, scaler = scaled_splits(labelled_samples(spark, tables_dir))
+    write_scaler(spark, scaler, FEATURES, f"{folder}/scaler")
+    samples.write.partitionBy("split").parquet(f"{folder}/splits")
+
+
+def read_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples that ``store_splits`` wrote. A filter on ``split`` skips the other splits' files."""
+    schema = "id bigint, features array<double>, targets array<double>, split string"
+    return spark.read.schema(schema).parquet(f"{folder}/splits")
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled and blind samples as vectors in one table, tagged by their ``source``. Blind ones have no targets."""
     labelled = labelled_samples(spark, tables_dir).selectExpr("'train' AS source", "*")
@@ -77,9 +90,8 @@ def holdout_split(spark: SparkSession, tables_dir: str, share: float = HOLDOUT_S
 def prepare_regression_splits(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split and scale the labelled samples once for later experiments. Writes ``splits`` and ``scaler``."""
     folder = output_folder(spark, output_dir, "regression-splits")
-    samples, scaler = scaled_splits(labelled_samples(spark, tables_dir))
-    write_scaler(spark, scaler, FEATURES, f"{folder}/scaler")
-    stored = write_splits(samples, f"{folder}/splits")
+    store_splits(spark, tables_dir, folder)
+    stored = read_splits(spark, folder)
     return stored.select("id", "split", *unpack("features", SCALED_FEATURES), *unpack("targets", TARGETS))
 
 

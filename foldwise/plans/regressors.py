@@ -1,6 +1,5 @@
 """Fitting single linear and neural regressors."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.losses import euclidean_error
+from foldwise.functions.validity import finite_or_null
 from foldwise.functions.vectors import unpack
 from foldwise.operators.full_batch import compress, descend_linear, descend_models, least_squares
 from foldwise.operators.knn import regression_errors
@@ -104,17 +104,16 @@ def continue_training(
     if updated.batches():
         raise FileExistsError(updated.path)
     samples = labelled_samples(spark, tables_dir)
-    shelves = load_models(usable_regressors(spark, tables_dir, folder), ["model_id", "model", "l2"])
-    for number, shelf in enumerate(shelves):
+    saved = usable_regressors(spark, tables_dir, folder).withColumn("penalty", F.zeroifnull(finite_or_null("l2")))
+    for number, shelf in enumerate(load_models(saved, ["model_id", "model", "l2", "penalty"])):
         labels, models = zip(*shelf)
-        penalties = [label["l2"] if math.isfinite(label["l2"] or math.nan) else 0.0 for label in labels]
-        results = list(zip(labels, descend_models(samples, models, penalties, "Adam", rate, epochs)))
-        records = [label | model.record() for label, (model, _) in results]
-        updated.write(small_frame(spark, records, updated.schema).coalesce(1), number)
-        records = [
-            label | {"epoch": epoch, "loss": loss} for label, (_, losses) in results for epoch, loss in enumerate(losses)
-        ]
-        curves.write(small_frame(spark, records, curves.schema).coalesce(1), number)
+        results = descend_models(samples, models, [label["penalty"] for label in labels], "Adam", rate, epochs)
+        stepped, losses = [], []
+        for label, (model, history) in zip(labels, results):
+            stepped.append(label | model.record())
+            losses += [label | {"epoch": epoch, "loss": loss} for epoch, loss in enumerate(history)]
+        for table, records in ((updated, stepped), (curves, losses)):
+            table.write(small_frame(spark, records, table.schema).coalesce(1), number)
     return curves.read()
 
 

@@ -36,7 +36,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Create ``folder`` whole or not at all, unless it exists: ``write`` fills a hidden one that then takes its name."""
+    """Create ``folder`` whole or not at all, unless it exists. ``write`` fills a hidden one, which is then renamed."""
     if exists(spark, folder):
         return
     staging = f"{folder.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"

@@ -48,6 +48,10 @@ class Measured:
     rows: int
     bytes: int
 
+    def projected(self, frame: DataFrame) -> "Measured":
+        """A cheap projection of the same rows that leaves their size about as it is, and so needs no checkpoint."""
+        return Measured(frame, self.rows, self.bytes)
+
     @property
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)

@@ -1,10 +1,10 @@
-"""What a job hands on besides its result: scalers, splits, models and a short report."""
+"""What a job hands on besides its result: scalers, models and a short report."""
 
 import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from foldwise.operators.models import Model
 from foldwise.operators.scaling import Scaler
@@ -29,12 +29,6 @@ def write_scaler(spark: SparkSession, scaler: Scaler, names: Sequence[str], path
     small_frame(spark, rows, "feature string, mean double, scale double").coalesce(1).write.parquet(path)
 
 
-def write_splits(samples: DataFrame, path: str) -> DataFrame:
-    """Store the samples with a folder per split, so that each can be read alone, and return the stored table."""
-    samples.write.partitionBy("split").parquet(path)
-    return samples.sparkSession.read.schema(samples.schema).parquet(path)
-
-
 def write_regressor(spark: SparkSession, config: Config, model: Model, path: str) -> None:
     """Store a model in the layout of ``reg_models``, ready for the scoring jobs."""
     names = {"model_id": config.config_no, "model": config.model, "l2": config.l2 if config.hidden else None}

@@ -34,7 +34,8 @@ def read_lines(spark: SparkSession, sources: Sequence[tuple[str, Mapping[str, ob
 
 def import_regression_files(spark: SparkSession, train_path: str, blind_path: str, tables_dir: str) -> None:
     """Write ``reg_lines``, and ``reg_train`` and ``reg_blind`` with the last well-formed line of each id."""
-    _write(read_lines(spark, [(train_path, {"kind": "train"}), (blind_path, {"kind": "blind"})]), tables_dir, "reg_lines")
+    sources = [(train_path, {"kind": "train"}), (blind_path, {"kind": "blind"})]
+    _write(read_lines(spark, sources), tables_dir, "reg_lines")
     lines = read_table(spark, tables_dir, "reg_lines")
     for kind, targets in (("train", TARGETS), ("blind", ())):
         samples = latest_by_id(parse_regression_lines(lines, kind))

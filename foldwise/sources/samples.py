@@ -1,7 +1,7 @@
 """The stored tables as the jobs use them: faulty rows left out, and repeated deliveries counted once.
 
 Rows with equal keys are copies, so filters go first, where they reach the scan, and any copy may be kept.
-With ``read=stream_table`` each loader gives the same rows as a stream.
+With ``read=stream_table`` a loader gives the same rows as a stream.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.decisions import FAMILIES
 from foldwise.functions.validity import all_finite
 from foldwise.functions.vectors import assemble
+from foldwise.operators.copies import drop_copies
 from foldwise.sources.tables import ATTRIBUTES, FEATURES, OUTPUTS, TARGETS, read_table
 
 Reader = Callable[[SparkSession, str, str], DataFrame]
@@ -20,34 +21,33 @@ SPLITS = ("train", "test")
 LABELS = (0, 1)
 
 
-def labelled_samples(spark: SparkSession, tables_dir: str, read: Reader = read_table) -> DataFrame:
+def labelled_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, features, targets`` of the regression samples whose values are all finite."""
-    rows = read(spark, tables_dir, "reg_train").where(all_finite(*FEATURES, *TARGETS)).dropDuplicates(["id"])
+    rows = drop_copies(read_table(spark, tables_dir, "reg_train").where(all_finite(*FEATURES, *TARGETS)), "id")
     return rows.select("id", assemble(FEATURES).alias("features"), assemble(TARGETS).alias("targets"))
 
 
 def blind_samples(spark: SparkSession, tables_dir: str, read: Reader = read_table) -> DataFrame:
     """``id, features`` of the unlabelled samples whose values are all finite."""
-    rows = read(spark, tables_dir, "reg_blind").where(all_finite(*FEATURES)).dropDuplicates(["id"])
+    rows = drop_copies(read(spark, tables_dir, "reg_blind").where(all_finite(*FEATURES)), "id")
     return rows.select("id", assemble(FEATURES).alias("features"))
 
 
 def logged_predictions(spark: SparkSession, tables_dir: str, read: Reader = read_table) -> DataFrame:
     """``run_id, id, outputs, scored_at`` of the logged predictions whose outputs are all finite."""
-    rows = read(spark, tables_dir, "reg_predictions").where(all_finite(*OUTPUTS)).dropDuplicates(["run_id", "id"])
+    rows = drop_copies(read(spark, tables_dir, "reg_predictions").where(all_finite(*OUTPUTS)), "run_id", "id")
     return rows.select("run_id", "id", assemble(OUTPUTS).alias("outputs"), "scored_at")
 
 
 def class_samples(
     spark: SparkSession, tables_dir: str, splits: tuple[str, ...] = SPLITS, read: Reader = read_table
 ) -> DataFrame:
-    """``id, dataset_id, split, label, features`` of the samples with a label of 0 or 1 and every attribute."""
-    rows = read(spark, tables_dir, "cls_samples").where(F.col("split").isin(*splits)).where(f"label IN {LABELS}")
+    """``id, dataset_id, split, label, features`` of the usable classification samples."""
     # With the split as a flag, every column has a fixed width and copies are removed by hashing, not sorting.
-    flagged = with_all_attributes(rows).selectExpr(
+    flagged = usable_samples(read(spark, tables_dir, "cls_samples"), splits).selectExpr(
         "row_id AS id", "dataset_id", "split = 'train' AS trains", "int(label) AS label", *ATTRIBUTES
     )
-    return flagged.dropDuplicates(["id"]).select(
+    return drop_copies(flagged, "id").select(
         "id",
         "dataset_id",
         F.expr("if(trains, 'train', 'test') AS split"),
@@ -56,19 +56,27 @@ def class_samples(
     )
 
 
-def with_all_attributes(rows: DataFrame) -> DataFrame:
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in ATTRIBUTES))
-
-
-def logged_scores(
-    spark: SparkSession, tables_dir: str, families: tuple[str, ...] = FAMILIES, read: Reader = read_table
-) -> DataFrame:
-    """``id, model, score`` of the finite scores that classifiers of the given families logged."""
-    rows = read(spark, tables_dir, "cls_scores").where(F.col("model").isin(*families)).where(all_finite("score"))
-    return rows.selectExpr("row_id AS id", "model", "double(score) AS score").dropDuplicates(["id", "model"])
+def logged_scores(spark: SparkSession, tables_dir: str, families: tuple[str, ...] = FAMILIES) -> DataFrame:
+    """``id, model, score`` of the usable scores that classifiers of the given families logged."""
+    rows = usable_scores(read_table(spark, tables_dir, "cls_scores"), families)
+    return drop_copies(rows.selectExpr("row_id AS id", "model", "double(score) AS score"), "id", "model")
 
 
 def logged_losses(spark: SparkSession, tables_dir: str, monitor: str, read: Reader = read_table) -> DataFrame:
     """``trial_id, epoch`` and the ``monitor`` column of the loss histories."""
     rows = read(spark, tables_dir, "epoch_losses").select("trial_id", "epoch", monitor)
-    return rows.dropDuplicates(["trial_id", "epoch"])
+    return drop_copies(rows, "trial_id", "epoch")
+
+
+def usable_samples(rows: DataFrame, splits: tuple[str, ...] = SPLITS) -> DataFrame:
+    """The rows of ``cls_samples`` in the given splits that have a label of 0 or 1 and every attribute."""
+    return with_all_attributes(rows).where(F.col("split").isin(*splits)).where(f"label IN {LABELS}")
+
+
+def with_all_attributes(rows: DataFrame) -> DataFrame:
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in ATTRIBUTES))
+
+
+def usable_scores(rows: DataFrame, families: tuple[str, ...] = FAMILIES) -> DataFrame:
+    """The rows of ``cls_scores`` of the given families that have a finite score."""
+    return rows.where(F.col("model").isin(*families)).where(all_finite("score"))

@@ -37,8 +37,10 @@ RANKED_TRIALS = """(
     SELECT * REPLACE (if(isfinite(mee_tr), mee_tr, NULL) AS mee_tr, if(isfinite(mee_val), mee_val, NULL) AS mee_val),
            t.mee_val IS NULL AS crashed,
            row_number() OVER (
-               PARTITION BY search_id ORDER BY if(isfinite(t.mee_val), t.mee_val, NULL) NULLS LAST, config_no)::INT AS rank
-    FROM (FROM search_trials QUALIFY row_number() OVER (PARTITION BY search_id, config_no ORDER BY trial_id DESC) = 1) t)"""
+               PARTITION BY search_id ORDER BY if(isfinite(t.mee_val), t.mee_val, NULL) NULLS LAST, config_no
+           )::INT AS rank
+    FROM (FROM search_trials
+          QUALIFY row_number() OVER (PARTITION BY search_id, config_no ORDER BY trial_id DESC) = 1) t)"""
 
 
 def shuffled(rows: str, key: str = "id", by: str = "0", seed: str = "42") -> str:

@@ -6,13 +6,13 @@ Late rows and late repeats must count correctly however late they are, so these
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.decisions import FAMILIES
 from foldwise.functions.losses import euclidean_error
 from foldwise.operators.lookup import lookup_join
 from foldwise.operators.metrics import count_correct
-from foldwise.plans.evaluation import scored_samples
 from foldwise.runtime.workspace import measure, output_folder
 from foldwise.sinks.tables import KeyedTable
-from foldwise.sources.samples import labelled_samples, logged_predictions
+from foldwise.sources.samples import labelled_samples, logged_predictions, usable_samples, usable_scores
 from foldwise.sources.tables import TARGETS, stream_table
 from foldwise.streaming.runner import drain_into
 
@@ -44,10 +44,34 @@ def stream_accuracy(spark: SparkSession, tables_dir: str, output_dir: str | None
         totals = _added_to(accuracy, count_correct(pairs), number)
         accuracy.write(totals.selectExpr("*", "correct / n AS accuracy"), number)
 
-    drain_into(scored_samples(spark, tables_dir, read=stream_table), update, folder)
+    samples = usable_samples(stream_table(spark, tables_dir, "cls_samples"))
+    scores = usable_scores(stream_table(spark, tables_dir, "cls_scores"))
+    drain_into(_completed_pairs(samples, scores), update, folder, "update")
     return accuracy.read().drop("correct")
 
 
+def _completed_pairs(samples: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each score with its sample, once, in the micro-batch that brings the later of the two.
+
+    One state row per sample gathers its label and its scores. That absorbs repeats on both sides before the shuffle,
+    and needs a third of the state stores that removing repeats and then joining the streams would.
+    """
+    labels = samples.selectExpr("row_id", "dataset_id", "split = 'train' AS trains", "label")
+    known = labels.unionByName(scores, allowMissingColumns=True).groupBy("row_id").agg(
+        *(F.max(name).alias(name) for name in ("dataset_id", "trains", "label")),
+        *(F.expr(f"max(if(model = '{family}', score, NULL)) AS {family}") for family in FAMILIES),
+    )
+    by_family = ", ".join(f"'{family}', {family}" for family in FAMILIES)
+    pairs = known.where("label IS NOT NULL").selectExpr(
+        "row_id",
+        "dataset_id",
+        "if(trains, 'train', 'test') AS split",
+        "label",
+        f"stack({len(FAMILIES)}, {by_family}) AS (model, score)",
+    )
+    return pairs.where("score IS NOT NULL").dropDuplicates(["row_id", "model"])
+
+
 def _added_to(table: KeyedTable, sums: DataFrame, batch_no: int) -> DataFrame:
     """A batch's sums plus those that its keys had before it. Reading the earlier state makes a replay harmless."""
     earlier = table.read(before=batch_no).select(*sums.columns).join(sums, table.keys, "left_semi")

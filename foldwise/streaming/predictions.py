@@ -40,7 +40,7 @@ def stream_knn_regress(
     folder = output_folder(spark, output_dir, "live-neighbours")
     predictions = AppendTable(spark, f"{folder}/predictions", f"id bigint, {typed(OUTPUTS, 'double')}")
     labelled, scaler = scaled_samples(labelled_samples(spark, tables_dir))
-    index = NeighbourIndex(labelled.frame, k)
+    index = NeighbourIndex(labelled, k)
 
     def score(blind: DataFrame, number: int) -> None:
         predictions.write(regress(index, blind, k).select("id", *unpack("outputs", OUTPUTS)), number)

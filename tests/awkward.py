@@ -20,7 +20,8 @@ from foldwise.sources.tables import ATTRIBUTES, FEATURES, OUTPUTS, SCHEMAS, TARG
 START = datetime(2024, 3, 4, 23, 30)
 USABLE_MODEL_IDS = list(range(100, 108))
 FAULTS = (None, nan, inf, -inf)
-BAD_NUMBERS = ("nan", "inf", "Infinity", "n/a", "1e999", "4.5f", "1d", "0x1A", "", "−1", "１", "1 2", ".", "1e", "1_0")
+BAD_NUMBERS = ("nan", "inf", "Infinity", "n/a", "1e999", "4.5f", "1d", "0x1A", "", "1 2", ".", "1e", "1_0")
+BAD_NUMBERS += ("\N{MINUS SIGN}1", "\N{FULLWIDTH DIGIT ONE}", "1\x1c", "+-1", "1.2.3", "e5", "1e2.5", "-")
 ODD_NUMBERS = ("+1.5", "-.5", "2.", "1E-2", "-0", "007", "\t3.25 ", "\x0b1\x0c", "1e-999")
 
 
@@ -69,7 +70,8 @@ def _with_repeats(random, rows: list[dict]) -> list[dict]:
 
 
 def _features(random, count: int) -> np.ndarray:
-    features = random.normal(size=(count, 3)) @ np.cos(np.arange(36).reshape(3, 12)) + random.normal(size=(count, 12)) / 5
+    correlated = random.normal(size=(count, 3)) @ np.cos(np.arange(36).reshape(3, 12))
+    features = correlated + random.normal(size=(count, 12)) / 5
     features[::3] = 0.25
     return features * np.geomspace(0.05, 100, 12) + 2100 * (np.arange(12) == 7)
 
@@ -94,11 +96,11 @@ def _regression_lines(random, known_ids: list[int]) -> list[dict]:
         rest = ",".join(fields[1][1:])
         lines = [",".join([str(key), *row]) for key, row in zip(ids, fields)]
         lines += [f"{100 + place},{field},{rest}" for place, field in enumerate(BAD_NUMBERS + ODD_NUMBERS)]
-        lines += [f"{key},0.5,{rest}" for key in ("+41", " -42 ", "4.0", "4e1", 2**63, "", "٤", "﻿9")]
+        lines += [f"{key},0.5,{rest}" for key in ("+41", " -42 ", "4.0", "4e1", 2**63, "", "\u0664", "\ufeff9")]
         lines += [f"50,1,{rest}\r", f"51,1,{rest},extra,,", f"52,1,{rest} # a, b", f"53,1,#{rest}", f"2,bad,{rest}"]
-        lines += ["", " \t\r", "#", "  # note", "#" + "x," * 9000, " ", ",", "1,2,3", f"54,{rest}", "id,x1,x2"]
+        lines += ["", " \t\r", "#", "  # note", "#" + "x," * 9000, "\u00a0", ",", "1,2,3", f"54,{rest}", "id,x1,x2"]
         lines.append(f"55,1,{rest}".replace(",", ";"))
-        rows += [{"file_name": f"{kind}-{place % 2}.csv", "kind": kind, "line": line} for place, line in enumerate(lines)]
+        rows += [dict(file_name=f"{kind}-{place % 2}.csv", kind=kind, line=line) for place, line in enumerate(lines)]
     return _numbered(rows)
 
 
@@ -142,7 +144,8 @@ def _class_samples(random) -> list[dict]:
         codes, label = _attributes_and_label(random, place)
         row |= {"row_id": 2**32 + place * 7919 % 1009, "label": label, "tag": "note", "recorded_at": START}
         rows.append(row | dict(zip(ATTRIBUTES, codes)) | {2: {"a3": 1}, 3: {"label": 1}}.get(row["dataset_id"], {}))
-    changes = [{"label": label} for label in (*FAULTS, -1, 2, 0.5)] + [{"split": name} for name in ("Train", "test ", "")]
+    changes = [{"label": label} for label in (*FAULTS, -1, 2, 0.5)]
+    changes += [{"split": name} for name in ("Train", "test ", "")]
     changes += [{"a1": None}, {"a6": None, "label": None}, {"a2": -5}, {"a4": 1000, "tag": None}, {"a1": 12}]
     for start in (1, 140):
         for row, change in zip(rows[start:], changes):
@@ -171,9 +174,10 @@ def _whitespace_lines(random) -> list[dict]:
     for place, row in enumerate(_dataset_rows()):
         codes, label = _attributes_and_label(random, place)
         rows.append(row | {"line": f" {label} {' '.join(map(str, codes))} case_{place % 5}"})
-    lines = ["", " \t\r", " ", "1 1 1", "1 1 2 1 2 1", "1,1,1,1,1,1,1", "1 1 1 1 1 1 1", "\x1c"]
+    lines = ["", " \t\r", "\u00a0", "1 1 1", "1 1 2 1 2 1", "1,1,1,1,1,1,1", "1\u00a01 1 1 1 1 1", "\x1c"]
     lines += [f"{label} 1 2 1 2 1 2" for label in ("1.0", "0e5", "-0", "+1", "10e-1", "2", "0.5", "nan", "1f", "?")]
-    lines += [f"1 {code} 2 1 2 1 2" for code in ("+3", "-3", "003", "2.5", "2.0", "?", "２", 2**31, 2**31 - 1, -(2**31))]
+    codes = ("+3", "-3", "003", "2.5", "2.0", "2.", "2e0", "+", "?", "\uff12", 2**31, 2**31 - 1, -(2**31))
+    lines += [f"1 {code} 2 1 2 1 2" for code in codes]
     lines += ["\t0\t1\x0b2  1\x0c2 1 2\r", "0 1 2 1 2 1 2 " + "long note " * 2000]
     rows += [{"dataset_id": 1, "split": split, "line": line} for line in lines for split in ("train", "Test")]
     return _numbered(rows + [{"dataset_id": 8, "split": "train", "line": ""}])
@@ -187,7 +191,8 @@ def _label_first_lines(random) -> list[dict]:
         label = int(values[0] + random.normal() / 4 > 0)
         rows.append(row | {"line": ", ".join(map(str, [label, *values.tolist(), 0.1]))})
     lines = [f"1,{field},1,1,0.1" for field in BAD_NUMBERS + ODD_NUMBERS]
-    lines += ["1.0,1,2,3,0.1\r", "0.5,1,2,3,0.1", "1,1,2,3", "1,1,2,3,0.1,", "1,1,2,3,0.1,5", "1;1;2;3;4", "1,1,2,3,4 # no", " "]
+    lines += ["1.0,1,2,3,0.1\r", "0.5,1,2,3,0.1", "1,1,2,3", "1,1,2,3,0.1,", "1,1,2,3,0.1,5"]
+    lines += ["1;1;2;3;4", "1,1,2,3,4 # no", " "]
     rows += [{"dataset_id": 1, "split": split, "line": line} for line in lines for split in ("test", "spare")]
     return _numbered(rows)
 
@@ -225,7 +230,7 @@ def _trials(random) -> list[dict]:
             {"trial_id": trial_id, "search_id": search, "config_no": config.config_no, "model": config.model}
             | {family: vars(config), "mee_tr": error and error / 3, "mee_val": error, "finished_at": START}
         )
-    rows[1] |= {"config_no": 999, "model": ' odd, "family" ', "mee_val": 1e-300}
+    rows[1] |= {"config_no": 999, "model": ' odd,\n"family" ', "mee_val": 1e-300}
     rows[2] |= {"nn": None, "config_no": -1}
     rows[3] |= {"nn": {"hidden": [], "lr": None}, "lin": {"lr": 0.5, "optimizer": "back\\slash"}}
     return rows

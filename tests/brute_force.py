@@ -94,7 +94,8 @@ def descend(model: dict, features, targets, l2: float, optimizer: str, rate: flo
     """The objective before any full-gradient step and after each."""
     parameters = [np.array(layer[part], float) for layer in model["layers"] for part in ("kernel", "bias")]
     model = model | {"layers": [dict(kernel=k, bias=b) for k, b in zip(parameters[::2], parameters[1::2])]}
-    inputs, stepper = (features - model["feature_mean"]) / model["feature_scale"], Optimizer(optimizer, rate, parameters)
+    inputs = (features - model["feature_mean"]) / model["feature_scale"]
+    stepper = Optimizer(optimizer, rate, parameters)
     losses = [objective(model, features, targets, l2)]
     for _ in range(epochs):
         stepper.step(gradients(parameters, inputs, targets, l2))
@@ -136,7 +137,8 @@ class Regression:
         return standardise(self.features, self.features[self.trains])
 
     def errors(self, predicted: np.ndarray) -> np.ndarray:
-        return np.array([mee(predicted[self.split == s], self.targets[self.split == s]) for s in ("train", "val", "test")])
+        masks = [self.split == split for split in ("train", "val", "test")]
+        return np.array([mee(predicted[mask], self.targets[mask]) for mask in masks])
 
     def linear_predictions(self) -> np.ndarray:
         return least_squares(self.scaled[self.trains], self.targets[self.trains], self.scaled)

@@ -10,7 +10,11 @@ from tests.awkward import awkward_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -29,7 +33,7 @@ def medium_tables() -> str:
 
 @pytest.fixture(params=["sf0.01", pytest.param("sf0.1", marks=pytest.mark.slow)])
 def learning_tables(request) -> str:
-    """Tables with enough rows to judge how well a model has learned. The larger ones are trained in shards."""
+    """Tables with enough rows to tell how well a model has learned. The larger ones are trained in shards."""
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 

@@ -68,11 +68,18 @@ def test_linear_classifiers_on_supplied_datasets(spark, learning_tables, job, hi
     assert_near_best_loss(job(spark, learning_tables), learning_tables, hinge)
 
 
+@LINEAR_JOBS
+def test_a_named_optimizer_comes_close_to_the_solver(spark, medium_tables, job, hinge):
+    solved, trained = (sorted(job(spark, medium_tables, optimizer=name).collect()) for name in (None, "Adam"))
+    gaps = [ours[-1] - best[-1] for best, ours in zip(solved, trained, strict=True) if best.n_train >= 500]
+    assert -0.001 < min(gaps) <= max(gaps) < (0.05 if hinge else 0.02)
+
+
 class TestShardedDataset:
     features = np.random.default_rng(0).normal(size=(3000, 2))
 
     def samples(self, spark, labels: np.ndarray):
-        rows = pa.table({"id": np.arange(3000), "features": to_vectors(self.features), "label": labels.astype(np.int32)})
+        rows = pa.table({"id": np.arange(3000), "features": to_vectors(self.features), "label": labels.astype(int)})
         return spark.createDataFrame(rows).selectExpr("*", "1L AS dataset_id", "3000L AS n_train")
 
     @pytest.mark.parametrize("family", ["Linear", "SVM"])

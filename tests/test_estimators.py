@@ -1,22 +1,32 @@
 """The ``pyspark.ml`` stages and the column functions, on samples of another width than the stored tables'."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from foldwise.estimators import LeastSquaresRegressor, NeighbourRegressor, Standardizer, TrainedRegressor, evaluate
+from foldwise.estimators import (
+    LeastSquaresRegressor,
+    NeighbourClassifier,
+    NeighbourRegressor,
+    Standardizer,
+    TrainedClassifier,
+    TrainedRegressor,
+    evaluate,
+)
 from foldwise.functions import losses
 from foldwise.functions.vectors import assemble
 from foldwise.operators.splits import three_way_split
-from foldwise.presets import Config, Schedule
+from foldwise.presets import MARGIN_CLASSIFIER, Config, Schedule
 from foldwise.runtime.workspace import measure
+from foldwise.sources.tables import FEATURES, read_table
 
 
 def test_stages_compose_and_are_compared_on_held_out_rows(spark):
     columns = spark.range(900).selectExpr("id", "100 * sin(id) AS a", "int(id % 7) AS b")
-    vectors = columns.select("id", assemble(["a", "b"]).alias("features"), assemble(["abs(a) / 20 + b"]).alias("targets"))
+    vectors = columns.withColumns({"features": assemble(["a", "b"]), "targets": assemble(["abs(a) / 20 + b"])})
     samples = three_way_split(measure(vectors))
     regressors = {
         "line": LeastSquaresRegressor(),
@@ -29,6 +39,30 @@ def test_stages_compose_and_are_compared_on_held_out_rows(spark):
     assert models["neighbours"].stages[-1].summary == 2
 
 
+def test_known_errors_on_a_signal_planted_in_the_embeddings(spark, small_tables):
+    inputs = [f"8 * double(embedding[{place}]) AS x{place + 1}" for place in range(15)]
+    targets = ["2*x1 - x2 + 0.5*x3 + 1", "x1*x2 + x4 + 0.1*x13", "abs(x5) - x6 + 0.1*x14", "x7*x7 + x8 + 0.1*x15"]
+    rows = read_table(spark, small_tables, "embeddings").selectExpr("vec_id AS id", *inputs)
+    vectors = rows.select("id", assemble(FEATURES).alias("features"), assemble(targets).alias("targets"))
+    samples = three_way_split(measure(vectors))
+    stages = {"line": LeastSquaresRegressor(), "neighbours": Pipeline(stages=[Standardizer(), NeighbourRegressor()])}
+    line, neighbours = sorted(evaluate({name: stage.fit(samples) for name, stage in stages.items()}, samples).collect())
+    assert line[1:] == pytest.approx((1.525888, 1.690739, 1.459860), abs=1e-6)
+    assert neighbours[1:] == pytest.approx((1.605479, 2.058843, 1.843971), abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    "make_stage",
+    [TrainedClassifier, partial(TrainedClassifier, MARGIN_CLASSIFIER), partial(NeighbourClassifier, (3, 400))],
+    ids=["network", "margin", "neighbours"],
+)
+def test_classifier_stages_classify_held_out_rows(spark, make_stage):
+    rows = spark.range(700).selectExpr("id", "array(sin(id), cos(id * id)) AS features")
+    samples = three_way_split(measure(rows.selectExpr("*", "double(features[0] > features[1] / 2) AS label")))
+    held_out = make_stage().fit(samples).transform(samples.where("split = 'test'"))
+    assert held_out.selectExpr("avg(int(prediction = label))").first()[0] > 0.95
+
+
 def test_the_scaler_uses_the_population_deviation_and_survives_a_constant(spark):
     samples = spark.range(1, 4).selectExpr("array(double(id), 0.1D) AS features")
     stage = Standardizer().fit(samples)
@@ -52,4 +86,5 @@ def test_losses_worked_by_hand(spark):
         losses.log_loss("0D", "1"),
         losses.hinge_loss("0D", "0"),
     ]
-    assert residuals.select(*map(F.avg, per_row)).first() == pytest.approx((2.5, 6.25, math.log(2), 1000, math.log(1e7), 1))
+    expected = (2.5, 6.25, math.log(2), 1000, math.log(1e7), 1)
+    assert residuals.select(*map(F.avg, per_row)).first() == pytest.approx(expected)

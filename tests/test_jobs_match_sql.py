@@ -1,5 +1,7 @@
 """Every batch job whose result SQL can state returns exactly that."""
 
+import math
+
 import pytest
 
 from foldwise.plans import (
@@ -94,3 +96,14 @@ def test_on_the_paths_for_large_data(spark, awkward_tables, job, sql):
 @every_job
 def test_on_empty_tables(spark, empty_tables, job, sql):
     assert_same_rows(job(spark, empty_tables), run_sql(empty_tables, sql))
+
+
+def test_error_quantiles_lie_within_half_a_percent_of_their_ranks(spark, medium_tables):
+    pairs = run_sql(medium_tables, evaluation_sql.PREDICTIONS_WITH_TARGETS).to_pandas().dropna()
+    errors = {run: sorted(values) for run, values in pairs.groupby("run_id")["error"]}
+    result = evaluation.error_quantiles_approx(spark, medium_tables).collect()
+    assert {row.run_id: row.n for row in result} == {run: len(values) for run, values in errors.items()}
+    for run, n, *estimates in result:
+        for share, estimate in zip((0.5, 0.9, 0.99), estimates):
+            first, last = max(math.floor((share - 0.005) * n), 1), min(math.ceil((share + 0.005) * n) + 1, n)
+            assert errors[run][first - 1] - 1e-9 <= estimate <= errors[run][last - 1] + 1e-9

@@ -51,7 +51,8 @@ def test_a_cell_finds_exactly_the_nearest_rows(rows, width, levels, offset, k, m
     queries[::40] += 10**5
     ids = random.permutation(rows) - 2
     distances = [np.square(points - q).sum(1) if metric is Euclidean else (points != q).sum(1) for q in queries]
-    assert search(cell_of(ids, points, k, metric), queries) == [ids[np.lexsort((ids, d))[:k]].tolist() for d in distances]
+    expected = [ids[np.lexsort((ids, row))[:k]].tolist() for row in distances]
+    assert search(cell_of(ids, points, k, metric), queries) == expected
 
 
 def test_queries_to_which_all_rows_tie_are_answered_a_few_at_a_time():
@@ -98,7 +99,8 @@ def test_gradients_match_finite_differences(widths, slope, loss):
     weights = initial_weights(widths, 1) + 0.1
     gradient = Backpropagation(weights[None], widths, 9, slope)(with_ones(features)[None], targets, 1 / 9)[0]
     nudges = 1e-6 * np.eye(len(weights))
-    above, below = ([loss(Network(widths, weights + sign * n).predict(features), targets) for n in nudges] for sign in (1, -1))
+    above = [loss(Network(widths, weights + nudge).predict(features), targets) for nudge in nudges]
+    below = [loss(Network(widths, weights - nudge).predict(features), targets) for nudge in nudges]
     assert gradient == pytest.approx((np.array(above) - below) / 2e-6, abs=1e-7)
 
 

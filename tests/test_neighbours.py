@@ -59,7 +59,7 @@ def test_means_for_several_k_come_from_one_partitioned_search(spark):
 
 
 def test_a_tied_vote_is_positive_and_k_is_capped_at_the_rows_there_are(spark):
-    known = spark.sql("SELECT * FROM VALUES (1, 1, array(1), 0), (1, 2, array(2), 1) AS t(dataset_id, id, features, label)")
+    known = spark.range(1, 3).selectExpr("1 AS dataset_id", "id", "array(id) AS features", "id - 1 AS label")
     queries = spark.sql("SELECT * FROM VALUES (1, 1, array(1)), (2, 2, array(1)) AS t(dataset_id, id, features)")
     assert classify(label_index(known, 500, Mismatches), queries, 500).collect() == [(1, 1, 0.5, 1)]
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.operators import splits
 from foldwise.operators.lookup import SALT, lookup_join, salt_hot_keys
 from foldwise.operators.ranking import with_position
 from foldwise.operators.splits import three_way_split
@@ -31,7 +32,9 @@ def test_split_sizes_round_a_floating_product_down(spark, count, shares, sizes):
     assert (found["train"], found["val"], found["test"]) == sizes
 
 
-def test_a_split_found_by_histograms_follows_the_digest_order_without_a_shuffle(spark):
+@pytest.mark.parametrize("fetched_keys", [4096, 1])
+def test_a_split_found_by_histograms_follows_the_digest_order_without_a_shuffle(spark, monkeypatch, fetched_keys):
+    monkeypatch.setattr(splits, "_MAX_FETCHED_KEYS", fetched_keys)
     split = three_way_split(measure(spark.range(20_001)), seed=7)
     ordered = sorted(split.collect(), key=lambda row: hashlib.md5(f"7:{row.id}".encode()).hexdigest())
     assert [row.split for row in ordered] == ["train"] * 12_000 + ["val"] * 4000 + ["test"] * 4001

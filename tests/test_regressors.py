@@ -13,7 +13,8 @@ from tests.brute_force import FEATURES, OUTPUTS, TARGETS, Regression
 
 def test_least_squares_weights(spark, awkward_tables):
     data = Regression.load(awkward_tables)
-    weights = regressors.linear_regression(spark, awkward_tables).toPandas().pivot(index="term", columns="target")["weight"]
+    result = regressors.linear_regression(spark, awkward_tables).toPandas()
+    weights = result.pivot(index="term", columns="target", values="weight")
     kernel = np.linalg.lstsq(brute_force.standardise(data.features, data.features), data.targets)[0]
     assert weights.loc[FEATURES, TARGETS].values == pytest.approx(kernel, abs=1e-9)
     assert weights.loc["intercept", TARGETS].values == pytest.approx(data.targets.mean(axis=0), abs=1e-12)

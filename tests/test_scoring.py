@@ -21,7 +21,8 @@ def saved_models(tables_dir: str, name: str) -> dict[int, dict]:
 
 
 def test_blind_rows_are_scored_by_usable_models_only(spark, awkward_tables, tmp_path, either_path):
-    models, blind = saved_models(awkward_tables, "reg_models"), brute_force.fetch(awkward_tables, samples_sql.BLIND, "id")
+    models = saved_models(awkward_tables, "reg_models")
+    blind = brute_force.fetch(awkward_tables, samples_sql.BLIND, "id")
     result = scoring.batch_predict(spark, awkward_tables, tmp_path).toPandas().sort_values(["model_id", "id"])
     expected = np.vstack([brute_force.forward(models[number], blind[FEATURES].values) for number in USABLE_MODEL_IDS])
     assert result["id"].tolist() == blind["id"].tolist() * len(USABLE_MODEL_IDS)
@@ -50,7 +51,7 @@ def test_test_rows_are_scored_by_their_own_datasets_classifiers(spark, awkward_t
 
 def test_each_model_gets_its_error_per_split(spark, awkward_tables):
     data, models = Regression.load(awkward_tables), saved_models(awkward_tables, "reg_models")
-    expected = [[number, *data.errors(brute_force.forward(models[number], data.features))] for number in USABLE_MODEL_IDS]
+    expected = [[key, *data.errors(brute_force.forward(models[key], data.features))] for key in USABLE_MODEL_IDS]
     result = sorted(scoring.evaluate_by_split(spark, awkward_tables).collect())
     assert np.array(result) == pytest.approx(np.array(expected))
 

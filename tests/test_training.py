@@ -68,7 +68,8 @@ def test_a_paused_fit_continues_where_it_was(samples):
 
 def test_halving_keeps_the_good_configuration_and_saves_epochs(samples):
     rates = (1e-2, 1e-4, 1e-5, 1e-6)
-    configs = [Config("NN", (16,), lr, config_no=number) for number, lr in enumerate(rates)] + [Config("kNN", config_no=9)]
+    configs = [Config("NN", (16,), lr, config_no=number) for number, lr in enumerate(rates)]
+    configs.append(Config("kNN", config_no=9))
     complete, dropped = successive_halving(samples, configs, Schedule(20, 20), first_epochs=5, factor=2)
     assert sorted(trial.config.config_no for trial in complete) == [0, 9]
     assert {trial.config.lr: trial.fit.epochs_run for trial in dropped} == {1e-4: 10, 1e-5: 5, 1e-6: 5}
