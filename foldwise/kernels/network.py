@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 
 # Rows per matrix product: enough for full speed, few enough for the processor's cache.
-CHUNK_ROWS = 512
+CHUNK_ROWS = 256
 
 Slope = Callable[[np.ndarray, np.ndarray], None]
 

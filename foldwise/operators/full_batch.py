@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -81,31 +82,35 @@ def _loss_and_gradient_sums(rows: DataFrame, partitions: int, models: Sequence[M
     shared = rows.sparkSession.sparkContext.broadcast(models)
 
     def add_up(batches: Batches) -> dict[int, np.ndarray]:
-        sums = {place: np.zeros(1 + len(model.network.weights)) for place, model in enumerate(shared.value)}
+        sums = [_LossAndGradient(model) for model in shared.value]
         for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                chunk = batch.slice(start, CHUNK_ROWS)
-                features, targets = to_matrix(chunk["features"]), to_matrix(chunk["targets"])
-                for total, model in zip(sums.values(), shared.value):
-                    total += _loss_and_gradient(model, features, targets)
-        return sums
+            features, targets = to_matrix(batch["features"]), to_matrix(batch["targets"])
+            for of_model in sums:
+                of_model.add(features, targets)
+        return {place: of_model.total for place, of_model in enumerate(sums)}
 
     totals = reduce_partitions(rows, add_up, add_by_key, partitions)
     shared.destroy()
     return totals
 
 
-def _loss_and_gradient(model: Model, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The rows' summed squared error, averaged over the outputs, followed by its gradient."""
-    result = np.empty(1 + len(model.network.weights))
+class _LossAndGradient:
+    """``total`` is the squared error, summed over rows and averaged over outputs, followed by its gradient."""
 
-    def slope_and_loss(outputs: np.ndarray, wanted: np.ndarray) -> None:
-        result[0] = np.square(outputs - wanted).mean(axis=-1).sum()
-        squared_error_slope(outputs, wanted)
+    def __init__(self, model: Model):
+        self.model, network = model, model.network
+        self.total = np.zeros(1 + len(network.weights))
+        self._gradient_of = cache(partial(Backpropagation, network.weights[None], network.widths, slope=self._slope))
 
-    gradient_of = Backpropagation(model.network.weights[None], model.network.widths, len(features), slope_and_loss)
-    result[1:] = gradient_of(with_ones((features - model.mean) / model.scale)[None], targets, 1.0)[0]
-    return result
+    def add(self, features: np.ndarray, targets: np.ndarray) -> None:
+        inputs = with_ones((features - self.model.mean) / self.model.scale)
+        cuts = range(CHUNK_ROWS, len(inputs), CHUNK_ROWS)
+        for chunk, wanted in zip(np.split(inputs, cuts), np.split(targets, cuts)):
+            self.total[1:] += self._gradient_of(len(chunk))(chunk[None], wanted, 1.0)[0]
+
+    def _slope(self, outputs: np.ndarray, targets: np.ndarray) -> None:
+        self.total[0] += np.square(outputs - targets).sum() / targets.shape[-1]
+        squared_error_slope(outputs, targets)
 
 
 def _affine_model(rows: Triangle, layer: np.ndarray) -> Model:

@@ -1,9 +1,10 @@
 """Bringing per-key data (a scaler, a model, an index cell) to rows, when one key may hold most of the rows.
 
 The per-key side is broadcast if its measured size allows. Otherwise both sides are shuffled, the rows of each hot
-key are dealt over several tasks, and only that key's data is copied to them.
+key are dealt over several tasks, and only that key's data is copied to them. Keys must not be null.
 """
 
+import math
 from collections.abc import Callable, Iterable
 from functools import cache
 
@@ -44,22 +45,27 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 def salt_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, so that no ``(key, SALT)`` holds more than one task's share of rows.
 
-    A key is hot above half of that share, so there are fewer hot keys than twice the number of tasks.
+    The rows of a large key are dealt into slices, which are numbered consecutively over all such keys; the other keys
+    get -1. A key is large from an eighth of a task's share, so there are at most eight of them per task.
     """
     spark = rows.sparkSession
     tasks = task_count(spark)
     counts = rows.groupBy(key).agg(F.expr("count(*) AS _rows"))
-    slice_rows = counts.selectExpr(f"greatest({MIN_SLICE_ROWS}, sum(_rows) / {2 * tasks})").scalar()
-    needed = counts.select(key, F.least(F.lit(tasks), F.ceil(F.col("_rows") / slice_rows)).cast("int").alias("_slices"))
-    hot = needed.where("_slices > 1").collect()
-    if not hot:
-        return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
-    slices = F.broadcast(small_frame(spark, [row.asDict() for row in hot], needed.schema.toDDL()))
-    row_salt = F.expr(f"if(_slices IS NULL, 0, pmod(hash({', '.join(rows.columns)}), _slices))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
+    shares = counts.withColumn("_shares", F.col("_rows") * tasks / counts.selectExpr("sum(_rows)").scalar())
+    large, slices_so_far = [], 0
+    for value, count, share in sorted(shares.where(f"_rows > {MIN_SLICE_ROWS} AND _shares > 1 / 8").collect()):
+        slices = min(tasks, math.ceil(2 * share), count // MIN_SLICE_ROWS)
+        large.append({key: value, "_first": slices_so_far, "_slices": slices})
+        slices_so_far += slices
+    if not large:
+        return rows.withColumn(SALT, F.lit(-1)), table.withColumn(SALT, F.lit(-1))
+
+    plan = F.broadcast(small_frame(spark, large, f"{key} {dict(rows.dtypes)[key]}, _first int, _slices int"))
+    row_salt = F.expr(f"if(_slices IS NULL, -1, _first + pmod(hash({', '.join(rows.columns)}), _slices))")
+    every_salt = F.expr("explode(coalesce(sequence(_first, _first + _slices - 1), array(-1)))")
     return (
-        rows.join(slices, key, "left").select(*rows.columns, row_salt.alias(SALT)),
-        table.join(slices, key, "left").select(*table.columns, every_salt.alias(SALT)),
+        rows.join(plan, key, "left").select(*rows.columns, row_salt.alias(SALT)),
+        table.join(plan, key, "left").select(*table.columns, every_salt.alias(SALT)),
     )
 
 
@@ -99,8 +105,8 @@ def map_beside_context(
     row_columns, context_columns = rows.columns, context.columns
     tasks = task_count(rows.sparkSession)
     together = _stacked(*salt_hot_keys(rows, context.toDF(*names), key))
-    # The slices of one key go to different tasks, so no task sees a context twice.
-    placed = together.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash({key})) + {SALT}, {tasks}))"))
+    # Dealing the slices in turn evens out the tasks, and never gives one of them a key's context twice.
+    placed = together.repartitionById(tasks, F.expr(f"pmod(if({SALT} < 0, hash({key}), {SALT}), {tasks})"))
 
     def handle(batches: Batches) -> Batches:
         current, parts, handler = None, [], None

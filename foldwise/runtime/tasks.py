@@ -4,6 +4,7 @@ import io
 import math
 import pickle
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -39,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(resources.files("foldwise"), "foldwise"):
                 archive.writestr(name, source)
-        path = f"{shared_root(spark)}/foldwise-{context.applicationId}.zip"
+        path = f"{shared_root(spark)}/foldwise-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped.add(context.applicationId)
