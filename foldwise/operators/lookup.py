@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.kernels.arrow import runs
-from foldwise.runtime.session import small_frame, task_count
+from foldwise.runtime.session import on_every_core, small_frame, task_count
 from foldwise.runtime.tasks import Batches, map_batches
 from foldwise.runtime.workspace import Measured
 
 SALT = "_salt"
 # A key is not worth splitting into slices smaller than this.
 MIN_SLICE_ROWS = 1000
+# Sizes of the batches that a task sorts by key, gives to a handler and returns to the JVM.
 SORTED_BYTES = 32 * 2**20
 HANDLED_ROWS = 10_000
 OUTPUT_BYTES = 4 * 2**20
@@ -91,7 +92,7 @@ def map_with_context(
                 for start in range(0, run.num_rows, HANDLED_ROWS):
                     yield from handler_of(value)(run.slice(start, HANDLED_ROWS))
 
-    placed = rows.repartition(task_count(rows.sparkSession)) if spread else rows
+    placed = on_every_core(rows) if spread else rows
     return map_batches(placed, lambda batches: _combine(handle(batches), OUTPUT_BYTES), schema)
 
 

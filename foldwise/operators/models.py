@@ -14,7 +14,7 @@ from foldwise.functions.vectors import affine, standardised
 from foldwise.kernels.arrow import runs, to_matrix, to_vectors, with_columns
 from foldwise.kernels.network import Network
 from foldwise.operators.lookup import Handler, lookup_join, map_with_context
-from foldwise.runtime.session import task_count
+from foldwise.runtime.session import on_every_core
 from foldwise.runtime.tasks import Batches, map_batches, schema_with
 from foldwise.runtime.workspace import Measured, measure
 
@@ -113,9 +113,8 @@ def load_models(models: DataFrame, keep: Sequence[str]) -> Iterator[list[tuple[d
 
 
 def errors_by_split(samples: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    """``config_no, split, mee`` of networks on scaled samples. All share one pass, which emits only sums."""
-    spark = samples.sparkSession
-    shared = spark.sparkContext.broadcast(dict(networks))
+    """``config_no, split, mee`` of one grid's networks on scaled samples. All share one pass, which emits sums."""
+    shared = samples.sparkSession.sparkContext.broadcast(dict(networks))
 
     def add_errors(batches: Batches) -> Batches:
         for batch in batches:
@@ -129,7 +128,7 @@ def errors_by_split(samples: DataFrame, networks: Mapping[int, Network]) -> Data
                     [dict(config_no=number, split=split, n=len(rows), total=total) for number, total in totals.items()]
                 )
 
-    rows = samples.select("split", "features", "targets").repartition(task_count(spark))
+    rows = on_every_core(samples.select("split", "features", "targets"))
     sums = map_batches(rows, add_errors, "config_no bigint, split string, n bigint, total double")
     return sums.groupBy("config_no", "split").agg(F.expr("sum(total) / sum(n) AS mee"))
 

@@ -11,7 +11,7 @@ and the queries of a popular cell are dealt over several tasks.
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -90,14 +90,7 @@ class NeighbourIndex:
     every value of that integer column is a problem of its own, in which ids are unique and widths are equal.
     """
 
-    def __init__(
-        self,
-        known: DataFrame | Measured,
-        k: int,
-        metric: Metric = Euclidean,
-        by: str | None = None,
-        cell_rows: int | None = None,
-    ):
+    def __init__(self, known: DataFrame | Measured, k: int, metric: Metric = Euclidean, by: str | None = None):
         if k < 1:
             raise ValueError(f"k must be at least 1, got {k}")
         self.k, self.metric, self.by = k, metric, by
@@ -107,7 +100,6 @@ class NeighbourIndex:
             self.cells = known.projected(self._at_root(known.frame).select(*columns))
         else:
             self.cells = measure(self._at_root(known).select(*columns))
-        self.cell_rows = max(cell_rows or CELL_BYTES * self.cells.rows // max(self.cells.bytes, 1), 4 * k)
         # No cut separates equal vectors. They are thinned out once, as soon as they are likely to be the cause.
         thinned = False
         while crowded := self._crowded_cells():
@@ -135,16 +127,20 @@ class NeighbourIndex:
         if not self.levels:
             return self._visit(rows, search.only_visit, answered)
 
+        # At home. A query's margin is its distance to the walls of its cell; a ball within it settles the query.
         rows = _pass_through(rows.withColumn("_margin", F.lit(math.inf)), self.levels, _descend)
         partly = f"_radius double, _matches {PACKED_MATCHES}, {answer_field}"
         at_home = checkpoint(self._visit(rows, search.home_visit, schema_with(rows.drop("_margin"), partly)))
         settled = at_home.where("_radius IS NULL").select(*answered.names)
         unsettled = at_home.where("_radius IS NOT NULL").drop(answer.column)
 
+        # Away. The others descend again, this time into every part that their ball touches.
         travellers = self._at_root(unsettled.drop("_matches").withColumnRenamed("_cell", "_home"))
         visits = _pass_through(travellers, self.levels, partial(_fan_out, reach)).where("_cell != _home").drop("_home")
         found = schema_with(queries.drop("features"), f"_matches {PACKED_MATCHES}")
         lists = self._visit(visits, search.away_visit, found).unionByName(unsettled.select(*found.names))
+
+        # Merging. Each list has at most k entries, and a task folds them as they stream past.
         keys = [self.by, "id"] if self.by else ["id"]
         gathered = lists.repartition(task_count(queries.sparkSession), *keys).sortWithinPartitions(*keys)
         return settled.unionByName(map_batches(gathered, partial(search.merge, keys), answered))
@@ -158,16 +154,18 @@ class NeighbourIndex:
         return map_with_context(rows, self.cells, "_cell", prepare, schema, spread=True)
 
     def _crowded_cells(self) -> Measured | None:
-        if self.cells.rows <= self.cell_rows:
+        """The ``_rows`` and ``_overfill`` of the cells beyond ``CELL_BYTES``. Any cell may hold four times k rows."""
+        if self.cells.bytes <= CELL_BYTES:
             return None
-        sizes = self.cells.frame.groupBy("_cell").agg(F.expr("count(*) AS _rows"))
-        crowded = measure(sizes.where(f"_rows > {self.cell_rows}"))
+        overfill = f"least(sum(8 * (4 + size(features) + size(targets))) / {CELL_BYTES}, count(*) / {4 * self.k})"
+        sizes = self.cells.frame.groupBy("_cell").agg(F.expr("count(*) AS _rows"), F.expr(f"{overfill} AS _overfill"))
+        crowded = measure(sizes.where("_overfill > 1"))
         return crowded if crowded.rows else None
 
     def _without_surplus_copies(self, crowded: Measured) -> DataFrame:
         rows = lookup_join(self.cells.frame, crowded, "_cell", "left")
         thinned = top_rows(rows.where("_rows IS NOT NULL"), ["_cell", "features"], ["id"], self.k).drop("rank")
-        return rows.where("_rows IS NULL").unionByName(thinned).drop("_rows")
+        return rows.where("_rows IS NULL").unionByName(thinned).drop("_rows", "_overfill")
 
     def _cuts(self, crowded: Measured) -> DataFrame:
         """One row of ``Regions`` per crowded cell, fitted on a sample whose size does not grow with the cell."""
@@ -177,13 +175,13 @@ class NeighbourIndex:
             regions = Regions.fit(to_matrix(sample.sort_by("id")["features"]), sample["_depth"][0].as_py(), metric)
             return pa.table({"_cell": sample["_cell"][:1], "regions": [pickle.dumps(regions)]})
 
-        depth = f"least({MAX_CUT_DEPTH}, int(ceil(log2(_rows / {TARGET_FILL * self.cell_rows}D))))"
+        depth = f"least({MAX_CUT_DEPTH}, int(ceil(log2(_overfill / {TARGET_FILL}))))"
         sized = lookup_join(self.cells.frame.drop("targets"), crowded, "_cell").withColumn("_depth", F.expr(depth))
         sample = sized.where(f"pmod(xxhash64(_cell, id), _rows) < shiftleft({SAMPLE_ROWS_PER_PART}, _depth)")
         return map_groups(sample, ["_cell"], fit, "_cell string, regions binary")
 
 
-def _pass_through(rows: DataFrame, levels: list[Measured], move) -> DataFrame:
+def _pass_through(rows: DataFrame, levels: list[Measured], move: Callable[..., Batches]) -> DataFrame:
     """Send rows down the levels. ``move(regions, batch)`` places those whose cell was cut; the others stay put."""
 
     def prepare(cut: pa.Table | None) -> Handler:
@@ -271,7 +269,7 @@ class _Search:
         if unfinished is not None:
             yield from self._answered(_carried(unfinished), Matches.unpack(unfinished["_matches"]))
 
-    def _visitor(self, known: pa.Table | None, respond) -> Handler:
+    def _visitor(self, known: pa.Table | None, respond: Callable[[pa.RecordBatch, Matches], Batches]) -> Handler:
         cell = EmptyCell() if known is None else Cell(known, self.k, self.metric)
 
         def visit(batch: pa.RecordBatch) -> Batches:

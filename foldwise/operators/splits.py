@@ -98,10 +98,10 @@ def _keys_at(keys: DataFrame, count: int, places: list[int]) -> dict[int, str]:
     digits = 0
     while buckets and digits < _KEY_DIGITS:
         keys = keys.where(F.substring("_key", 1, digits).isin([bucket.prefix for bucket in buckets.values()]))
-        few_left = all(bucket.size <= _MAX_FETCHED_KEYS for bucket in buckets.values())
-        if digits and not few_left:
-            keys = checkpoint(keys)
-        digits = _KEY_DIGITS if few_left else digits + _DIGITS_PER_PASS
-        histogram = sorted(keys.groupBy(F.substring("_key", 1, digits)).count().collect())
+        if all(bucket.size <= _MAX_FETCHED_KEYS for bucket in buckets.values()):
+            digits, histogram = _KEY_DIGITS, sorted((key, 1) for (key,) in keys.collect())
+        else:
+            keys, digits = checkpoint(keys) if digits else keys, digits + _DIGITS_PER_PASS
+            histogram = sorted(keys.groupBy(F.substring("_key", 1, digits)).count().collect())
         buckets = {place: bucket.narrow(histogram) for place, bucket in buckets.items()}
     return {place: bucket.prefix for place, bucket in buckets.items()}

@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+AMPLE_BYTES_PER_CORE = 128 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,6 +37,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def on_every_core(frame: DataFrame) -> DataFrame:
+    """Spread a small frame before compute-heavy work. A large one has enough partitions, and is not moved."""
+    spark = frame.sparkSession
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_large = estimate > AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return frame if is_large else frame.repartition(task_count(spark))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

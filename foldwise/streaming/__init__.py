@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables up to date as files arrive.
 
 Each job processes what has arrived, stops and returns its table. Run again with the same ``output_dir``, it resumes
-from its checkpoint and reads only the new files.
+from its checkpoint and reads only the new files. With ``spark.foldwise.streaming.pollInterval`` set, such as to
+"1 minute", it keeps looking for files until its query is stopped.
 """

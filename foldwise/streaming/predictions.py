@@ -29,7 +29,7 @@ def stream_predict(spark: SparkSession, tables_dir: str, output_dir: str | None
     [(label, model)] = loaded
     scored = model.transform(blind_samples(spark, tables_dir, stream_table))
     rows = scored.select("id", F.expr(f"{label['model_id']}L AS model_id"), *unpack("outputs", OUTPUTS))
-    drain(rows.writeStream.format("parquet").option("path", f"{folder}/predictions"), folder)
+    drain(rows.writeStream.format("parquet").option("path", f"{folder}/predictions"), spark, folder)
     return spark.read.schema(columns).parquet(f"{folder}/predictions")
 
 

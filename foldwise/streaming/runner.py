@@ -1,16 +1,20 @@
-"""Running a stream until it has caught up."""
+"""Running a stream from its checkpoint."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.runtime.workspace import checkpoint
 
+POLL_SETTING = "spark.foldwise.streaming.pollInterval"
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived since the last run on this folder."""
-    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+def drain(writer: DataStreamWriter, spark: SparkSession, folder: str) -> None:
+    """Process what has arrived since the last run on this folder; with ``POLL_SETTING``, go on until stopped."""
+    interval = spark.conf.get(POLL_SETTING, None)
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    triggered.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
 
 
 def drain_into(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append") -> None:
@@ -20,4 +24,4 @@ def drain_into(stream: DataFrame, handle: Callable[[DataFrame, int], None], fold
     written it before the interruption, not at all.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(checkpoint(batch), number))
-    drain(writer, folder)
+    drain(writer, stream.sparkSession, folder)

@@ -15,7 +15,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts per task so that a test can lose one.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -53,12 +54,15 @@ def settings(spark):
     before = {}
 
     def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

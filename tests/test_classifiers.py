@@ -68,6 +68,7 @@ def test_linear_classifiers_on_supplied_datasets(spark, learning_tables, job, hi
     assert_near_best_loss(job(spark, learning_tables), learning_tables, hinge)
 
 
+@pytest.mark.slow
 @LINEAR_JOBS
 def test_a_named_optimizer_comes_close_to_the_solver(spark, medium_tables, job, hinge):
     solved, trained = (sorted(job(spark, medium_tables, optimizer=name).collect()) for name in (None, "Adam"))

@@ -30,11 +30,12 @@ def skewed_points(count: int, levels: int) -> np.ndarray:
 @pytest.mark.parametrize(("metric", "levels"), [(Euclidean, 12), (Mismatches, 5)])
 def test_a_deep_index_is_exact_for_skewed_groups(spark, as_if_huge, monkeypatch, metric, levels):
     monkeypatch.setattr(neighbours, "MAX_CUT_DEPTH", 2)
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 70 * 80)
     points = skewed_points(900, levels)
     groups = np.where(np.arange(900) % 7 < 6, -1, np.arange(900) % 40)
     groups[5] = 1000
     rows = frame_of(spark, points, problem=groups)
-    index = NeighbourIndex(rows, 4, metric, by="problem", cell_rows=70)
+    index = NeighbourIndex(rows, 4, metric, by="problem")
     assert len(index.levels) > 1
     assert index.cells.frame.groupBy("_cell").count().agg({"count": "max"}).first()[0] <= 70
 
@@ -48,10 +49,11 @@ def test_a_deep_index_is_exact_for_skewed_groups(spark, as_if_huge, monkeypatch,
     assert sorted((row.id, [found.id for found in row.neighbours]) for row in answered) == list(expected.items())
 
 
-def test_means_for_several_k_come_from_one_partitioned_search(spark):
+def test_means_for_several_k_come_from_one_partitioned_search(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 160 * 72)
     random = np.random.default_rng(1)
     points, queries = random.normal(size=(1200, 3)), 2 * random.normal(size=(200, 3))
-    index = NeighbourIndex(frame_of(spark, points), 40, cell_rows=160)
+    index = NeighbourIndex(frame_of(spark, points), 40)
     answered = index.search(frame_of(spark, queries), TargetMeans([1, 40, 7])).orderBy("id").collect()
     for place, k in enumerate([1, 40, 7]):
         expected = brute_force.nearest_mean(points, points[:, :2] * 10, queries, k)
