@@ -5,6 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Beyond this width, a loop is faster than generated code that the JVM refuses to compile.
+MAX_UNROLLED = 64
+
 
 def numbered(prefix: str, count: int) -> tuple[str, ...]:
     """``numbered("x", 3)`` is ``("x1", "x2", "x3")``."""
@@ -23,6 +26,9 @@ def unpack(vector: str, names: Sequence[str]) -> list[Column]:
 
 def standardised(vector: str, means: Sequence[float], scales: Sequence[float]) -> Column:
     """``(vector - means) / scales``."""
+    if len(means) > MAX_UNROLLED:
+        mean, scale = (f"array({', '.join(map(_exact, numbers))})[position]" for numbers in (means, scales))
+        return F.expr(f"transform({vector}, (value, position) -> (value - {mean}) / {scale})")
     pairs = enumerate(zip(means, scales))
     return _array(f"({vector}[{position}] - {_exact(mean)}) / {_exact(scale)}" for position, (mean, scale) in pairs)
 

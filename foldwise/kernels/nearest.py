@@ -14,7 +14,7 @@ from foldwise.kernels.regions import Regions
 LEAF_ROWS = 128
 # Bounds on the queries and matches that are worked on together, and on the pairs of one matrix product.
 BLOCK_QUERIES = 2**12
-BLOCK_MATCHES = 2**16
+BLOCK_MATCHES = 2**17
 TILE_PAIRS = 2**15
 # Distances that agree in this many bits tie, so that rounding cannot separate equally distant rows.
 DISTANCE_BITS = 42

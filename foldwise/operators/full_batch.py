@@ -14,6 +14,10 @@ from foldwise.kernels.updates import Descent
 from foldwise.operators.models import Model
 from foldwise.runtime.session import task_count
 from foldwise.runtime.tasks import Batches, add_by_key, reduce_partitions
+from foldwise.runtime.workspace import Measured
+
+# With fewer rows than this, starting a task takes longer than its share of a gradient.
+MIN_TASK_ROWS = 2500
 
 
 def compress(samples: DataFrame, by: str = "0") -> dict[object, Triangle]:
@@ -52,7 +56,7 @@ def descend_linear(rows: Triangle, optimizer: str, rate: float, epochs: int) ->
 
 
 def descend_models(
-    samples: DataFrame, models: Sequence[Model], penalties: Sequence[float], optimizer: str, rate: float, epochs: int
+    samples: Measured, models: Sequence[Model], penalties: Sequence[float], optimizer: str, rate: float, epochs: int
 ) -> list[tuple[Model, list[float]]]:
     """Step models from their present weights; also returns each one's loss before any step and after every step.
 
@@ -62,10 +66,10 @@ def descend_models(
     # Each of these models shares its weights with its descent, which changes them in place.
     moving = [replace(m, network=Network(m.network.widths, descent.weights)) for m, descent in zip(models, descents)]
     histories = [[] for _ in models]
-    tasks = task_count(samples.sparkSession)
-    rows = samples.select("features", "targets").repartition(tasks).persist()
+    count = samples.rows
+    tasks = min(task_count(samples.frame.sparkSession), 1 + count // MIN_TASK_ROWS)
+    rows = samples.frame.select("features", "targets").repartition(tasks).persist()
     try:
-        count = rows.count()
         for epoch in range(epochs + 1 if count else 0):
             sums = _loss_and_gradient_sums(rows, tasks, moving)
             for place, (model, l2, descent) in enumerate(zip(moving, penalties, descents)):

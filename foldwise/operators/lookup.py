@@ -43,16 +43,18 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(table, [key, SALT], how).drop(SALT)
 
 
-def salt_hot_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(rows: DataFrame | Measured, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, so that no ``(key, SALT)`` holds more than one task's share of rows.
 
     The rows of a large key are dealt into slices, which are numbered consecutively over all such keys; the other keys
     get -1. A key is large from an eighth of a task's share, so there are at most eight of them per task.
     """
-    spark = rows.sparkSession
+    spark = table.sparkSession
     tasks = task_count(spark)
+    rows, known_total = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, None)
     counts = rows.groupBy(key).agg(F.expr("count(*) AS _rows"))
-    shares = counts.withColumn("_shares", F.col("_rows") * tasks / counts.selectExpr("sum(_rows)").scalar())
+    total = known_total or counts.selectExpr("sum(_rows)").scalar()
+    shares = counts.withColumn("_shares", F.col("_rows") * tasks / total)
     large, slices_so_far = [], 0
     for value, count, share in sorted(shares.where(f"_rows > {MIN_SLICE_ROWS} AND _shares > 1 / 8").collect()):
         slices = min(tasks, math.ceil(2 * share), count // MIN_SLICE_ROWS)
@@ -97,14 +99,14 @@ def map_with_context(
 
 
 def map_beside_context(
-    rows: DataFrame, context: DataFrame, key: str, prepare: Prepare, schema: str | StructType
+    rows: DataFrame | Measured, context: DataFrame, key: str, prepare: Prepare, schema: str | StructType
 ) -> DataFrame:
     """As ``map_with_context``, always by a shuffle that sorts each key's context in front of its rows."""
     # Both sides share the columns that agree in name and type. The context's other ones get names of their own.
-    row_types = dict(rows.dtypes)
+    row_types = dict((rows.frame if isinstance(rows, Measured) else rows).dtypes)
     names = [name if row_types.get(name) == kind else f"_context_{name}" for name, kind in context.dtypes]
-    row_columns, context_columns = rows.columns, context.columns
-    tasks = task_count(rows.sparkSession)
+    row_columns, context_columns = list(row_types), context.columns
+    tasks = task_count(context.sparkSession)
     together = _stacked(*salt_hot_keys(rows, context.toDF(*names), key))
     # Dealing the slices in turn evens out the tasks, and never gives one of them a key's context twice.
     placed = together.repartitionById(tasks, F.expr(f"pmod(if({SALT} < 0, hash({key}), {SALT}), {tasks})"))

@@ -86,8 +86,8 @@ Answer = NeighbourList | TargetMeans
 class NeighbourIndex:
     """Known rows, partitioned for searches of up to ``k`` neighbours. Build it once and search it many times.
 
-    ``known`` has finite ``features``, ``targets`` (which may be empty) and an ``id`` that breaks ties. With ``by``,
-    every value of that integer column is a problem of its own, in which ids are unique and widths are equal.
+    ``known`` has finite ``features``, ``targets`` (which may be empty) and an integer ``id`` that breaks ties. With
+    ``by``, every value of that integer column is a problem of its own, in which ids are unique and widths are equal.
     """
 
     def __init__(self, known: DataFrame | Measured, k: int, metric: Metric = Euclidean, by: str | None = None):
@@ -150,7 +150,7 @@ class NeighbourIndex:
 
     def _visit(self, rows: DataFrame, prepare: Prepare, schema: StructType) -> DataFrame:
         if self.by or self.levels:
-            return map_beside_context(checkpoint(rows), self.cells.frame, "_cell", prepare, schema)
+            return map_beside_context(measure(rows), self.cells.frame, "_cell", prepare, schema)
         return map_with_context(rows, self.cells, "_cell", prepare, schema, spread=True)
 
     def _crowded_cells(self) -> Measured | None:

@@ -103,7 +103,7 @@ def continue_training(
     curves = AppendTable(spark, f"{folder}/losses", "model_id bigint, epoch int, loss double")
     if updated.batches():
         raise FileExistsError(updated.path)
-    samples = labelled_samples(spark, tables_dir)
+    samples = measure(labelled_samples(spark, tables_dir))
     saved = usable_regressors(spark, tables_dir, folder).withColumn("penalty", F.zeroifnull(finite_or_null("l2")))
     for number, shelf in enumerate(load_models(saved, ["model_id", "model", "l2", "penalty"])):
         labels, models = zip(*shelf)

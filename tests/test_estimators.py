@@ -63,11 +63,13 @@ def test_classifier_stages_classify_held_out_rows(spark, make_stage):
     assert held_out.selectExpr("avg(int(prediction = label))").first()[0] > 0.95
 
 
-def test_the_scaler_uses_the_population_deviation_and_survives_a_constant(spark):
-    samples = spark.range(1, 4).selectExpr("array(double(id), 0.1D) AS features")
+@pytest.mark.parametrize("constants", [1, 300])
+def test_the_scaler_uses_the_population_deviation_and_survives_constants(spark, constants):
+    samples = spark.range(1, 4).selectExpr(f"array(double(id)) || array_repeat(0.1D, {constants}) AS features")
     stage = Standardizer().fit(samples)
-    assert stage.summary.scale == pytest.approx((math.sqrt(2 / 3) + 1e-8, 1e-8), rel=1e-12)
-    assert [row.features[1] for row in stage.transform(samples).collect()] == [0, 0, 0]
+    first, *others = stage.transform(samples).first().features
+    assert stage.summary.scale == pytest.approx([math.sqrt(2 / 3) + 1e-8] + [1e-8] * constants, rel=1e-12)
+    assert (first, others) == (pytest.approx(-math.sqrt(3 / 2)), [0] * constants)
 
 
 @pytest.mark.parametrize("faulty", ["array(1D)", "array(1D, NULL)", "array(1D, double('nan'))"])
