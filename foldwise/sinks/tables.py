@@ -1,7 +1,8 @@
 """Parquet tables that a stopped job can safely write to again.
 
 Each write is a numbered subfolder that appears whole or not at all, by a rename, and is never changed afterwards.
-Repeating a write is therefore harmless. This needs a file system that renames folders atomically, such as HDFS.
+Repeating a write is therefore harmless, and an interrupted one leaves only a ``_staging`` folder that readers ignore.
+This needs a file system that renames folders atomically, such as HDFS.
 """
 
 from collections.abc import Sequence

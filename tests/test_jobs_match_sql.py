@@ -1,6 +1,7 @@
 """Every batch job whose result SQL can state returns exactly that."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -72,11 +73,19 @@ CASES = [
 every_job = pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
 
 
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_tables, request) -> dict:
+    """The outcome of each selected job. On tables this small a job mostly waits, so several run at a time."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if "awkward_results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: job(spark, awkward_tables).toArrow(), job) for job in jobs}
+
+
 @every_job
-def test_on_awkward_tables(spark, awkward_tables, job, sql):
+def test_on_awkward_tables(awkward_tables, awkward_results, job, sql):
     expected = run_sql(awkward_tables, sql)
     assert expected.num_rows
-    assert_same_rows(job(spark, awkward_tables), expected)
+    assert_same_rows(awkward_results[job].result(), expected)
 
 
 @pytest.mark.slow
