@@ -50,11 +50,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
-def on_every_core(frame: DataFrame) -> DataFrame:
+def on_every_core(frame: DataFrame, ample_bytes_per_core: int = AMPLE_BYTES_PER_CORE) -> DataFrame:
     """Spread a small frame before compute-heavy work. A large one has enough partitions, and is not moved."""
     spark = frame.sparkSession
     estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_large = estimate > AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    is_large = estimate > ample_bytes_per_core * spark.sparkContext.defaultParallelism
     return frame if is_large else frame.repartition(task_count(spark))
 
 
