@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.llm.kernels.text import bounded_batches
 from foldwise.runtime.session import on_every_core
@@ -27,7 +28,7 @@ def texts_of(documents: DataFrame, *columns: str) -> DataFrame:
     return on_every_core(documents.selectExpr(*columns, "coalesce(string(text), '') AS text"), AMPLE_BYTES_PER_CORE)
 
 
-def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_texts(texts: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` over batches of a few megabytes of ``text``, however long the single texts are."""
     return map_batches(texts, lambda batches: function(bounded_batches(batches)), schema)
 

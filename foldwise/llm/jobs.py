@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import read_corpus_table
+from foldwise.llm.decontamination import contamination_report
 from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.packing import Packing, pack_documents
 from foldwise.llm.quality import judge_quality
@@ -11,11 +12,14 @@ from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.token_files import read_token_files, read_token_index, write_token_files
 from foldwise.llm.tokenizing import tokenizer_file
+from foldwise.llm.toxicity import fit_toxicity, score_toxicity
 from foldwise.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from foldwise.runtime.workspace import output_folder
 
 URL_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
 SHARDS = 40
+TOXIC_FROM = 0.7
+_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +38,14 @@ def token_files(
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a third of the ids are held out, to measure the scores by."""
+    documents = read_corpus_table(spark, tables_dir, "documents")
+    model = fit_toxicity(documents, read_corpus_table(spark, tables_dir, "labels").where(f"NOT {_HELD_OUT}"))
+    columns = ("doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted")
+    return score_toxicity(documents, model).selectExpr(*columns)
+
+
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> Packing:
     """The documents as byte-level BPE ids, in sequences of 2048."""
     return pack_documents(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0, capacity=2048)
@@ -45,6 +57,12 @@ def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return packing.pieces(F.expr("crc32(ids) AS ids_crc32"))
 
 
+def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say of every document whether it quotes a benchmark item, and which one most closely."""
+    documents, benchmark = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(documents, benchmark)
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has too, up to two edits, and the list of those lines."""
     return dedup_lines(read_corpus_table(spark, tables_dir, "documents"))
