@@ -13,9 +13,9 @@ from foldwise.llm.kernels.text import MAX_WORD_CHARS, places_in, split_words
 
 # A word with a closing space, cut to these lengths, gives its terms: two stems and the word itself.
 TERM_CHARS = (5, 7, MAX_WORD_CHARS)
-EM_STEPS = 40
-# Each term gives up this many of the texts it explains, which removes those that only accompany better ones.
-SPARSITY = 0.5
+# Per step, how many of the texts that a term explains it must give up. That removes the terms which only accompany
+# better ones; the last steps then restore the strengths of the others.
+SPARSITY = (0.5,) * 40 + (0.0,) * 10
 _MAX_STRENGTH = 0.999
 
 
@@ -48,10 +48,10 @@ def fit_noisy_or(terms: pa.Array, rows: np.ndarray, places: np.ndarray, labels:
     """Expectation-maximisation: the terms of a positive text share the credit for it by their strengths."""
     uses = np.maximum(np.bincount(places, minlength=len(terms)), 1)
     strengths, leak = np.full(len(terms), 0.5), 0.5
-    for _ in range(EM_STEPS):
+    for given_up in SPARSITY:
         surprise = labels / _chances(strengths, leak, rows, places, len(labels))
         credit = strengths * np.bincount(places, surprise[rows], len(terms))
-        strengths = np.clip((credit - SPARSITY) / uses, 0, _MAX_STRENGTH)
+        strengths = np.clip((credit - given_up) / uses, 0, _MAX_STRENGTH)
         leak = (leak * surprise.sum() + 1) / (len(labels) + 2)
     return NoisyOr(terms.filter(strengths > 0), strengths[strengths > 0], leak)
 
