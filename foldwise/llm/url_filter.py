@@ -21,7 +21,7 @@ _TAG_TARGET = r"""(?i)[\s;"'](?:href|url)\s*=\s*["']?([^\s"'>]*)"""
 # What sites redirect away by convention, in order: mirror hosts, tracking parameters, what those leave behind, and
 # index files or closing slashes.
 _CONVENTIONS = (
-    r"^(?:www|m)\.(?=[^/?]*\.)",
+    r"(?<=^://)(?:www|m)\.(?=[^/?]*\.)",
     r"(?<=[?&])(?:utm_\w+|gclid|fbclid)=[^&]*&?",
     r"[?&]\z",
     r"/(?:index\.html?)?(?=\?|\z)",
