@@ -10,14 +10,20 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.kernels.arrow import with_columns
 from foldwise.llm.corpus import map_texts, texts_of
-from foldwise.llm.kernels.findings import MAX_DICTIONARY_CHARS, MIN_DICTIONARY_CHARS, candidate_spans, shape_of
+from foldwise.llm.kernels.findings import (
+    MAX_DICTIONARY_CHARS,
+    MIN_DICTIONARY_CHARS,
+    SHAPE_FEATURES,
+    candidate_spans,
+    shape_of,
+)
 from foldwise.llm.scratch import store
 from foldwise.llm.vocabulary import word_counts
 from foldwise.presets import SEED
@@ -80,6 +86,7 @@ def fit_secret_model(
     sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
     stages = [
         CountVectorizer(inputCol="terms", outputCol="context", vocabSize=MAX_CONTEXT_TERMS, binary=True),
+        VectorSizeHint(inputCol="shape", size=len(SHAPE_FEATURES)),
         VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=SEED),
     ]
