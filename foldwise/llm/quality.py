@@ -5,7 +5,9 @@ more bin for all others. A language's reference is the median share of each bin
 cannot shift as long as it is the minority. Only built-in functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,16 @@ from foldwise.operators.lookup import lookup_join
 from foldwise.operators.ranking import top_rows
 from foldwise.runtime.workspace import measure
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java this is everything but a space and the characters from tab to carriage return.
+WORD = r"\S+"
+# What may become one of a language's common words: articles, prepositions and the like are short and unpunctuated.
+FUNCTION_WORD = r"(?<!\S)[^\s,.]{1,6}+(?!\S)"
 SYMBOL = r"[#*$%&|<>]"
 # The classes of characters besides white space, letters that are not capitals, and all remaining ones.
 MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""")
 _UNMARKED = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 REPEAT_WINDOW = 3
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -80,30 +86,29 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return without_rows(documents, judge_quality(documents, rules).where("NOT kept"))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
-
-
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per language, the words that occur in the most documents; one repetitive text cannot push a word up."""
-    used = texts.where("lang != ''").select("lang", F.explode(F.array_distinct(_words())).alias("word"))
-    ranked = top_rows(used.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count)
-    return ranked.groupBy("lang").agg(F.expr("sort_array(collect_list(word)) AS common_words"))
+    """Per language, a list of the function words that the most documents have; repetition cannot push one up."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(FUNCTION_WORD), 0))
+    counted = texts.where("lang != ''").select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    ranked = top_rows(counted, ["lang"], [F.desc("count"), "word"], count)
+    return ranked.groupBy("lang").agg(F.expr("array_join(sort_array(collect_list(word)), ',') AS common_words"))
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     # Most characters are unmarked, so one pass removes those and the other classes are counted in what is left.
-    parts = texts.withColumns({"words": _words(), "marked": F.regexp_replace("text", _UNMARKED, "")})
+    parts = texts.withColumns(
+        {"words": F.regexp_extract_all("text", F.lit(WORD), 0), "marked": F.regexp_replace("text", _UNMARKED, "")}
+    )
     words, n_words = F.col("words"), F.size("words").cast("bigint")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    counted = parts.select(
+    counted = parts.withColumn("codes", _sorted_window_codes(words)).select(
         "key",
         "lang",
         n_words.alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
         F.regexp_count("marked", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(words).alias("n_repeat_words"),
+        _repeated_words(words, F.col("codes")).alias("n_repeat_words"),
         F.length("text").alias("n_chars"),
         F.length("marked").alias("n_marked"),
         F.array(*(F.length(F.regexp_replace("marked", f"[^{kind}]+", "")) for kind in MARKED_CLASSES)).alias("classes"),
@@ -122,34 +127,51 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _occurrences(words: Column, wanted: Column) -> Column:
-    """How often each of the ``wanted`` words occurs."""
+    """How often each word of the comma-separated list ``wanted`` occurs."""
 
     def count(places: Column) -> Column:
-        return F.transform(wanted, lambda _, place: F.size(places) - F.size(F.array_remove(places, place + 1)))
+        listed = F.split(wanted, ",")
+        return F.transform(listed, lambda _, place: F.size(places) - F.size(F.array_remove(places, place + 1)))
+
+    return let(F.array_remove(F.transform(words, lambda word: F.find_in_set(word, wanted)), 0), count)
+
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(wanted, word).cast("int")), 0), count)
+def _sorted_window_codes(words: Column) -> Column:
+    """One number per window, a checksum of its words above its start. Sorting those is cheap even for long texts."""
 
+    def codes(checksums: Column) -> Column:
+        n_windows = F.greatest(F.size(checksums) - REPEAT_WINDOW + 1, F.lit(0))
+        mixed, *later = (F.slice(checksums, 1 + step, n_windows) for step in range(REPEAT_WINDOW))
+        for following in later:
+            mixed = F.zip_with(mixed, following, lambda so_far, more: F.shiftleft(so_far, 1).bitwiseXOR(more))
+        return F.transform(mixed, lambda checksum, start: F.shiftleft(checksum, _START_BITS).bitwiseOR(start))
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, which keeps very long texts cheap."""
-    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    return F.sort_array(let(F.transform(words, F.crc32), codes))
 
-    def window(word: Column, start: Column) -> Column:
-        following = [words[start + step] for step in range(1, REPEAT_WINDOW)]
-        return F.struct(F.concat_ws(" ", word, *following).cast("binary").alias("text"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["text"] for step in (-1, 1))
-            return one["text"].eqNullSafe(before) | one["text"].eqNullSafe(after)
+def _repeated_words(words: Column, codes: Column) -> Column:
+    """Only the windows that share their checksum with another one are compared word for word."""
 
-        return F.filter(windows, has_twin)["start"]
+    def spelled_out(code: Column) -> Column:
+        start = code.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
 
-    starts = let(F.sort_array(F.transform(F.slice(words, 1, n_windows), window)), repeated_starts)
+    suspects = F.transform(_twins(codes, lambda code: F.shiftright(code, _START_BITS), lambda code: code), spelled_out)
+    starts = let(F.sort_array(suspects), lambda windows: _twins(windows, itemgetter("text"), itemgetter("start")))
     covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW)))))
     return F.size(F.array_distinct(covered)).cast("bigint")
 
 
+def _twins(ordered: Column, key: Callable[[Column], Column], number: Callable[[Column], Column]) -> Column:
+    """The ``number`` of each element of a sorted array whose ``key`` equals that of a neighbour."""
+
+    def both_if_equal(one: Column, following: Column) -> Column:
+        return F.when(key(one) == key(following), F.array(number(one), number(following)))
+
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_if_equal)
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
+
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language and histogram, the median shares. Rounded shares bound what an exact median has to remember."""
     usable = profiles.where("NOT base_failed")
