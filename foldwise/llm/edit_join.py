@@ -22,7 +22,7 @@ _PARITIES = "aggregate(split(line, ''), 0L, (bits, character) -> bits ^ shiftlef
 
 def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
     """The ids ``a`` and ``b`` and the ``edits`` of every pair of the distinct ``lines`` (line_id, line), once."""
-    related = scratch(_sharing_a_segment(lines, max_edits).selectExpr("*", f"{_PARITIES} AS parities")).frame
+    related = scratch(_sharing_a_segment(lines, max_edits, scratch).selectExpr("*", f"{_PARITIES} AS parities")).frame
     described = related.selectExpr("line_id", "length(line) AS length", "parities", "line")
     entries = _segments(_unsplit(described), max_edits)
     tiled = bounded_buckets(entries, "line_id", BUCKET_LIMIT, lambda some: _segments(some, max_edits), scratch)
@@ -43,12 +43,13 @@ def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame
     return measured.where(f"edits <= {max_edits}")
 
 
-def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
+def _sharing_a_segment(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
     """The lines that meet another one in the index. Most meet none, and finding that out moves only hashes."""
     hashed = lines.selectExpr("line_id", "line", "xxhash64(line_id) AS short_id")
-    entries = _segments(_unsplit(hashed.drop("line_id")), max_edits)
+    entries = scratch(_segments(_unsplit(hashed.drop("line_id")), max_edits).select("short_id", "bucket")).frame
     shared = entries.groupBy("bucket").count().where("count > 1")
-    return hashed.join(entries.join(shared, "bucket", "left_semi"), "short_id", "left_semi").drop("short_id")
+    meeting = scratch(entries.join(shared, "bucket", "left_semi").select("short_id")).frame
+    return hashed.join(meeting, "short_id", "left_semi").drop("short_id")
 
 
 def _unsplit(lines: DataFrame) -> DataFrame:
