@@ -69,6 +69,20 @@ class Network:
         return layer_views(self.weights, self.widths)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
+        """The outputs. A unit's inputs are added in a fixed order, so no other row changes a single bit of them."""
+        outputs = np.empty((len(features), self.widths[-1]))
+        for start in range(0, len(features), CHUNK_ROWS):
+            signal = np.ascontiguousarray(features[start : start + CHUNK_ROWS].T)
+            for depth, layer in enumerate(self.layers):
+                inputs = np.maximum(signal, 0) if depth else signal
+                signal = np.repeat(layer[-1, :, None], inputs.shape[1], axis=1)
+                for weights, values in zip(layer[:-1, :, None], inputs):
+                    signal += weights * values
+            outputs[start : start + CHUNK_ROWS] = signal.T
+        return outputs
+
+    def estimate(self, features: np.ndarray) -> np.ndarray:
+        """As ``predict`` by matrix products: much faster, but the last bits depend on the batch. For sums of errors."""
         *hidden, last = self.layers
         outputs = np.empty((len(features), self.widths[-1]))
         for start in range(0, len(features), CHUNK_ROWS):
