@@ -23,34 +23,51 @@ def initial_state(widths: Sequence[int], seed: int) -> np.ndarray:
 
 
 class Lanes:
-    """Networks that share their widths, batch size and optimizer, each with its own state, rate and penalty."""
+    """Networks that share their widths, batch size and optimizer, each with its own state, rate and penalty.
 
-    def __init__(self, states: np.ndarray, widths: Sequence[int], configs: Sequence[Config], slope: Slope):
+    The state has a row per lane of weights, of the optimizer's two averages and of steps. It is changed in place.
+    """
+
+    def __init__(
+        self,
+        weights: np.ndarray,
+        first: np.ndarray,
+        second: np.ndarray,
+        steps: np.ndarray,
+        widths: Sequence[int],
+        configs: Sequence[Config],
+        slope: Slope,
+    ):
+        self.weights, self.first, self.second, self.steps = weights, first, second, steps
         self.widths, self.slope = widths, slope
         self.batch, self.update = configs[0].batch, UPDATES[configs[0].optimizer]
-        self.weights, self.first, self.second = (part.astype(PRECISION) for part in np.split(states[:, :-1], 3, axis=1))
-        self.steps = states[:, -1].astype(np.float64)
         self.rates = np.array([config.lr for config in configs])
         decay = 2 * np.outer([config.l2 for config in configs], penalised(widths))
-        self.decay = decay.astype(PRECISION) if decay.any() else None
+        self.decay = decay.astype(weights.dtype) if decay.any() else None
         self._backpropagations: dict[int, Backpropagation] = {}
 
+    @classmethod
+    def of_states(cls, states: np.ndarray, widths: Sequence[int], configs: Sequence[Config], slope: Slope) -> "Lanes":
+        """From rows like that of ``initial_state``."""
+        parts = (part.astype(PRECISION) for part in np.split(states[:, :-1], 3, axis=1))
+        return cls(*parts, states[:, -1].astype(np.float64), widths, configs, slope)
+
     @property
     def states(self) -> np.ndarray:
         return np.column_stack([self.weights, self.first, self.second, self.steps])
 
     def run_epoch(self, inputs: np.ndarray, targets: np.ndarray, orders: Sequence[np.ndarray]) -> None:
         """Visit rows in the given orders: either one for all lanes, or one per lane with the longest first."""
-        lanes = len(self.weights)
+        lanes, precision = len(self.weights), self.weights.dtype
         steps = np.broadcast_to([-(-len(order) // self.batch) for order in orders], lanes)
         rows = np.full((len(orders), steps[0] * self.batch), -1)
         for lane, order in zip(rows, orders):
             lane[: len(order)] = order
         rows = np.ascontiguousarray(rows.reshape(len(orders), steps[0], self.batch).swapaxes(0, 1))
         real = (rows >= 0)[..., None]
-        shares = (real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(PRECISION)
+        shares = (real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(precision)
         factors = self.update.factors(self.rates, self.steps + np.arange(1, steps[0] + 1)[:, None])
-        per_step = (inputs[rows], targets[rows], shares, *(factor.astype(PRECISION)[..., None] for factor in factors))
+        per_step = (inputs[rows], targets[rows], shares, *(factor.astype(precision)[..., None] for factor in factors))
 
         start = 0
         for end in np.unique(steps):

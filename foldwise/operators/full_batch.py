@@ -13,17 +13,17 @@ from foldwise.kernels.network import CHUNK_ROWS, Backpropagation, Network, penal
 from foldwise.kernels.updates import Descent
 from foldwise.operators.models import Model
 from foldwise.runtime.session import task_count
-from foldwise.runtime.tasks import Batches, add_by_key, reduce_partitions
+from foldwise.runtime.tasks import Batches, add_by_key, shared_weights, sum_partitions
 from foldwise.runtime.workspace import Measured
 
 # With fewer rows than this, starting a task takes longer than its share of a gradient.
 MIN_TASK_ROWS = 2500
 
 
-def compress(samples: DataFrame, by: str = "0") -> dict[object, Triangle]:
+def compress(samples: DataFrame, by: str = "0") -> dict[int, Triangle]:
     """One pass that reduces ``features, targets`` to a triangular factor for each of the few values of ``by``."""
 
-    def factorise(batches: Batches) -> dict[object, Triangle]:
+    def factorise(batches: Batches) -> dict[int, Triangle]:
         triangles = {}
         for batch in batches:
             for part, rows in runs(batch.sort_by("part"), "part"):
@@ -33,7 +33,7 @@ def compress(samples: DataFrame, by: str = "0") -> dict[object, Triangle]:
 
     tasks = task_count(samples.sparkSession)
     rows = samples.selectExpr(f"{by} AS part", "features", "targets").coalesce(tasks)
-    return reduce_partitions(rows, factorise, add_by_key, tasks)
+    return sum_partitions(rows, factorise, tasks)
 
 
 def least_squares(rows: Triangle) -> Model:
@@ -83,8 +83,6 @@ def descend_models(
 
 
 def _loss_and_gradient_sums(rows: DataFrame, partitions: int, models: Sequence[Model]) -> dict[int, np.ndarray]:
-    shared = rows.sparkSession.sparkContext.broadcast(models)
-
     def add_up(batches: Batches) -> dict[int, np.ndarray]:
         sums = [_LossAndGradient(model) for model in shared.value]
         for batch in batches:
@@ -93,9 +91,9 @@ def _loss_and_gradient_sums(rows: DataFrame, partitions: int, models: Sequence[M
                 of_model.add(features, targets)
         return {place: of_model.total for place, of_model in enumerate(sums)}
 
-    totals = reduce_partitions(rows, add_up, add_by_key, partitions)
-    shared.destroy()
-    return totals
+    size = sum(model.network.weights.nbytes for model in models)
+    with shared_weights(rows.sparkSession, models, size) as shared:
+        return sum_partitions(rows, add_up, partitions, size)
 
 
 class _LossAndGradient:

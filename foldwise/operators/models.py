@@ -14,8 +14,8 @@ from foldwise.functions.vectors import affine, standardised
 from foldwise.kernels.arrow import runs, to_matrix, to_vectors, with_columns
 from foldwise.kernels.network import Network
 from foldwise.operators.lookup import Handler, lookup_join, map_with_context
-from foldwise.runtime.session import on_every_core
-from foldwise.runtime.tasks import Batches, map_batches, schema_with
+from foldwise.runtime.session import on_every_core, task_count
+from foldwise.runtime.tasks import Batches, add_by_key, map_batches, schema_with, shared_weights, sum_partitions
 from foldwise.runtime.workspace import Measured, measure
 
 # About how many bytes of models one process holds at a time.
@@ -112,25 +112,26 @@ def load_models(models: DataFrame, keep: Sequence[str]) -> Iterator[list[tuple[d
             yield list(zip(shelf.select(keep).to_pylist(), _unflattened(shelf)))
 
 
-def errors_by_split(samples: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    """``config_no, split, mee`` of one grid's networks on scaled samples. All share one pass, which emits sums."""
-    shared = samples.sparkSession.sparkContext.broadcast(dict(networks))
+def errors_by_split(
+    samples: DataFrame, networks: Mapping[int, Network], splits: Sequence[str]
+) -> dict[int, dict[str, float]]:
+    """Each network's mean Euclidean error on those of the ``splits`` that have scaled samples. All share one pass."""
+    spark, size = samples.sparkSession, sum(network.weights.nbytes for network in networks.values())
 
-    def add_errors(batches: Batches) -> Batches:
+    def add_errors(batches: Batches) -> dict[int, np.ndarray]:
+        sums = {}
         for batch in batches:
             for split, rows in runs(batch.sort_by("split"), "split"):
                 features, targets = to_matrix(rows["features"]), to_matrix(rows["targets"])
-                totals = {
-                    number: np.linalg.norm(network.predict(features) - targets, axis=1).sum()
-                    for number, network in shared.value.items()
-                }
-                yield pa.RecordBatch.from_pylist(
-                    [dict(config_no=number, split=split, n=len(rows), total=total) for number, total in totals.items()]
-                )
-
-    rows = on_every_core(samples.select("split", "features", "targets"))
-    sums = map_batches(rows, add_errors, "config_no bigint, split string, n bigint, total double")
-    return sums.groupBy("config_no", "split").agg(F.expr("sum(total) / sum(n) AS mee"))
+                totals = [np.linalg.norm(one.estimate(features) - targets, axis=1).sum() for one in shared.value]
+                sums = add_by_key(sums, {splits.index(split): np.array([len(rows), *totals])})
+        return sums
+
+    rows = on_every_core(samples.where(F.col("split").isin(*splits)).select("split", "features", "targets"))
+    with shared_weights(spark, list(networks.values()), size) as shared:
+        sums = sum_partitions(rows.coalesce(task_count(spark)), add_errors, task_count(spark))
+    means = {splits[place]: (totals[1:] / totals[0]).tolist() for place, totals in sums.items()}
+    return {number: {split: errors[place] for split, errors in means.items()} for place, number in enumerate(networks)}
 
 
 def _flattened(models: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from foldwise.plans.scoring import usable_regressors
 from foldwise.presets import COMPARISON_SCHEDULE, NEIGHBOURS, NETWORK, OPTIMIZERS, Config, Schedule
 from foldwise.runtime.session import small_frame
 from foldwise.runtime.workspace import checkpoint, measure, output_folder
-from foldwise.sinks.artifacts import write_regressor
+from foldwise.sinks.artifacts import write_regressors
 from foldwise.sinks.tables import AppendTable
 from foldwise.sources.samples import labelled_samples
 from foldwise.sources.tables import FEATURES, MODEL_COLUMNS, OUTPUTS, SCHEMAS, TARGETS, typed
@@ -136,8 +136,8 @@ def cross_validate_regressors(spark: SparkSession, tables_dir: str, folds: int =
 
     scalers = measure(models.select("fold", "feature_mean", "feature_scale"))
     training = samples.withColumn("fold", F.expr(f"explode(array_remove(sequence(1, {folds:d}), fold))"))
-    index = NeighbourIndex(scale_by_group(training, scalers, "fold"), k, by="fold")
-    nearest = regression_errors(index, scale_by_group(samples, scalers, "fold"), [k], ["fold"])
+    index = NeighbourIndex(scale_by_group(training, scalers, "fold", len(FEATURES)), k, by="fold")
+    nearest = regression_errors(index, scale_by_group(samples, scalers, "fold", len(FEATURES)), [k], ["fold"])
     return linear.unionByName(nearest.selectExpr("'kNN' AS model", "fold", "n AS n_val", "errors[0] AS mee_val"))
 
 
@@ -149,5 +149,5 @@ def _train_and_save(
         return samples, None
     [fit] = Trainer(samples).fit([config], schedule, both_losses)
     model = Model(scaler.mean, scaler.scale, fit.network)
-    write_regressor(spark, config, model, f"{output_folder(spark, output_dir, 'regressor')}/model")
+    write_regressors(spark, {config: model}, f"{output_folder(spark, output_dir, 'regressor')}/model")
     return samples, fit

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every Column costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training runs one short Python task per shard and epoch, and over TCP each would wait for delayed packets.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Repeats may arrive any time later, so streams remember every key; that belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

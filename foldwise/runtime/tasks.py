@@ -1,5 +1,6 @@
 """Running Arrow-batched Python on executors, and independent Spark jobs side by side."""
 
+import gc
 import io
 import math
 import pickle
@@ -8,13 +9,16 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextlib import contextmanager
+from functools import cache, reduce
 from importlib import resources
+from itertools import groupby
+from operator import add, itemgetter
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import TaskContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, Broadcast, inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from foldwise.runtime.files import write_bytes
@@ -24,7 +28,8 @@ T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
 MERGE_FAN_IN = 32
-_PARTIAL = "part int, summary binary"
+MAX_COLLECTED_BYTES = 4 * 2**20
+MAX_SHARED_BYTES = 256 * 2**20
 
 _shipped: set[str] = set()
 _shipping = threading.Lock()
@@ -72,36 +77,63 @@ def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return frame.groupBy(*keys).applyInArrow(function, schema)
 
 
-def reduce_partitions(
-    frame: DataFrame, summarize: Callable[[Batches], T], merge: Callable[[T, T], T], partitions: int
-) -> T:
-    """Summarize each of the frame's ``partitions`` and merge the summaries in a tree.
+@contextmanager
+def shared_weights(spark: SparkSession, models, size: int) -> Iterator[Broadcast]:
+    """Models of ``size`` bytes as a broadcast, which is released at the end of the block."""
+    if size > MAX_SHARED_BYTES:
+        raise ValueError(f"{size} bytes of weights are too many for every task to hold")
+    shared = spark.sparkContext.broadcast(models)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
-    Neither a task nor the caller ever receives more than ``MERGE_FAN_IN`` summaries. They are merged in partition
-    order, so floating-point sums repeat from run to run.
-    """
+
+def sum_partitions(frame: DataFrame, summarize: Callable[[Batches], dict[int, T]], parts: int, size: int = 0) -> dict:
+    """As ``sum_records``, over the Arrow batches of a DataFrame."""
 
     def summarize_partition(batches: Batches) -> Batches:
-        yield from _partial(TaskContext.get().partitionId(), summarize(batches)).to_batches()
+        yield pa.record_batch({"summary": [pickle.dumps(summarize(batches))]})
+
+    def loaded(rows: Iterable[Row]) -> dict:
+        return {key: value for row in rows for key, value in pickle.loads(row.summary).items()}
+
+    return sum_records(map_batches(frame, summarize_partition, "summary binary").rdd, loaded, parts, size)
+
+
+def sum_records(records: RDD, summarize: Callable[[Iterable], dict[int, T]], parts: int, size: int = 0) -> dict:
+    """Summarize each partition as values by integer key, about ``size`` bytes in all, and add those up key by key.
+
+    There are ``parts`` partitions, or several runs of that many which share no key. Values are added in a tree, in
+    which nobody receives more than ``MERGE_FAN_IN`` of one key. The caller receives one value per key, unless all of
+    the tree's last level is small. Either way the order is that of the partitions, so sums repeat to the last bit.
+    """
+    fan_in = MERGE_FAN_IN
+
+    def summarize_partition(number: int, members: Iterable) -> list[tuple]:
+        _settle_worker()
+        return [((key, number % parts), value) for key, value in summarize(members).items()]
+
+    def to_branch(partial: tuple) -> tuple:
+        (key, part), _ = partial
+        return (key, part // fan_in), partial
 
-    def merge_in_order(partials: Iterable) -> T:
-        ordered = sorted(partials, key=lambda partial: partial["part"])
-        return reduce(merge, (pickle.loads(partial["summary"]) for partial in ordered))
+    partials, remaining = records.mapPartitionsWithIndex(summarize_partition), parts
+    while remaining > fan_in or (remaining > 1 and remaining * size > MAX_COLLECTED_BYTES):
+        partials = partials.map(to_branch).groupByKey(remaining).mapValues(_sum_in_order)
+        remaining = math.ceil(remaining / fan_in)
+    by_key = groupby(sorted(partials.collect(), key=itemgetter(0)), lambda partial: partial[0][0])
+    return {key: _sum_in_order(group) for key, group in by_key}
 
-    def merge_branch(branch: pa.Table) -> pa.Table:
-        return _partial(branch["branch"][0].as_py(), merge_in_order(branch.to_pylist()))
 
-    partials = map_batches(frame, summarize_partition, _PARTIAL)
-    while partitions > MERGE_FAN_IN:
-        branches = partials.selectExpr("*", f"part DIV {MERGE_FAN_IN} AS branch")
-        partials = map_groups(branches, ["branch"], merge_branch, _PARTIAL)
-        partitions = math.ceil(partitions / MERGE_FAN_IN)
-    last = partials.collect()
-    return merge_in_order(last) if last else summarize(iter(()))
+@cache
+def _settle_worker() -> None:
+    """A worker collects its garbage after every task. Exempting the loaded modules shortens a brief task by a third."""
+    gc.freeze()
 
 
-def _partial(part: int, summary) -> pa.Table:
-    return pa.table({"part": pa.array([part], pa.int32()), "summary": [pickle.dumps(summary)]})
+def _sum_in_order(partials: Iterable[tuple]):
+    return reduce(add, (value for _, value in sorted(partials, key=itemgetter(0))))
 
 
 def add_by_key(left: dict, right: dict) -> dict:

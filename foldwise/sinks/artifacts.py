@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,8 @@ from foldwise.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+_SCALER_COLUMNS = "feature string, mean double, scale double, position int, n bigint"
+
 
 def write_report(spark: SparkSession, folder: str, **facts) -> None:
     """Log a few facts and store them as the folder's ``report.json``."""
@@ -24,12 +26,23 @@ def write_report(spark: SparkSession, folder: str, **facts) -> None:
 
 
 def write_scaler(spark: SparkSession, scaler: Scaler, names: Sequence[str], path: str) -> None:
-    """One row of ``feature, mean, scale`` per feature."""
-    rows = [dict(feature=name, mean=mean, scale=scale) for name, mean, scale in zip(names, scaler.mean, scaler.scale)]
-    small_frame(spark, rows, "feature string, mean double, scale double").coalesce(1).write.parquet(path)
-
-
-def write_regressor(spark: SparkSession, config: Config, model: Model, path: str) -> None:
-    """Store a model in the layout of ``reg_models``, ready for the scoring jobs."""
-    names = {"model_id": config.config_no, "model": config.model, "l2": config.l2 if config.hidden else None}
-    small_frame(spark, [names | model.record()], SCHEMAS["reg_models"]).write.parquet(path)
+    """One row per feature: its name, ``mean``, ``scale`` and ``position``, and ``n``, the rows they were taken from."""
+    rows = [
+        dict(feature=name, mean=mean, scale=scale, position=position, n=scaler.rows)
+        for position, (name, mean, scale) in enumerate(zip(names, scaler.mean, scaler.scale))
+    ]
+    small_frame(spark, rows, _SCALER_COLUMNS).coalesce(1).write.parquet(path)
+
+
+def read_scaler(spark: SparkSession, path: str) -> Scaler:
+    rows = sorted(spark.read.schema(_SCALER_COLUMNS).parquet(path).collect(), key=lambda row: row.position)
+    return Scaler(rows[0].n if rows else 0, tuple(row.mean for row in rows), tuple(row.scale for row in rows))
+
+
+def write_regressors(spark: SparkSession, models: Mapping[Config, Model], path: str) -> None:
+    """Store models in the layout of ``reg_models``, ready for the scoring jobs."""
+    rows = [
+        dict(model_id=config.config_no, model=config.model, l2=config.l2 if config.hidden else None, **model.record())
+        for config, model in models.items()
+    ]
+    small_frame(spark, rows, SCHEMAS["reg_models"]).write.parquet(path)

@@ -34,7 +34,7 @@ def medium_tables() -> str:
 
 @pytest.fixture(params=["sf0.01", pytest.param("sf0.1", marks=pytest.mark.slow)])
 def learning_tables(request) -> str:
-    """Tables with enough rows to tell how well a model has learned. The larger ones are trained in shards."""
+    """Tables with enough rows to tell how well a model has learned."""
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 

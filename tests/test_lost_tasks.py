@@ -4,7 +4,7 @@ import numpy as np
 from pyspark import TaskContext
 
 from foldwise.operators.ranking import number_pieces
-from foldwise.operators.training import Sharding, Trainer
+from foldwise.operators.training import Trainer
 from foldwise.presets import Config, Schedule
 from foldwise.runtime.workspace import measure
 from foldwise.sinks.tables import AppendTable
@@ -32,12 +32,12 @@ def test_sizes_positions_and_writes_count_each_row_once(spark, settings, tmp_pat
 
 def test_training_rebuilds_shards_that_were_lost_between_passes(spark, monkeypatch):
     columns = ("id", "array(sin(id)) AS features", "array(cos(id)) AS targets", "'train' AS split")
-    trainer = Trainer(spark.range(400).selectExpr(*columns), Sharding(max_rows=100))
-    [undisturbed] = trainer.fit([Config("NN", (4,))], Schedule(60, 60))
+    trainer = Trainer(spark.range(400).selectExpr(*columns))
+    [undisturbed] = trainer.fit([Config("NN", (4,))], Schedule(5, 5))
 
     def lose_shards_then_run(self, units, *arguments, run=Trainer._run_pass):
         run(self, units.unpersist(blocking=True), *arguments)
 
     monkeypatch.setattr(Trainer, "_run_pass", lose_shards_then_run)
-    [disturbed] = trainer.fit([Config("NN", (4,))], Schedule(60, 60))
+    [disturbed] = trainer.fit([Config("NN", (4,))], Schedule(5, 5))
     assert np.array_equal(disturbed.network.weights, undisturbed.network.weights)

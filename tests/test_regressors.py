@@ -63,7 +63,7 @@ def test_cross_validation_scales_within_each_fold(spark, awkward_tables):
 
 def test_the_saved_network_reproduces_the_predictions(spark, awkward_tables, tmp_path):
     data = Regression.load(awkward_tables)
-    result = regressors.mlp_regressor(spark, awkward_tables, tmp_path).orderBy("id").toPandas()
+    result = regressors.mlp_regressor(spark, awkward_tables, tmp_path, schedule=Schedule(9, 3)).orderBy("id").toPandas()
     [model] = brute_force.read_records(tmp_path / "model")
     assert result["split"].tolist() == data.split.tolist()
     assert result[OUTPUTS].values == pytest.approx(brute_force.forward(model, data.features), abs=1e-9)

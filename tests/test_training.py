@@ -5,17 +5,19 @@ import pyarrow as pa
 import pytest
 
 from foldwise.kernels.arrow import to_vectors
+from foldwise.kernels.network import initial_weights
 from foldwise.operators.search import run_trials, successive_halving
-from foldwise.operators.training import Fit, Sharding, Trainer
-from foldwise.presets import SEARCH_GRID, Config, Schedule
+from foldwise.operators.training import SHARD_ROWS, Fit, Trainer
+from foldwise.presets import SEARCH_GRID, SEED, Config, Schedule
 from foldwise.runtime import tasks
 from foldwise.runtime.workspace import checkpoint
+from tests import brute_force
 
 FEATURES = np.random.default_rng(0).normal(size=(800, 3))
 TARGETS = np.column_stack([np.abs(FEATURES[:, 0]), FEATURES[:, 1] * FEATURES[:, 2]])
 SPLIT = np.array(["train", "train", "train", "val", "test"] * 160)
 SMALL_NETWORK = Config("NN", hidden=(16,), lr=0.01, l2=1e-4, batch=16)
-ONE_SHARD, MANY_SHARDS = Sharding(spread=1), Sharding(max_rows=130)
+every_sharding = pytest.mark.parametrize("shard_rows", [SHARD_ROWS, 50], ids=["fewest shards", "more shards"])
 
 
 def samples_with(spark, targets: np.ndarray):
@@ -28,9 +30,9 @@ def samples(spark):
     return samples_with(spark, TARGETS)
 
 
-@pytest.mark.parametrize("sharding", [ONE_SHARD, MANY_SHARDS])
-def test_a_network_learns_and_its_history_describes_the_restored_weights(samples, sharding):
-    [fit] = Trainer(samples, sharding).fit([SMALL_NETWORK], Schedule(80, 30), both_losses=True)
+@every_sharding
+def test_a_network_learns_and_its_history_describes_the_restored_weights(samples, shard_rows):
+    [fit] = Trainer(samples, shard_rows).fit([SMALL_NETWORK], Schedule(80, 30), both_losses=True)
     squares = np.square(fit.network.predict(FEATURES) - TARGETS)
     penalty = 1e-4 * np.square(fit.network.layers[0][:-1]).sum()
     measured = [squares[SPLIT == split].mean() + penalty for split in ("train", "val")]
@@ -40,29 +42,60 @@ def test_a_network_learns_and_its_history_describes_the_restored_weights(samples
     assert squares[SPLIT == "test"].mean() < 0.1 * TARGETS.var()
 
 
-@pytest.mark.parametrize("sharding", [ONE_SHARD, MANY_SHARDS])
-def test_a_fit_depends_on_neither_its_grid_the_partitioning_nor_the_test_rows(spark, samples, monkeypatch, sharding):
-    [alone] = Trainer(samples, sharding).fit([SMALL_NETWORK], Schedule(6, 4))
-    monkeypatch.setattr(tasks, "MERGE_FAN_IN", 4)
+@every_sharding
+def test_a_fit_depends_on_neither_its_grid_the_partitioning_nor_the_test_rows(spark, samples, monkeypatch, shard_rows):
+    [alone] = Trainer(samples, shard_rows).fit([SMALL_NETWORK], Schedule(6, 4))
+    monkeypatch.setattr(tasks, "MAX_COLLECTED_BYTES", 0)
     others = [Config("NN", hidden=(16,), batch=16, config_no=2), Config("Linear", config_no=3)]
     spoiled = samples_with(spark, np.where((SPLIT == "test")[:, None], 99.0, TARGETS)).repartition(7)
-    in_grid, *_ = Trainer(spoiled, sharding).fit([SMALL_NETWORK, *others], Schedule(6, 4))
-    assert in_grid.network.weights == pytest.approx(alone.network.weights, abs=1e-5)
+    in_grid, *_ = Trainer(spoiled, shard_rows).fit([SMALL_NETWORK, *others], Schedule(6, 4))
+    assert in_grid.network.weights.tolist() == alone.network.weights.tolist()
 
 
-@pytest.mark.parametrize("sharding", [ONE_SHARD, MANY_SHARDS])
-def test_a_diverged_configuration_does_not_end_the_search(samples, sharding):
+@pytest.mark.parametrize("size", [0, 2**30])
+def test_sums_by_key_are_the_same_through_any_tree(spark, monkeypatch, size):
+    monkeypatch.setattr(tasks, "MERGE_FAN_IN", 3)
+
+    def by_parity(batches):
+        ids = [key for batch in batches for key in batch["id"].to_pylist()]
+        return {parity: [key for key in ids if key % 2 == parity] for parity in (0, 1)}
+
+    totals = tasks.sum_partitions(spark.range(50, numPartitions=11), by_parity, 11, size)
+    assert totals == {0: list(range(0, 50, 2)), 1: list(range(1, 50, 2))}
+
+
+def test_a_low_rate_gets_about_as_far_as_sequential_training_would(samples):
+    config, trains = Config("Linear", lr=2e-5, batch=4, optimizer="SGD"), SPLIT == "train"
+    [fit] = Trainer(samples).fit([config], Schedule(40, 40))
+    start = initial_weights((3, 2), SEED)
+    parameters = [start[:6].reshape(3, 2).copy(), start[6:].copy()]
+    stepper = brute_force.Optimizer("SGD", config.lr, parameters)
+    for _ in range(40 * trains.sum() // 4):
+        stepper.step(brute_force.gradients(parameters, FEATURES[trains], TARGETS[trains], 0))
+    sequential = np.linalg.norm(np.concatenate(parameters, axis=None) - start)
+    assert np.linalg.norm(fit.network.weights - start) == pytest.approx(sequential, rel=0.2)
+
+
+def test_a_diverged_configuration_does_not_end_the_search(samples):
     configs = [Config("Linear", lr=lr, optimizer="SGD", config_no=number) for number, lr in enumerate((1e9, 0.05))]
-    wild, calm = (trial.record() for trial in run_trials(samples, configs, Schedule(8, 5), sharding=sharding))
+    wild, calm = (trial.record() for trial in run_trials(samples, configs, Schedule(8, 5)))
     assert [wild.get(name) for name in ("best_epoch", "epochs_run", "mee_tr", "mee_val")] == [None] * 4
     assert calm["mee_val"] < 1.2
 
 
+def test_a_huge_training_target_leaves_the_weights_finite(spark):
+    targets = TARGETS.copy()
+    targets[0, 0] = 3e38
+    [fit] = Trainer(samples_with(spark, targets)).fit([SMALL_NETWORK], Schedule(3, 3))
+    assert not fit.diverged
+    assert np.isfinite(fit.network.predict(FEATURES)).all()
+
+
 def test_a_paused_fit_continues_where_it_was(samples):
-    trainer, schedule = Trainer(samples, ONE_SHARD), Schedule(9, 9)
+    trainer, schedule = Trainer(samples), Schedule(9, 9)
     [paused] = trainer.train(trainer.start([SMALL_NETWORK], schedule), until=4)
-    [resumed], [straight] = trainer.train([paused], until=9), trainer.fit([SMALL_NETWORK], schedule)
     assert paused.epochs_run == 4
+    [resumed], [straight] = trainer.train([paused], until=9), trainer.fit([SMALL_NETWORK], schedule)
     assert resumed.network.weights.tolist() == straight.network.weights.tolist()
 
 
