@@ -1,18 +1,13 @@
-"""Direct solvers for linear models, on data that Spark has already reduced to a bounded size."""
+"""Least squares on data that Spark has already reduced to a bounded size."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from foldwise.kernels.network import with_ones
 from foldwise.presets import SCALE_FLOOR
 
 # Directions with less than this share of the largest singular value are rounding noise of collinear features.
 RANK_TOLERANCE = 1e-10
-# Keeps the classifiers' equations solvable for constant features and separable classes.
-DAMPING = 1e-9
-MAX_ITERATIONS = 200
-MIN_IMPROVEMENT = 1e-7
 
 
 @dataclass(frozen=True)
@@ -64,42 +59,3 @@ class Triangle:
     def solve(self) -> np.ndarray:
         """The least-squares layer on standardised features; of several, the one with the smallest kernel."""
         return np.linalg.lstsq(self.inputs, self.targets, rcond=RANK_TOLERANCE)[0]
-
-
-def minimise_log_loss(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Weights and bias of the logistic model, by Newton's method. Row i stands for ``counts[i]`` samples."""
-
-    def slopes(margins):
-        wrong = 0.5 - 0.5 * np.tanh(0.5 * margins)
-        return -wrong, wrong * (1 - wrong)
-
-    return _minimise(features, labels, counts, lambda margins: np.logaddexp(0, -margins), slopes)
-
-
-def minimise_hinge_loss(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Weights and bias of the margin model, by minimising parabolas laid over the hinge (Groenen et al., 2008)."""
-
-    def slopes(margins):
-        shortfall = 1 - margins
-        width = np.maximum(np.abs(shortfall), 1e-4)
-        return -(shortfall + width) / (2 * width), 1 / (2 * width)
-
-    return _minimise(features, labels, counts, lambda margins: np.maximum(0, 1 - margins), slopes)
-
-
-def _minimise(features, labels, counts, loss, slopes) -> np.ndarray:
-    """Second-order descent on the mean ``loss`` of the signed margins, halving any step that does not lower it."""
-    signed = with_ones(features) * (2 * labels - 1)[:, None]
-    shares = counts / counts.sum()
-    weights = np.zeros(signed.shape[1])
-    current = shares @ loss(signed @ weights)
-    for _ in range(MAX_ITERATIONS):
-        slope, curvature = slopes(signed @ weights)
-        hessian = (signed.T * (shares * curvature)) @ signed + DAMPING * np.eye(len(weights))
-        step = np.linalg.solve(hessian, signed.T @ (shares * slope))
-        while (trial := shares @ loss(signed @ (weights - step))) > current:
-            step /= 2
-        weights, improvement, current = weights - step, current - trial, trial
-        if improvement < MIN_IMPROVEMENT:
-            break
-    return weights

@@ -78,17 +78,26 @@ def test_a_named_optimizer_comes_close_to_the_solver(spark, medium_tables, job,
 
 class TestShardedDataset:
     features = np.random.default_rng(0).normal(size=(3000, 2))
+    noisy = (features @ [2, -1] + np.random.default_rng(1).normal(size=3000) > 0.5).astype(int)
 
     def samples(self, spark, labels: np.ndarray):
         rows = pa.table({"id": np.arange(3000), "features": to_vectors(self.features), "label": labels.astype(int)})
         return spark.createDataFrame(rows).selectExpr("*", "1L AS dataset_id", "3000L AS n_train")
 
     @pytest.mark.parametrize("family", ["Linear", "SVM"])
-    def test_averaged_optima_are_nearly_optimal(self, spark, family):
-        labels = (self.features @ [2, -1] + np.random.default_rng(1).normal(size=3000) > 0.5).astype(int)
-        [model] = solve_linear_classifiers(self.samples(spark, labels), family, shard_rows=600).toArrow().to_pylist()
-        loss = loss_of(brute_force.forward(model | UNSCALED, self.features)[:, 0], labels, family == "SVM")
-        assert loss <= best_linear_classifier(self.features, labels, family == "SVM")[1] + 0.002
+    def test_the_optimum_does_not_depend_on_the_number_of_shards(self, spark, family):
+        losses = []
+        for shard_rows in (3000, 30):
+            fitted = solve_linear_classifiers(self.samples(spark, self.noisy), family, shard_rows)
+            [model] = fitted.toArrow().to_pylist()
+            outputs = brute_force.forward(model | UNSCALED, self.features)[:, 0]
+            losses.append(loss_of(outputs, self.noisy, family == "SVM"))
+        assert losses[0] <= best_linear_classifier(self.features, self.noisy, family == "SVM")[1] + 0.002
+        assert losses[1] == pytest.approx(losses[0], abs=1e-6)
+
+    def test_a_solver_that_runs_out_of_passes_says_so(self, spark, caplog):
+        assert solve_linear_classifiers(self.samples(spark, self.noisy), "Linear", 30, max_passes=1).count() == 1
+        assert "1 datasets have not converged" in caplog.text
 
     def test_averaged_networks_learn_what_no_line_separates(self, spark):
         labels = self.features[:, 0] * self.features[:, 1] > 0

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from foldwise.kernels.arrow import to_matrix, to_vectors
 from foldwise.kernels.distances import Euclidean, Mismatches
-from foldwise.kernels.linear import Triangle, minimise_hinge_loss, minimise_log_loss
+from foldwise.kernels.linear import Triangle
+from foldwise.kernels.margins import local_optimum, log_loss, rounded_hinge, signed_samples
 from foldwise.kernels.minibatch import Lanes, initial_state
 from foldwise.kernels.nearest import Cell, Matches
 from foldwise.kernels.network import (
@@ -110,7 +111,7 @@ def test_lanes_of_different_lengths_step_like_separate_textbook_fits(optimizer):
     features, targets = random.normal(size=(50, 3)), random.normal(size=(50, 2))
     orders = [random.permutation(50), random.permutation(17), np.array([3])]
     configs = [Config("NN", (5,), lr, l2, 8, optimizer) for lr, l2 in ((0.01, 0.0), (0.003, 0.1), (0.02, 0.01))]
-    lanes = Lanes(np.tile(initial_state(widths, 3), (3, 1)), widths, configs, squared_error_slope)
+    lanes = Lanes.of_states(np.tile(initial_state(widths, 3), (3, 1)), widths, configs, squared_error_slope)
     for _ in range(3):
         lanes.run_epoch(with_ones(features, np.float32), targets.astype(np.float32), orders)
 
@@ -144,10 +145,10 @@ def test_merged_triangles_give_the_smallest_least_squares_weights():
     assert merged.solve().ravel() == pytest.approx([first / 2, second, first / 2, 0, targets.mean()], abs=1e-7)
 
 
-@pytest.mark.parametrize("solver", [minimise_log_loss, minimise_hinge_loss])
+@pytest.mark.parametrize("loss", [log_loss, rounded_hinge])
 @pytest.mark.parametrize("labels", [[0, 0, 1, 1], [1, 1, 1, 1]])
-def test_linear_classifiers_stay_finite_on_separable_and_one_class_data(solver, labels):
+def test_linear_classifiers_stay_finite_on_separable_and_one_class_data(loss, labels):
     features = np.array([[-1.5, 0.0], [-0.5, 0.0], [0.5, 0.0], [1.5, 0.0]])
-    weights = solver(features, np.array(labels), np.array([1, 3, 2, 1]))
+    weights = local_optimum(loss, signed_samples(features, np.array(labels)), np.array([1, 3, 2, 1]))
     assert np.isfinite(weights).all()
     assert (with_ones(features) @ weights > 0).tolist() == labels
