@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.ranking import top_rows, with_position
 from foldwise.operators.trials import best_first, flatten_parameters, latest_trials
-from foldwise.runtime.workspace import output_folder
+from foldwise.runtime.workspace import checkpoint, output_folder
 from foldwise.sinks.exports import (
     HEADER_LINES,
     RANKING_COLUMNS,
@@ -35,7 +35,7 @@ def write_predictions(
 ) -> DataFrame:
     """Export each run to ``predictions/run_id=<run>`` in the submission format; returns the lines as read back."""
     path = f"{output_folder(spark, output_dir, 'run-exports')}/predictions"
-    export_predictions(logged_predictions(spark, tables_dir), path, comments, by="run_id")
+    export_predictions(checkpoint(logged_predictions(spark, tables_dir).drop("scored_at")), path, comments, by="run_id")
     return read_predictions(spark, path, by="run_id").where(f"line_no > {HEADER_LINES}")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.decisions import output_score, predicted_class
 from foldwise.functions.vectors import assemble, unpack
 from foldwise.operators.metrics import mee_by_split
-from foldwise.operators.models import apply_models, check_models
+from foldwise.operators.models import Model, apply_models, check_models, load_models
 from foldwise.operators.splits import three_way_split
 from foldwise.runtime.workspace import checkpoint, measure, output_folder
 from foldwise.sources.samples import blind_samples, labelled_samples, with_all_attributes
@@ -52,6 +52,13 @@ def usable_regressors(spark: SparkSession, tables_dir: str, folder: str) -> Data
     return _set_aside(check_models(read_table(spark, tables_dir, "reg_models"), len(FEATURES), len(OUTPUTS)), folder)
 
 
+def newest_regressor(spark: SparkSession, tables_dir: str, folder: str) -> tuple[int, Model] | None:
+    """The usable saved regression model with the highest id, and that id."""
+    newest = usable_regressors(spark, tables_dir, folder).orderBy(F.desc("model_id")).limit(1)
+    loaded = [(label["model_id"], model) for shelf in load_models(newest, ["model_id"]) for label, model in shelf]
+    return loaded[0] if loaded else None
+
+
 def _set_aside(checked: DataFrame, folder: str) -> DataFrame:
     checked, skipped = checkpoint(checked), Observation()
     problems = checked.where("problem IS NOT NULL").selectExpr("model_id", "problem", "now() AS checked_at")

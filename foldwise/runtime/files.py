@@ -1,11 +1,13 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +44,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, sources: Iterable[str], path: str) -> None:
+    """Stream files one after the other into ``path``, replacing what it held."""
+    system, location = _locate(spark, path)
+    # The local file system would otherwise leave a checksum file beside it.
+    target = (system.getRawFileSystem() if system.getScheme() == "file" else system).create(location, True)
+    with closing(target):
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as stream:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
     """Create ``folder`` whole or not at all, unless it exists. ``write`` fills a hidden one, which is then renamed."""
     if exists(spark, folder):

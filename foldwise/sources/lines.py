@@ -4,6 +4,8 @@ Each reader keeps every input row and adds the typed columns and a ``reason``: n
 for one that holds nothing, and otherwise why it was rejected. Typed columns mean nothing unless ``reason`` is null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +20,28 @@ BLANK = "blank"
 
 def parse_id_first(lines: DataFrame, features: int, targets: int = 0) -> DataFrame:
     """Comma-separated ``id, features, targets``. '#' starts a comment anywhere, and later fields are ignored."""
-    count = features + targets
-    fields = lines.selectExpr("*", f"split(substring_index(line, '#', 1), ',', {count + 2}) AS fields")
+    return parse_fields(lines, range(2, features + 2), range(features + 2, features + targets + 2))
+
+
+def parse_fields(lines: DataFrame, features: Sequence[int], targets: Sequence[int] = ()) -> DataFrame:
+    """As ``parse_id_first``, for features and targets in the given fields. The id is field 1; others are ignored."""
+    wanted = [*features, *targets]
+    if not features or min(wanted) < 2:
+        raise ValueError(f"expected at least one feature, and fields from 2 on, got {wanted}")
+    fields = lines.selectExpr("*", f"split(substring_index(line, '#', 1), ',', {max(wanted) + 1}) AS fields")
     values = fields.withColumns(
         {
             "ids": read_numbers("slice(fields, 1, 1)", "bigint"),
-            "numbers": read_numbers(f"slice(fields, 2, {count})", "double"),
+            "numbers": read_numbers(f"array({', '.join(f'get(fields, {field - 1})' for field in wanted)})", "double"),
         }
     )
     return values.selectExpr(
         *lines.columns,
         "ids[0] AS id",
-        f"slice(numbers, 1, {features}) AS features",
-        f"slice(numbers, {features + 1}, {targets}) AS targets",
+        f"slice(numbers, 1, {len(features)}) AS features",
+        f"slice(numbers, {len(features) + 1}, {len(targets)}) AS targets",
         f"""CASE WHEN size(fields) = 1 AND {blank_sql('fields[0]')} THEN '{BLANK}'
-                 WHEN size(fields) <= {count} THEN 'too few fields'
+                 WHEN size(fields) < {max(wanted)} THEN 'too few fields'
                  WHEN ids[0] IS NULL THEN 'bad id'
                  WHEN {unreadable_sql("numbers")} THEN 'bad number'
             END AS reason""",
@@ -112,3 +121,9 @@ def latest_by_id(parsed: DataFrame) -> DataFrame:
     """``id, line_id, features, targets`` of each id's last accepted line, which corrects the earlier ones."""
     latest = accepted(parsed).groupBy("id").agg(F.expr("max(struct(line_id, features, targets)) AS latest"))
     return latest.select("id", "latest.*")
+
+
+def newer_than(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose id is not stored yet, or is stored from an earlier line or from none; with ``is_stored``."""
+    known = stored.selectExpr("id", "line_id AS stored_line", "true AS is_stored")
+    return latest.join(known, "id", "left").where("stored_line IS NULL OR line_id > stored_line")

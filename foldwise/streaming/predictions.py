@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import unpack
 from foldwise.operators.knn import regress
-from foldwise.operators.models import load_models
 from foldwise.operators.neighbours import NeighbourIndex
 from foldwise.plans.preparation import scaled_samples
-from foldwise.plans.scoring import usable_regressors
+from foldwise.plans.scoring import newest_regressor
 from foldwise.presets import NEIGHBOURS
 from foldwise.runtime.session import small_frame
 from foldwise.runtime.workspace import output_folder
@@ -22,13 +21,12 @@ def stream_predict(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Score arriving rows with the newest usable saved model. Without one, they wait for a later run."""
     folder = output_folder(spark, output_dir, "live-predictions")
     columns = f"id bigint, model_id bigint, {typed(OUTPUTS, 'double')}"
-    newest = usable_regressors(spark, tables_dir, folder).orderBy(F.desc("model_id")).limit(1)
-    loaded = [entry for shelf in load_models(newest, ["model_id"]) for entry in shelf]
-    if not loaded:
+    newest = newest_regressor(spark, tables_dir, folder)
+    if newest is None:
         return small_frame(spark, [], columns)
-    [(label, model)] = loaded
+    model_id, model = newest
     scored = model.transform(blind_samples(spark, tables_dir, stream_table))
-    rows = scored.select("id", F.expr(f"{label['model_id']}L AS model_id"), *unpack("outputs", OUTPUTS))
+    rows = scored.select("id", F.expr(f"{model_id}L AS model_id"), *unpack("outputs", OUTPUTS))
     drain(rows.writeStream.format("parquet").option("path", f"{folder}/predictions"), spark, folder)
     return spark.read.schema(columns).parquet(f"{folder}/predictions")
 
