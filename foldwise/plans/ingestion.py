@@ -15,6 +15,7 @@ from foldwise.sinks.tables import KeyedTable
 from foldwise.sources.lines import (
     accepted,
     latest_by_id,
+    newer_than,
     parse_label_first,
     parse_regression_lines,
     parse_whitespace,
@@ -110,9 +111,7 @@ def merge_labelled_lines(table: KeyedTable, lines: DataFrame) -> dict[str, int]:
     The table remembers each row's line, so neither the order of deliveries nor their repetition matters.
     """
     parsed = checkpoint(parse_regression_lines(lines, "train"))
-    stored = table.read().selectExpr("id", "line_id AS stored_line", "true AS is_stored")
-    changes = latest_by_id(parsed).join(stored, "id", "left").where("stored_line IS NULL OR line_id > stored_line")
-    changes = checkpoint(changes)
+    changes = checkpoint(newer_than(latest_by_id(parsed), table.read()))
     counts = changes.selectExpr("count_if(is_stored IS NULL) AS inserted", "count(is_stored) AS replaced").first()
     if sum(counts):
         table.write(_stored_columns(changes), max(table.batches(), default=-1) + 1)

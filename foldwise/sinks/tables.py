@@ -7,7 +7,7 @@ This needs a file system that renames folders atomically, such as HDFS.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,13 +26,16 @@ class AppendTable:
         return sorted(int(name.removeprefix("batch_no=")) for name in list_names(self.spark, self.path))
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        publish(self.spark, f"{self.path}/batch_no={batch_no}", rows.select(*self.columns).write.parquet)
+        publish(self.spark, f"{self.path}/batch_no={batch_no}", self._writer(rows.select(*self.columns)).parquet)
 
     def read(self) -> DataFrame:
-        return self._read_batches(self.batches()).drop("batch_no")
+        return self._read_batches(self.batches(), self.schema).drop("batch_no")
 
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, batch_no bigint"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _read_batches(self, batches: Sequence[int], schema: str) -> DataFrame:
+        schema = f"{schema}, batch_no bigint"
         if not batches:
             return small_frame(self.spark, [], schema)
         folders = [f"{self.path}/batch_no={number}" for number in batches]
@@ -42,28 +45,48 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table of one row per key. A write holds only the changed rows, and the latest row of a key counts.
 
-    Every ``FULL_EVERY``-th batch holds all rows instead, so that a reader never has to go further back.
+    Every ``FULL_EVERY``-th batch holds all rows instead, so that a reader never has to go further back. The rows are
+    filed in ``buckets`` by a hash of their first key, so that looking up a few keys reads only their buckets. A table
+    must keep its number of buckets for life.
     """
 
     FULL_EVERY = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int = 1):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys, self.buckets = list(keys), buckets
+        self.bucket = f"int(pmod(xxhash64(string({keys[0]})), {buckets:d}))"
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Insert ``rows``, replacing those with the same keys."""
         if batch_no % self.FULL_EVERY == 0 and batch_no > 0:
             changes = rows.select(*self.columns, F.lit(batch_no).alias("batch_no"))
-            rows = self._latest(self._read_batches(self._current(batch_no)).unionByName(changes))
+            rows = self._latest(self._versions(self._current(batch_no), None).unionByName(changes))
         super().write(rows, batch_no)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is or was ``before`` a batch; all of it, or the buckets of the keys that ``near`` has."""
         batches = self._current(before)
-        rows = self._read_batches(batches)
+        rows = self._versions(batches, near)
         return self._latest(rows) if len(batches) > 1 else rows.drop("batch_no")
 
+    @property
+    def _folder_column(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        filed = rows.withColumn(self._folder_column, F.expr(self.bucket))
+        placed = filed.hint("rebalance", self._folder_column) if self.buckets > 1 else filed
+        return placed.write.partitionBy(self._folder_column)
+
+    def _versions(self, batches: Sequence[int], near: DataFrame | None) -> DataFrame:
+        rows = self._read_batches(batches, f"{self.schema}, {self._folder_column} int")
+        if near is not None and batches:
+            wanted = [bucket for [bucket] in near.selectExpr(self.bucket).distinct().collect()]
+            # Batches that were filed under another number of buckets have none here, and are read whole.
+            rows = rows.where(rows[self._folder_column].isin(wanted) | rows[self._folder_column].isNull())
+        return rows.drop(self._folder_column)
+
     def _current(self, before: int | None) -> list[int]:
         batches = [number for number in self.batches() if before is None or number < before]
         last_full = max((number for number in batches if number % self.FULL_EVERY == 0), default=0)

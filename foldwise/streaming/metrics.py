@@ -10,18 +10,20 @@ from foldwise.functions.decisions import FAMILIES
 from foldwise.functions.losses import euclidean_error
 from foldwise.operators.lookup import lookup_join
 from foldwise.operators.metrics import count_correct
-from foldwise.runtime.workspace import measure, output_folder
+from foldwise.runtime.workspace import checkpoint, measure, output_folder
 from foldwise.sinks.tables import KeyedTable
 from foldwise.sources.samples import labelled_samples, logged_predictions, usable_samples, usable_scores
 from foldwise.sources.tables import TARGETS, stream_table
-from foldwise.streaming.runner import drain_into
+from foldwise.streaming.runner import BUCKETS, drain_into
 
 
-def stream_daily_errors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_errors(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep each run's ``daily_errors``, correcting earlier days when late predictions come."""
     folder = output_folder(spark, output_dir, "live-errors")
     columns = "run_id bigint, day date, n bigint, error_sum double, mee double"
-    days = KeyedTable(spark, f"{folder}/daily_errors", columns, ["run_id", "day"])
+    days = KeyedTable(spark, f"{folder}/daily_errors", columns, ["run_id", "day"], buckets)
     targets = measure(labelled_samples(spark, tables_dir).select("id", "targets"))
 
     def update(predictions: DataFrame, number: int) -> None:
@@ -34,11 +36,13 @@ def stream_daily_errors(spark: SparkSession, tables_dir: str, output_dir: str |
     return days.read().drop("error_sum")
 
 
-def stream_accuracy(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_accuracy(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep the ``accuracy`` per dataset, model and split while scores and their samples arrive in either order."""
     folder = output_folder(spark, output_dir, "live-accuracy")
     columns = "dataset_id bigint, model string, split string, n bigint, correct bigint, accuracy double"
-    accuracy = KeyedTable(spark, f"{folder}/accuracy", columns, ["dataset_id", "model", "split"])
+    accuracy = KeyedTable(spark, f"{folder}/accuracy", columns, ["dataset_id", "model", "split"], buckets)
 
     def update(pairs: DataFrame, number: int) -> None:
         totals = _added_to(accuracy, count_correct(pairs), number)
@@ -74,6 +78,7 @@ def _completed_pairs(samples: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _added_to(table: KeyedTable, sums: DataFrame, batch_no: int) -> DataFrame:
     """A batch's sums plus those that its keys had before it. Reading the earlier state makes a replay harmless."""
-    earlier = table.read(before=batch_no).select(*sums.columns).join(sums, table.keys, "left_semi")
+    sums = checkpoint(sums)
+    earlier = table.read(before=batch_no, near=sums).select(*sums.columns).join(sums, table.keys, "left_semi")
     totals = [F.sum(name).alias(name) for name in sums.columns if name not in table.keys]
     return sums.unionByName(earlier).groupBy(*table.keys).agg(*totals)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldwise.runtime.workspace import checkpoint
 
 POLL_SETTING = "spark.foldwise.streaming.pollInterval"
+# The buckets of a table in which micro-batches look up their keys. Large tables want more.
+BUCKETS = 32
 
 
 def drain(writer: DataStreamWriter, spark: SparkSession, folder: str) -> None:

@@ -11,22 +11,25 @@ from foldwise.operators.stopping import replay_stopping
 from foldwise.operators.trials import latest_trials, winners
 from foldwise.presets import REFIT_SCHEDULE
 from foldwise.runtime.workspace import measure, output_folder
-from foldwise.sinks.tables import AppendTable, KeyedTable
+from foldwise.sinks.tables import KeyedTable
 from foldwise.sources.samples import logged_losses
 from foldwise.sources.tables import stream_table
-from foldwise.streaming.runner import drain_into
+from foldwise.streaming.runner import BUCKETS, drain_into
 
 
-def stream_best_config(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_best_config(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep every search's current winner in ``winners``. A worse rerun can dethrone it; an older trial cannot."""
     folder = output_folder(spark, output_dir, "live-winners")
     trial = "config_no int, trial_id bigint, model string, mee_val double"
-    latest = KeyedTable(spark, f"{folder}/latest_trials", f"search_id bigint, {trial}", ["search_id", "config_no"])
+    keys = ["search_id", "config_no"]
+    latest = KeyedTable(spark, f"{folder}/latest_trials", f"search_id bigint, {trial}", keys, buckets)
     best = KeyedTable(spark, f"{folder}/winners", f"search_id bigint, n_configs bigint, {trial}", ["search_id"])
 
     def update(changed: DataFrame, number: int) -> None:
         latest.write(changed, number)
-        searches = winners(_touched(latest.read(), changed, "search_id"), "search_id")
+        searches = winners(_touched(latest, changed), "search_id")
         best.write(searches.select("search_id", "n_configs", "winner.*"), number)
 
     trials = latest_trials(stream_table(spark, tables_dir, "search_trials"), "model", "mee_val")
@@ -35,24 +38,28 @@ def stream_best_config(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def stream_early_stopping(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, patience: int = REFIT_SCHEDULE.patience
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    patience: int = REFIT_SCHEDULE.patience,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each trial's ``status``: its best training loss, and the epoch at which it has stalled, if any."""
     folder = output_folder(spark, output_dir, "live-stopping")
-    epochs = AppendTable(spark, f"{folder}/epochs", "trial_id bigint, epoch int, loss double")
+    logged = "trial_id bigint, epoch int, loss double"
+    epochs = KeyedTable(spark, f"{folder}/epochs", logged, ["trial_id", "epoch"], buckets)
     columns = "trial_id bigint, stop_epoch int, best_epoch int, best_loss double"
     status = KeyedTable(spark, f"{folder}/status", columns, ["trial_id"])
 
     def update(arrived: DataFrame, number: int) -> None:
         epochs.write(arrived, number)
-        status.write(replay_stopping(_touched(epochs.read(), arrived, "trial_id"), "loss", [patience]), number)
+        status.write(replay_stopping(_touched(epochs, arrived), "loss", [patience]), number)
 
     drain_into(logged_losses(spark, tables_dir, "loss", stream_table), update, folder)
     return status.read()
 
 
-def _touched(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in the batch. The key range reaches the scan, which then skips files of old keys."""
-    keys = measure(batch.select(key).distinct())
-    lowest, highest = keys.frame.selectExpr(f"min({key})", f"max({key})").first()
-    return lookup_join(rows.where(rows[key].between(lowest, highest)), keys, key, "left_semi")
+def _touched(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The rows whose first key occurs in the batch. Only the buckets of those keys are read."""
+    keys = measure(batch.select(table.keys[0]).distinct())
+    return lookup_join(table.read(near=keys.frame), keys, table.keys[0], "left_semi")
