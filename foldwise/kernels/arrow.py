@@ -47,3 +47,16 @@ def runs(rows: pa.RecordBatch | pa.Table, key: str) -> Iterator[tuple[object, pa
     bounds = [0, *changes.tolist(), rows.num_rows]
     for start, end in zip(bounds, bounds[1:]):
         yield keys[start].as_py(), rows.slice(start, end - start)
+
+
+def pack_rows(batch: pa.RecordBatch) -> bytes:
+    """Many rows as one binary value, which the JVM shuffles as a whole."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(blocks: pa.Array) -> pa.RecordBatch:
+    """All rows of one or more values of ``pack_rows``."""
+    return pa.concat_batches([pa.ipc.open_stream(block).read_next_batch() for block in blocks.to_pylist()])

@@ -63,7 +63,7 @@ class Matches:
     def merge(self, heads: np.ndarray, k: int) -> "Matches":
         """Unite the lists from each of ``heads`` up to the next, and keep the k nearest of each union."""
         counts = np.add.reduceat(self.counts, heads)
-        order = np.lexsort((self.ids, self.distances, np.repeat(np.arange(len(counts)), counts)))
+        order = np.lexsort((self.ids, _coarsen(self.distances), np.repeat(np.arange(len(counts)), counts)))
         return Matches(counts, self.distances[order], self.ids[order], self.targets[order]).first(k)
 
     def pack(self) -> pa.Array:
@@ -160,13 +160,13 @@ class Cell:
         distances = np.zeros(len(rows))
         for present, wanted in zip(self.columns, queries.T):
             distances += self.metric.cost(present.take(rows) - wanted.repeat(counts))
-        distances = _coarsen(distances)
+        coarse = _coarsen(distances)
 
         # The pairs come by query and then by id, so a stable sort of each query's distances breaks ties by id.
         starts, kept = np.cumsum(counts) - counts, np.minimum(counts, self.k)
         best = np.zeros((len(queries), kept.max()), np.intp)
         for count, alike in _grouped(counts):
-            order = np.argsort(distances[starts[alike, None] + np.arange(count)], axis=1, kind="stable")[:, : self.k]
+            order = np.argsort(coarse[starts[alike, None] + np.arange(count)], axis=1, kind="stable")[:, : self.k]
             best[alike, : order.shape[1]] = starts[alike, None] + order
         best = best[np.arange(kept.max()) < kept[:, None]]
         return Matches(kept, distances[best], self.ids[rows[best]], self.targets.take(rows[best], axis=0))

@@ -19,6 +19,8 @@ from foldwise.runtime.tasks import Batches, map_batches
 from foldwise.runtime.workspace import Measured
 
 SALT = "_salt"
+# If rows have this column, each stands for that many.
+WEIGHT = "_weight"
 # A key is not worth splitting into slices smaller than this.
 MIN_SLICE_ROWS = 1000
 # Sizes of the batches that a task sorts by key, gives to a handler and returns to the JVM.
@@ -37,7 +39,7 @@ def lookup_join(rows: DataFrame, table: Measured, key: str, how: str = "inner")
     return salted_join(rows, table.frame, key, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame | Measured, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """As ``lookup_join``, for a table that is expected to be too large to broadcast."""
     rows, table = salt_hot_keys(rows, table, key)
     return rows.join(table, [key, SALT], how).drop(SALT)
@@ -52,7 +54,7 @@ def salt_hot_keys(rows: DataFrame | Measured, table: DataFrame, key: str) -> tup
     spark = table.sparkSession
     tasks = task_count(spark)
     rows, known_total = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, None)
-    counts = rows.groupBy(key).agg(F.expr("count(*) AS _rows"))
+    counts = rows.groupBy(key).agg(F.expr(f"sum({WEIGHT if WEIGHT in rows.columns else 1}) AS _rows"))
     total = known_total or counts.selectExpr("sum(_rows)").scalar()
     shares = counts.withColumn("_shares", F.col("_rows") * tasks / total)
     large, slices_so_far = [], 0

@@ -13,7 +13,7 @@ import math
 import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from foldwise.kernels.arrow import to_lists, to_matrix, to_vectors, with_columns
+from foldwise.kernels.arrow import pack_rows, runs, to_lists, to_matrix, to_vectors, unpack_rows, with_columns
 from foldwise.kernels.distances import Euclidean, Metric
 from foldwise.kernels.nearest import PACKED_MATCHES, Cell, EmptyCell, Matches
 from foldwise.kernels.regions import Regions
-from foldwise.operators.lookup import Handler, Prepare, lookup_join, map_beside_context, map_with_context
+from foldwise.operators.lookup import WEIGHT, Handler, Prepare, lookup_join, map_beside_context, map_with_context
 from foldwise.operators.ranking import top_rows
 from foldwise.runtime.session import task_count
 from foldwise.runtime.tasks import Batches, map_batches, map_groups, schema_with
@@ -38,6 +38,8 @@ CELL_BYTES = 32 * 2**20
 MAX_CUT_DEPTH = 8
 TARGET_FILL = 0.7
 SAMPLE_ROWS_PER_PART = 256
+# Queries that must visit several cells travel in blocks of at most this many.
+BLOCK_QUERIES = 2048
 
 
 @dataclass(frozen=True)
@@ -129,22 +131,31 @@ class NeighbourIndex:
 
         # At home. A query's margin is its distance to the walls of its cell; a ball within it settles the query.
         rows = _pass_through(rows.withColumn("_margin", F.lit(math.inf)), self.levels, _descend)
-        partly = f"_radius double, _matches {PACKED_MATCHES}, {answer_field}"
-        at_home = checkpoint(self._visit(rows, search.home_visit, schema_with(rows.drop("_margin"), partly)))
+        partly = schema_with(rows.drop("_margin"), f"_radius double, {answer_field}")
+        at_home = checkpoint(self._visit(rows, search.home_visit, partly).drop("_cell"))
         settled = at_home.where("_radius IS NULL").select(*answered.names)
         unsettled = at_home.where("_radius IS NOT NULL").drop(answer.column)
 
-        # Away. The others descend again, this time into every part that their ball touches.
-        travellers = self._at_root(unsettled.drop("_matches").withColumnRenamed("_cell", "_home"))
-        visits = _pass_through(travellers, self.levels, partial(_fan_out, reach)).where("_cell != _home").drop("_home")
+        # Away. The others descend again, this time in blocks and into every part that their ball touches. That includes
+        # their home, so nothing but a radius had to be kept of it.
+        blocks = self._at_root(map_batches(unsettled, partial(_packed, self.by), self._block_schema(queries)))
+        visits = _pass_through(blocks.select("_cell", "_block", WEIGHT), self.levels, partial(_fan_out, reach))
         found = schema_with(queries.drop("features"), f"_matches {PACKED_MATCHES}")
-        lists = self._visit(visits, search.away_visit, found).unionByName(unsettled.select(*found.names))
+        lists = map_beside_context(visits, self.cells.frame, "_cell", search.away_visit, found)
 
         # Merging. Each list has at most k entries, and a task folds them as they stream past.
         keys = [self.by, "id"] if self.by else ["id"]
         gathered = lists.repartition(task_count(queries.sparkSession), *keys).sortWithinPartitions(*keys)
         return settled.unionByName(map_batches(gathered, partial(search.merge, keys), answered))
 
+    @cached_property
+    def target_width(self) -> int:
+        """How many targets the known rows have; 0 if there are none."""
+        return next((width for [width] in self.cells.frame.selectExpr("size(targets)").take(1)), 0)
+
+    def _block_schema(self, queries: DataFrame) -> StructType:
+        return schema_with(queries.select([self.by] if self.by else []), f"_block binary, {WEIGHT} bigint")
+
     def _at_root(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_cell", F.expr(f"string({self.by})" if self.by else "''"))
 
@@ -205,13 +216,25 @@ def _descend(regions: Regions, batch: pa.RecordBatch) -> Batches:
     yield _into(batch, parts)
 
 
-def _fan_out(reach: float, regions: Regions, batch: pa.RecordBatch) -> Batches:
-    # A query may go to every part, so a few at a time keep the output batches small.
-    for start in range(0, batch.num_rows, 1024):
-        queries = batch.slice(start, 1024)
+def _packed(by: str | None, batches: Batches) -> Batches:
+    """Queries in blocks of one problem each."""
+    for batch in batches:
+        for _, alike in runs(batch.sort_by(by), by) if by else [(None, batch)]:
+            for start in range(0, alike.num_rows, BLOCK_QUERIES):
+                block = alike.slice(start, BLOCK_QUERIES)
+                problem = {by: block[by][:1]} if by else {}
+                yield pa.record_batch({**problem, "_block": [pack_rows(block)], WEIGHT: [block.num_rows]})
+
+
+def _fan_out(reach: float, regions: Regions, blocks: pa.RecordBatch) -> Batches:
+    arrived = unpack_rows(blocks["_block"])
+    for start in range(0, arrived.num_rows, BLOCK_QUERIES):
+        queries = arrived.slice(start, BLOCK_QUERIES)
         radius = np.asarray(queries["_radius"]) * regions.metric.cost(np.float64(reach))
         rows, parts = regions.touched(to_matrix(queries["features"]), radius)
-        yield _into(queries.take(rows), parts)
+        for part, visits in runs(pa.record_batch({"part": parts, "row": rows}).sort_by("part"), "part"):
+            block = {"_block": [pack_rows(queries.take(visits["row"]))], WEIGHT: [visits.num_rows]}
+            yield _into(with_columns(blocks[:1], **block), np.array([part]))
 
 
 @dataclass(frozen=True)
@@ -229,31 +252,31 @@ class _Search:
 
     def only_visit(self, known: pa.Table | None) -> Handler:
         """The cell holds the whole problem, so its neighbours are final."""
-        return self._visitor(known, lambda queries, matches: self._answered(_carried(queries), matches))
+        return self._visitor(known, lambda queries, matches: self._answered(_carried(queries), matches), self.reach)
 
     def home_visit(self, known: pa.Table | None) -> Handler:
-        """Answer the queries whose ball lies inside the cell. The others keep their matches and get a radius."""
+        """Answer the queries whose ball lies inside the cell. The others get its radius."""
 
         def settle(queries: pa.RecordBatch, matches: Matches) -> Batches:
             radius = matches.radius(self.k)
             inside = radius * self.metric.cost(np.float64(self.reach)) < np.asarray(queries["_margin"])
             queries = queries.drop_columns(["_margin"])
-            packed = matches.of_queries(~inside).pack()
-            waiting = with_columns(queries.filter(~inside), _radius=radius[~inside], _matches=packed)
-            yield with_columns(waiting, **{self.answer.column: pa.nulls(len(packed), self.answer.kind)})
-            settled = queries.filter(inside)
-            blanks = {name: pa.nulls(settled.num_rows, waiting[name].type) for name in ("_radius", "_matches")}
-            yield from self._answered(with_columns(settled, **blanks), matches.of_queries(inside))
+            waiting, settled = queries.filter(~inside), queries.filter(inside)
+            unanswered = {self.answer.column: pa.nulls(waiting.num_rows, self.answer.kind)}
+            yield with_columns(waiting, _radius=radius[~inside], **unanswered)
+            settled = with_columns(settled, _radius=pa.nulls(settled.num_rows, pa.float64()))
+            yield from self._answered(settled, matches.of_queries(inside))
 
-        return self._visitor(known, settle)
+        return self._visitor(known, settle, self.reach)
 
     def away_visit(self, known: pa.Table | None) -> Handler:
-        """Report the cell's rows that lie within each visitor's radius, if there are any."""
+        """Report all of the cell's rows that lie within each visitor's radius, up to k, if there are any."""
 
         def report(queries: pa.RecordBatch, matches: Matches) -> Batches:
             yield with_columns(_carried(queries), _matches=matches.pack()).filter(matches.counts > 0)
 
-        return self._visitor(known, report)
+        visit = self._visitor(known, report, 1.0)
+        return lambda blocks: visit(unpack_rows(blocks["_block"]))
 
     def merge(self, keys: list[str], batches: Batches) -> Batches:
         """Answer each query from its consecutive lists. The last query of a batch may continue in the next."""
@@ -269,12 +292,12 @@ class _Search:
         if unfinished is not None:
             yield from self._answered(_carried(unfinished), Matches.unpack(unfinished["_matches"]))
 
-    def _visitor(self, known: pa.Table | None, respond: Callable[[pa.RecordBatch, Matches], Batches]) -> Handler:
+    def _visitor(self, known: pa.Table | None, respond: Callable[..., Batches], reach: float) -> Handler:
         cell = EmptyCell() if known is None else Cell(known, self.k, self.metric)
 
         def visit(batch: pa.RecordBatch) -> Batches:
             radius = np.asarray(batch["_radius"]) if "_radius" in batch.schema.names else None
-            for block, matches in cell.search(to_matrix(batch["features"]), radius, self.reach):
+            for block, matches in cell.search(to_matrix(batch["features"]), radius, reach):
                 yield from respond(batch.take(block), matches)
 
         return visit

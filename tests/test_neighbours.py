@@ -1,5 +1,8 @@
 """The partitioned neighbour search, on indexes of many cells and several levels."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +14,7 @@ from foldwise.operators.distance_profile import distance_profile
 from foldwise.operators.knn import classify, label_index, per_k
 from foldwise.operators.neighbours import NeighbourIndex, NeighbourList, TargetMeans
 from foldwise.plans import knn_regression, knn_regression_sql
+from foldwise.runtime.workspace import shared_root
 from tests import brute_force
 from tests.comparison import run_sql
 
@@ -60,6 +64,24 @@ def test_means_for_several_k_come_from_one_partitioned_search(spark, monkeypatch
         assert np.array([row.predictions[place] for row in answered]) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("width", "k"), [(48, 5), (3, 500)], ids=["wide vectors", "many neighbours"])
+def test_a_search_stores_each_query_but_neither_its_visits_nor_its_matches(spark, monkeypatch, width, k):
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 100_000)
+    points, queries = (np.random.default_rng(count).normal(size=(count, width)) for count in (5000, 300))
+    index, asked = NeighbourIndex(frame_of(spark, points), k), frame_of(spark, queries)
+    assert index.levels
+
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in set(root.glob("rdd-*/part-*")) - earlier)
+
+    root = Path(urlparse(shared_root(spark)).path)
+    earlier = set(root.glob("rdd-*/part-*"))
+    answered = index.search(asked, TargetMeans([k]))
+    assert stored_bytes() < 300 * 2 * (8 * width + 200)
+    expected = brute_force.nearest_mean(points, points[:, :2] * 10, queries, k)
+    assert np.array([row.predictions[0] for row in answered.orderBy("id").collect()]) == pytest.approx(expected)
+
+
 def test_a_tied_vote_is_positive_and_k_is_capped_at_the_rows_there_are(spark):
     known = spark.range(1, 3).selectExpr("1 AS dataset_id", "id", "array(id) AS features", "id - 1 AS label")
     queries = spark.sql("SELECT * FROM VALUES (1, 1, array(1)), (2, 2, array(1)) AS t(dataset_id, id, features)")
@@ -112,6 +134,6 @@ class TestApproximateJobs:
 
     def test_the_sweep_stays_close_to_the_exact_one(self, spark, medium_tables):
         exact = brute_force.fetch(medium_tables, f"({knn_regression_sql.HOLDOUT_ERRORS_BY_SEED}) WHERE seed = 42", "k")
-        found = knn_regression.knn_k_sweep_approx(spark, medium_tables, exact["k"][:8].tolist()).toPandas()
-        assert found["mee_val"].values == pytest.approx(exact["mee_val"][:8].values, rel=0.03)
+        found = knn_regression.knn_k_sweep_approx(spark, medium_tables, exact["k"].tolist()).toPandas()
+        assert found["mee_val"].values == pytest.approx(exact["mee_val"].values, rel=0.03)
         assert found["is_best"].tolist() == (found["mee_val"] == found["mee_val"].min()).tolist()
