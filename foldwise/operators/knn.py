@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.decisions import POSITIVE_WHEN, family_class
 from foldwise.functions.losses import euclidean_error
+from foldwise.functions.vectors import MAX_UNROLLED
 from foldwise.kernels.distances import Metric
 from foldwise.operators.neighbours import NeighbourIndex, TargetMeans
 from foldwise.operators.splits import holdout, holdout_by_group
@@ -32,8 +33,9 @@ def regression_errors(
 ) -> DataFrame:
     """Per non-empty group of queries: ``n`` and ``errors``, the mean Euclidean error for each of ``ks``."""
     answered = index.search(queries.select("id", "features", "targets", *by), TargetMeans(ks), exclude_self, reach)
+    width = index.target_width if 0 < index.target_width * len(ks) <= MAX_UNROLLED else None
     # Averaged side by side, equal predictions give exactly equal errors, and the smaller k can win the tie.
-    means = [F.avg(euclidean_error(f"predictions[{place}]", "targets")) for place in range(len(ks))]
+    means = [F.avg(euclidean_error(f"predictions[{place}]", "targets", width)) for place in range(len(ks))]
     return answered.groupBy(*by).agg(F.expr("count(*) AS n"), F.array(*means).alias("errors")).where("n > 0")
 
 

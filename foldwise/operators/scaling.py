@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.vectors import standardised
+from foldwise.functions.vectors import MAX_UNROLLED, standardised
 from foldwise.operators.lookup import lookup_join
 from foldwise.presets import SCALE_FLOOR
 from foldwise.runtime.workspace import Measured, measure
@@ -58,7 +58,13 @@ def fit_group_scalers(samples: DataFrame, by: str) -> Measured:
     return measure(gathered.selectExpr(by, "n_train", "moments.mean AS feature_mean", "moments.scale AS feature_scale"))
 
 
-def scale_by_group(samples: DataFrame, scalers: Measured, by: str) -> DataFrame:
-    """Standardise each sample by its group's scaler and add its ``n_train``. Groups without a scaler drop out."""
-    scaled = F.expr("transform(features, (value, i) -> (value - feature_mean[i]) / feature_scale[i])")
+def scale_by_group(samples: DataFrame, scalers: Measured, by: str, width: int | None = None) -> DataFrame:
+    """Standardise each sample by its group's scaler and add its ``n_train``. Groups without a scaler drop out.
+
+    If all groups have one known ``width``, the work stays inside generated code.
+    """
+    if width is None or width > MAX_UNROLLED:
+        scaled = F.expr("transform(features, (value, i) -> (value - feature_mean[i]) / feature_scale[i])")
+    else:
+        scaled = F.array(*(F.expr(f"(features[{i}] - feature_mean[{i}]) / feature_scale[{i}]") for i in range(width)))
     return lookup_join(samples, scalers, by).withColumn("features", scaled).drop("feature_mean", "feature_scale")

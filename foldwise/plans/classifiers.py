@@ -71,7 +71,7 @@ def mlp_classifier(
     samples = checkpoint(class_samples(spark, tables_dir))
     training = samples.where("split = 'train'")
     scalers = fit_group_scalers(training, "dataset_id")
-    fitted = train_classifiers(scale_by_group(training, scalers, "dataset_id"), [config], epochs)
+    fitted = train_classifiers(scale_by_group(training, scalers, "dataset_id", len(ATTRIBUTES)), [config], epochs)
     return _scored(samples.drop("label"), _save(fitted, scalers, folder)).select(
         F.expr("id AS row_id"),
         "dataset_id",
@@ -123,7 +123,7 @@ def _fit_linear(
 ) -> DataFrame:
     samples = checkpoint(class_samples(spark, tables_dir, ("train",)).drop("split"))
     scalers = fit_group_scalers(samples, "dataset_id")
-    scaled = scale_by_group(samples, scalers, "dataset_id")
+    scaled = scale_by_group(samples, scalers, "dataset_id", len(ATTRIBUTES))
     if optimizer is None:
         fitted = solve_linear_classifiers(scaled, config.model)
     else:

@@ -8,6 +8,7 @@ from foldwise.functions.decisions import FAMILIES, predicted_class, signed
 from foldwise.functions.vectors import unpack
 from foldwise.operators.lookup import salted_join
 from foldwise.operators.metrics import count_correct
+from foldwise.runtime.workspace import measure
 from foldwise.sources.samples import SPLITS, class_samples, labelled_samples, logged_predictions, logged_scores
 from foldwise.sources.tables import OUTPUTS, TARGETS
 
@@ -83,6 +84,6 @@ def _with_labels(
 def _with_targets(spark: SparkSession, tables_dir: str, how: str = "inner") -> DataFrame:
     """Any number of runs may have scored the same sample, so the join is salted."""
     targets = labelled_samples(spark, tables_dir).select("id", "targets")
-    pairs = salted_join(logged_predictions(spark, tables_dir).drop("scored_at"), targets, "id", how)
+    pairs = salted_join(measure(logged_predictions(spark, tables_dir).drop("scored_at")), targets, "id", how)
     squared = pairs.withColumn("squared_error", losses.squared_error("outputs", "targets", len(TARGETS)))
     return squared.selectExpr("*", "sqrt(squared_error) AS error")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from foldwise.kernels.distances import Euclidean, Mismatches
 from foldwise.operators.knn import classification_errors, classify, holdout_sweep_by_dataset, label_index, per_k
+from foldwise.operators.lookup import lookup_join
 from foldwise.operators.metrics import split_accuracies
 from foldwise.presets import NEIGHBOURS, SWEEP_KS
 from foldwise.runtime.tasks import in_parallel
-from foldwise.runtime.workspace import checkpoint, output_folder
+from foldwise.runtime.workspace import checkpoint, measure, output_folder
 from foldwise.sinks.artifacts import write_report
 from foldwise.sources.lines import accepted, count_rejected, parse_whitespace
 from foldwise.sources.samples import SPLITS, class_samples
@@ -25,10 +26,16 @@ ENCODINGS = {"codes": Euclidean, "one_hot": Mismatches}
 
 
 def knn_classify(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Classify every test row by the vote of the k nearest training rows of its dataset."""
-    index = label_index(class_samples(spark, tables_dir, ("train",)), k, Mismatches)
-    voted = classify(index, class_samples(spark, tables_dir, ("test",)).select("id", "dataset_id", "features"), k)
-    return voted.withColumnRenamed("id", "row_id")
+    """Classify every test row by the vote of the k nearest training rows of its dataset.
+
+    Rows with equal attributes get equal votes, so each such pattern is searched for once.
+    """
+    samples = checkpoint(class_samples(spark, tables_dir))
+    pattern = "concat_ws(',', string(dataset_id), CAST(CAST(features AS array<int>) AS array<string>)) AS pattern"
+    tests = samples.where("split = 'test'").selectExpr("id", "dataset_id", "features", pattern)
+    patterns = tests.groupBy("pattern", "dataset_id", "features").agg(F.expr("min(id) AS id"))
+    votes = measure(classify(label_index(samples.where("split = 'train'"), k, Mismatches), patterns, k).drop("id"))
+    return lookup_join(tests.selectExpr("id AS row_id", "pattern"), votes, "pattern").drop("pattern")
 
 
 def knn_encoding_comparison(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -99,7 +99,7 @@ def prepare_classifier_inputs(spark: SparkSession, tables_dir: str) -> DataFrame
     """Attributes standardised by their own dataset's training rows, and the signed labels of a margin classifier."""
     samples = checkpoint(class_samples(spark, tables_dir))
     scalers = fit_group_scalers(samples.where("split = 'train'"), "dataset_id")
-    return scale_by_group(samples, scalers, "dataset_id").select(
+    return scale_by_group(samples, scalers, "dataset_id", len(ATTRIBUTES)).select(
         F.expr("id AS row_id"),
         "dataset_id",
         "split",
