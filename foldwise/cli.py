@@ -21,7 +21,7 @@ from foldwise.plans import (
 )
 from foldwise.runtime.session import build_session
 from foldwise.sources import files
-from foldwise.streaming import metrics, predictions, samples, searches
+from foldwise.streaming import metrics, predictions, refits, samples, searches
 
 _ALL_JOBS = (
     ingestion.read_labeled_csv,
@@ -92,10 +92,13 @@ _ALL_JOBS = (
     studies.tune_regressors,
     studies.pruned_grid_search,
     studies.run_regression_study,
+    studies.study_prepared_splits,
     submissions.refit_and_score,
     submissions.refit_and_score_network,
     submissions.refit_and_score_linear,
     submissions.refit_search_winner,
+    submissions.regression_job_any_width,
+    submissions.write_submission_file,
     samples.stream_ingest_lines,
     samples.stream_feature_stats,
     predictions.stream_predict,
@@ -104,6 +107,7 @@ _ALL_JOBS = (
     metrics.stream_accuracy,
     searches.stream_best_config,
     searches.stream_early_stopping,
+    refits.stream_refit_linear,
 )
 JOBS = {job.__name__: job for job in _ALL_JOBS}
 
