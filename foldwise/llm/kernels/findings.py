@@ -37,7 +37,7 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
 
 
 def shape_of(candidate: str, dictionary: Container[str]) -> list[float]:
-    """The ``SHAPE_FEATURES``. Random keys change class often, rarely step to a neighbouring character, and spell little."""
+    """The ``SHAPE_FEATURES``. Random keys change class often, rarely step to the next character, and spell little."""
     length, classes = max(len(candidate), 1), list(map(_class_of, candidate))
     steps = max(length - 1, 1)
     return [

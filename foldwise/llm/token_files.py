@@ -56,8 +56,9 @@ def write_token_files(
             writer = PlaneWriter(stream, layout)
             for batch in chain([first], batches):
                 ids, lengths = encoder_for(definition.value).encode(batch["text"], end_id)
-                places = {"file": pa.repeat(name, len(lengths)), "file_start": writer.count + lengths.cumsum() - lengths}
+                starts = writer.count + lengths.cumsum() - lengths
                 writer.append(ids)
+                places = {"file": pa.repeat(name, len(lengths)), "file_start": starts}
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, **places})
             writer.finish()
 
