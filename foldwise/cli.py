@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from foldwise.plans import (
     classifiers,
@@ -112,8 +112,8 @@ _ALL_JOBS = (
 JOBS = {job.__name__: job for job in _ALL_JOBS}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = _ALL_JOBS) -> None:
+    arguments = vars(_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"))
@@ -125,7 +125,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldwise", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
@@ -144,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         add_command(action).add_argument(
             "--dataset", dest="pairs", nargs=2, action="append", required=True, metavar=("TRAIN", "TEST")
         )
-    for job in JOBS.values():
+    for job in jobs:
         command = add_command(job)
         command.add_argument("--result", help="write the result here as Parquet, instead of showing its first rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
