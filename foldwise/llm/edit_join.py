@@ -1,4 +1,4 @@
-"""All pairs of lines within a small edit distance, by segment partitioning (Pass-Join: Li et al., 2011).
+"""The lines within a small edit distance of each other, by segment partitioning (Pass-Join: Li et al., 2011).
 
 A line is indexed under threshold + 1 disjoint segments, of which that many edits must spare one. Another line probes
 the index with the substrings where such a segment could have gone: only for lengths within the threshold, and only at
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.buckets import bounded_buckets
 from foldwise.llm.expressions import banded_edit_distance
 from foldwise.llm.scratch import Store
+from foldwise.llm.templates import find_templates, first_of_marking, marked_middles
 from foldwise.runtime.session import task_count
 
 BUCKET_LIMIT = 2048
@@ -21,19 +22,18 @@ _PARITIES = "aggregate(split(line, ''), 0L, (bits, character) -> bits ^ shiftlef
 
 
 def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
-    """The ids ``a`` and ``b`` and the ``edits`` of every pair of the distinct ``lines`` (line_id, line), once."""
+    """The ids ``a`` and ``b`` and the ``edits`` of the close pairs among the distinct ``lines`` (line_id, line).
+
+    Each pair comes once. Among the many lines of one template, only enough pairs come to connect the same lines.
+    """
     related = scratch(_sharing_a_segment(lines, max_edits, scratch).selectExpr("*", f"{_PARITIES} AS parities")).frame
-    described = related.selectExpr("line_id", "length(line) AS length", "parities", "line")
-    entries = _segments(_unsplit(described), max_edits)
-    tiled = bounded_buckets(entries, "line_id", BUCKET_LIMIT, lambda some: _segments(some, max_edits), scratch)
-    member = "struct(length, line_id, parities)"
-    index = tiled.where("indexed").selectExpr("bucket", "tile", "other_tile", f"{member} AS shorter")
-    probes = tiled.selectExpr("bucket", "other_tile AS tile", "tile AS other_tile", f"{member} AS longer")
-    pairs = index.join(probes, ["bucket", "tile", "other_tile"]).where(
-        f"shorter < longer AND longer.length - shorter.length <= {max_edits}"
-        f" AND bit_count(shorter.parities ^ longer.parities) <= {2 * max_edits}"
-    )
-    pairs = pairs.selectExpr("shorter.line_id AS a", "longer.line_id AS b").distinct()
+    entries = _segments(_unsplit(related.selectExpr("*", "length(line) AS length", "line AS whole")), max_edits)
+    members = entries.selectExpr("bucket", "line_id", "whole AS line")
+    templates = scratch(find_templates(members, max_edits))
+    pairs = _probed_pairs(entries.drop("whole").join(templates.frame, "bucket", "left_anti"), max_edits, scratch)
+    if templates.rows:
+        pairs = pairs.union(first_of_marking(scratch(marked_middles(members, templates.frame, max_edits)).frame))
+    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     for side in "ab":
         pairs = pairs.join(related.selectExpr(f"line_id AS {side}", f"line AS line_{side}"), side)
     # Verifying costs far more per byte than the joins do, so adaptive execution would give it too few tasks. The
@@ -43,6 +43,19 @@ def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame
     return measured.where(f"edits <= {max_edits}")
 
 
+def _probed_pairs(entries: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
+    """The pairs in which the longer line's probe hits the other's segment, and the quick filters raise no objection."""
+    tiled = bounded_buckets(entries, "line_id", BUCKET_LIMIT, lambda some: _segments(some, max_edits), scratch)
+    member = "struct(length, line_id, parities)"
+    index = tiled.where("indexed").selectExpr("bucket", "tile", "other_tile", f"{member} AS shorter")
+    probes = tiled.selectExpr("bucket", "other_tile AS tile", "tile AS other_tile", f"{member} AS longer")
+    pairs = index.join(probes, ["bucket", "tile", "other_tile"]).where(
+        f"bit_count(shorter.parities ^ longer.parities) <= {2 * max_edits}"
+        f" AND longer.length - shorter.length <= {max_edits} AND shorter < longer"
+    )
+    return pairs.selectExpr("shorter.line_id AS a", "longer.line_id AS b")
+
+
 def _sharing_a_segment(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
     """The lines that meet another one in the index. Most meet none, and finding that out moves only hashes."""
     hashed = lines.selectExpr("line_id", "line", "xxhash64(line_id) AS short_id")

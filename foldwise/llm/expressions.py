@@ -39,10 +39,10 @@ def banded_edit_distance(first: Column, second: Column, limit: int) -> Column:
         problem = F.struct(rests[0].alias("pattern"), rests[1].alias("text"), surplus.alias("surplus"))
         return let(problem, lambda bound: _scan_band(bound["pattern"], bound["text"], bound["surplus"], limit))
 
-    return F.when(F.abs(surplus) > limit, limit + 1).otherwise(let(_common_prefix(first, second), after_prefix))
+    return F.when(F.abs(surplus) > limit, limit + 1).otherwise(let(common_prefix(first, second), after_prefix))
 
 
-def _common_prefix(first: Column, second: Column) -> Column:
+def common_prefix(first: Column, second: Column) -> Column:
     """The length of the common prefix, by bisection."""
 
     def search(shorter: Column) -> Column:

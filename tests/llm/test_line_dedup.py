@@ -11,7 +11,7 @@ from foldwise.llm.expressions import banded_edit_distance
 from foldwise.llm.line_dedup import dedup_lines, drop_repeated_lines
 from foldwise.llm.scratch import scratch_tables
 from tests.brute_force import read_records
-from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, unordered
+from tests.llm.corpora import ODD_DOCUMENTS, components_of, documents_of, prose, unordered
 
 NOTICE = "Subscribe to our newsletter today"
 
@@ -56,6 +56,23 @@ def test_the_join_finds_every_close_pair_even_in_crowded_buckets(spark, monkeypa
     assert sorted((lines[min(a, b)], lines[max(a, b)], edits) for a, b, edits in found) == expected
 
 
+def test_the_lines_of_a_template_are_connected_by_far_fewer_links_than_pairs(spark):
+    draw = random.Random(5)
+    middles = {"", *map(str, range(500))}
+    middles |= {"".join(draw.choices("klmnop", k=8)) for _ in range(20)}
+    middles |= {mistyped(middle, draw, draw.randint(1, 3)) for middle in sorted(middles) if len(middle) == 8}
+    middles = sorted(middles)
+    close = {(a, b) for a, b in combinations(range(len(middles)), 2) if edit_distance(middles[a], middles[b]) <= 2}
+    lines = [f"{NOTICE}, issue {middle}." for middle in middles]
+    table = spark.createDataFrame(list(enumerate(lines)), ["line_id", "line"])
+    with scratch_tables(spark) as scratch:
+        found = {row[:2] for row in edit_join.similar_lines(table, 2, scratch).collect()}
+    assert found < close
+    assert len(found) < len(close) / 3
+    by_links, by_pairs = (components_of(range(len(middles)), lambda *pair: pair in some) for some in (found, close))
+    assert by_links == by_pairs
+
+
 def test_each_class_of_lines_keeps_its_first(spark):
     long_line = prose(50, 3000)
     cases = [
