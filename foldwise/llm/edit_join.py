@@ -60,13 +60,14 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int, scratch: Store) -> Data
     """The lines that meet another one in the index. Most meet none, and finding that out moves only hashes."""
     hashed = lines.selectExpr("line_id", "line", "xxhash64(line_id) AS short_id")
     entries = scratch(_segments(_unsplit(hashed.drop("line_id")), max_edits).select("short_id", "bucket")).frame
-    shared = entries.groupBy("bucket").count().where("count > 1")
+    shared = entries.groupBy("bucket").count().where("count > 1").hint("shuffle_hash")
     meeting = scratch(entries.join(shared, "bucket", "left_semi").select("short_id")).frame
-    return hashed.join(meeting, "short_id", "left_semi").drop("short_id")
+    return hashed.join(meeting.hint("shuffle_hash"), "short_id", "left_semi").drop("short_id")
 
 
 def _unsplit(lines: DataFrame) -> DataFrame:
-    return lines.withColumnRenamed("line", "rest").selectExpr("*", "0L AS bucket", "true AS indexed")
+    """At four bytes per character, a substring is found without scanning the line."""
+    return lines.selectExpr("*", "encode(line, 'UTF-32') AS rest", "0L AS bucket", "true AS indexed").drop("line")
 
 
 def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -78,7 +79,7 @@ def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
     spare_bits = f"greatest(length(bin(other)) - {LENGTH_BITS}, 0)"
     lengths = f"sequence(greatest(chars - {max_edits}, 0), chars)"
     cuts = f"transform({lengths}, other -> shiftleft(shiftright(other, {spare_bits}), {spare_bits}))"
-    sized = entries.selectExpr("*", "length(rest) AS chars")
+    sized = entries.selectExpr("*", "int(length(rest) DIV 4) AS chars")
     # The line's own cut comes first.
     sized = sized.selectExpr("*", f"posexplode(reverse(array_distinct({cuts}))) AS (cut_no, cut)")
     sized = sized.selectExpr("*", f"int(cut DIV {max_edits + 1}) AS width")
@@ -92,8 +93,8 @@ def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
         probes += [f"struct({segment} AS segment, {shift} AS shift, {start} + {shift} AS start)" for shift in shifts]
     probing = sized.selectExpr("*", f"inline(array({', '.join(probes)}))").where("start BETWEEN 0 AND chars - width")
     finer = {
-        "bucket": F.expr("xxhash64(bucket, cut, segment, substr(rest, start + 1, width))"),
+        "bucket": F.expr("xxhash64(bucket, cut, segment, substr(rest, 4 * start + 1, 4 * width))"),
         "indexed": F.expr("indexed AND cut_no = 0 AND shift = 0"),
-        "rest": F.expr("concat(left(rest, start), substr(rest, start + width + 1))"),
+        "rest": F.expr("concat(substr(rest, 1, 4 * start), substr(rest, 4 * (start + width) + 1))"),
     }
     return probing.withColumns(finer).select(entries.columns)

@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or with a few characters changed, with built-in functions only."""
+"""Removing lines that repeat across a corpus, exactly or with a few characters changed, by built-in functions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +23,18 @@ _KEPT_TEXT = rf"""
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Per row: doc_id, the ``text`` without repeated lines, ``n_lines`` before, and the lines ``removed``.
+    """Per row: doc_id, the ``text`` without repeated lines, ``n_removed``, and the lines ``removed``.
 
     Lines end at a line feed and are compared without the spaces around them. Those of ``min_chars`` or more link if
     they are at most ``max_edits`` insertions, deletions or substitutions apart, and links chain into classes. Each
     class keeps its first line in the document with the smallest id. ``removed`` lists line_no (from 0), class_id and
     kept_in (that document) of the others. Shorter lines always stay.
 
-    A null text stays null and has no lines. Null ids rank last. Rows that share an id are each treated as that
+    A null text stays null. Null ids rank last. Rows that share an id are each treated as that
     document, so repeated rows get repeated results. Lines and texts may have any length. Other columns are not read.
     """
     marked = _with_removed(documents.select("doc_id", "text"), max_edits, min_chars)
-    return marked.selectExpr("row.doc_id", f"{_KEPT_TEXT} AS text", f"nvl(array_size({_LINES}), 0) AS n_lines", "removed")
+    return marked.selectExpr("row.doc_id", f"{_KEPT_TEXT} AS text", "size(removed) AS n_removed", "removed")
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -54,11 +54,14 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
 
 def _with_removed(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     exploded = texts_of(documents, ROW_KEY).selectExpr("key", r"posexplode(split(text, '\n')) AS (line_no, raw)")
-    lines = exploded.selectExpr("key", "line_no", "trim(raw) AS line").where(f"length(line) >= {min_chars}")
+    # Counting characters scans a line, which its bytes mostly make unnecessary.
+    is_long = f"octet_length(line) >= {4 * min_chars} OR length(line) >= {min_chars}"
+    lines = exploded.selectExpr("key", "line_no", "trim(raw) AS line").where(is_long)
     with scratch_tables(documents.sparkSession) as scratch:
         # Adaptive execution splits this join where one line is very frequent.
         repeated = lines.selectExpr("key", "line_no", _LINE_ID).join(_classes(lines, max_edits, scratch), "line_id")
-        listed = repeated.groupBy("key").agg(F.expr("sort_array(collect_set(struct(class_id, line_no, kept_in))) AS own"))
+        by_class = F.expr("sort_array(collect_set(struct(class_id, line_no, kept_in))) AS own")
+        listed = repeated.groupBy("key").agg(by_class)
         later = "(line, place) -> NOT line.kept_in <=> key.doc_id OR line.class_id <=> get(own, place - 1).class_id"
         by_line = "line -> struct(line.line_no AS line_no, line.class_id AS class_id, line.kept_in AS kept_in)"
         removals = store(listed.selectExpr("key", f"sort_array(transform(filter(own, {later}), {by_line})) AS removed"))
