@@ -9,13 +9,14 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from itertools import groupby, repeat
 
 import numpy as np
 import regex
 
-from foldwise.llm.kernels.text import MAX_WORD_CHARS, character_class, fold, runs_of, to_points
+from foldwise.llm.kernels.text import MAX_WORD_CHARS, character_class, fold, ranges, runs_of, to_points
 
-ORDER = 4
+ORDER = 5
 WORD_START = " " * (ORDER - 1)
 
 # The letters that a digit or symbol is written for.
@@ -25,15 +26,20 @@ LOOK_ALIKES = {
 }
 # What is put between letters to break a word up, besides spaces.
 SPACERS = ".-_*\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
-LOOK_ALIKE_COST = 1.0
-SPACER_COST = 0.5
-FIRST_REPEAT_COST = 1.5
-FURTHER_REPEAT_COST = 0.1
+# The channel's costs inside a suspicious span: a symbol that means a letter, one that means itself, a spacer that does
+# end a word, a letter that was doubled, and a spacer or part of a longer run that means nothing.
+LOOK_ALIKE_COST = 0.7
+LITERAL_SYMBOL_COST = 7.0
+WORD_BREAK_COST = 3.0
+DOUBLING_COST = 5.0
+PADDING_COST = 0.1
 # A span whose best reading costs more per character is no disguised word, but a hash or a name, and stays as it is.
 MAX_COST_PER_CHARACTER = 4.0
 # Readings that have fallen this far behind cannot catch up in practice.
 BEAM = 25.0
 _UNSEEN_PROBABILITY = 1e-4
+_FEW = 3
+_DOUBLE_CODES = 2**22
 _LETTER = r"[\p{L}\p{M}]"
 _SYMBOL = f"[{regex.escape(''.join(LOOK_ALIKES) + SPACERS)}]"
 
@@ -63,13 +69,14 @@ class Restorer:
     """Restores texts under the character model of the given n-gram counts."""
 
     def __init__(self, counts: Mapping[str, int]):
-        self._gram_cost = lru_cache(2**18)(CharacterModel(counts).cost)
+        model = CharacterModel(counts)
+        self._gram_cost, self._is_usual_double = lru_cache(2**18)(model.cost), _usual_doubles(model)
         self._decode_word = lru_cache(2**16)(self.decode)
 
     def restore(self, text: str) -> str:
         """The case-folded text, with each suspicious span replaced by its best reading."""
         text, parts, done = fold(text), [], 0
-        for start, end in suspicious_spans(text):
+        for start, end in suspicious_spans(text, self._is_usual_double):
             decode = self._decode_word if end - start <= MAX_WORD_CHARS else self.decode
             parts += [text[done:start], decode(text[start:end])]
             done = end
@@ -109,36 +116,57 @@ class Restorer:
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and the channel's cost of that."""
-    repeats = 0
-    for place, seen in enumerate(span):
-        repeats = repeats + 1 if place and seen == span[place - 1] else 0
-        choices = [(seen, 0.0), *((letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(seen, ""))]
+    for seen, run in groupby(span):
+        choices = [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(seen, "")]
         if seen in SPACERS or seen == " ":
-            choices.append(("", SPACER_COST))
-        elif repeats:
-            choices.append(("", FIRST_REPEAT_COST if repeats == 1 else FURTHER_REPEAT_COST))
+            choices += [(seen, WORD_BREAK_COST), ("", PADDING_COST)]
+        else:
+            choices.append((seen, LITERAL_SYMBOL_COST if choices else 0.0))
+        repeats = len(list(run)) - 1
         yield choices
+        yield from repeat([*choices, ("", DOUBLING_COST if repeats == 1 else PADDING_COST)], repeats)
 
 
-def suspicious_spans(text: str) -> list[tuple[int, int]]:
-    """Where a word mixes letters with digits or symbols, has one letter three times in a row, or is spelled out.
+def suspicious_spans(text: str, is_usual_double: np.ndarray) -> list[tuple[int, int]]:
+    """Where a word mixes letters with digits or symbols, repeats a letter unlike the corpus, or is spelled out.
 
     Everything else is taken at face value, which is what makes decoding a whole corpus affordable.
     """
     points = to_points(f"{text}   ")
-    here, after = slice(None, -3), slice(1, -2)
-    letter, symbol = character_class(_LETTER).take(points), character_class(_SYMBOL).take(points)
-    tripled = np.append((points[:-2] == points[1:-1]) & (points[:-2] == points[2:]), [False, False])
-    # Digits and a dollar sign or two can end a word. Other symbols there are punctuation.
-    closing = letter | character_class("[0-9]").take(points)
-    closing |= (points == ord("$")) & ~(tripled | np.roll(tripled, 1) | np.roll(tripled, 2))
-    inside = closing | (symbol & np.roll(closing, -1))
+    letter, is_space = character_class(_LETTER).take(points), points == ord(" ")
+    doubled = points == _next(points)
+    tripled = doubled & _next(doubled)
+    # Digits and a dollar sign or two can end a word. Other symbols are punctuation there, unless they stand alone.
+    inside = letter | character_class("[0-9]").take(points)
+    inside |= (points == ord("$")) & ~(tripled | np.roll(tripled, 1) | np.roll(tripled, 2))
+    inside |= character_class("[@!]").take(points) & np.roll(is_space, 1) & _next(is_space)
+    firsts, afters = runs_of(character_class(_SYMBOL).take(points) & ~inside)
+    inside[ranges(firsts, (afters - firsts) * inside[afters])] = True
     starts, ends = runs_of(inside)
 
-    odd = (inside[here] & inside[after] & (letter[here] != letter[after])) | (letter & tripled)[here]
+    odd = (inside & _next(inside) & (letter != _next(letter))) | (letter & tripled)
+    doubles = np.flatnonzero(letter & doubled)
+    odd[doubles] |= ~is_usual_double[_double_codes(np.where(letter, points, ord(" ")), doubles)]
     words = np.unique(np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1)
     single = ends - starts == 1
-    firsts, lasts = runs_of(single[:-1] & single[1:] & (np.diff(starts) == 2) & (points[ends[:-1]] == ord(" ")))
+    firsts, lasts = runs_of(single[:-1] & single[1:] & (np.diff(starts) == 2) & is_space[ends[:-1]])
     spelled = lasts - firsts >= 2
     spans = zip(starts[np.append(words, firsts[spelled])].tolist(), ends[np.append(words, lasts[spelled])].tolist())
     return sorted(spans)
+
+
+def _usual_doubles(model: CharacterModel) -> np.ndarray:
+    """By their code, whether the corpus has a doubled letter between these neighbours more than a few times."""
+    grams = [gram for gram, count in model.counts.items() if len(gram) == 4 and gram[1] == gram[2] and count > _FEW]
+    is_usual = np.zeros(_DOUBLE_CODES, bool)
+    is_usual[_double_codes(to_points("".join(grams)), 1 + 4 * np.arange(len(grams)))] = True
+    return is_usual
+
+
+def _double_codes(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash of each doubled letter and the characters on either side of it."""
+    return ((points[places - 1] * 257 + points[places]) * 257 + points[places + 2]) % _DOUBLE_CODES
+
+
+def _next(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[1:], values[-1:]])

@@ -21,6 +21,9 @@ DISGUISES = {
     "i d i o t": "idiot",
     "a l.o.s.e.r.": "a loser.",
     "l 0 5 e r": "loser",
+    "! d i o 7": "idiot",
+    "1d!!!ot": "idiot",
+    "iddiot": "idiot",
     "looooosssser": "loser",
     "w0rth-le$$": "worthless",
     "worthlesssss": "worthless",
