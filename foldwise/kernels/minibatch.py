@@ -66,7 +66,8 @@ class Lanes:
         rows = np.ascontiguousarray(rows.reshape(len(orders), steps[0], self.batch).swapaxes(0, 1))
         real = (rows >= 0)[..., None]
         shares = (real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(precision)
-        factors = self.update.factors(self.rates, self.steps + np.arange(1, steps[0] + 1)[:, None])
+        coming, momentum_steps = np.arange(1, steps[0] + 1)[:, None], self.steps * self.first.any(axis=1)
+        factors = self.update.factors(self.rates, self.steps + coming, momentum_steps + coming)
         per_step = (inputs[rows], targets[rows], shares, *(factor.astype(precision)[..., None] for factor in factors))
 
         start = 0

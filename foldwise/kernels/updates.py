@@ -1,6 +1,7 @@
 """The three weight updates. They work in place and use up the gradient.
 
-``factors(rate, steps)`` gives the two numbers that ``apply`` needs at each step, for whole arrays of steps at once.
+``factors`` gives the two numbers that ``apply`` needs at each step, for whole arrays of steps at once. They are counted
+from the start, and as ``momentum_steps`` from when the average of the gradients was last set to zero.
 The running averages are kept as decayed sums, and their constant factors are folded into those numbers.
 """
 
@@ -14,7 +15,7 @@ EPSILON = 1e-7
 
 class Sgd:
     @staticmethod
-    def factors(rate, steps):
+    def factors(rate, steps, momentum_steps):
         return rate * np.ones_like(steps), np.zeros_like(steps)
 
     @staticmethod
@@ -27,8 +28,8 @@ class Adam:
     """Kingma and Ba (2015), with ``EPSILON`` added to the bias-corrected root."""
 
     @staticmethod
-    def factors(rate, steps):
-        first, second = ((1 - decay) / (1 - decay**steps) for decay in ADAM_DECAYS)
+    def factors(rate, steps, momentum_steps):
+        first, second = ((1 - decay) / (1 - decay**age) for decay, age in zip(ADAM_DECAYS, (momentum_steps, steps)))
         return rate * first / np.sqrt(second), EPSILON / np.sqrt(second)
 
     @staticmethod
@@ -49,7 +50,7 @@ class RmsProp:
     """With ``EPSILON`` added under the root."""
 
     @staticmethod
-    def factors(rate, steps):
+    def factors(rate, steps, momentum_steps):
         share = np.full(np.shape(steps), 1 - RMSPROP_DECAY)
         return rate / np.sqrt(share), EPSILON / share
 
@@ -75,4 +76,5 @@ class Descent:
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1
-        self.update.apply(self.weights, gradient.copy(), *self.averages, *self.update.factors(self.rate, self.steps))
+        factors = self.update.factors(self.rate, self.steps, self.steps)
+        self.update.apply(self.weights, gradient.copy(), *self.averages, *factors)

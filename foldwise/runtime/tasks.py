@@ -28,7 +28,7 @@ T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
 MERGE_FAN_IN = 32
-MAX_COLLECTED_BYTES = 4 * 2**20
+MAX_COLLECTED_BYTES = 8 * 2**20
 MAX_SHARED_BYTES = 256 * 2**20
 
 _shipped: set[str] = set()
