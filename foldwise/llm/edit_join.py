@@ -15,6 +15,8 @@ from foldwise.llm.templates import find_templates, first_of_marking, marked_midd
 from foldwise.runtime.session import task_count
 
 BUCKET_LIMIT = 2048
+# Fewer lines in a bucket are compared pair by pair, whatever they look like.
+MIN_TEMPLATE_LINES = 64
 # Lengths that agree in this many leading bits are cut alike, so that most lines probe one index instead of several.
 LENGTH_BITS = 4
 # One bit per kind of character, set if the line has an odd number of them. An edit flips two bits at most.
@@ -29,7 +31,8 @@ def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame
     related = scratch(_sharing_a_segment(lines, max_edits, scratch).selectExpr("*", f"{_PARITIES} AS parities")).frame
     entries = _segments(_unsplit(related.selectExpr("*", "length(line) AS length", "line AS whole")), max_edits)
     members = entries.selectExpr("bucket", "line_id", "whole AS line")
-    templates = scratch(find_templates(members, max_edits))
+    large = scratch(entries.groupBy("bucket").count().where(f"count >= {MIN_TEMPLATE_LINES}")).frame
+    templates = scratch(find_templates(members.join(large, "bucket", "left_semi"), max_edits))
     pairs = _probed_pairs(entries.drop("whole").join(templates.frame, "bucket", "left_anti"), max_edits, scratch)
     if templates.rows:
         pairs = pairs.union(first_of_marking(scratch(marked_middles(members, templates.frame, max_edits)).frame))
@@ -76,12 +79,10 @@ def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
     The substring becomes part of the ``bucket`` and is cut out of ``rest``. What is left of two lines that match there
     is again within the threshold, so the result can be split once more in the same way.
     """
-    spare_bits = f"greatest(length(bin(other)) - {LENGTH_BITS}, 0)"
-    lengths = f"sequence(greatest(chars - {max_edits}, 0), chars)"
-    cuts = f"transform({lengths}, other -> shiftleft(shiftright(other, {spare_bits}), {spare_bits}))"
+    cuts = ", ".join(_cut_of(f"greatest(chars - {shorter_by}, 0)") for shorter_by in range(max_edits + 1))
     sized = entries.selectExpr("*", "int(length(rest) DIV 4) AS chars")
     # The line's own cut comes first.
-    sized = sized.selectExpr("*", f"posexplode(reverse(array_distinct({cuts}))) AS (cut_no, cut)")
+    sized = sized.selectExpr("*", f"posexplode(array_distinct(array({cuts}))) AS (cut_no, cut)")
     sized = sized.selectExpr("*", f"int(cut DIV {max_edits + 1}) AS width")
     probes = []
     for segment in range(max_edits + 1):
@@ -98,3 +99,9 @@ def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
         "rest": F.expr("concat(substr(rest, 1, 4 * start), substr(rest, 4 * (start + width) + 1))"),
     }
     return probing.withColumns(finer).select(entries.columns)
+
+
+def _cut_of(length: str) -> str:
+    """SQL for the part of a length that is divided into segments: its leading bits."""
+    spare_bits = f"greatest(int(log2({length} + 0.5D)) + 1 - {LENGTH_BITS}, 0)"
+    return f"shiftleft(shiftright({length}, {spare_bits}), {spare_bits})"

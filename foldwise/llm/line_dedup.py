@@ -58,14 +58,15 @@ def _with_removed(documents: DataFrame, max_edits: int, min_chars: int) -> DataF
     is_long = f"octet_length(line) >= {4 * min_chars} OR length(line) >= {min_chars}"
     lines = exploded.selectExpr("key", "line_no", "trim(raw) AS line").where(is_long)
     with scratch_tables(documents.sparkSession) as scratch:
+        classes = _classes(lines, max_edits, scratch).hint("shuffle_hash")
         # Adaptive execution splits this join where one line is very frequent.
-        repeated = lines.selectExpr("key", "line_no", _LINE_ID).join(_classes(lines, max_edits, scratch), "line_id")
+        repeated = lines.selectExpr("key", "line_no", _LINE_ID).join(classes, "line_id")
         by_class = F.expr("sort_array(collect_set(struct(class_id, line_no, kept_in))) AS own")
         listed = repeated.groupBy("key").agg(by_class)
         later = "(line, place) -> NOT line.kept_in <=> key.doc_id OR line.class_id <=> get(own, place - 1).class_id"
         by_line = "line -> struct(line.line_no AS line_no, line.class_id AS class_id, line.kept_in AS kept_in)"
         removals = store(listed.selectExpr("key", f"sort_array(transform(filter(own, {later}), {by_line})) AS removed"))
-    marked = keyed_rows(documents).join(removals.frame, "key", "left")
+    marked = keyed_rows(documents).join(removals.frame.hint("shuffle_hash"), "key", "left")
     return marked.withColumn("removed", F.expr("coalesce(removed, array())"))
 
 

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.expressions import common_prefix
 
-# Smaller buckets, and middles with more ways to mark them, are cheaper to compare pair by pair.
-MIN_LINES = 64
+# Middles with more ways to mark them are cheaper to compare pair by pair.
 MAX_MARKINGS = 8192
 
 
 def find_templates(members: DataFrame, max_edits: int) -> DataFrame:
-    """The large buckets of ``members`` (bucket, line) with a short middle, and their ``prefix`` and ``suffix``."""
-    large = members.groupBy("bucket").count().where(f"count >= {MIN_LINES}")
+    """The buckets of ``members`` (bucket, line) with a short middle, and their ``prefix`` and ``suffix``."""
     forms = {"ahead": "line", "back": "reverse(line)", "length": "length(line)"}
     extremes = [F.expr(f"{end}({form}) AS {end}_{name}") for name, form in forms.items() for end in ("min", "max")]
-    bounds = members.join(large, "bucket", "left_semi").groupBy("bucket").agg(*extremes)
+    bounds = members.groupBy("bucket").agg(*extremes)
     # What the first and the last line in sorted order have in common, all have.
     prefix, suffix = (common_prefix(F.col(f"min_{way}"), F.col(f"max_{way}")) for way in ("ahead", "back"))
     framed = bounds.withColumn("prefix", prefix).withColumn("suffix", F.least(suffix, F.expr("min_length - prefix")))
