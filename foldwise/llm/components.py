@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.scratch import scratch_tables, store
 
+# The graph shrinks quickly, and its last steps are not worth a task and a file per shuffle partition.
+MIN_EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (``a``, ``b``) links to another one.
@@ -22,9 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch_tables(edges.sparkSession) as scratch:
         graph, steps = scratch(_simplified(edges)), []
         while graph.rows:
-            names = scratch(_first_neighbours(graph.frame, seed=len(steps))).frame
+            tasks = max(edges.sparkSession.sparkContext.defaultParallelism, graph.rows // MIN_EDGES_PER_TASK)
+            names = scratch(_first_neighbours(graph.frame, seed=len(steps)).coalesce(tasks)).frame
             steps.append(names)
-            graph = scratch(_simplified(_renamed(_renamed(graph.frame, "a", names), "b", names)))
+            graph = scratch(_simplified(_renamed(_renamed(graph.frame, "a", names), "b", names)).coalesce(tasks))
         if not steps:
             return edges.selectExpr("a AS node", "a AS component").limit(0)
         return store(reduce(lambda later, names: _renamed(names, "component", later), reversed(steps))).frame
