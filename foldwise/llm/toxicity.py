@@ -17,6 +17,7 @@ from foldwise.llm.corpus import map_texts, texts_of
 from foldwise.llm.kernels.lattice import ORDER, WORD_START, Restorer
 from foldwise.llm.kernels.noisy_or import NoisyOr, distinct_terms, fit_noisy_or
 from foldwise.llm.scratch import scratch_tables
+from foldwise.llm.selection import leading_rows
 from foldwise.llm.vocabulary import word_counts
 from foldwise.runtime.tasks import Batches, schema_with
 
@@ -40,7 +41,7 @@ def count_character_grams(documents: DataFrame) -> dict[str, int]:
     padded = word_counts(documents).selectExpr(f"concat('{WORD_START}', word, ' ') AS padded", "uses")
     starts = padded.selectExpr("*", f"explode(sequence(1, length(padded) - {ORDER - 1})) AS start")
     grams = starts.groupBy(F.expr(f"substr(padded, start, {ORDER}) AS gram")).agg(F.expr("sum(uses) AS uses"))
-    return dict(grams.orderBy(F.desc("uses"), "gram").limit(MAX_GRAMS).collect())
+    return dict(leading_rows(grams, MAX_GRAMS, F.col("gram"), [F.desc("uses"), "gram"]).collect())
 
 
 def restore_texts(documents: DataFrame, gram_counts: dict[str, int], *columns: str) -> DataFrame:
@@ -64,7 +65,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     """
     gram_counts = count_character_grams(documents)
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS toxic")
-    sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled)
+    sample = leading_rows(usable, max_labelled, F.col("doc_id"), [F.xxhash64("doc_id"), "toxic"])
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with scratch_tables(documents.sparkSession) as scratch:
         restored = restore_texts(labelled, gram_counts, "toxic").groupBy("text").agg(F.expr("max(toxic) AS toxic"))
@@ -102,7 +103,8 @@ def _telling_terms(examples: DataFrame) -> pa.Array:
     z_score = (toxic - rate * texts) / F.sqrt(texts * rate * (1 - rate))
     is_telling = (z_score >= MIN_Z_SCORE) & (toxic >= MIN_TOXIC_TEXTS) & (toxic >= texts * 2 * rate / (1 + rate))
     ranked = counts.agg(z_score.alias("z_score"), is_telling.alias("is_telling")).where("is_telling")
-    return ranked.orderBy(F.desc("z_score"), "term").limit(MAX_TERMS).toArrow()["term"].combine_chunks()
+    chosen = leading_rows(ranked, MAX_TERMS, F.col("term"), [F.desc("z_score"), "term"])
+    return chosen.toArrow()["term"].combine_chunks().sort()
 
 
 def _fit_classifier(examples: DataFrame, terms: pa.Array) -> NoisyOr:
