@@ -25,6 +25,7 @@ from foldwise.llm.kernels.findings import (
     shape_of,
 )
 from foldwise.llm.scratch import store
+from foldwise.llm.selection import leading_rows
 from foldwise.llm.vocabulary import word_counts
 from foldwise.presets import SEED
 from foldwise.runtime.files import temporary_folder
@@ -51,7 +52,7 @@ class SecretModel:
 def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
     """The commonest words of all texts."""
     words = word_counts(documents).where(f"length(word) BETWEEN {MIN_DICTIONARY_CHARS} AND {MAX_DICTIONARY_CHARS}")
-    return frozenset(words.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].to_pylist())
+    return frozenset(leading_rows(words, size, F.col("word"), [F.desc("uses"), "word"]).toArrow()["word"].to_pylist())
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:
@@ -83,7 +84,9 @@ def fit_secret_model(
     Findings with a null label are ignored, and other nulls count as empty. There is no forest unless both labels occur.
     """
     labelled = findings.where("is_secret IS NOT NULL").selectExpr(*_PARTS, "double(is_secret) AS label")
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
+    digest = F.xxhash64(*labelled.columns)
+    # The forest's random draws follow the order and the partitions of its rows, so both are fixed.
+    sample = leading_rows(labelled, max_findings, digest, [digest]).orderBy(digest).limit(max_findings)
     stages = [
         CountVectorizer(inputCol="terms", outputCol="context", vocabSize=MAX_CONTEXT_TERMS, binary=True),
         VectorSizeHint(inputCol="shape", size=len(SHAPE_FEATURES)),
