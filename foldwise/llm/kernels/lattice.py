@@ -7,8 +7,8 @@ are negative natural logarithms of probabilities.
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, lru_cache
 from itertools import groupby, repeat
 
 import numpy as np
@@ -66,12 +66,29 @@ class CharacterModel:
 
 
 class Restorer:
-    """Restores texts under the character model of the given n-gram counts."""
+    """Restores texts under the character model of the given n-gram counts.
+
+    The model is built at the first use. As a broadcast, a restorer thus travels light and is built once per worker.
+    """
 
     def __init__(self, counts: Mapping[str, int]):
-        model = CharacterModel(counts)
-        self._gram_cost, self._is_usual_double = lru_cache(2**18)(model.cost), _usual_doubles(model)
-        self._decode_word = lru_cache(2**16)(self.decode)
+        self.counts = counts
+
+    @cached_property
+    def _model(self) -> CharacterModel:
+        return CharacterModel(self.counts)
+
+    @cached_property
+    def _gram_cost(self) -> Callable[[str], float]:
+        return lru_cache(2**17)(self._model.cost)
+
+    @cached_property
+    def _decode_word(self) -> Callable[[str], str]:
+        return lru_cache(2**16)(self.decode)
+
+    @cached_property
+    def _is_usual_double(self) -> np.ndarray:
+        return _usual_doubles(self._model)
 
     def restore(self, text: str) -> str:
         """The case-folded text, with each suspicious span replaced by its best reading."""
@@ -138,8 +155,8 @@ def suspicious_spans(text: str, is_usual_double: np.ndarray) -> list[tuple[int,
     tripled = doubled & _next(doubled)
     # Digits and a dollar sign or two can end a word. Other symbols are punctuation there, unless they stand alone.
     inside = letter | character_class("[0-9]").take(points)
-    inside |= (points == ord("$")) & ~(tripled | np.roll(tripled, 1) | np.roll(tripled, 2))
-    inside |= character_class("[@!]").take(points) & np.roll(is_space, 1) & _next(is_space)
+    inside |= (points == ord("$")) & ~(tripled | _previous(tripled | _previous(tripled)))
+    inside |= character_class("[@!]").take(points) & _previous(is_space) & _next(is_space)
     firsts, afters = runs_of(character_class(_SYMBOL).take(points) & ~inside)
     inside[ranges(firsts, (afters - firsts) * inside[afters])] = True
     starts, ends = runs_of(inside)
@@ -170,3 +187,8 @@ def _double_codes(points: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _next(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1:], values[-1:]])
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """The spaces that close the text also stand before it."""
+    return np.concatenate([values[-1:], values[:-1]])

@@ -46,10 +46,10 @@ def count_character_grams(documents: DataFrame) -> dict[str, int]:
 
 def restore_texts(documents: DataFrame, gram_counts: dict[str, int], *columns: str) -> DataFrame:
     """The given ``columns`` and the case-folded ``text`` without its disguises. A null text becomes empty."""
-    texts, shared = texts_of(documents, *columns), documents.sparkSession.sparkContext.broadcast(gram_counts)
+    texts, shared = texts_of(documents, *columns), documents.sparkSession.sparkContext.broadcast(Restorer(gram_counts))
 
     def restore(batches: Batches) -> Batches:
-        restorer = Restorer(shared.value)
+        restorer = shared.value
         for batch in batches:
             yield with_columns(batch, text=pa.array(map(restorer.restore, batch["text"].to_pylist()), pa.string()))
 
@@ -79,10 +79,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of a text without any telling term. Null and repeated ids pass through, an
     empty table gives no rows, and other columns are not read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((Restorer(model.gram_counts), model.classifier))
 
     def score(batches: Batches) -> Batches:
-        restorer, classifier = Restorer(shared.value.gram_counts), shared.value.classifier
+        restorer, classifier = shared.value
         for batch in batches:
             scores = classifier.score([restorer.restore(text) for text in batch["text"].to_pylist()])
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
