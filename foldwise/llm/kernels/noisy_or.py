@@ -1,6 +1,8 @@
 """A noisy-OR classifier over words and their stems: each term that a text has may make it positive on its own.
 
-Unlike a sum over all words, this lets a single term decide however long the text around it is.
+Unlike a sum over all words, this lets a single term decide however long the text around it is. There are three kinds
+of terms: a word ("idiot "), a stem that begins a longer word ("idiot"), and one that begins several different words of
+the text ("idiot+"). The last tells a text that dwells on a subject from one that has a similar word by chance.
 """
 
 from dataclasses import dataclass
@@ -11,8 +13,8 @@ import pyarrow.compute as pc
 
 from foldwise.llm.kernels.text import MAX_WORD_CHARS, places_in, split_words
 
-# A word with a closing space, cut to these lengths, gives its terms: two stems and the word itself.
-TERM_CHARS = (5, 7, MAX_WORD_CHARS)
+STEM_CHARS = (3, 5, 7)
+_SEVERAL = "+"
 # Per step, how many of the texts that a term explains it must give up. That removes the terms which only accompany
 # better ones; the last steps then restore the strengths of the others.
 SPARSITY = (0.5,) * 40 + (0.0,) * 10
@@ -23,12 +25,31 @@ def distinct_terms(texts: list[str], wanted: pa.Array | None = None) -> tuple[pa
     """The terms, all or the ``wanted`` ones, and each distinct pair of a text's number and a term's place."""
     words, owners = split_words(texts)
     coded = words.dictionary_encode()
-    closed = pc.binary_join_element_wise(coded.dictionary, "", " ")
-    forms = pa.concat_arrays([pc.utf8_slice_codeunits(closed, 0, chars) for chars in TERM_CHARS])
-    terms = forms.unique() if wanted is None else wanted
-    places = places_in(forms, terms).reshape(len(TERM_CHARS), -1)[:, np.asarray(coded.indices)]
-    pairs = np.sort((owners * len(terms) + places)[places >= 0])
-    return terms, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(terms), 1))
+    forms = _forms_of(coded.dictionary)
+    terms = pa.concat_arrays(forms).drop_null().unique() if wanted is None else wanted
+    places = places_in(pa.concat_arrays(forms), terms).reshape(len(forms), -1)
+    word_numbers = np.asarray(coded.indices)
+    matters = (places >= 0).any(axis=0)[word_numbers]
+    rows, word_numbers, _ = _counted_pairs(owners[matters], word_numbers[matters])
+    kinds, uses = np.nonzero(places[:, word_numbers] >= 0)
+    rows, places, words_with_term = _counted_pairs(rows[uses], places[kinds, word_numbers[uses]])
+    needs_several = np.asarray(pc.ends_with(terms, _SEVERAL))
+    is_present = (words_with_term > 1) | ~needs_several[places]
+    return terms, rows[is_present], places[is_present]
+
+
+def _forms_of(words: pa.Array) -> list[pa.Array]:
+    """One array per kind and length of term, with that of each word. It is null where the word is too short."""
+    lengths = pc.utf8_length(words)
+    stems = [pc.if_else(pc.greater(lengths, end), pc.utf8_slice_codeunits(words, 0, end), None) for end in STEM_CHARS]
+    whole = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, MAX_WORD_CHARS), "", " ")
+    return [whole, *stems, *(pc.binary_join_element_wise(stem, "", _SEVERAL) for stem in stems)]
+
+
+def _counted_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of 32-bit numbers, and how often each occurs."""
+    pairs, counts = np.unique(firsts.astype(np.int64) << 32 | seconds, return_counts=True)
+    return *np.divmod(pairs, 2**32), counts
 
 
 @dataclass(frozen=True)

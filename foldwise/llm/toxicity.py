@@ -95,7 +95,8 @@ def _telling_terms(examples: DataFrame) -> pa.Array:
         for batch in batches:
             terms, rows, places = distinct_terms(batch["text"].to_pylist())
             toxic = np.bincount(places[np.asarray(batch["toxic"])[rows] == 1], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "texts": np.bincount(places, minlength=len(terms)), "toxic": toxic})
+            texts = np.bincount(places, minlength=len(terms))
+            yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
     rate = examples.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
     counts = map_texts(examples, count, "term string, texts bigint, toxic bigint").groupBy("term")

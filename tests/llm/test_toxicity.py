@@ -5,10 +5,12 @@ import zlib
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from foldwise.llm import jobs
 from foldwise.llm.kernels.lattice import ORDER, WORD_START, Restorer, lattice
+from foldwise.llm.kernels.noisy_or import distinct_terms
 from foldwise.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
 from tests.brute_force import read_records
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, unordered
@@ -72,6 +74,16 @@ def test_viterbi_finds_the_cheapest_of_all_paths(restorer, span):
     assert restorer.best_reading(span)[0] == pytest.approx(min(map(cost_of, product(*lattice(span)))))
 
 
+def test_terms_are_words_their_stems_and_the_stems_that_different_words_share():
+    def found(wanted: pa.Array | None) -> list[tuple]:
+        terms, rows, places = distinct_terms(["fool fool", "", "fools, foolish foo"], wanted)
+        return sorted(zip(rows.tolist(), terms.take(places).to_pylist()))
+
+    shared = [(2, term) for term in ("foo", "foo ", "foo+", "fooli", "foolish ", "fools ")]
+    assert found(None) == [(0, "foo"), (0, "fool "), *shared]
+    assert found(pa.array(["foo+", "fool ", "other "])) == [(0, "fool "), (2, "foo+")]
+
+
 def test_the_character_model_counts_every_text(spark, model):
     assert model.gram_counts == gram_counts(TEXTS)
     restored = restore_texts(documents_of(spark, [(1, "You 1d10t"), (2, None)]), model.gram_counts, "doc_id")
