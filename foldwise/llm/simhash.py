@@ -34,6 +34,22 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     links lead to; it is null only if all those ids are. Repeated rows get repeated results, an empty table gives
     none, and other columns are not read.
     """
+    return _grouped(documents, shingle_words, max_distance).drop("component")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Exactly one row of each group, with all its columns: the one with the smallest id.
+
+    Where several texts of a group have that id, or all its ids are null, a hash of the text decides.
+    """
+    groups = _grouped(documents, shingle_words, max_distance)
+    firsts = top_rows(groups.where("doc_id <=> component_id"), ["component"], ["key.digest"], 1).select("key")
+    candidates = keyed_rows(documents).join(firsts, "key", "left_semi")
+    return top_rows(candidates, ["key"], ["key"], 1).select("row.*")
+
+
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """As ``near_duplicate_groups``, with a ``component`` that tells groups apart even if they share an id."""
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingles need a word, and the distance must lie between 0 and {MAX_DISTANCE}")
 
@@ -50,17 +66,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
         members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         members = scratch(members.withColumn("component", F.coalesce("component", "fingerprint"))).frame
         firsts = members.groupBy("component").agg(F.expr("min(first_id) AS component_id"))
-        named = members.join(firsts, "component").select("fingerprint", "component_id")
+        named = members.join(firsts, "component").select("fingerprint", "component", "component_id")
         grouped = salted_join(rows, named, "fingerprint")
-        return store(grouped.select("key.doc_id", "fingerprint", "component_id", "key")).frame
-
-
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each group, with all its columns: the one with the smallest id, or one of those."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("doc_id <=> component_id").select("key")
-    candidates = keyed_rows(documents).join(firsts, "key", "left_semi")
-    return top_rows(candidates, ["key"], ["key"], 1).select("row.*")
+        return store(grouped.select("key.doc_id", "fingerprint", "component_id", "key", "component")).frame
 
 
 def _close_links(fingerprints: DataFrame, max_distance: int, scratch: Store) -> DataFrame:

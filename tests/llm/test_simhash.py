@@ -56,3 +56,10 @@ def test_the_job_gives_hexadecimal_fingerprints(spark, small_tables):
     rows = [(row["doc_id"], row["text"]) for row in read_records(f"{small_tables}/documents.parquet")]
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected_groups(rows)]
     assert sorted(jobs.simhash_dedup(spark, small_tables).collect()) == sorted(expected)
+
+
+def test_one_text_stays_where_a_group_has_several_under_its_first_id(spark):
+    variants = (str.lower, str.upper, str.title)
+    rows = [(doc_id, spell(prose(seed, 60))) for seed, doc_id in enumerate([7, 7, None]) for spell in variants]
+    kept = simhash.drop_near_duplicates(documents_of(spark, rows)).collect()
+    assert unordered((row.doc_id, row.text.lower()) for row in kept) == unordered(rows[:: len(variants)])
