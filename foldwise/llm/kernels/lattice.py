@@ -50,7 +50,7 @@ class CharacterModel:
     def __init__(self, counts: Mapping[str, int]):
         self.counts, self.totals, self.followers = Counter(), Counter(), Counter()
         for gram, count in counts.items():
-            for start in range(ORDER):
+            for start in range(len(gram)):
                 self.counts[gram[start:]] += count
         for gram, count in self.counts.items():
             self.totals[gram[:-1]] += count

@@ -4,6 +4,7 @@ A character language model is counted from the whole corpus. It drives the decod
 noisy-OR classifier is fitted to the restored texts that have labels.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +37,22 @@ class ToxicityModel:
     classifier: NoisyOr
 
 
-def count_character_grams(documents: DataFrame) -> dict[str, int]:
-    """The character model: how often the commonest n-grams occur in the words of all texts."""
+def count_character_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, int]:
+    """The character model: how often the ``max_grams`` commonest n-grams occur in the words of all texts.
+
+    All other n-grams are counted under their last character alone, of which Unicode has a bounded number. So the
+    counts add up to the whole corpus at any size, and a rare script loses its context but not its letters.
+    """
     padded = word_counts(documents).selectExpr(f"concat('{WORD_START}', word, ' ') AS padded", "uses")
     starts = padded.selectExpr("*", f"explode(sequence(1, length(padded) - {ORDER - 1})) AS start")
     grams = starts.groupBy(F.expr(f"substr(padded, start, {ORDER}) AS gram")).agg(F.expr("sum(uses) AS uses"))
-    return dict(leading_rows(grams, MAX_GRAMS, F.col("gram"), [F.desc("uses"), "gram"]).collect())
+    with scratch_tables(documents.sparkSession) as scratch:
+        grams = scratch(grams).frame
+        common = dict(leading_rows(grams, max_grams, F.col("gram"), [F.desc("uses"), "gram"]).collect())
+        others = Counter(dict(grams.groupBy(F.expr("right(gram, 1)")).sum("uses").collect()))
+    for gram, uses in common.items():
+        others[gram[-1]] -= uses
+    return common | dict(+others)
 
 
 def restore_texts(documents: DataFrame, gram_counts: dict[str, int], *columns: str) -> DataFrame:

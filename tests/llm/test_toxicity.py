@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from foldwise.llm import jobs
-from foldwise.llm.kernels.lattice import ORDER, WORD_START, Restorer, lattice
+from foldwise.llm.kernels.lattice import ORDER, WORD_START, CharacterModel, Restorer, lattice
 from foldwise.llm.kernels.noisy_or import distinct_terms
-from foldwise.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
+from foldwise.llm.toxicity import count_character_grams, fit_toxicity, restore_texts, score_toxicity
 from tests.brute_force import read_records
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, unordered
 
@@ -90,6 +90,13 @@ def test_the_character_model_counts_every_text(spark, model):
     assert sorted(restored.collect()) == [(1, "you idiot"), (2, "")]
 
 
+def test_grams_beyond_the_size_of_the_model_still_count_as_letters(spark):
+    counts = count_character_grams(documents_of(spark, list(enumerate(TEXTS))), max_grams=20)
+    assert sum(len(gram) == ORDER for gram in counts) == 20
+    small, full = CharacterModel(counts).counts, CharacterModel(gram_counts(TEXTS)).counts
+    assert all(small[gram] == count for gram, count in full.items() if len(gram) == 1)
+
+
 def test_disguised_insults_score_high_and_odd_texts_low(spark, model):
     toxic = [(100, f"{prose(1, 30_000)} {disguise}") for disguise in DISGUISES]
     scores = score_toxicity(documents_of(spark, ODD_DOCUMENTS + toxic), model).collect()
