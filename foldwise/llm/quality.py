@@ -22,7 +22,7 @@ from foldwise.runtime.workspace import measure
 # In Java this is everything but a space and the characters from tab to carriage return.
 WORD = r"\S+"
 # What may become one of a language's common words: articles, prepositions and the like are short and unpunctuated.
-FUNCTION_WORD = r"(?<!\S)[^\s,.]{1,6}+(?!\S)"
+MAX_FUNCTION_WORD_CHARS = 6
 SYMBOL = r"[#*$%&|<>]"
 # The classes of characters besides white space, letters that are not capitals, and all remaining ones.
 MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""")
@@ -86,19 +86,22 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return without_rows(documents, judge_quality(documents, rules).where("NOT kept"))
 
 
+def _words_of(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
     """Per language, a list of the function words that the most documents have; repetition cannot push one up."""
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(FUNCTION_WORD), 0))
-    counted = texts.where("lang != ''").select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    short = F.filter(_words_of("text"), lambda word: F.length(word) <= MAX_FUNCTION_WORD_CHARS)
+    words = texts.where("lang != ''").select("lang", F.explode(F.array_distinct(short)).alias("word"))
+    counted = words.where("NOT contains(word, ',') AND NOT contains(word, '.')").groupBy("lang", "word").count()
     ranked = top_rows(counted, ["lang"], [F.desc("count"), "word"], count)
     return ranked.groupBy("lang").agg(F.expr("array_join(sort_array(collect_list(word)), ',') AS common_words"))
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     # Most characters are unmarked, so one pass removes those and the other classes are counted in what is left.
-    parts = texts.withColumns(
-        {"words": F.regexp_extract_all("text", F.lit(WORD), 0), "marked": F.regexp_replace("text", _UNMARKED, "")}
-    )
+    parts = texts.withColumns({"words": _words_of("text"), "marked": F.regexp_replace("text", _UNMARKED, "")})
     words, n_words = F.col("words"), F.size("words").cast("bigint")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counted = parts.withColumn("codes", _sorted_window_codes(words)).select(
@@ -154,7 +157,9 @@ def _repeated_words(words: Column, codes: Column) -> Column:
 
     def spelled_out(code: Column) -> Column:
         start = code.bitwiseAND(2**_START_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
+        # Inside a lambda, a slice would copy all words of the text for every window.
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("text"), start.alias("start"))
 
     suspects = F.transform(_twins(codes, lambda code: F.shiftright(code, _START_BITS), lambda code: code), spelled_out)
     starts = let(F.sort_array(suspects), lambda windows: _twins(windows, itemgetter("text"), itemgetter("start")))
@@ -165,11 +170,11 @@ def _repeated_words(words: Column, codes: Column) -> Column:
 def _twins(ordered: Column, key: Callable[[Column], Column], number: Callable[[Column], Column]) -> Column:
     """The ``number`` of each element of a sorted array whose ``key`` equals that of a neighbour."""
 
-    def both_if_equal(one: Column, following: Column) -> Column:
-        return F.when(key(one) == key(following), F.array(number(one), number(following)))
+    def has_twin(element: Column, place: Column) -> Column:
+        before, after = (key(F.get(ordered, place + step)) == key(element) for step in (-1, 1))
+        return before | after
 
-    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_if_equal)
-    return F.array_distinct(F.flatten(F.array_compact(pairs)))
+    return F.transform(F.filter(ordered, has_twin), number)
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:

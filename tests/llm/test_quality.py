@@ -45,6 +45,11 @@ def test_counts_of_odd_and_borderline_texts(spark):
     assert not any(row.kept and row.base_failed for row in judged)
 
 
+def test_a_long_text_of_nothing_but_repeats(spark):
+    text = "la di da " * 150_000
+    assert judge_quality(documents_of(spark, [(1, text)])).first()[1:7] == base_counts(text)
+
+
 def test_junk_goes_unless_its_language_has_no_reference(spark, as_if_huge):
     unknown = [(300, JUNK[0][1], "rare"), (301, prose(301, 80), None), (302, None), (302, None)]
     documents = documents_of(spark, CLEAN + CLEAN[:1] + JUNK + unknown)
