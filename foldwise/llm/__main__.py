@@ -9,6 +9,7 @@ if __name__ == "__main__":
             jobs.url_filter,
             jobs.quality_rules,
             jobs.toxicity,
+            jobs.secret_scan,
             jobs.line_dedup,
             jobs.simhash_dedup,
             jobs.decontamination,

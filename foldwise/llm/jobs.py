@@ -8,6 +8,7 @@ from foldwise.llm.decontamination import contamination_report
 from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.packing import Packing, pack_documents
 from foldwise.llm.quality import judge_quality
+from foldwise.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
 from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.token_files import read_token_files, read_token_index, write_token_files
@@ -68,6 +69,12 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_lines(read_corpus_table(spark, tables_dir, "documents"))
 
 
+def secret_scan(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Locate and score every possible credential in all documents, after learning from the table ``findings``."""
+    documents, findings = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "findings"))
+    return scan_secrets(documents, fit_secret_model(findings, corpus_dictionary(documents)), threshold)
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by its length, its repetitions and its divergence from its language."""
     return judge_quality(read_corpus_table(spark, tables_dir, "documents")).drop("key")
