@@ -9,8 +9,10 @@ from foldwise.llm.edit_join import similar_lines
 from foldwise.llm.scratch import Store, scratch_tables, store
 
 MAX_EDITS = 2
-# Shorter lines, such as "Yes." or a closing bracket, repeat without having been copied.
+# Shorter lines, such as "Yes." and "Yet.", are a few edits apart without being related, so they must be equal.
 MIN_CHARS = 20
+# A short line in this many documents is boilerplate. Fewer may share it without having copied it.
+MANY_DOCUMENTS = 10
 
 # 96 bits, so that even a trillion distinct lines are unlikely to hold a collision.
 _LINE_ID = "struct(xxhash64(line) AS hash, crc32(line) AS checksum) AS line_id"
@@ -28,7 +30,10 @@ def dedup_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int
     Lines end at a line feed and are compared without the spaces around them. Those of ``min_chars`` or more link if
     they are at most ``max_edits`` insertions, deletions or substitutions apart, and links chain into classes. Each
     class keeps its first line in the document with the smallest id. ``removed`` lists line_no (from 0), class_id and
-    kept_in (that document) of the others. Shorter lines always stay.
+    kept_in (that document) of the others.
+
+    A shorter line, unless blank, forms a class with its exact repeats. These go if ``MANY_DOCUMENTS`` or more hold the
+    line. Rarer ones go from a document all of whose lines stand in earlier ones, so that a copy leaves no stub.
 
     A null text stays null. Null ids rank last. Rows that share an id are each treated as that
     document, so repeated rows get repeated results. Lines and texts may have any length. Other columns are not read.
@@ -56,24 +61,46 @@ def _with_removed(documents: DataFrame, max_edits: int, min_chars: int) -> DataF
     exploded = texts_of(documents, ROW_KEY).selectExpr("key", r"posexplode(split(text, '\n')) AS (line_no, raw)")
     # Counting characters scans a line, which its bytes mostly make unnecessary.
     is_long = f"octet_length(line) >= {4 * min_chars} OR length(line) >= {min_chars}"
-    lines = exploded.selectExpr("key", "line_no", "trim(raw) AS line").where(is_long)
+    is_compared = rf"{is_long} OR line RLIKE r'\S'"
+    lines = exploded.selectExpr("key", "line_no", "trim(raw) AS line").where(is_compared)
     with scratch_tables(documents.sparkSession) as scratch:
-        classes = _classes(lines, max_edits, scratch).hint("shuffle_hash")
+        classes = _classes(lines.withColumn("is_long", F.expr(is_long)), max_edits, scratch).hint("shuffle_hash")
         # Adaptive execution splits this join where one line is very frequent.
         repeated = lines.selectExpr("key", "line_no", _LINE_ID).join(classes, "line_id")
-        by_class = F.expr("sort_array(collect_set(struct(class_id, line_no, kept_in))) AS own")
+        by_class = F.expr("sort_array(collect_set(struct(class_id, line_no, kept_in, is_rare))) AS own")
         listed = repeated.groupBy("key").agg(by_class)
         later = "(line, place) -> NOT line.kept_in <=> key.doc_id OR line.class_id <=> get(own, place - 1).class_id"
         by_line = "line -> struct(line.line_no AS line_no, line.class_id AS class_id, line.kept_in AS kept_in)"
-        removals = store(listed.selectExpr("key", f"sort_array(transform(filter(own, {later}), {by_line})) AS removed"))
+        repeats = listed.selectExpr("key", f"filter(own, {later}) AS repeats").selectExpr(
+            "key",
+            f"sort_array(transform(filter(repeats, line -> NOT line.is_rare), {by_line})) AS removed",
+            f"transform(filter(repeats, line -> line.is_rare), {by_line}) AS rare",
+        )
+        removals = store(repeats)
     marked = keyed_rows(documents).join(removals.frame.hint("shuffle_hash"), "key", "left")
-    return marked.withColumn("removed", F.expr("coalesce(removed, array())"))
+    compared = f"filter(transform({_LINES}, raw -> trim(raw)), line -> {is_compared})"
+    is_copy = f"size(rare) > 0 AND size(removed) + size(rare) = size({compared})"
+    removed = f"CASE WHEN {is_copy} THEN sort_array(concat(removed, rare)) ELSE coalesce(removed, array()) END"
+    return marked.selectExpr("row", f"{removed} AS removed")
 
 
 def _classes(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
-    """line_id, class_id and kept_in of every distinct line whose class occurs more than once."""
-    counted = lines.groupBy("line").agg(F.expr("count(*) > 1 AS is_copied"), F.expr("min(key.doc_id) AS first_id"))
+    """line_id, class_id, kept_in and is_rare (short, and not in many documents) of every distinct line that repeats."""
+    # A long line gets one row, and a short one a row per document.
+    grouped = lines.groupBy("line", "is_long", F.expr("CASE WHEN NOT is_long THEN key.doc_id END AS holder"))
+    counted = grouped.agg(F.expr("count(*) > 1 AS is_copied"), F.expr("min(key.doc_id) AS first_id")).drop("holder")
     distinct = scratch(counted.selectExpr(_LINE_ID, "*")).frame
+    similar = _similar_classes(distinct.where("is_long"), max_edits, scratch).withColumn("is_rare", F.lit(False))
+    return similar.unionByName(_exact_classes(distinct.where("NOT is_long")))
+
+
+def _exact_classes(held: DataFrame) -> DataFrame:
+    counted = held.groupBy("line_id").agg(F.expr("count(*) AS documents"), F.expr("min(first_id) AS kept_in"))
+    columns = ("line_id", "line_id.hash AS class_id", "kept_in", f"documents < {MANY_DOCUMENTS} AS is_rare")
+    return counted.where("documents > 1").selectExpr(*columns)
+
+
+def _similar_classes(distinct: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
     components = connected_components(similar_lines(distinct.select("line_id", "line"), max_edits, scratch))
     members = distinct.join(components.withColumnRenamed("node", "line_id"), "line_id", "left")
     members = members.where("is_copied OR component IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import edit_join, jobs
 from foldwise.llm.expressions import banded_edit_distance
-from foldwise.llm.line_dedup import dedup_lines, drop_repeated_lines
+from foldwise.llm.line_dedup import MANY_DOCUMENTS, dedup_lines, drop_repeated_lines
 from foldwise.llm.scratch import scratch_tables
 from tests.brute_force import read_records
 from tests.llm.corpora import ODD_DOCUMENTS, components_of, documents_of, prose, unordered
@@ -92,6 +92,23 @@ def test_each_class_of_lines_keeps_its_first(spark):
     }
 
 
+def test_short_lines_go_from_many_documents_and_from_copies_but_chance_repeats_stay(spark):
+    own = [prose(seed, 12) for seed in range(MANY_DOCUMENTS + 1)]
+    # "Read more" is in just enough documents. "Yes." is in one too few, however often each of them says it.
+    cases = [
+        (0, f"Read more\n{own[0]}\nRead more", f"Read more\n{own[0]}"),
+        *((n, f"Yes.\n\t\n{own[n]}\n Read more \nYes.", f"Yes.\n\t\n{own[n]}\nYes.") for n in range(1, MANY_DOCUMENTS)),
+        (50, f"Read more!\n\t\n{own[-1]}\nBye.", f"Read more!\n\t\n{own[-1]}\nBye."),
+        (51, f"Read more!\n\t\n{own[-1]}\nBye.", "\t"),
+        *2 * [(52, "Roses\nare red", "Roses\nare red")],
+        (None, "Roses\nare red", ""),
+    ]
+    result = dedup_lines(documents_of(spark, [case[:2] for case in cases])).collect()
+    assert unordered(row[:2] for row in result) == unordered(case[::2] for case in cases)
+    removed = {row.doc_id: [(line.line_no, line.kept_in) for line in row.removed] for row in result}
+    assert (removed[1], removed[51]) == ([(3, 0)], [(0, 50), (2, 50), (3, 50)])
+
+
 def test_documents_keep_their_columns_and_blank_ones_go(spark):
     documents = documents_of(spark, [(1, NOTICE), (2, f"{NOTICE}\n "), (3, f"{NOTICE}\nMine."), (4, None), (5, "")])
     cleaned = drop_repeated_lines(documents)
