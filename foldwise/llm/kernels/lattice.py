@@ -38,8 +38,6 @@ MAX_COST_PER_CHARACTER = 4.0
 # Readings that have fallen this far behind cannot catch up in practice.
 BEAM = 25.0
 _UNSEEN_PROBABILITY = 1e-4
-_FEW = 3
-_DOUBLE_CODES = 2**22
 _LETTER = r"[\p{L}\p{M}]"
 _SYMBOL = f"[{regex.escape(''.join(LOOK_ALIKES) + SPACERS)}]"
 
@@ -86,14 +84,10 @@ class Restorer:
     def _decode_word(self) -> Callable[[str], str]:
         return lru_cache(2**16)(self.decode)
 
-    @cached_property
-    def _is_usual_double(self) -> np.ndarray:
-        return _usual_doubles(self._model)
-
     def restore(self, text: str) -> str:
         """The case-folded text, with each suspicious span replaced by its best reading."""
         text, parts, done = fold(text), [], 0
-        for start, end in suspicious_spans(text, self._is_usual_double):
+        for start, end in suspicious_spans(text):
             decode = self._decode_word if end - start <= MAX_WORD_CHARS else self.decode
             parts += [text[done:start], decode(text[start:end])]
             done = end
@@ -144,8 +138,8 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
         yield from repeat([*choices, ("", DOUBLING_COST if repeats == 1 else PADDING_COST)], repeats)
 
 
-def suspicious_spans(text: str, is_usual_double: np.ndarray) -> list[tuple[int, int]]:
-    """Where a word mixes letters with digits or symbols, repeats a letter unlike the corpus, or is spelled out.
+def suspicious_spans(text: str) -> list[tuple[int, int]]:
+    """Where a word mixes letters with digits or symbols, repeats a letter, or is spelled out.
 
     Everything else is taken at face value, which is what makes decoding a whole corpus affordable.
     """
@@ -161,9 +155,7 @@ def suspicious_spans(text: str, is_usual_double: np.ndarray) -> list[tuple[int,
     inside[ranges(firsts, (afters - firsts) * inside[afters])] = True
     starts, ends = runs_of(inside)
 
-    odd = (inside & _next(inside) & (letter != _next(letter))) | (letter & tripled)
-    doubles = np.flatnonzero(letter & doubled)
-    odd[doubles] |= ~is_usual_double[_double_codes(np.where(letter, points, ord(" ")), doubles)]
+    odd = (inside & _next(inside) & (letter != _next(letter))) | (letter & doubled)
     words = np.unique(np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1)
     single = ends - starts == 1
     firsts, lasts = runs_of(single[:-1] & single[1:] & (np.diff(starts) == 2) & is_space[ends[:-1]])
@@ -172,19 +164,6 @@ def suspicious_spans(text: str, is_usual_double: np.ndarray) -> list[tuple[int,
     return sorted(spans)
 
 
-def _usual_doubles(model: CharacterModel) -> np.ndarray:
-    """By their code, whether the corpus has a doubled letter between these neighbours more than a few times."""
-    grams = [gram for gram, count in model.counts.items() if len(gram) == 4 and gram[1] == gram[2] and count > _FEW]
-    is_usual = np.zeros(_DOUBLE_CODES, bool)
-    is_usual[_double_codes(to_points("".join(grams)), 1 + 4 * np.arange(len(grams)))] = True
-    return is_usual
-
-
-def _double_codes(points: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A hash of each doubled letter and the characters on either side of it."""
-    return ((points[places - 1] * 257 + points[places]) * 257 + points[places + 2]) % _DOUBLE_CODES
-
-
 def _next(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[1:], values[-1:]])
 

@@ -62,6 +62,14 @@ def test_honest_text_stays(restorer, text):
     assert restorer.restore(text) == text
 
 
+@pytest.mark.parametrize("copies", [1, 4, 1000])
+@pytest.mark.parametrize("other", ["kidding", "kidding iddiot"])
+def test_a_doubled_letter_is_undone_in_a_corpus_of_any_size(other, copies):
+    counts = gram_counts([*TEXTS, "idiot " * 1000, other])
+    restorer = Restorer({gram: copies * count for gram, count in counts.items()})
+    assert restorer.restore("Kidding, worthless iddiot") == "kidding, worthless idiot"
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l 0 5 e r", "fr111end", "t-h*3", "ooofff"])
 def test_viterbi_finds_the_cheapest_of_all_paths(restorer, span):
     def cost_of(path) -> float:
