@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import read_corpus_table
-from foldwise.llm.decontamination import contamination_report
+from foldwise.llm.decontamination import contamination_report, with_single_lines
 from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.packing import Packing, pack_documents
 from foldwise.llm.quality import judge_quality
@@ -59,9 +59,9 @@ def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 
 def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Say of every document whether it quotes a benchmark item, and which one most closely."""
+    """Say of every document whether it quotes a benchmark item or one of its longer lines, and which most closely."""
     documents, benchmark = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
-    return contamination_report(documents, benchmark)
+    return contamination_report(documents, with_single_lines(benchmark))
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
