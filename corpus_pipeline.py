@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import read_corpus_table
-from foldwise.llm.decontamination import drop_contaminated, with_single_lines
+from foldwise.llm.decontamination import drop_contaminated, with_remnants
 from foldwise.llm.jobs import pack_for_training
 from foldwise.llm.line_dedup import drop_repeated_lines
 from foldwise.llm.quality import drop_low_quality
@@ -33,8 +33,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item or one of its longer lines. Null and empty texts stay."""
-    return drop_contaminated(docs, with_single_lines(read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that quote a benchmark item or keep a remnant of one. Null and empty texts stay."""
+    return drop_contaminated(docs, with_remnants(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

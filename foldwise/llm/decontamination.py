@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import KEY_COLUMN, ROW_KEY, map_texts, texts_of, without_rows
 from foldwise.llm.kernels.leaks import BenchmarkIndex, LeakRules
+from foldwise.llm.line_dedup import MIN_CHARS
 from foldwise.llm.scratch import store
 from foldwise.runtime.tasks import Batches
 from foldwise.runtime.workspace import measure
@@ -77,6 +78,22 @@ def with_single_lines(benchmark: DataFrame, min_words: int = MIN_LINE_WORDS) ->
     return benchmark.selectExpr("item_id", f"explode(array_union(array(text), {lines})) AS text")
 
 
+def with_remnants(benchmark: DataFrame) -> DataFrame:
+    """As ``with_single_lines``, and also what line dedup leaves of a repeated quotation inside other text.
+
+    That is an item's first and last line, which the text around them makes unique, with or without the short lines
+    between them.
+    """
+    lines = benchmark.selectExpr("item_id", r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines")
+    is_end = "place IN (0, size(lines) - 1)"
+    remnants = ", ".join(
+        rf"array_join(filter(lines, (line, place) -> {stays}), '\n')"
+        for stays in (is_end, f"{is_end} OR length(trim(line)) < {MIN_CHARS}")
+    )
+    shortened = lines.where("size(lines) > 2").selectExpr("item_id", f"explode(array({remnants})) AS text")
+    return with_single_lines(benchmark).union(shortened)
+
+
 def _search(texts: DataFrame, index: Broadcast) -> DataFrame:
     def search(batches: Batches) -> Batches:
         for batch in batches:

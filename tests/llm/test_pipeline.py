@@ -30,6 +30,16 @@ def test_every_stage_removes_its_own_case_and_clean_documents_stay(spark, tmp_pa
     gapless_sequences(pieces, 2048)
 
 
+def test_the_short_ends_of_a_quotation_are_found_without_its_inner_lines(spark, tmp_path):
+    first, last = prose(810, 4), prose(811, 5)
+    item = f"{first}\n{prose(812, 20)}\nIs it so?\n{last}\n"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    remnants = [f"{first}\n{last}", f"{first}\nIs it so?\n{last}", first]
+    rows = [(number, f"{prose(number, 30)} {left} {prose(9 + number, 30)}") for number, left in enumerate(remnants)]
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, documents_of(spark, rows), str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 
