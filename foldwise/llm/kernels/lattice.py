@@ -7,7 +7,7 @@ are negative natural logarithms of probabilities.
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, lru_cache
 from itertools import groupby, repeat
 
@@ -38,6 +38,7 @@ MAX_COST_PER_CHARACTER = 4.0
 # Readings that have fallen this far behind cannot catch up in practice.
 BEAM = 25.0
 _UNSEEN_PROBABILITY = 1e-4
+_WORD_ENDS = frozenset([*LOOK_ALIKES, *SPACERS, " "])
 _LETTER = r"[\p{L}\p{M}]"
 _SYMBOL = f"[{regex.escape(''.join(LOOK_ALIKES) + SPACERS)}]"
 
@@ -54,6 +55,15 @@ class CharacterModel:
             self.totals[gram[:-1]] += count
             self.followers[gram[:-1]] += 1
 
+    @classmethod
+    def from_excerpt(cls, rows: Iterable[Mapping]) -> "CharacterModel":
+        """A part of a larger model: per ``gram`` its ``uses``, and its ``total`` and ``followers`` as a context."""
+        model = cls({})
+        for row in rows:
+            gram = row["gram"]
+            model.counts[gram], model.totals[gram], model.followers[gram] = row["uses"], row["total"], row["followers"]
+        return model
+
     def cost(self, gram: str) -> float:
         """Of the last character, after the ones before it."""
         probability = _UNSEEN_PROBABILITY
@@ -64,17 +74,17 @@ class CharacterModel:
 
 
 class Restorer:
-    """Restores texts under the character model of the given n-gram counts.
+    """Restores texts under the given character model, or under that of the given n-gram counts.
 
     The model is built at the first use. As a broadcast, a restorer thus travels light and is built once per worker.
     """
 
-    def __init__(self, counts: Mapping[str, int]):
+    def __init__(self, counts: Mapping[str, int] | CharacterModel):
         self.counts = counts
 
     @cached_property
     def _model(self) -> CharacterModel:
-        return CharacterModel(self.counts)
+        return self.counts if isinstance(self.counts, CharacterModel) else CharacterModel(self.counts)
 
     @cached_property
     def _gram_cost(self) -> Callable[[str], float]:
@@ -86,12 +96,10 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The case-folded text, with each suspicious span replaced by its best reading."""
-        text, parts, done = fold(text), [], 0
-        for start, end in suspicious_spans(text):
-            decode = self._decode_word if end - start <= MAX_WORD_CHARS else self.decode
-            parts += [text[done:start], decode(text[start:end])]
-            done = end
-        return "".join([*parts, text[done:]])
+        return replace_spans(text, self._read)
+
+    def _read(self, span: str) -> str:
+        return self._decode_word(span) if len(span) <= MAX_WORD_CHARS else self.decode(span)
 
     def decode(self, span: str) -> str:
         cost, reading = self.best_reading(span)
@@ -120,7 +128,7 @@ class Restorer:
         """The model's cost of reading one more character or none, and the history afterwards."""
         if not reading:
             return 0.0, history
-        if reading in LOOK_ALIKES or reading in SPACERS or reading == " ":
+        if reading in _WORD_ENDS:
             return 0.0 if history == WORD_START else self._gram_cost(history + " "), WORD_START
         return self._gram_cost(history + reading), history[1:] + reading
 
@@ -138,6 +146,33 @@ def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
         yield from repeat([*choices, ("", DOUBLING_COST if repeats == 1 else PADDING_COST)], repeats)
 
 
+def needed_grams(span: str) -> list[str]:
+    """The n-grams and contexts of all orders that the model may be asked for while the span is decoded."""
+    histories, grams = {WORD_START}, set()
+    for choices in [*lattice(span), [(" ", 0.0)]]:
+        readings = {" " if reading in _WORD_ENDS else reading for reading, _ in choices}
+        read = {history + reading for history in histories for reading in readings if reading}
+        grams |= read
+        waiting = histories if "" in readings else set()
+        histories = waiting | {WORD_START if gram[-1] == " " else gram[1:] for gram in read}
+    return list({gram[start:end] for gram in grams for start in range(ORDER) for end in (ORDER - 1, ORDER)})
+
+
+def spans_of(text: str) -> list[str]:
+    """The distinct suspicious spans of the case-folded text."""
+    text = fold(text)
+    return list({text[start:end] for start, end in suspicious_spans(text)})
+
+
+def replace_spans(text: str, read: Callable[[str], str]) -> str:
+    """The case-folded text, with each suspicious span replaced by what ``read`` makes of it."""
+    text, parts, done = fold(text), [], 0
+    for start, end in suspicious_spans(text):
+        parts += [text[done:start], read(text[start:end])]
+        done = end
+    return "".join([*parts, text[done:]])
+
+
 def suspicious_spans(text: str) -> list[tuple[int, int]]:
     """Where a word mixes letters with digits or symbols, repeats a letter, or is spelled out.
 

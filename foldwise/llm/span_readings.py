@@ -1,0 +1,69 @@
+"""Decoding under a character model that is too large for one task.
+
+The counts stay in a table. Each distinct suspicious span is joined to those that any of its readings can ask for, so
+it is decoded exactly as under the whole model.
+"""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.llm.corpus import map_texts
+from foldwise.llm.kernels.lattice import ORDER, CharacterModel, Restorer, needed_grams, spans_of
+from foldwise.llm.scratch import scratch_tables, store
+from foldwise.runtime.session import task_count
+from foldwise.runtime.tasks import Batches
+
+# A span needs hundreds of counts, so only this many spans are expanded at a time.
+SPANS_PER_STEP = 256
+_STRINGS = pa.list_(pa.string())
+
+
+def with_readings(texts: DataFrame, grams: DataFrame) -> DataFrame:
+    """Add the ``readings`` (span, reading) that change a span of ``text``, under the counts ``grams`` (gram, uses)."""
+
+    def find(batches: Batches) -> Batches:
+        for batch in batches:
+            spans = pa.array(map(spans_of, batch["text"].to_pylist()), _STRINGS)
+            yield pa.record_batch({"digest": batch["digest"], "spans": spans})
+
+    # Texts whose digests collide only receive readings that they do not look up.
+    found = map_texts(texts.selectExpr("xxhash64(text) AS digest", "text"), find, "digest bigint, spans array<string>")
+    with scratch_tables(texts.sparkSession) as scratch:
+        spans = scratch(found.selectExpr("digest", "explode(spans) AS span")).frame
+        changes = scratch(_decoded(spans.selectExpr("span AS text").distinct(), grams).where("span != reading")).frame
+        listed = spans.join(changes, "span").groupBy("digest")
+        readings = store(listed.agg(F.expr("collect_set(struct(span, reading)) AS readings"))).frame
+    return texts.join(readings, F.xxhash64(texts["text"]) == readings["digest"], "left").drop(readings["digest"])
+
+
+def _decoded(spans: DataFrame, grams: DataFrame) -> DataFrame:
+    def ask(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SPANS_PER_STEP):
+                some = batch["text"][start : start + SPANS_PER_STEP]
+                yield pa.record_batch({"text": some, "grams": pa.array(map(needed_grams, some.to_pylist()), _STRINGS)})
+
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            models = (CharacterModel.from_excerpt(rows.as_py() or []) for rows in batch["excerpt"])
+            readings = [Restorer(model).decode(span) for model, span in zip(models, batch["text"].to_pylist())]
+            yield pa.record_batch({"span": batch["text"], "reading": pa.array(readings, pa.string())})
+
+    tasks, span_id = task_count(spans.sparkSession), "unhex(md5(text)) AS span_id"
+    asked = map_texts(spans.repartition(tasks, "text"), ask, "text string, grams array<string>")
+    answers = asked.selectExpr(span_id, "grams").selectExpr("span_id", "explode(grams) AS gram")
+    excerpt = F.expr("collect_list(struct(gram, uses, total, followers)) AS excerpt")
+    excerpts = answers.join(_statistics(grams), "gram").repartition(tasks, "span_id").groupBy("span_id").agg(excerpt)
+    supplied = spans.selectExpr(span_id, "text").join(excerpts.hint("merge"), "span_id", "left")
+    return map_texts(supplied, decode, "span string, reading string")
+
+
+def _statistics(grams: DataFrame) -> DataFrame:
+    """Per ``gram`` of any order its ``uses``, and the ``total`` uses and number of ``followers`` that extend it."""
+    endings = grams.selectExpr("*", f"explode(sequence(1, {ORDER})) AS chars")
+    counts = endings.groupBy(F.expr("right(gram, chars) AS gram")).agg(F.expr("sum(uses) AS uses"))
+    roles = counts.selectExpr(
+        "stack(2, gram, uses, 0L, 0L, left(gram, length(gram) - 1), 0L, uses, 1L) AS (gram, uses, total, followers)"
+    )
+    return roles.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("uses", "total", "followers")))

@@ -5,6 +5,7 @@ noisy-OR classifier is fitted to the restored texts that have labels.
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,39 +16,46 @@ from pyspark.sql import functions as F
 
 from foldwise.kernels.arrow import to_lists, with_columns
 from foldwise.llm.corpus import map_texts, texts_of
-from foldwise.llm.kernels.lattice import ORDER, WORD_START, Restorer
+from foldwise.llm.kernels.lattice import ORDER, WORD_START, Restorer, replace_spans
 from foldwise.llm.kernels.noisy_or import NoisyOr, distinct_terms, fit_noisy_or
-from foldwise.llm.scratch import scratch_tables
+from foldwise.llm.scratch import scratch_tables, store
 from foldwise.llm.selection import leading_rows
+from foldwise.llm.span_readings import with_readings
 from foldwise.llm.vocabulary import word_counts
 from foldwise.runtime.tasks import Batches, schema_with
 
-# The sizes of the two models, which every task holds.
+# Every task holds a character model of up to this many n-grams. A larger one stays a table and is joined to the texts.
 MAX_GRAMS = 200_000
+# The size of the classifier, which every task holds.
 MAX_TERMS = 20_000
 MAX_LABELLED = 100_000
 # A term enters the fit if it doubles the odds of toxicity, and that by at least this many standard errors.
 MIN_Z_SCORE = 4.0
 MIN_TOXIC_TEXTS = 3
 
+GramCounts = dict[str, int] | DataFrame
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    gram_counts: dict[str, int]
+    gram_counts: GramCounts
     classifier: NoisyOr
 
 
-def count_character_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, int]:
-    """The character model: how often the ``max_grams`` commonest n-grams occur in the words of all texts.
+def count_character_grams(documents: DataFrame, max_grams: int | None = None) -> GramCounts:
+    """The character model: how often every n-gram occurs in the words of all texts.
 
-    All other n-grams are counted under their last character alone, of which Unicode has a bounded number. So the
-    counts add up to the whole corpus at any size, and a rare script loses its context but not its letters.
+    Beyond ``MAX_GRAMS`` n-grams, the counts come as a table of gram and uses. ``max_grams`` asks for a rougher model
+    instead: that many of the commonest n-grams, with all others counted under their last character alone.
     """
     padded = word_counts(documents).selectExpr(f"concat('{WORD_START}', word, ' ') AS padded", "uses")
     starts = padded.selectExpr("*", f"explode(sequence(1, length(padded) - {ORDER - 1})) AS start")
     grams = starts.groupBy(F.expr(f"substr(padded, start, {ORDER}) AS gram")).agg(F.expr("sum(uses) AS uses"))
     with scratch_tables(documents.sparkSession) as scratch:
-        grams = scratch(grams).frame
+        table = scratch(grams)
+        grams = table.frame
+        if max_grams is None:
+            return dict(grams.collect()) if table.rows <= MAX_GRAMS else store(grams).frame
         common = dict(leading_rows(grams, max_grams, F.col("gram"), [F.desc("uses"), "gram"]).collect())
         others = Counter(dict(grams.groupBy(F.expr("right(gram, 1)")).sum("uses").collect()))
     for gram, uses in common.items():
@@ -55,16 +63,16 @@ def count_character_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> d
     return common | dict(+others)
 
 
-def restore_texts(documents: DataFrame, gram_counts: dict[str, int], *columns: str) -> DataFrame:
+def restore_texts(documents: DataFrame, gram_counts: GramCounts, *columns: str) -> DataFrame:
     """The given ``columns`` and the case-folded ``text`` without its disguises. A null text becomes empty."""
-    texts, shared = texts_of(documents, *columns), documents.sparkSession.sparkContext.broadcast(Restorer(gram_counts))
+    texts = texts_of(documents, *columns)
+    names, (supplied, restored) = texts.columns, _restoring(texts, gram_counts)
 
     def restore(batches: Batches) -> Batches:
-        restorer = shared.value
         for batch in batches:
-            yield with_columns(batch, text=pa.array(map(restorer.restore, batch["text"].to_pylist()), pa.string()))
+            yield with_columns(batch.select(names), text=pa.array(restored(batch), pa.string()))
 
-    return map_texts(texts, restore, schema_with(texts))
+    return map_texts(supplied, restore, schema_with(texts))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
@@ -90,15 +98,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of a text without any telling term. Null and repeated ids pass through, an
     empty table gives no rows, and other columns are not read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((Restorer(model.gram_counts), model.classifier))
+    supplied, restored = _restoring(texts_of(documents, "bigint(doc_id) AS doc_id"), model.gram_counts)
+    classifier = documents.sparkSession.sparkContext.broadcast(model.classifier)
 
     def score(batches: Batches) -> Batches:
-        restorer, classifier = shared.value
         for batch in batches:
-            scores = classifier.score([restorer.restore(text) for text in batch["text"].to_pylist()])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": classifier.value.score(restored(batch))})
+
+    return map_texts(supplied, score, "doc_id bigint, score double")
+
+
+def _restoring(texts: DataFrame, gram_counts: GramCounts) -> tuple[DataFrame, Callable[[pa.RecordBatch], list[str]]]:
+    """The texts with any column that restoring them needs, and the function that restores a batch of those rows."""
+    if isinstance(gram_counts, DataFrame):
+        return with_readings(texts, gram_counts), _apply_readings
+    shared = texts.sparkSession.sparkContext.broadcast(Restorer(gram_counts))
+    return texts, lambda batch: list(map(shared.value.restore, batch["text"].to_pylist()))
+
+
+def _apply_readings(batch: pa.RecordBatch) -> list[str]:
+    def restore(text: str, rows: list[dict] | None) -> str:
+        readings = {row["span"]: row["reading"] for row in rows or []}
+        return replace_spans(text, lambda span: readings.get(span, span))
 
-    return map_texts(texts_of(documents, "bigint(doc_id) AS doc_id"), score, "doc_id bigint, score double")
+    return list(map(restore, batch["text"].to_pylist(), batch["readings"].to_pylist()))
 
 
 def _telling_terms(examples: DataFrame) -> pa.Array:

@@ -8,7 +8,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from foldwise.llm import jobs
+from foldwise.llm import jobs, toxicity
 from foldwise.llm.kernels.lattice import ORDER, WORD_START, CharacterModel, Restorer, lattice
 from foldwise.llm.kernels.noisy_or import distinct_terms
 from foldwise.llm.toxicity import count_character_grams, fit_toxicity, restore_texts, score_toxicity
@@ -105,6 +105,18 @@ def test_grams_beyond_the_size_of_the_model_still_count_as_letters(spark):
     assert all(small[gram] == count for gram, count in full.items() if len(gram) == 1)
 
 
+def test_a_model_too_large_for_a_task_keeps_every_gram_and_reads_alike(spark, monkeypatch, restorer, model):
+    monkeypatch.setattr(toxicity, "MAX_GRAMS", 20)
+    table = count_character_grams(documents_of(spark, list(enumerate(TEXTS))))
+    assert dict(table.collect()) == gram_counts(TEXTS)
+    rows = ODD_DOCUMENTS + [(100, f"The {disguise} is t-h*3 fr111end 9f8c2d7c6f") for disguise in DISGUISES]
+    documents = documents_of(spark, rows)
+    expected = [(doc_id, restorer.restore(text or "")) for doc_id, text in rows]
+    assert unordered(restore_texts(documents, table, "doc_id").collect()) == unordered(expected)
+    joined = score_toxicity(documents, toxicity.ToxicityModel(table, model.classifier))
+    assert unordered(joined.collect()) == unordered(score_toxicity(documents, model).collect())
+
+
 def test_disguised_insults_score_high_and_odd_texts_low(spark, model):
     toxic = [(100, f"{prose(1, 30_000)} {disguise}") for disguise in DISGUISES]
     scores = score_toxicity(documents_of(spark, ODD_DOCUMENTS + toxic), model).collect()
