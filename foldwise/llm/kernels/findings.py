@@ -21,19 +21,32 @@ SHAPE_FEATURES = (
 
 _LONG_RUN = re.compile(r"[A-Za-z0-9_+/-]{16,}={0,2}")
 _ASSIGNED = re.compile(r"""[:=][ \t]{0,3}["']?([^\s"',;]{8,})""")
+_URL = re.compile(r"""://[^\s"'<>]+""")
+# The password, or else the user's name, which is then often a token.
+_URL_LOGIN = re.compile(r"://(?:[^/:]*:)?([^/]+)@")
+_URL_VALUE = re.compile(r"[?&;#][^?&;#=]+=([^&;#]+)")
+_CREDENTIAL_KEY = re.compile(r"(?:pass|pwd|secret|token|key|auth|credential)\w*\W*$", re.IGNORECASE)
+_KEY_CHARS = 32
+_LINE_END = re.compile(r"[ \t\r]*(?:#|$)", re.MULTILINE)
 
 
 def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Disjoint spans of assigned values and of long runs of key characters, unless they are plain words.
+    """Disjoint spans of the logins and query values of URLs, of assigned values and of long runs of key characters.
 
     This is meant to miss little. Most of what it finds is harmless, which is left to the classifier to tell.
     """
-    spans = [run.span() for run in _LONG_RUN.finditer(text)] + [value.span(1) for value in _ASSIGNED.finditer(text)]
+    spans = [value.span(1) for value in _ASSIGNED.finditer(text) if _is_assignment(value)]
+    for run in _LONG_RUN.finditer(text):
+        start = run.start() + 2 * text.endswith("://", 0, run.start() + 2)
+        if not _is_word(text[start : run.end()]):
+            spans.append((start, run.end()))
+    for url in _URL.finditer(text):
+        spans += [part.span(1) for pattern in (_URL_LOGIN, _URL_VALUE) for part in pattern.finditer(text, *url.span())]
     done = 0
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
-        if start >= done and not _is_plain(text[start:end]):
+        if end > done:
+            yield max(start, done), end
             done = end
-            yield start, end
 
 
 def shape_of(candidate: str, dictionary: Container[str]) -> list[float]:
@@ -50,9 +63,19 @@ def shape_of(candidate: str, dictionary: Container[str]) -> list[float]:
     ]
 
 
-def _is_plain(candidate: str) -> bool:
-    is_word = candidate.rstrip(".!?").replace("-", "").isalpha() and (candidate[1:].islower() or candidate.isupper())
-    return is_word or candidate.startswith("//")
+def _is_assignment(value: re.Match) -> bool:
+    """A colon may also end a URL's scheme, or stand in a sentence: before a bare word, with more to follow."""
+    text, sign = value.string, value.start()
+    if text.startswith("://", sign):
+        return False
+    if text[sign] == "=" or text[value.start(1) - 1] in "\"'" or not _is_word(value[1]):
+        return True
+    is_last = value[1][-1].isalpha() and _LINE_END.match(text, value.end())
+    return bool(is_last or _CREDENTIAL_KEY.search(text, max(sign - _KEY_CHARS, 0), sign))
+
+
+def _is_word(candidate: str) -> bool:
+    return candidate.rstrip(".!?").replace("-", "").isalpha() and (candidate[1:].islower() or candidate.isupper())
 
 
 def _class_of(character: str) -> str:
