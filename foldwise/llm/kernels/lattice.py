@@ -101,7 +101,20 @@ class Restorer:
     def _read(self, span: str) -> str:
         return self._decode_word(span) if len(span) <= MAX_WORD_CHARS else self.decode(span)
 
+    def _keeps_its_double(self, span: str) -> bool:
+        """Whether a word with one doubled letter reads best as it is. Its two readings differ in a few n-grams only."""
+        doubles = [place for place in range(1, len(span)) if span[place] == span[place - 1]]
+        if len(doubles) != 1 or not span.isalpha():
+            return False
+        kept = f"{WORD_START}{span} "[doubles[0] : doubles[0] + 2 * ORDER - 1]
+        return self._cost_of(kept) < DOUBLING_COST + self._cost_of(kept[: ORDER - 1] + kept[ORDER:])
+
+    def _cost_of(self, stretch: str) -> float:
+        return sum([self._gram_cost(stretch[start : start + ORDER]) for start in range(len(stretch) - ORDER + 1)])
+
     def decode(self, span: str) -> str:
+        if self._keeps_its_double(span):
+            return span
         cost, reading = self.best_reading(span)
         return reading if cost <= MAX_COST_PER_CHARACTER * (len(span) + 1) else span
 

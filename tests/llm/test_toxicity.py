@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from foldwise.llm import jobs, toxicity
-from foldwise.llm.kernels.lattice import ORDER, WORD_START, CharacterModel, Restorer, lattice
+from foldwise.llm.kernels.lattice import MAX_COST_PER_CHARACTER, ORDER, WORD_START, CharacterModel, Restorer, lattice
 from foldwise.llm.kernels.noisy_or import distinct_terms
 from foldwise.llm.toxicity import count_character_grams, fit_toxicity, restore_texts, score_toxicity
 from tests.brute_force import read_records
@@ -70,6 +70,13 @@ def test_a_doubled_letter_is_undone_in_a_corpus_of_any_size(other, copies):
     assert restorer.restore("Kidding, worthless iddiot") == "kidding, worthless idiot"
 
 
+def test_a_doubled_letter_is_read_as_by_the_full_search(restorer):
+    words = set(re.findall("[a-z]+", " ".join(TEXTS[:12]).lower()))
+    for span in words | {word[: place + 1] + word[place:] for word in words for place in range(len(word))}:
+        cost, reading = restorer.best_reading(span)
+        assert restorer.decode(span) == (reading if cost <= MAX_COST_PER_CHARACTER * (len(span) + 1) else span)
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l 0 5 e r", "fr111end", "t-h*3", "ooofff"])
 def test_viterbi_finds_the_cheapest_of_all_paths(restorer, span):
     def cost_of(path) -> float:
