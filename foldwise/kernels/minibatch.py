@@ -56,6 +56,11 @@ class Lanes:
     def states(self) -> np.ndarray:
         return np.column_stack([self.weights, self.first, self.second, self.steps])
 
+    @states.setter
+    def states(self, states: np.ndarray) -> None:
+        self.weights[:], self.first[:], self.second[:] = np.split(states[:, :-1], 3, axis=1)
+        self.steps[:] = states[:, -1]
+
     def run_epoch(self, inputs: np.ndarray, targets: np.ndarray, orders: Sequence[np.ndarray]) -> None:
         """Visit rows in the given orders: either one for all lanes, or one per lane with the longest first."""
         lanes, precision = len(self.weights), self.weights.dtype
@@ -68,7 +73,8 @@ class Lanes:
         shares = (real / np.maximum(real.sum(axis=2, keepdims=True), 1)).astype(precision)
         coming, momentum_steps = np.arange(1, steps[0] + 1)[:, None], self.steps * self.first.any(axis=1)
         factors = self.update.factors(self.rates, self.steps + coming, momentum_steps + coming)
-        per_step = (inputs[rows], targets[rows], shares, *(factor.astype(precision)[..., None] for factor in factors))
+        gains = (factor.astype(precision)[..., None] for factor in factors)
+        per_step = (inputs.take(rows, axis=0), targets.take(rows, axis=0), shares, *gains)
 
         start = 0
         for end in np.unique(steps):

@@ -1,6 +1,7 @@
 """Fitting classifiers for every dataset, on features standardised by that dataset's training rows.
 
-Each job writes its ``models`` with their scalers, in the layout of ``cls_models``.
+Each job writes its ``models`` with their scalers, in the layout of ``cls_models``. Those that were solved for also
+say whether they ``converged``.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,15 +10,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.decisions import family_class, output_score
+from foldwise.functions.decisions import family_class
 from foldwise.functions.losses import hinge_loss, logit_log_loss
 from foldwise.functions.vectors import numbered, unpack
 from foldwise.kernels.distances import Euclidean
-from foldwise.operators.classifiers import solve_linear_classifiers, train_classifiers
+from foldwise.operators.classifiers import score_samples, solve_linear_classifiers, train_classifiers
 from foldwise.operators.knn import classification_errors, label_index
 from foldwise.operators.lookup import lookup_join
 from foldwise.operators.metrics import count_correct, split_accuracies
-from foldwise.operators.models import apply_models
 from foldwise.operators.scaling import fit_group_scalers, scale_by_group
 from foldwise.presets import (
     CLASSIFIER_EPOCHS,
@@ -25,14 +25,15 @@ from foldwise.presets import (
     MARGIN_CLASSIFIER,
     NEIGHBOURS,
     NETWORK_CLASSIFIER,
+    TRAINED_CLASSIFIERS,
     Config,
 )
 from foldwise.runtime.tasks import in_parallel
 from foldwise.runtime.workspace import Measured, checkpoint, measure, output_folder
-from foldwise.sinks.artifacts import write_report
+from foldwise.sinks.artifacts import read_classifiers, write_classifiers, write_report
 from foldwise.sources.lines import accepted, count_rejected, parse_label_first
 from foldwise.sources.samples import class_samples
-from foldwise.sources.tables import ATTRIBUTES, SCHEMAS, read_table
+from foldwise.sources.tables import ATTRIBUTES, read_table
 
 WEIGHTS = numbered("w", len(ATTRIBUTES))
 
@@ -72,7 +73,7 @@ def mlp_classifier(
     training = samples.where("split = 'train'")
     scalers = fit_group_scalers(training, "dataset_id")
     fitted = train_classifiers(scale_by_group(training, scalers, "dataset_id", len(ATTRIBUTES)), [config], epochs)
-    return _scored(samples.drop("label"), _save(fitted, scalers, folder)).select(
+    return score_samples(samples.drop("label"), _save(fitted, scalers, folder)).select(
         F.expr("id AS row_id"),
         "dataset_id",
         "split",
@@ -85,7 +86,7 @@ def compare_classifiers(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    configs: Sequence[Config] = (NETWORK_CLASSIFIER, LOGISTIC_CLASSIFIER, MARGIN_CLASSIFIER),
+    configs: Sequence[Config] = TRAINED_CLASSIFIERS,
     epochs: int = CLASSIFIER_EPOCHS,
     k: int = NEIGHBOURS,
 ) -> DataFrame:
@@ -101,7 +102,8 @@ def compare_classifiers(
     training = scaled.where("split = 'train'")
 
     def trained() -> DataFrame:
-        return count_correct(_scored(samples, _save(train_classifiers(training, configs, epochs), scalers, folder)))
+        models = _save(train_classifiers(training, configs, epochs), scalers, folder)
+        return count_correct(score_samples(samples, models))
 
     def nearest() -> DataFrame:
         errors = classification_errors(label_index(training, k, Euclidean), scaled, [k], ["split"])
@@ -138,12 +140,5 @@ def _fit_linear(
 
 
 def _save(fitted: DataFrame, scalers: Measured, folder: str) -> DataFrame:
-    fitted.join(scalers.frame, "dataset_id").selectExpr(
-        "xxhash64(dataset_id, model) AS model_id", "dataset_id", "model", "feature_mean", "feature_scale", "layers"
-    ).write.parquet(f"{folder}/models")
-    return fitted.sparkSession.read.schema(SCHEMAS["cls_models"]).parquet(f"{folder}/models")
-
-
-def _scored(samples: DataFrame, models: DataFrame) -> DataFrame:
-    outputs = apply_models(samples, models, ["model"], by="dataset_id")
-    return outputs.withColumn("score", output_score("outputs[0]", "model"))
+    write_classifiers(fitted.join(scalers.frame.drop("n_train"), "dataset_id"), f"{folder}/models")
+    return read_classifiers(fitted.sparkSession, f"{folder}/models")

@@ -106,4 +106,5 @@ REFIT_SCHEDULE = Schedule(epochs=1000, patience=30, monitor="loss")
 NETWORK_CLASSIFIER = Config("NN", hidden=(8,), batch=16)
 LOGISTIC_CLASSIFIER = Config("Linear", batch=16)
 MARGIN_CLASSIFIER = Config("SVM", batch=16)
+TRAINED_CLASSIFIERS = (NETWORK_CLASSIFIER, LOGISTIC_CLASSIFIER, MARGIN_CLASSIFIER)
 CLASSIFIER_EPOCHS = 300

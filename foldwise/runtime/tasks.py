@@ -111,7 +111,7 @@ def sum_records(records: RDD, summarize: Callable[[Iterable], dict[int, T]], par
     fan_in = MERGE_FAN_IN
 
     def summarize_partition(number: int, members: Iterable) -> list[tuple]:
-        _settle_worker()
+        settle_worker()
         return [((key, number % parts), value) for key, value in summarize(members).items()]
 
     def to_branch(partial: tuple) -> tuple:
@@ -127,7 +127,7 @@ def sum_records(records: RDD, summarize: Callable[[Iterable], dict[int, T]], par
 
 
 @cache
-def _settle_worker() -> None:
+def settle_worker() -> None:
     """A worker collects its garbage after every task. Exempting the loaded modules shortens a brief task by a third."""
     gc.freeze()
 

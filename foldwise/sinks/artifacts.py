@@ -4,12 +4,12 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.models import Model
 from foldwise.operators.scaling import Scaler
 from foldwise.presets import Config
-from foldwise.runtime.files import write_bytes
+from foldwise.runtime.files import read_bytes, write_bytes
 from foldwise.runtime.session import small_frame
 from foldwise.sources.tables import SCHEMAS
 
@@ -25,6 +25,10 @@ def write_report(spark: SparkSession, folder: str, **facts) -> None:
     write_bytes(spark, f"{folder}/report.json", f"{text}\n".encode())
 
 
+def read_report(spark: SparkSession, folder: str) -> dict:
+    return json.loads(read_bytes(spark, f"{folder}/report.json"))
+
+
 def write_scaler(spark: SparkSession, scaler: Scaler, names: Sequence[str], path: str) -> None:
     """One row per feature: its name, ``mean``, ``scale`` and ``position``, and ``n``, the rows they were taken from."""
     rows = [
@@ -46,3 +50,12 @@ def write_regressors(spark: SparkSession, models: Mapping[Config, Model], path:
         for config, model in models.items()
     ]
     small_frame(spark, rows, SCHEMAS["reg_models"]).write.parquet(path)
+
+
+def write_classifiers(models: DataFrame, path: str) -> None:
+    """Store at most one classifier per dataset and family, with its scaler, in the layout of ``cls_models``."""
+    models.selectExpr("xxhash64(dataset_id, model) AS model_id", "*").write.parquet(path)
+
+
+def read_classifiers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["cls_models"]).parquet(path)

@@ -89,14 +89,15 @@ class TestShardedDataset:
         losses = []
         for shard_rows in (3000, 30):
             fitted = solve_linear_classifiers(self.samples(spark, self.noisy), family, shard_rows)
-            [model] = fitted.toArrow().to_pylist()
+            [model] = fitted.where("converged").toArrow().to_pylist()
             outputs = brute_force.forward(model | UNSCALED, self.features)[:, 0]
             losses.append(loss_of(outputs, self.noisy, family == "SVM"))
         assert losses[0] <= best_linear_classifier(self.features, self.noisy, family == "SVM")[1] + 0.002
         assert losses[1] == pytest.approx(losses[0], abs=1e-6)
 
     def test_a_solver_that_runs_out_of_passes_says_so(self, spark, caplog):
-        assert solve_linear_classifiers(self.samples(spark, self.noisy), "Linear", 30, max_passes=1).count() == 1
+        [model] = solve_linear_classifiers(self.samples(spark, self.noisy), "Linear", 30, max_passes=1).collect()
+        assert not model.converged
         assert "1 datasets have not converged" in caplog.text
 
     def test_averaged_networks_learn_what_no_line_separates(self, spark):
