@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from foldwise.plans import (
+    classifier_selection,
     classifiers,
     evaluation,
     exports,
@@ -86,6 +87,7 @@ _ALL_JOBS = (
     classifiers.linear_svm,
     classifiers.mlp_classifier,
     classifiers.compare_classifiers,
+    classifier_selection.select_classifiers,
     studies.compare_regressors,
     studies.mlp_grid_search,
     studies.linear_grid_search,
