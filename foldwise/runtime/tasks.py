@@ -17,8 +17,9 @@ from operator import add, itemgetter
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import RDD, Broadcast, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import RDD, Broadcast, TaskContext, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from foldwise.runtime.files import write_bytes
@@ -31,6 +32,10 @@ MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 8 * 2**20
 MAX_SHARED_BYTES = 256 * 2**20
 
+_POOL = "spark.scheduler.pool"
+_OWN_POOLS = "foldwise"
+_PARTIAL_SUM = "key bigint, part bigint, value binary"
+
 _shipped: set[str] = set()
 _shipping = threading.Lock()
 
@@ -90,39 +95,56 @@ def shared_weights(spark: SparkSession, models, size: int) -> Iterator[Broadcast
 
 
 def sum_partitions(frame: DataFrame, summarize: Callable[[Batches], dict[int, T]], parts: int, size: int = 0) -> dict:
-    """As ``sum_records``, over the Arrow batches of a DataFrame."""
+    """As ``sum_records``, over the Arrow batches of a DataFrame. Every task crosses into Python once."""
 
     def summarize_partition(batches: Batches) -> Batches:
-        yield pa.record_batch({"summary": [pickle.dumps(summarize(batches))]})
+        for key, value in summarize(batches).items():
+            part = TaskContext.get().partitionId()
+            yield pa.record_batch({"key": [key], "part": [part], "value": [pickle.dumps(value)]})
 
-    def loaded(rows: Iterable[Row]) -> dict:
-        return {key: value for row in rows for key, value in pickle.loads(row.summary).items()}
+    def merge(branch: pa.Table) -> pa.Table:
+        total = _sum_in_order((row["part"], pickle.loads(row["value"])) for row in branch.to_pylist())
+        return pa.table({"key": branch["key"][:1], "part": branch["branch"][:1], "value": [pickle.dumps(total)]})
 
-    return sum_records(map_batches(frame, summarize_partition, "summary binary").rdd, loaded, parts, size)
+    partials = map_batches(frame, summarize_partition, _PARTIAL_SUM)
+    for _ in _merge_levels(parts, size):
+        branches = partials.withColumn("branch", F.expr(f"part DIV {MERGE_FAN_IN}"))
+        partials = map_groups(branches, ["key", "branch"], merge, _PARTIAL_SUM)
+    return _sums_by_key(((key, part), pickle.loads(value)) for key, part, value in partials.collect())
 
 
 def sum_records(records: RDD, summarize: Callable[[Iterable], dict[int, T]], parts: int, size: int = 0) -> dict:
     """Summarize each partition as values by integer key, about ``size`` bytes in all, and add those up key by key.
 
-    There are ``parts`` partitions, or several runs of that many which share no key. Values are added in a tree, in
-    which nobody receives more than ``MERGE_FAN_IN`` of one key. The caller receives one value per key, unless all of
-    the tree's last level is small. Either way the order is that of the partitions, so sums repeat to the last bit.
+    The values of the ``parts`` partitions are added in a tree, in which nobody receives more than ``MERGE_FAN_IN`` of
+    one key. The caller receives one value per key, unless all of the tree's last level is small. Either way the order
+    is that of the partitions, so sums repeat to the last bit.
     """
     fan_in = MERGE_FAN_IN
 
     def summarize_partition(number: int, members: Iterable) -> list[tuple]:
         settle_worker()
-        return [((key, number % parts), value) for key, value in summarize(members).items()]
+        return [((key, number), value) for key, value in summarize(members).items()]
 
     def to_branch(partial: tuple) -> tuple:
         (key, part), _ = partial
         return (key, part // fan_in), partial
 
-    partials, remaining = records.mapPartitionsWithIndex(summarize_partition), parts
-    while remaining > fan_in or (remaining > 1 and remaining * size > MAX_COLLECTED_BYTES):
+    partials = records.mapPartitionsWithIndex(summarize_partition)
+    for remaining in _merge_levels(parts, size):
         partials = partials.map(to_branch).groupByKey(remaining).mapValues(_sum_in_order)
-        remaining = math.ceil(remaining / fan_in)
-    by_key = groupby(sorted(partials.collect(), key=itemgetter(0)), lambda partial: partial[0][0])
+    return _sums_by_key(partials.collect())
+
+
+def _merge_levels(parts: int, size: int) -> Iterator[int]:
+    """For each level of the tree that the executors merge, how many values a key has before it."""
+    while parts > MERGE_FAN_IN or (parts > 1 and parts * size > MAX_COLLECTED_BYTES):
+        yield parts
+        parts = math.ceil(parts / MERGE_FAN_IN)
+
+
+def _sums_by_key(partials: Iterable[tuple]) -> dict:
+    by_key = groupby(sorted(partials, key=itemgetter(0)), lambda partial: partial[0][0])
     return {key: _sum_in_order(group) for key, group in by_key}
 
 
@@ -142,8 +164,19 @@ def add_by_key(left: dict, right: dict) -> dict:
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle."""
+    """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle.
+
+    Each gets a scheduler pool of its own. Under fair scheduling they share the cores equally, and one with many short
+    jobs does not queue behind another's long stage. A pool that the caller has chosen is left as it is.
+    """
     shared_root(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_POOL) or _OWN_POOLS
+
+    def run(number: int) -> T:
+        context.setLocalProperty(_POOL, f"{outer}/{number}" if outer.startswith(_OWN_POOLS) else outer)
+        return actions[number]()
+
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(run), number) for number in range(len(actions))]
         return [action.result() for action in running]
