@@ -1,5 +1,6 @@
 """The default experiment: seed, split shares, model configurations, training schedules and search grids."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -83,6 +84,25 @@ class Schedule:
             raise ValueError("epochs and patience must be at least 1")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Which fields of a comma line, counted from the id as 1, are the features and the targets."""
+
+    features: Sequence[int]
+    targets: Sequence[int]
+
+    @classmethod
+    def parse(cls, text: str) -> "Layout":
+        """From the features, a colon and the targets, as in ``2-6,9:14,15``."""
+
+        def fields(side: str) -> list[int]:
+            spans = (part.split("-") for part in side.split(","))
+            return [field for ends in spans for field in range(int(ends[0]), int(ends[-1]) + 1)]
+
+        features, targets = text.split(":")
+        return cls(fields(features), fields(targets))
+
+
 def expand_grid(space: dict[str, dict[str, tuple]]) -> tuple[Config, ...]:
     """Every combination of each family's values, numbered from 1."""
     configs = [
@@ -92,6 +112,7 @@ def expand_grid(space: dict[str, dict[str, tuple]]) -> tuple[Config, ...]:
 
 
 SEARCH_GRID = expand_grid(SEARCH_SPACE)
+LAYOUTS = {"5x2": Layout(range(2, 7), (14, 15)), "12x1": Layout(range(2, 14), (17,))}
 
 # The three regressors of the basic comparison.
 NETWORK = Config("NN", hidden=(64, 32), lr=1e-3, l2=1e-4, config_no=1)

@@ -1,12 +1,14 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 2**20
+CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,26 +43,67 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. An existing file is an error."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+@dataclass(frozen=True)
+class OwnFile:
+    """A file that this run has created, and so may take back."""
 
+    spark: SparkSession
+    path: str
 
-def concatenate(spark: SparkSession, sources: Iterable[str], path: str) -> None:
-    """Stream files one after the other into ``path``, replacing what it held."""
-    system, location = _locate(spark, path)
+    def remove(self) -> None:
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, False)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> OwnFile:
+    """Create a small file, whole or not at all. An existing file is an error."""
+
+    def write(staging: str) -> None:
+        system, location = _locate(spark, staging)
+        with closing(system.create(location, False)) as stream:
+            stream.write(content)
+
+    if exists(spark, path):
+        raise FileExistsError(path)
+    publish(spark, path, write)
+    return OwnFile(spark, path)
+
+
+def write_joined(spark: SparkSession, path: str, write_parts: Callable[[str], Sequence[str]]) -> None:
+    """Make one file of the parts that ``write_parts`` puts into a new folder and names in order.
+
+    A file system that can join files does so itself, as HDFS does without moving a byte. Otherwise the parts are
+    streamed. The whole is then renamed to ``path``, so an earlier file stays intact until it is replaced.
+    """
+    hadoop, (system, destination) = spark._jvm.org.apache.hadoop, _locate(spark, path)
+    if system.isDirectory(destination):
+        raise IsADirectoryError(path)
     # The local file system would otherwise leave a checksum file beside it.
-    target = (system.getRawFileSystem() if system.getScheme() == "file" else system).create(location, True)
-    with closing(target):
-        for source in sources:
-            source_system, source_location = _locate(spark, source)
-            with closing(source_system.open(source_location)) as stream:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, target, COPY_BUFFER_BYTES)
+    system = system.getRawFileSystem() if system.getScheme() == "file" else system
+    with temporary_folder(spark, system.makeQualified(destination).getParent().toString()) as scratch:
+        folder = f"{scratch}/parts"
+        whole, *named = (hadoop.fs.Path(f"{folder}/{name}") for name in ("_whole", *write_parts(folder)))
+        parts = [part for part in named if system.getFileStatus(part).getLen()]
+        if system.hasPathCapability(whole, CONCAT_CAPABILITY):
+            system.create(whole).close()
+            system.concat(whole, _java_array(spark, hadoop.fs.Path, parts))
+        else:
+            with closing(system.create(whole)) as target:
+                for part in parts:
+                    with closing(system.open(part)) as source:
+                        hadoop.io.IOUtils.copyBytes(source, target, COPY_BUFFER_BYTES)
+        # Where a plain rename refuses to replace a file, that of a file context does it in one step.
+        if not system.rename(whole, destination):
+            context = hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
+            rename = getattr(hadoop.fs, "Options$Rename")
+            context.rename(whole, destination, _java_array(spark, rename, [rename.OVERWRITE]))
+
+
+def _java_array(spark: SparkSession, kind, items: Sequence):
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    for place, item in enumerate(items):
+        array[place] = item
+    return array
 
 
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:

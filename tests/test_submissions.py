@@ -1,6 +1,8 @@
 """From raw files of any width to exports, and the single submission file."""
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ import pytest
 
 from foldwise.functions.decimals import six_decimals
 from foldwise.plans import ingestion_sql, scoring, submissions
-from foldwise.presets import Schedule
+from foldwise.presets import Layout, Schedule
+from foldwise.runtime import files as runtime_files
 from foldwise.sources import files
 from tests import brute_force
 from tests.awkward import USABLE_MODEL_IDS
@@ -41,7 +44,7 @@ def test_files_of_five_features_and_two_targets_run_through_to_exports(spark, tm
     tables, output = str(tmp_path / "tables"), tmp_path / "output"
     files.import_regression_files(spark, str(tmp_path / "train.csv"), str(tmp_path / "blind.csv"), tables)
 
-    layouts = {"small": submissions.Layout(range(2, 7), (7, 8)), "absent": submissions.Layout([2], [30])}
+    layouts = {"small": Layout(range(2, 7), (7, 8)), "absent": Layout([2], [30])}
     result = submissions.regression_job_any_width(spark, tables, output, layouts, schedule=Schedule(40, 40)).toPandas()
     assert set(result["layout"]) == {"small"}
     outputs = {model: np.stack(rows.sort_values("id")["outputs"]) for model, rows in result.groupby("model")}
@@ -73,3 +76,22 @@ def test_the_submission_is_one_file_in_the_order_of_delivery(spark, as_if_huge,
 def test_without_a_usable_model_there_is_no_submission(spark, empty_tables, tmp_path):
     assert submissions.write_submission_file(spark, empty_tables, tmp_path).isEmpty()
     assert not list(tmp_path.glob("*.csv"))
+
+
+@pytest.mark.parametrize("capability", [runtime_files.CONCAT_CAPABILITY, "none"], ids=["joined", "streamed"])
+def test_an_interrupted_export_leaves_the_earlier_file_whole(spark, tmp_path, monkeypatch, capability):
+    def write_parts(folder: str, second_is_readable: bool) -> list[str]:
+        parts = Path(urlparse(folder).path)
+        (parts / "unreadable").mkdir(parents=True)
+        for name, text in {"a": "new ", "empty": "", "b": "lines", "unreadable/c": "?"}.items():
+            (parts / name).write_text(text)
+        return ["a", "empty", "b" if second_is_readable else "unreadable"]
+
+    monkeypatch.setattr(runtime_files, "CONCAT_CAPABILITY", capability)
+    export = tmp_path / "export.csv"
+    export.write_text("old lines")
+    with pytest.raises(Exception, match="unreadable"):
+        runtime_files.write_joined(spark, str(export), lambda folder: write_parts(folder, False))
+    assert export.read_text() == "old lines"
+    runtime_files.write_joined(spark, str(export), lambda folder: write_parts(folder, True))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"export.csv": "new lines"}
