@@ -36,8 +36,8 @@ def test_training_rebuilds_shards_that_were_lost_between_passes(spark, monkeypat
     [undisturbed] = trainer.fit([Config("NN", (4,))], Schedule(5, 5))
 
     def lose_shards_then_run(self, units, *arguments, run=Trainer._run_pass):
-        run(self, units.unpersist(blocking=True), *arguments)
         assert units.isCheckpointed()
+        return run(self, units.unpersist(blocking=True), *arguments)
 
     monkeypatch.setattr(Trainer, "_run_pass", lose_shards_then_run)
     [disturbed] = trainer.fit([Config("NN", (4,))], Schedule(5, 5))

@@ -1,17 +1,23 @@
 """The distributed trainer and early stopping."""
 
+import threading
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from foldwise.kernels.arrow import to_vectors
 from foldwise.kernels.network import initial_weights
+from foldwise.operators import search, training
+from foldwise.operators.fits import Fit
 from foldwise.operators.search import run_trials, successive_halving
-from foldwise.operators.training import SHARD_ROWS, Fit, Trainer
+from foldwise.operators.training import SHARD_ROWS, Trainer
 from foldwise.presets import SEARCH_GRID, SEED, Config, Schedule
 from foldwise.runtime import tasks
 from foldwise.runtime.workspace import checkpoint
 from tests import brute_force
+from tests.events import logged_events
 
 FEATURES = np.random.default_rng(0).normal(size=(800, 3))
 TARGETS = np.column_stack([np.abs(FEATURES[:, 0]), FEATURES[:, 1] * FEATURES[:, 2]])
@@ -64,18 +70,65 @@ def test_sums_by_key_are_the_same_through_any_tree(spark, monkeypatch, size):
     assert totals == {0: list(range(0, 50, 2)), 1: list(range(1, 50, 2))}
 
 
-def test_a_low_rate_gets_about_as_far_as_sequential_training_would(samples):
-    config, trains = Config("Linear", lr=2e-5, batch=4, optimizer="SGD"), SPLIT == "train"
-    [fit] = Trainer(samples).fit([config], Schedule(40, 40))
+@pytest.mark.parametrize(("shards", "batch", "epochs"), [(8, 4, 40), (32, 1, 200)])
+def test_a_low_rate_gets_about_as_far_as_sequential_training_would(samples, shards, batch, epochs):
+    config, trains = Config("Linear", lr=2e-4 * batch / epochs, batch=batch, optimizer="SGD"), SPLIT == "train"
+    [fit] = Trainer(samples, 640 // shards).fit([config], Schedule(epochs, epochs))
     start = initial_weights((3, 2), SEED)
     parameters = [start[:6].reshape(3, 2).copy(), start[6:].copy()]
     stepper = brute_force.Optimizer("SGD", config.lr, parameters)
-    for _ in range(40 * trains.sum() // 4):
+    for _ in range(epochs * trains.sum() // batch):
         stepper.step(brute_force.gradients(parameters, FEATURES[trains], TARGETS[trains], 0))
     sequential = np.linalg.norm(np.concatenate(parameters, axis=None) - start)
     assert np.linalg.norm(fit.network.weights - start) == pytest.approx(sequential, rel=0.2)
 
 
+def test_the_epochs_of_a_grid_overlap_without_changing_a_fit(spark, samples, monkeypatch, tmp_path):
+    def trained_with_most_jobs_at_once(min_job_work: float) -> tuple[list, int]:
+        monkeypatch.setattr(training, "MIN_JOB_WORK", min_job_work)
+        with logged_events(spark, tmp_path) as events:
+            fits = Trainer(samples).fit(SEARCH_GRID[:147:10], Schedule(8, 3))
+        jobs = events.jobs
+        at_once = max(sum(start <= moment < end for _, start, end in jobs) for _, moment, _ in jobs)
+        return [(fit.best_epoch, fit.epochs_run, fit.network.weights.tolist()) for fit in fits], at_once
+
+    (in_step, one), (overlapping, several) = map(trained_with_most_jobs_at_once, (1e30, 1))
+    assert one == 1 < several
+    assert overlapping == in_step
+
+
+def test_epochs_advance_beside_a_long_search_for_neighbours(spark, samples, monkeypatch, tmp_path):
+    searching, measure_errors, start = threading.Event(), search.regression_errors, Trainer.start
+
+    def slow_search(*arguments):
+        searching.set()
+        spark.sparkContext.range(120, numSlices=120).foreach(lambda _: time.sleep(0.1))
+        return measure_errors(*arguments)
+
+    def late_start(*arguments):
+        searching.wait(60)
+        time.sleep(0.3)
+        return start(*arguments)
+
+    monkeypatch.setattr(search, "regression_errors", slow_search)
+    monkeypatch.setattr(Trainer, "start", late_start)
+    with logged_events(spark, tmp_path) as events:
+        run_trials(samples, [SMALL_NETWORK, Config("kNN", config_no=2)], Schedule(10, 10))
+    busy_pool, began, ended = max(events.jobs, key=lambda job: job[2] - job[1])
+    assert sum(pool != busy_pool and began < start and end < ended for pool, start, end in events.jobs) >= 8
+
+
+def test_a_pool_that_the_caller_chose_is_kept(spark):
+    def pool() -> str:
+        return spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+
+    def inside_own_pool() -> list[str]:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", "nightly")
+        return tasks.in_parallel(spark, pool, pool)
+
+    assert tasks.in_parallel(spark, pool, pool, inside_own_pool) == ["foldwise/0", "foldwise/1", ["nightly"] * 2]
+
+
 def test_a_diverged_configuration_does_not_end_the_search(samples):
     configs = [Config("Linear", lr=lr, optimizer="SGD", config_no=number) for number, lr in enumerate((1e9, 0.05))]
     wild, calm = (trial.record() for trial in run_trials(samples, configs, Schedule(8, 5)))
