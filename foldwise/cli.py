@@ -20,6 +20,7 @@ from foldwise.plans import (
     studies,
     submissions,
 )
+from foldwise.presets import Layout
 from foldwise.runtime.session import build_session
 from foldwise.sources import files
 from foldwise.streaming import metrics, predictions, refits, samples, searches
@@ -95,6 +96,7 @@ _ALL_JOBS = (
     studies.pruned_grid_search,
     studies.run_regression_study,
     studies.study_prepared_splits,
+    studies.study_raw_files,
     submissions.refit_and_score,
     submissions.refit_and_score_network,
     submissions.refit_and_score_linear,
@@ -155,7 +157,14 @@ def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a job's parameter if it is a path, a number, a text or a list of those."""
+    """Offer a job's parameter if it is a path, a number, a text, a list of those, or one or more layouts."""
+    if parameter.name == "layout":
+        command.add_argument("--layout", type=Layout.parse, help="read these fields of the raw lines, as in 2-6:14,15")
+        return
+    if parameter.name == "layouts":
+        hint = "named feature and target fields, as in small=2-6:14,15"
+        command.add_argument("--layouts", nargs="+", action=_NamedLayouts, default=parameter.default, help=hint)
+        return
     default = parameter.default
     is_list = isinstance(default, (tuple, range))
     kind = str if default is None else type(default[0] if is_list else default)
@@ -163,3 +172,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         flag = f"--{parameter.name.replace('_', '-')}"
         nargs = "+" if is_list else None
         command.add_argument(flag, type=kind, nargs=nargs, default=default, help="default: %(default)s")
+
+
+class _NamedLayouts(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            layouts = {name: Layout.parse(fields) for name, fields in (value.split("=") for value in values)}
+        except ValueError:
+            parser.error(f"{option_string} takes NAME=FEATURES:TARGETS, not {' '.join(values)}")
+        setattr(namespace, self.dest, layouts)

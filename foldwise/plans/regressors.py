@@ -1,7 +1,7 @@
 """Fitting single linear and neural regressors."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from foldwise.functions.losses import euclidean_error
 from foldwise.functions.validity import finite_or_null
 from foldwise.functions.vectors import unpack
+from foldwise.operators.fits import Fit
 from foldwise.operators.full_batch import compress, descend_linear, descend_models, least_squares
 from foldwise.operators.knn import regression_errors
 from foldwise.operators.models import Model, apply_models, load_models, predict
 from foldwise.operators.neighbours import NeighbourIndex
 from foldwise.operators.scaling import scale_by_group
 from foldwise.operators.splits import with_folds
-from foldwise.operators.training import Fit, Trainer
-from foldwise.plans.preparation import scaled_splits
+from foldwise.operators.training import Trainer
+from foldwise.plans.runs import Run
 from foldwise.plans.scoring import usable_regressors
 from foldwise.presets import COMPARISON_SCHEDULE, NEIGHBOURS, NETWORK, OPTIMIZERS, Config, Schedule
+from foldwise.runtime.files import publish
 from foldwise.runtime.session import small_frame
 from foldwise.runtime.workspace import checkpoint, measure, output_folder
 from foldwise.sinks.artifacts import write_regressors
@@ -66,7 +68,10 @@ def mlp_regressor(
     config: Config = NETWORK,
     schedule: Schedule = COMPARISON_SCHEDULE,
 ) -> DataFrame:
-    """Train a network on the training split and predict every labelled row. Writes the ``model`` with its scaler."""
+    """Train a network on the training split and predict every labelled row. Writes the ``model`` with its scaler.
+
+    Resumes as ``fit_early_stopping`` does.
+    """
     samples, fit = _train_and_save(spark, tables_dir, output_dir, config, schedule, both_losses=False)
     if fit is None:
         return small_frame(spark, [], f"id bigint, split string, {typed(OUTPUTS, 'double')}")
@@ -81,7 +86,11 @@ def fit_early_stopping(
     config: Config = NETWORK,
     schedule: Schedule = COMPARISON_SCHEDULE,
 ) -> DataFrame:
-    """Train a network until its validation loss stalls, and return the history. Writes the best epoch's ``model``."""
+    """Train a network until its validation loss stalls, and return the history. Writes the best epoch's ``model``.
+
+    Stopped and started again with the same ``output_dir``, it goes on from its last snapshot and ends with the history
+    of an unbroken run. It refuses to if the samples or settings have changed.
+    """
     _, fit = _train_and_save(spark, tables_dir, output_dir, config, schedule, both_losses=True)
     records = [
         {"epoch": epoch, "loss": loss, "val_loss": val_loss, "is_best": epoch == fit.best_epoch}
@@ -144,10 +153,11 @@ def cross_validate_regressors(spark: SparkSession, tables_dir: str, folds: int =
 def _train_and_save(
     spark: SparkSession, tables_dir: str, output_dir: str | None, config: Config, schedule: Schedule, both_losses: bool
 ) -> tuple[DataFrame, Fit | None]:
-    samples, scaler = scaled_splits(labelled_samples(spark, tables_dir))
-    if not scaler.rows:
-        return samples, None
-    [fit] = Trainer(samples).fit([config], schedule, both_losses)
-    model = Model(scaler.mean, scaler.scale, fit.network)
-    write_regressors(spark, {config: model}, f"{output_folder(spark, output_dir, 'regressor')}/model")
-    return samples, fit
+    folder = output_folder(spark, output_dir, "regressor")
+    run = Run.open(spark, tables_dir, folder, config=config, schedule=schedule, both_losses=both_losses)
+    if not run.scaler.rows:
+        return run.samples, None
+    [fit] = Trainer(run.samples, snapshots=run.snapshots("network")).fit([config], schedule, both_losses)
+    model = Model(run.scaler.mean, run.scaler.scale, fit.network)
+    publish(spark, f"{folder}/model", partial(write_regressors, spark, {config: model}))
+    return run.samples, fit

@@ -1,5 +1,6 @@
 """Plain NumPy versions of what the jobs compute, written for clarity and sharing no code with them."""
 
+import hashlib
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -26,6 +27,10 @@ def read_export_lines(folder) -> list[str]:
     return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*"))).splitlines()
 
 
+def shuffled_order(ids) -> np.ndarray:
+    return np.argsort([hashlib.md5(f"42:{key}".encode()).hexdigest() for key in ids])
+
+
 def standardise(values: np.ndarray, fitted_on: np.ndarray) -> np.ndarray:
     return (values - fitted_on.mean(axis=0)) / (fitted_on.std(axis=0) + 1e-8)
 
