@@ -1,6 +1,6 @@
 """Between Arrow columns and NumPy arrays, without a Python object per row."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,19 @@ def runs(rows: pa.RecordBatch | pa.Table, key: str) -> Iterator[tuple[object, pa
         yield keys[start].as_py(), rows.slice(start, end - start)
 
 
+def combined(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Concatenate consecutive batches until they reach the target size."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= target_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def pack_rows(batch: pa.RecordBatch) -> bytes:
     """Many rows as one binary value, which the JVM shuffles as a whole."""
     sink = pa.BufferOutputStream()

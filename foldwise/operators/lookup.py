@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.kernels.arrow import runs
+from foldwise.kernels.arrow import combined, runs
 from foldwise.runtime.session import on_every_core, small_frame, task_count
 from foldwise.runtime.tasks import Batches, map_batches
 from foldwise.runtime.workspace import Measured
@@ -45,16 +45,20 @@ def salted_join(rows: DataFrame | Measured, table: DataFrame, key: str, how: str
     return rows.join(table, [key, SALT], how).drop(SALT)
 
 
-def salt_hot_keys(rows: DataFrame | Measured, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    rows: DataFrame | Measured, table: DataFrame, key: str, loads: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, so that no ``(key, SALT)`` holds more than one task's share of rows.
 
     The rows of a large key are dealt into slices, which are numbered consecutively over all such keys; the other keys
     get -1. A key is large from an eighth of a task's share, so there are at most eight of them per task.
+    Rows that are too costly to count may bring an estimate, as ``loads`` of the key and a ``WEIGHT``.
     """
     spark = table.sparkSession
     tasks = task_count(spark)
     rows, known_total = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, None)
-    counts = rows.groupBy(key).agg(F.expr(f"sum({WEIGHT if WEIGHT in rows.columns else 1}) AS _rows"))
+    counted = rows if loads is None else loads
+    counts = counted.groupBy(key).agg(F.expr(f"sum({WEIGHT if WEIGHT in counted.columns else 1}) AS _rows"))
     total = known_total or counts.selectExpr("sum(_rows)").scalar()
     shares = counts.withColumn("_shares", F.col("_rows") * tasks / total)
     large, slices_so_far = [], 0
@@ -91,17 +95,22 @@ def map_with_context(
         contexts = dict(runs(shared.value.sort_by(key), key))
         handler_of = cache(lambda value: prepare(contexts.get(value)))
         # The rows come in no order, so sorting many at a time spares the handlers a stream of tiny batches.
-        for batch in _combine(batches, SORTED_BYTES) if len(contexts) > 1 else batches:
+        for batch in combined(batches, SORTED_BYTES) if len(contexts) > 1 else batches:
             for value, run in runs(batch.sort_by(key), key):
                 for start in range(0, run.num_rows, HANDLED_ROWS):
                     yield from handler_of(value)(run.slice(start, HANDLED_ROWS))
 
     placed = on_every_core(rows) if spread else rows
-    return map_batches(placed, lambda batches: _combine(handle(batches), OUTPUT_BYTES), schema)
+    return map_batches(placed, lambda batches: combined(handle(batches), OUTPUT_BYTES), schema)
 
 
 def map_beside_context(
-    rows: DataFrame | Measured, context: DataFrame, key: str, prepare: Prepare, schema: str | StructType
+    rows: DataFrame | Measured,
+    context: DataFrame,
+    key: str,
+    prepare: Prepare,
+    schema: str | StructType,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """As ``map_with_context``, always by a shuffle that sorts each key's context in front of its rows."""
     # Both sides share the columns that agree in name and type. The context's other ones get names of their own.
@@ -109,7 +118,7 @@ def map_beside_context(
     names = [name if row_types.get(name) == kind else f"_context_{name}" for name, kind in context.dtypes]
     row_columns, context_columns = list(row_types), context.columns
     tasks = task_count(context.sparkSession)
-    together = _stacked(*salt_hot_keys(rows, context.toDF(*names), key))
+    together = _stacked(*salt_hot_keys(rows, context.toDF(*names), key, loads))
     # Dealing the slices in turn evens out the tasks, and never gives one of them a key's context twice.
     placed = together.repartitionById(tasks, F.expr(f"pmod(if({SALT} < 0, hash({key}), {SALT}), {tasks})"))
 
@@ -127,7 +136,7 @@ def map_beside_context(
                     yield from handler(run[leading:].select(row_columns))
 
     ordered = placed.drop(SALT).sortWithinPartitions(key, "_is_row")
-    return map_batches(ordered, lambda batches: _combine(handle(batches), OUTPUT_BYTES), schema)
+    return map_batches(ordered, lambda batches: combined(handle(batches), OUTPUT_BYTES), schema)
 
 
 def _stacked(rows: DataFrame, context: DataFrame) -> DataFrame:
@@ -142,16 +151,3 @@ def _stacked(rows: DataFrame, context: DataFrame) -> DataFrame:
         return side.selectExpr(*columns, f"{side is rows} AS _is_row")
 
     return padded(context).union(padded(rows))
-
-
-def _combine(batches: Batches, target_bytes: int) -> Batches:
-    """Concatenate consecutive batches until they reach the target size."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= target_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)

@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 2**20
 CONCAT_CAPABILITY = "fs.capability.paths.concat"
+# Hadoop's schemes for stores that PyArrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a ``qualified`` location, since a Python task cannot use Hadoop's."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
