@@ -1,6 +1,6 @@
 """Nearest neighbours within one cell of bounded size, and merging the answers of several cells."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 from foldwise.kernels.arrow import to_matrix
 from foldwise.kernels.distances import Metric
+from foldwise.kernels.pivots import Pivots
 from foldwise.kernels.regions import Regions
 
 LEAF_ROWS = 128
@@ -19,6 +20,8 @@ TILE_PAIRS = 2**15
 # Distances that agree in this many bits tie, so that rounding cannot separate equally distant rows.
 DISTANCE_BITS = 42
 
+Partitioning = type[Regions] | type[Pivots]
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -66,6 +69,14 @@ class Matches:
         order = np.lexsort((self.ids, _coarsen(self.distances), np.repeat(np.arange(len(counts)), counts)))
         return Matches(counts, self.distances[order], self.ids[order], self.targets[order]).first(k)
 
+    @classmethod
+    def gather(cls, parts: Sequence[tuple[np.ndarray, "Matches"]], queries: int, k: int) -> "Matches":
+        """The k nearest of each of so many queries, from matches that each come with the places of their queries."""
+        columns = ((places[part.owners], part.distances, part.ids, part.targets) for places, part in parts)
+        owners, distances, ids, targets = map(np.concatenate, zip(*columns))
+        order = np.lexsort((ids, _coarsen(distances), owners))
+        return cls(np.bincount(owners, minlength=queries), distances[order], ids[order], targets[order]).first(k)
+
     def pack(self) -> pa.Array:
         """One binary value per query, which the JVM moves as a whole instead of number by number."""
         records = np.column_stack([self.distances.view(np.int64), self.ids, self.targets.view(np.int64)])
@@ -89,7 +100,7 @@ PACKED_MATCHES = "struct<n: int, records: binary>"
 class Cell:
     """Rows with ``id, features, targets``, prepared for finding the k nearest. Ties go to the lower id."""
 
-    def __init__(self, rows: pa.Table, k: int, metric: Metric):
+    def __init__(self, rows: pa.Table, k: int, metric: Metric, partitioning: Partitioning = Regions):
         rows = rows.sort_by("id")
         points = to_matrix(rows["features"])
         # A point with k equal ones before it is nobody's neighbour.
@@ -100,7 +111,7 @@ class Cell:
         self.ids = np.asarray(rows["id"], np.int64)[useful]
         self.targets = to_matrix(rows["targets"])[useful]
         self.columns = np.ascontiguousarray(points.T)
-        self.regions = Regions.fit(points, (len(points) // max(LEAF_ROWS, 2 * k) // 2).bit_length(), metric)
+        self.regions = partitioning.fit(points, (len(points) // max(LEAF_ROWS, 2 * k) // 2).bit_length(), metric)
         encoded = metric.encode_points(points - self.regions.origin)
         self.leaves = {leaf: (members, encoded[members]) for leaf, members in _grouped(self.regions.locate(points))}
 
@@ -234,7 +245,7 @@ def _places_in_runs(lengths: np.ndarray) -> np.ndarray:
 
 def _grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small non-negative labels, with the positions at which it stands."""
-    order = np.argsort(labels.astype(np.min_scalar_type(labels.max())), kind="stable")
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
     sizes = np.bincount(labels)
     present = np.flatnonzero(sizes)
     return zip(present.tolist(), np.split(order, np.cumsum(sizes[present])[:-1]))

@@ -5,14 +5,19 @@ after level. A query first searches its home cell, which bounds the distance of
 reaches out of the cell does it visit the other cells that the ball touches, and their answers are merged. This is the
 partition-and-bound scheme of Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012).
 
+Wide vectors are cut around pivots instead, whose bounds do not weaken with the number of dimensions. Where the data
+has so little structure that a query touches a large share of the cells anyway, the known rows are streamed past the
+queries on a grid of tasks. The result is the same, and the shuffle does not grow with the number of cells.
+
 Skew is absorbed on both sides: of a vector that many known rows share, only the k lowest ids can ever be neighbours,
 and the queries of a popular cell are dealt over several tasks.
 """
 
+import logging
 import math
 import pickle
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -23,16 +28,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from foldwise.kernels.arrow import pack_rows, runs, to_lists, to_matrix, to_vectors, unpack_rows, with_columns
+from foldwise.kernels.arrow import combined, pack_rows, runs, to_lists, to_matrix, to_vectors, unpack_rows, with_columns
 from foldwise.kernels.distances import Euclidean, Metric
-from foldwise.kernels.nearest import PACKED_MATCHES, Cell, EmptyCell, Matches
+from foldwise.kernels.nearest import PACKED_MATCHES, Cell, EmptyCell, Matches, Partitioning
+from foldwise.kernels.pivots import Pivots
 from foldwise.kernels.regions import Regions
+from foldwise.operators.grid import StoredBlocks, grid_columns, map_over_blocks
 from foldwise.operators.lookup import WEIGHT, Handler, Prepare, lookup_join, map_beside_context, map_with_context
 from foldwise.operators.ranking import top_rows
-from foldwise.runtime.session import task_count
+from foldwise.runtime.session import on_every_core, task_count
 from foldwise.runtime.tasks import Batches, map_batches, map_groups, schema_with
 from foldwise.runtime.workspace import Measured, checkpoint, measure
 
+log = logging.getLogger(__name__)
+
 CELL_BYTES = 32 * 2**20
 # One level cuts a cell into at most 2 ** 8 parts, aiming at this filling and sampling this many rows for each.
 MAX_CUT_DEPTH = 8
@@ -40,6 +49,11 @@ TARGET_FILL = 0.7
 SAMPLE_ROWS_PER_PART = 256
 # Queries that must visit several cells travel in blocks of at most this many.
 BLOCK_QUERIES = 2048
+# The visits are forecast from this many queries per task. That only places the work, and changes no result.
+FORECAST_QUERIES_PER_TASK = 256
+# Queries that touch more than this share of the cells sweep all rows instead, a task keeping so many matches at a time.
+SWEEP_SHARE = 0.25
+SWEEP_MATCHES = 2**20
 
 
 @dataclass(frozen=True)
@@ -90,12 +104,20 @@ class NeighbourIndex:
 
     ``known`` has finite ``features``, ``targets`` (which may be empty) and an integer ``id`` that breaks ties. With
     ``by``, every value of that integer column is a problem of its own, in which ids are unique and widths are equal.
+    The ``partitioning`` is into boxes, or by ``Pivots`` for wide vectors.
     """
 
-    def __init__(self, known: DataFrame | Measured, k: int, metric: Metric = Euclidean, by: str | None = None):
+    def __init__(
+        self,
+        known: DataFrame | Measured,
+        k: int,
+        metric: Metric = Euclidean,
+        by: str | None = None,
+        partitioning: Partitioning = Regions,
+    ):
         if k < 1:
             raise ValueError(f"k must be at least 1, got {k}")
-        self.k, self.metric, self.by = k, metric, by
+        self.k, self.metric, self.by, self.partitioning = k, metric, by, partitioning
         self.levels: list[Measured] = []
         columns = ["_cell", "id", "features", "targets"]
         if isinstance(known, Measured):
@@ -108,7 +130,8 @@ class NeighbourIndex:
             if not thinned and (self.levels or metric.mostly_copies):
                 self.cells, thinned = measure(self._without_surplus_copies(crowded)), True
             else:
-                self.levels.append(measure(self._cuts(crowded)))
+                cuts = measure(self._cuts(crowded))
+                self.levels.append(measure(self._with_true_radii(cuts)) if partitioning is Pivots else cuts)
                 self.cells = measure(_pass_through(self.cells.frame, self.levels[-1:], _descend))
 
     def search(self, queries: DataFrame, answer: Answer, exclude_self: bool = False, reach: float = 1.0) -> DataFrame:
@@ -118,7 +141,7 @@ class NeighbourIndex:
         neighbour, and the index must have been built for one more. A ``reach`` below 1 makes the search approximate:
         it skips the parts of space that lie beyond that fraction of the radius found near the query.
         """
-        search = _Search(answer, self.metric, exclude_self, reach)
+        search = _Search(answer, self.metric, self.partitioning, exclude_self, reach)
         if not 1 <= search.k <= self.k:
             raise ValueError(f"this index finds 1 to {self.k} neighbours, not {search.k}")
         if not 0 < reach <= 1:
@@ -136,12 +159,15 @@ class NeighbourIndex:
         settled = at_home.where("_radius IS NULL").select(*answered.names)
         unsettled = at_home.where("_radius IS NOT NULL").drop(answer.column)
 
-        # Away. The others descend again, this time in blocks and into every part that their ball touches. That includes
-        # their home, so nothing but a radius had to be kept of it.
-        blocks = self._at_root(map_batches(unsettled, partial(_packed, self.by), self._block_schema(queries)))
-        visits = _pass_through(blocks.select("_cell", "_block", WEIGHT), self.levels, partial(_fan_out, reach))
+        # Away. The others visit every cell that their ball touches. That includes their home, so nothing but a radius
+        # had to be kept of it.
         found = schema_with(queries.drop("features"), f"_matches {PACKED_MATCHES}")
-        lists = map_beside_context(visits, self.cells.frame, "_cell", search.away_visit, found)
+        loads, visits_per_query = self._forecast(unsettled, reach)
+        if self.by or visits_per_query <= max(grid_columns(queries.sparkSession), SWEEP_SHARE * self.cell_count):
+            visits = self._visits(unsettled, reach)
+            lists = map_beside_context(visits, self.cells.frame, "_cell", search.away_visit, found, loads)
+        else:
+            lists = map_over_blocks(unsettled, self._stored_rows, search.sweep, found, 1 + SWEEP_MATCHES // search.k)
 
         # Merging. Each list has at most k entries, and a task folds them as they stream past.
         keys = [self.by, "id"] if self.by else ["id"]
@@ -153,8 +179,30 @@ class NeighbourIndex:
         """How many targets the known rows have; 0 if there are none."""
         return next((width for [width] in self.cells.frame.selectExpr("size(targets)").take(1)), 0)
 
-    def _block_schema(self, queries: DataFrame) -> StructType:
-        return schema_with(queries.select([self.by] if self.by else []), f"_block binary, {WEIGHT} bigint")
+    @cached_property
+    def cell_count(self) -> int:
+        return self.cells.frame.select("_cell").distinct().count()
+
+    @cached_property
+    def _stored_rows(self) -> StoredBlocks:
+        rows = on_every_core(self.cells.frame.drop("_cell"))
+        return StoredBlocks.write(rows, partial(combined, target_bytes=CELL_BYTES))
+
+    def _visits(self, unsettled: DataFrame, reach: float) -> DataFrame:
+        """The queries in blocks, sent down the levels into every part that their ball touches."""
+        schema = schema_with(unsettled.select([self.by] if self.by else []), f"_block binary, {WEIGHT} bigint")
+        blocks = self._at_root(map_batches(unsettled, partial(_packed, self.by), schema))
+        return _pass_through(blocks.select("_cell", "_block", WEIGHT), self.levels, partial(_fan_out, reach))
+
+    def _forecast(self, unsettled: DataFrame, reach: float) -> tuple[DataFrame, float]:
+        """About how many visitors each cell will get, and how many cells a query will visit."""
+        count = unsettled.count()
+        stride = 1 + count // (FORECAST_QUERIES_PER_TASK * task_count(unsettled.sparkSession))
+        visits = self._visits(unsettled.where(f"pmod(xxhash64(id), {stride}) = 0"), reach)
+        loads = checkpoint(visits.groupBy("_cell").agg(F.expr(f"sum({WEIGHT}) * {stride} AS {WEIGHT}")))
+        total = loads.selectExpr(f"nvl(sum({WEIGHT}), 0)").first()[0]
+        log.info("%d queries reach beyond their own cell, for about %d visits", count, total)
+        return loads, total / max(count, 1)
 
     def _at_root(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_cell", F.expr(f"string({self.by})" if self.by else "''"))
@@ -179,11 +227,11 @@ class NeighbourIndex:
         return rows.where("_rows IS NULL").unionByName(thinned).drop("_rows", "_overfill")
 
     def _cuts(self, crowded: Measured) -> DataFrame:
-        """One row of ``Regions`` per crowded cell, fitted on a sample whose size does not grow with the cell."""
-        metric = self.metric
+        """The ``regions`` of each crowded cell, fitted on a sample whose size does not grow with the cell."""
+        metric, partitioning = self.metric, self.partitioning
 
         def fit(sample: pa.Table) -> pa.Table:
-            regions = Regions.fit(to_matrix(sample.sort_by("id")["features"]), sample["_depth"][0].as_py(), metric)
+            regions = partitioning.fit(to_matrix(sample.sort_by("id")["features"]), sample["_depth"][0].as_py(), metric)
             return pa.table({"_cell": sample["_cell"][:1], "regions": [pickle.dumps(regions)]})
 
         depth = f"least({MAX_CUT_DEPTH}, int(ceil(log2(_overfill / {TARGET_FILL}))))"
@@ -191,12 +239,33 @@ class NeighbourIndex:
         sample = sized.where(f"pmod(xxhash64(_cell, id), _rows) < shiftleft({SAMPLE_ROWS_PER_PART}, _depth)")
         return map_groups(sample, ["_cell"], fit, "_cell string, regions binary")
 
+    def _with_true_radii(self, cuts: Measured) -> DataFrame:
+        """Add the ``radii`` with which the pivots cover all rows of their cell, and not only its sample."""
+
+        def radii_of(pivots: Pivots, batch: pa.RecordBatch) -> Batches:
+            radii = pivots.radii_of(to_matrix(batch["features"]))
+            yield pa.record_batch({"_cell": batch["_cell"][:1], "radii": to_vectors(radii[None])})
+
+        def prepare(cut: pa.Table | None) -> Handler:
+            return (lambda batch: []) if cut is None else partial(radii_of, _regions_of(cut))
+
+        rows = self.cells.frame.select("_cell", "features")
+        seen = map_with_context(rows, cuts, "_cell", prepare, "_cell string, radii array<double>")
+        by_pivot = seen.selectExpr("_cell", "posexplode(radii) AS (number, radius)").groupBy("_cell", "number")
+        radii = F.expr("sort_array(collect_list(struct(number, radius))).radius AS radii")
+        return cuts.frame.join(by_pivot.agg(F.expr("max(radius) AS radius")).groupBy("_cell").agg(radii), "_cell")
+
+
+def _regions_of(cut: pa.Table) -> Regions | Pivots:
+    regions = pickle.loads(cut["regions"][0].as_py())
+    return replace(regions, radii=np.asarray(cut["radii"][0].values)) if "radii" in cut.schema.names else regions
+
 
 def _pass_through(rows: DataFrame, levels: list[Measured], move: Callable[..., Batches]) -> DataFrame:
     """Send rows down the levels. ``move(regions, batch)`` places those whose cell was cut; the others stay put."""
 
     def prepare(cut: pa.Table | None) -> Handler:
-        return (lambda batch: [batch]) if cut is None else partial(move, pickle.loads(cut["regions"][0].as_py()))
+        return (lambda batch: [batch]) if cut is None else partial(move, _regions_of(cut))
 
     for level in levels:
         rows = map_with_context(rows, level, "_cell", prepare, schema_with(rows))
@@ -208,7 +277,7 @@ def _into(batch: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
     return with_columns(batch, _cell=cells)
 
 
-def _descend(regions: Regions, batch: pa.RecordBatch) -> Batches:
+def _descend(regions: Regions | Pivots, batch: pa.RecordBatch) -> Batches:
     points = to_matrix(batch["features"])
     parts = regions.locate(points)
     if "_margin" in batch.schema.names:
@@ -226,7 +295,7 @@ def _packed(by: str | None, batches: Batches) -> Batches:
                 yield pa.record_batch({**problem, "_block": [pack_rows(block)], WEIGHT: [block.num_rows]})
 
 
-def _fan_out(reach: float, regions: Regions, blocks: pa.RecordBatch) -> Batches:
+def _fan_out(reach: float, regions: Regions | Pivots, blocks: pa.RecordBatch) -> Batches:
     arrived = unpack_rows(blocks["_block"])
     for start in range(0, arrived.num_rows, BLOCK_QUERIES):
         queries = arrived.slice(start, BLOCK_QUERIES)
@@ -243,6 +312,7 @@ class _Search:
 
     answer: Answer
     metric: Metric
+    partitioning: Partitioning
     exclude_self: bool
     reach: float
 
@@ -271,13 +341,19 @@ class _Search:
 
     def away_visit(self, known: pa.Table | None) -> Handler:
         """Report all of the cell's rows that lie within each visitor's radius, up to k, if there are any."""
-
-        def report(queries: pa.RecordBatch, matches: Matches) -> Batches:
-            yield with_columns(_carried(queries), _matches=matches.pack()).filter(matches.counts > 0)
-
-        visit = self._visitor(known, report, 1.0)
+        visit = self._visitor(known, _as_lists, 1.0)
         return lambda blocks: visit(unpack_rows(blocks["_block"]))
 
+    def sweep(self, queries: pa.RecordBatch, blocks: Batches) -> Batches:
+        """As an away visit to all the blocks, with one list per query. Its radius shrinks from block to block."""
+        points, radius, best = to_matrix(queries["features"]), np.asarray(queries["_radius"]), []
+        for block in blocks:
+            found = Cell(pa.table(block), self.k, self.metric, self.partitioning).search(points, radius)
+            matches = Matches.gather([*best, *found], len(points), self.k)
+            best, radius = [(np.arange(len(points)), matches)], np.minimum(radius, matches.radius(self.k))
+        for _, matches in best:
+            yield from _as_lists(queries, matches)
+
     def merge(self, keys: list[str], batches: Batches) -> Batches:
         """Answer each query from its consecutive lists. The last query of a batch may continue in the next."""
         unfinished = None
@@ -293,7 +369,7 @@ class _Search:
             yield from self._answered(_carried(unfinished), Matches.unpack(unfinished["_matches"]))
 
     def _visitor(self, known: pa.Table | None, respond: Callable[..., Batches], reach: float) -> Handler:
-        cell = EmptyCell() if known is None else Cell(known, self.k, self.metric)
+        cell = EmptyCell() if known is None else Cell(known, self.k, self.metric, self.partitioning)
 
         def visit(batch: pa.RecordBatch) -> Batches:
             radius = np.asarray(batch["_radius"]) if "_radius" in batch.schema.names else None
@@ -312,6 +388,10 @@ class _Search:
             yield with_columns(queries, **{self.answer.column: self.answer.summarize(matches, self.metric)})
 
 
+def _as_lists(queries: pa.RecordBatch, matches: Matches) -> Batches:
+    yield with_columns(_carried(queries), _matches=matches.pack()).filter(matches.counts > 0)
+
+
 def _carried(queries: pa.RecordBatch) -> pa.RecordBatch:
     """The caller's own columns, which travel with a query and come back beside its answer."""
     working = ("features", "_cell", "_radius", "_matches")

@@ -21,6 +21,8 @@ from foldwise.kernels.network import (
     squared_error_slope,
     with_ones,
 )
+from foldwise.kernels.pivots import Pivots
+from foldwise.kernels.regions import Regions
 from foldwise.presets import OPTIMIZERS, Config
 from tests import brute_force
 
@@ -32,28 +34,29 @@ def search(cell: Cell, queries: np.ndarray) -> list[list[int]]:
     return [found[place].tolist() for place in range(len(queries))]
 
 
-def cell_of(ids: np.ndarray, points: np.ndarray, k: int, metric) -> Cell:
-    return Cell(pa.table({"id": ids, "features": to_vectors(points), "targets": to_vectors(points[:, :0])}), k, metric)
+def cell_of(ids: np.ndarray, points: np.ndarray, k: int, metric, partitioning=Regions) -> Cell:
+    rows = pa.table({"id": ids, "features": to_vectors(points), "targets": to_vectors(points[:, :0])})
+    return Cell(rows, k, metric, partitioning)
 
 
-@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@settings(max_examples=90, deadline=None, derandomize=True, database=None)
 @given(
     rows=st.sampled_from([1, 4, 90, 5000]),
     width=st.integers(1, 7),
     levels=st.sampled_from([1, 2, 5, 1000]),
     offset=st.sampled_from([0, 10**6]),
     k=st.sampled_from([1, 5, 60]),
-    metric=st.sampled_from([Euclidean, Mismatches]),
+    space=st.sampled_from([(Euclidean, Regions), (Euclidean, Pivots), (Mismatches, Regions)]),
 )
-def test_a_cell_finds_exactly_the_nearest_rows(rows, width, levels, offset, k, metric):
-    random = np.random.default_rng(rows + width)
+def test_a_cell_finds_exactly_the_nearest_rows(rows, width, levels, offset, k, space):
+    random, metric = np.random.default_rng(rows + width), space[0]
     points = random.integers(levels, size=(rows, width)) + float(offset)
     queries = random.integers(-2, levels + 2, size=(150, width)) + float(offset)
     queries[::40] += 10**5
     ids = random.permutation(rows) - 2
     distances = [np.square(points - q).sum(1) if metric is Euclidean else (points != q).sum(1) for q in queries]
     expected = [ids[np.lexsort((ids, row))[:k]].tolist() for row in distances]
-    assert search(cell_of(ids, points, k, metric), queries) == expected
+    assert search(cell_of(ids, points, k, *space), queries) == expected
 
 
 def test_queries_to_which_all_rows_tie_are_answered_a_few_at_a_time():

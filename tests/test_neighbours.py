@@ -1,5 +1,6 @@
 """The partitioned neighbour search, on indexes of many cells and several levels."""
 
+import logging
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,14 +10,18 @@ import pytest
 
 from foldwise.kernels.arrow import to_vectors
 from foldwise.kernels.distances import Euclidean, Mismatches
+from foldwise.kernels.pivots import Pivots
+from foldwise.kernels.regions import Regions
 from foldwise.operators import neighbours
 from foldwise.operators.distance_profile import distance_profile
 from foldwise.operators.knn import classify, label_index, per_k
 from foldwise.operators.neighbours import NeighbourIndex, NeighbourList, TargetMeans
 from foldwise.plans import knn_regression, knn_regression_sql
+from foldwise.runtime.files import open_in_task
 from foldwise.runtime.workspace import shared_root
 from tests import brute_force
 from tests.comparison import run_sql
+from tests.events import logged_events
 
 
 def frame_of(spark, points: np.ndarray, **columns):
@@ -31,15 +36,17 @@ def skewed_points(count: int, levels: int) -> np.ndarray:
     return points
 
 
-@pytest.mark.parametrize(("metric", "levels"), [(Euclidean, 12), (Mismatches, 5)])
-def test_a_deep_index_is_exact_for_skewed_groups(spark, as_if_huge, monkeypatch, metric, levels):
+@pytest.mark.parametrize(
+    ("metric", "levels", "partitioning"), [(Euclidean, 12, Regions), (Euclidean, 12, Pivots), (Mismatches, 5, Regions)]
+)
+def test_a_deep_index_is_exact_for_skewed_groups(spark, as_if_huge, monkeypatch, metric, levels, partitioning):
     monkeypatch.setattr(neighbours, "MAX_CUT_DEPTH", 2)
     monkeypatch.setattr(neighbours, "CELL_BYTES", 70 * 80)
     points = skewed_points(900, levels)
     groups = np.where(np.arange(900) % 7 < 6, -1, np.arange(900) % 40)
     groups[5] = 1000
     rows = frame_of(spark, points, problem=groups)
-    index = NeighbourIndex(rows, 4, metric, by="problem")
+    index = NeighbourIndex(rows, 4, metric, "problem", partitioning)
     assert len(index.levels) > 1
     assert index.cells.frame.groupBy("_cell").count().agg({"count": "max"}).first()[0] <= 70
 
@@ -109,6 +116,57 @@ def test_a_distance_profile_over_many_blocks_counts_every_copy(spark, as_if_huge
     assert np.array(profile)[:, 1:] == pytest.approx(expected, rel=1e-9, abs=0)
 
 
+def test_doubling_both_sides_of_a_distance_profile_only_doubles_the_shuffle(spark, as_if_huge, tmp_path):
+    def shuffled_bytes(count: int) -> int:
+        points, queries = np.random.default_rng(count).normal(size=(2, count, 12))
+        with logged_events(spark, tmp_path) as events:
+            profile = sorted(distance_profile(frame_of(spark, points), frame_of(spark, queries), 30).collect())
+        means = [np.linalg.norm(points - query, axis=1).mean() for query in queries]
+        assert [row.mean_distance for row in profile] == pytest.approx(means, rel=1e-9)
+        return events.shuffled_bytes
+
+    assert shuffled_bytes(2000) < 2.1 * shuffled_bytes(1000)
+
+
+def test_tasks_open_an_object_store_by_the_name_that_hadoop_gives_it():
+    system, path = open_in_task("s3a://bucket/shared/blocks?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/shared/blocks")
+
+
+class TestWideVectors:
+    @pytest.fixture
+    def self_join(self, spark, monkeypatch, caplog, tmp_path):
+        """Checks a self-join against brute force. Gives its cells, away visits per query and shuffled bytes."""
+        monkeypatch.setattr(neighbours, "CELL_BYTES", 100_000)
+        monkeypatch.setattr(neighbours, "FORECAST_QUERIES_PER_TASK", 10_000)
+        caplog.set_level(logging.INFO, neighbours.__name__)
+
+        def run(points: np.ndarray, partitioning) -> tuple[int, float, int]:
+            rows = frame_of(spark, points)
+            index = NeighbourIndex(rows, 6, partitioning=partitioning)
+            with logged_events(spark, tmp_path) as events:
+                answered = sorted(index.search(rows.drop("targets"), NeighbourList(5), exclude_self=True).collect())
+            nearest = [np.argsort(np.square(points - point).sum(axis=1), kind="stable")[:6] for point in points]
+            expected = [others[others != key][:5].tolist() for key, others in enumerate(nearest)]
+            assert [[found.id for found in row.neighbours] for row in answered] == expected
+            return index.cell_count, caplog.records[-1].args[1] / len(points), events.shuffled_bytes
+
+        return run
+
+    def test_in_clusters_pivots_visit_few_cells_where_boxes_visit_many(self, self_join):
+        random = np.random.default_rng(0)
+        points = random.normal(size=(60, 64))[random.integers(60, size=3000)] + random.normal(0, 0.35, (3000, 64))
+        points[::50], points[7] = points[0], 1e6
+        (cells, around_pivots, _), (_, among_boxes, _) = self_join(points, Pivots), self_join(points, Regions)
+        assert cells >= 20
+        assert around_pivots < min(2, among_boxes / 10)
+
+    def test_without_structure_doubling_the_rows_only_doubles_the_shuffle(self, self_join):
+        small, large = (self_join(np.random.default_rng(rows).normal(size=(rows, 64)), Pivots) for rows in (1000, 2000))
+        assert large[1] > 0.9 * large[0] > 1.3 * small[0]
+        assert large[2] < 2.2 * small[2]
+
+
 class TestApproximateJobs:
     """With small cells, so that there are cells to skip."""
 
