@@ -14,8 +14,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The JSON definition of a ``tokenizers`` tokenizer as a broadcast, so that executors need not have the file."""
+def read_tokenizer(path: str) -> str:
+    """The text of a tokenizer file, if it is small enough for every task to hold."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return Path(path).read_text(encoding="utf-8")
+
+
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """The JSON definition of a ``tokenizers`` tokenizer as a broadcast, so that executors need not have the file."""
+    return spark.sparkContext.broadcast(read_tokenizer(path))
