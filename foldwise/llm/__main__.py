@@ -16,5 +16,8 @@ if __name__ == "__main__":
             jobs.token_files,
             jobs.sequence_packing,
             jobs.sharding,
+            jobs.byte_pair_round_trip,
+            jobs.conversation_trie,
+            jobs.hard_negatives,
         )
     )

@@ -19,7 +19,7 @@ AMPLE_BYTES_PER_CORE = 4 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels``, ``findings`` and ``benchmark``, with all the columns it has."""
+    """A table such as ``documents``, ``pages`` or ``conversations``, with all the columns it has."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

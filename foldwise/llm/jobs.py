@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.byte_pairs import Vocabulary
 from foldwise.llm.corpus import read_corpus_table
 from foldwise.llm.decontamination import contamination_report, with_single_lines
+from foldwise.llm.hard_negatives import mine_hard_negatives
 from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.packing import Packing, pack_documents
+from foldwise.llm.prefix_trie import build_prefix_trie
 from foldwise.llm.quality import judge_quality
 from foldwise.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
 from foldwise.llm.sharding import assign_shards
@@ -94,3 +97,33 @@ def sharding(spark: SparkSession, tables_dir: str, shards: int = SHARDS) -> Data
     assignment = assign_shards(read_corpus_table(spark, tables_dir, "documents"), shards=shards)
     columns = ("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard")
     return assignment.selectExpr(*columns)
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, ranks: str = "byte_bpe_50k.tiktoken"
+) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it again, and give its number of ids and a hash of both."""
+    vocabulary = Vocabulary.load(tokenizer_file(ranks, tokenizer_dir))
+    return vocabulary.encode(read_corpus_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        F.sha2(vocabulary.as_uint32("ids"), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a hash of the conversations that end there."""
+    figures = ("n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+    nodes = build_prefix_trie(turns, conversations).with_ending_digests()
+    return nodes.select("conv_id", "depth", "parent_conv_id", *figures)
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with who shares it and how many words sharing saves below it."""
+    return describe_prefixes(read_corpus_table(spark, tables_dir, "conversations"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Training triplets from all embeddings, for the anchors whose id is divisible by ``anchor_every``."""
+    return mine_hard_negatives(read_corpus_table(spark, tables_dir, "embeddings"), f"vec_id % {anchor_every:d} = 0")
