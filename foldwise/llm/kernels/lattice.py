@@ -2,22 +2,18 @@
 
 Every character of a suspicious span may stand for several things: itself, a letter it resembles, or nothing. The
 Viterbi algorithm finds the reading with the least cost of the channel plus that of a character language model. Costs
-are negative natural logarithms of probabilities.
+are negative natural logarithms of probabilities. The search is exact, and advances all spans of a batch together.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cached_property, lru_cache
-from itertools import groupby, repeat
+from collections.abc import Sequence
+from itertools import batched, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import regex
 
-from foldwise.llm.kernels.text import MAX_WORD_CHARS, character_class, fold, ranges, runs_of, to_points
-
-ORDER = 5
-WORD_START = " " * (ORDER - 1)
+from foldwise.llm.kernels.characters import ORDER, CharacterModel, gram_keys
+from foldwise.llm.kernels.text import SPACE, character_class, fold, from_points, ranges, runs_of, to_points
 
 # The letters that a digit or symbol is written for.
 LOOK_ALIKES = {
@@ -35,159 +31,147 @@ DOUBLING_COST = 5.0
 PADDING_COST = 0.1
 # A span whose best reading costs more per character is no disguised word, but a hash or a name, and stays as it is.
 MAX_COST_PER_CHARACTER = 4.0
-# Readings that have fallen this far behind cannot catch up in practice.
-BEAM = 25.0
-_UNSEEN_PROBABILITY = 1e-4
-_WORD_ENDS = frozenset([*LOOK_ALIKES, *SPACERS, " "])
+# No word has a letter more often in a row, so the rest of a run is padding.
+LONGEST_RUN = 3
+# A span of any length is read as words of at most this many characters.
+LONGEST_WORD = 1024
+# Bounds on the spans and the transitions that are held at a time.
+SPAN_BITS = 16
+MAX_TRANSITIONS = 2**21
+
+WORD_ENDS = frozenset([*LOOK_ALIKES, *SPACERS, " "])
+_CLOSING = "\n"
 _LETTER = r"[\p{L}\p{M}]"
 _SYMBOL = f"[{regex.escape(''.join(LOOK_ALIKES) + SPACERS)}]"
 
 
-class CharacterModel:
-    """Character n-grams within words, interpolated by the method of Witten and Bell (1991). A space ends a word."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        self.counts, self.totals, self.followers = Counter(), Counter(), Counter()
-        for gram, count in counts.items():
-            for start in range(len(gram)):
-                self.counts[gram[start:]] += count
-        for gram, count in self.counts.items():
-            self.totals[gram[:-1]] += count
-            self.followers[gram[:-1]] += 1
-
-    @classmethod
-    def from_excerpt(cls, rows: Iterable[Mapping]) -> "CharacterModel":
-        """A part of a larger model: per ``gram`` its ``uses``, and its ``total`` and ``followers`` as a context."""
-        model = cls({})
-        for row in rows:
-            gram = row["gram"]
-            model.counts[gram], model.totals[gram], model.followers[gram] = row["uses"], row["total"], row["followers"]
-        return model
-
-    def cost(self, gram: str) -> float:
-        """Of the last character, after the ones before it."""
-        probability = _UNSEEN_PROBABILITY
-        for start in reversed(range(ORDER)):
-            if kinds := self.followers[gram[start:-1]]:
-                probability = (self.counts[gram[start:]] + kinds * probability) / (self.totals[gram[start:-1]] + kinds)
-        return -math.log(probability)
-
-
-class Restorer:
-    """Restores texts under the given character model, or under that of the given n-gram counts.
-
-    The model is built at the first use. As a broadcast, a restorer thus travels light and is built once per worker.
+def restore(texts: Sequence[str], model: CharacterModel) -> list[str]:
+    """The case-folded texts, with each suspicious span replaced by its best reading."""
+    folded, gap = [fold(text) for text in texts], f" {_CLOSING} "
+    joined, bounds = gap.join([*folded, ""]), np.cumsum([0, *(len(text) + len(gap) for text in folded)])
+    starts, ends = _as_words(*suspicious_spans(joined))
+    parts = [joined[start:end] for start, end in pairwise([0, *np.column_stack([starts, ends]).ravel().tolist(), None])]
+    spans = list(dict.fromkeys(parts[1::2]))
+    found = chain.from_iterable(best_readings(some, model) for some in batched(spans, 2**SPAN_BITS))
+    readings = {
+        span: reading if cost <= MAX_COST_PER_CHARACTER * (len(span) + 1) else span
+        for span, (cost, reading) in zip(spans, found)
+    }
+    parts[1::2] = map(readings.get, parts[1::2])
+    growth = np.cumsum(np.fromiter(map(len, parts[1::2]), np.int64) - (ends - starts))
+    restored, bounds = "".join(parts), bounds + np.append(0, growth)[np.searchsorted(starts, bounds)]
+    return [restored[start : end - len(gap)] for start, end in pairwise(bounds.tolist())]
+
+
+def best_readings(spans: Sequence[str], model: CharacterModel) -> list[tuple[float, str]]:
+    """The cheapest reading of each span with its cost. A span settles a tie the same way in any company."""
+    lattice = _Lattice(spans)
+    if (steps := lattice.unrolled()) is None:
+        return best_readings(spans[: len(spans) // 2], model) + best_readings(spans[len(spans) // 2 :], model)
+    grams = np.concatenate([step.grams for step in steps])
+    model_costs = np.split(model.costs(grams), np.cumsum([len(step.grams) for step in steps]))
+
+    costs, totals, winners = np.zeros(len(spans)), lattice.padding.copy(), []
+    for step, model_cost in zip(steps, model_costs):
+        offers = costs[step.sources] + lattice.costs[step.choices]
+        offers[step.is_scored] += model_cost
+        costs = np.minimum.reduceat(offers, step.firsts)
+        cheapest = np.flatnonzero(offers == np.repeat(costs, np.diff(step.firsts, append=len(offers))))
+        winners.append(cheapest[cheapest.searchsorted(step.firsts)])
+        totals[step.owners[step.finals]] += costs[step.finals]
+
+    points, states = np.zeros(len(lattice.kinds), np.uint32), np.empty(0, np.intp)
+    for place, step in reversed(list(enumerate(steps))):
+        states = np.append(states, step.finals)
+        taken = winners[place][states]
+        points[lattice.starts[step.owners[states]] + place] = lattice.readings[step.choices[taken]]
+        states = step.sources[taken]
+    return list(zip(totals.tolist(), from_points(points[points > 0]).split(_CLOSING)))
+
+
+def choices_for(seen: str, place_in_run: int, run_length: int) -> list[tuple[str, float]]:
+    """What a character may stand for, and the channel's cost of that."""
+    choices = [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(seen, "")]
+    if seen in SPACERS or seen == " ":
+        return [*choices, (seen, WORD_BREAK_COST), ("", PADDING_COST)]
+    choices.append((seen, LITERAL_SYMBOL_COST if choices else 0.0))
+    return [*choices, ("", DOUBLING_COST if run_length == 2 else PADDING_COST)] if place_in_run else choices
+
+
+class _Step(NamedTuple):
+    """One more character of every span. A state is a span, among ``owners``, with a history of the model.
+
+    The transitions lead from ``sources`` by ``choices``. They are sorted by the state that they reach, and ``firsts``
+    says where each state's begin. Those that the model scores have ``grams``. The ``finals`` states end their span.
     """
 
-    def __init__(self, counts: Mapping[str, int] | CharacterModel):
-        self.counts = counts
-
-    @cached_property
-    def _model(self) -> CharacterModel:
-        return self.counts if isinstance(self.counts, CharacterModel) else CharacterModel(self.counts)
-
-    @cached_property
-    def _gram_cost(self) -> Callable[[str], float]:
-        return lru_cache(2**17)(self._model.cost)
-
-    @cached_property
-    def _decode_word(self) -> Callable[[str], str]:
-        return lru_cache(2**16)(self.decode)
-
-    def restore(self, text: str) -> str:
-        """The case-folded text, with each suspicious span replaced by its best reading."""
-        return replace_spans(text, self._read)
-
-    def _read(self, span: str) -> str:
-        return self._decode_word(span) if len(span) <= MAX_WORD_CHARS else self.decode(span)
-
-    def _keeps_its_double(self, span: str) -> bool:
-        """Whether a word with one doubled letter reads best as it is. Its two readings differ in a few n-grams only."""
-        doubles = [place for place in range(1, len(span)) if span[place] == span[place - 1]]
-        if len(doubles) != 1 or not span.isalpha():
-            return False
-        kept = f"{WORD_START}{span} "[doubles[0] : doubles[0] + 2 * ORDER - 1]
-        return self._cost_of(kept) < DOUBLING_COST + self._cost_of(kept[: ORDER - 1] + kept[ORDER:])
-
-    def _cost_of(self, stretch: str) -> float:
-        return sum([self._gram_cost(stretch[start : start + ORDER]) for start in range(len(stretch) - ORDER + 1)])
-
-    def decode(self, span: str) -> str:
-        if self._keeps_its_double(span):
-            return span
-        cost, reading = self.best_reading(span)
-        return reading if cost <= MAX_COST_PER_CHARACTER * (len(span) + 1) else span
-
-    def best_reading(self, span: str) -> tuple[float, str]:
-        """A state is the model's history. It keeps its cheapest path as a linked list, from the last character back."""
-        paths = {WORD_START: (0.0, None)}
-        for choices in lattice(span):
-            reached, limit = {}, min(cost for cost, _ in paths.values()) + BEAM
-            for history, (cost, path) in paths.items():
-                for reading, channel_cost in choices if cost <= limit else ():
-                    model_cost, after = self.step(history, reading)
-                    total = cost + channel_cost + model_cost
-                    if after not in reached or total < reached[after][0]:
-                        reached[after] = total, (reading, path)
-            paths = reached
-        ended = ((cost + self.step(history, " ")[0], path) for history, (cost, path) in paths.items())
-        (cost, path), readings = min(ended, key=lambda pair: pair[0]), []
-        while path:
-            reading, path = path
-            readings.append(reading)
-        return cost, "".join(reversed(readings))
-
-    def step(self, history: str, reading: str) -> tuple[float, str]:
-        """The model's cost of reading one more character or none, and the history afterwards."""
-        if not reading:
-            return 0.0, history
-        if reading in _WORD_ENDS:
-            return 0.0 if history == WORD_START else self._gram_cost(history + " "), WORD_START
-        return self._gram_cost(history + reading), history[1:] + reading
-
-
-def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for and the channel's cost of that."""
-    for seen, run in groupby(span):
-        choices = [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(seen, "")]
-        if seen in SPACERS or seen == " ":
-            choices += [(seen, WORD_BREAK_COST), ("", PADDING_COST)]
-        else:
-            choices.append((seen, LITERAL_SYMBOL_COST if choices else 0.0))
-        repeats = len(list(run)) - 1
-        yield choices
-        yield from repeat([*choices, ("", DOUBLING_COST if repeats == 1 else PADDING_COST)], repeats)
-
-
-def needed_grams(span: str) -> list[str]:
-    """The n-grams and contexts of all orders that the model may be asked for while the span is decoded."""
-    histories, grams = {WORD_START}, set()
-    for choices in [*lattice(span), [(" ", 0.0)]]:
-        readings = {" " if reading in _WORD_ENDS else reading for reading, _ in choices}
-        read = {history + reading for history in histories for reading in readings if reading}
-        grams |= read
-        waiting = histories if "" in readings else set()
-        histories = waiting | {WORD_START if gram[-1] == " " else gram[1:] for gram in read}
-    return list({gram[start:end] for gram in grams for start in range(ORDER) for end in (ORDER - 1, ORDER)})
-
-
-def spans_of(text: str) -> list[str]:
-    """The distinct suspicious spans of the case-folded text."""
-    text = fold(text)
-    return list({text[start:end] for start, end in suspicious_spans(text)})
-
-
-def replace_spans(text: str, read: Callable[[str], str]) -> str:
-    """The case-folded text, with each suspicious span replaced by what ``read`` makes of it."""
-    text, parts, done = fold(text), [], 0
-    for start, end in suspicious_spans(text):
-        parts += [text[done:start], read(text[start:end])]
-        done = end
-    return "".join([*parts, text[done:]])
-
-
-def suspicious_spans(text: str) -> list[tuple[int, int]]:
-    """Where a word mixes letters with digits or symbols, repeats a letter, or is spelled out.
+    sources: np.ndarray
+    choices: np.ndarray
+    is_scored: np.ndarray
+    grams: np.ndarray
+    firsts: np.ndarray
+    owners: np.ndarray
+    finals: np.ndarray
+
+
+class _Lattice:
+    """Spans laid end to end, each with a closing mark. Characters of one of the ``kinds`` have the same choices."""
+
+    def __init__(self, spans: Sequence[str]):
+        points = to_points(_CLOSING.join([*spans, ""])).astype(np.int64)
+        run_starts = np.flatnonzero(np.diff(points, prepend=-1))
+        lengths = np.minimum(np.diff(run_starts, append=len(points)), LONGEST_RUN)
+        kept, shape = ranges(run_starts, lengths), (points.max() + 1, LONGEST_RUN, LONGEST_RUN + 1)
+        described = (points[kept], kept - np.repeat(run_starts, lengths), np.repeat(lengths, lengths))
+        codes, self.kinds = np.unique(np.ravel_multi_index(described, shape), return_inverse=True)
+        self.lengths = np.diff(np.flatnonzero(points[kept] == ord(_CLOSING)), prepend=-1)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.padding = PADDING_COST * (np.fromiter(map(len, spans), np.int64) + 1 - self.lengths)
+
+        by_kind = [choices_for(chr(point), *run) for point, *run in zip(*np.unravel_index(codes, shape))]
+        self.counts = np.array(list(map(len, by_kind)))
+        self.first_choices = np.cumsum(self.counts) - self.counts
+        readings, costs = zip(*chain.from_iterable(by_kind))
+        self.readings, self.costs = to_points("".join(reading or "\0" for reading in readings)), np.array(costs)
+        ends_word = [reading in WORD_ENDS or reading == _CLOSING for reading in readings]
+        self.heard = np.where(ends_word, SPACE, self.readings)
+
+    def unrolled(self) -> list[_Step] | None:
+        """All transitions, which do not depend on any cost. None if the spans must be taken fewer at a time."""
+        owners, steps, transitions = np.arange(len(self.starts)), [], 0
+        histories = np.full((len(owners), ORDER - 1), SPACE, np.uint32)
+        for place in range(self.lengths.max()):
+            alive = np.flatnonzero(self.lengths[owners] > place)
+            kinds = self.kinds[self.starts[owners[alive]] + place]
+            counts = self.counts[kinds]
+            transitions += counts.sum()
+            if transitions > MAX_TRANSITIONS and len(self.starts) > 1:
+                return None
+            sources, choices = np.repeat(alive, counts), ranges(self.first_choices[kinds], counts)
+            heard, owners = self.heard[choices], owners[sources]
+            grams = np.column_stack([histories.take(sources, axis=0), heard])
+            histories = np.where(heard[:, None] == 0, grams[:, :-1], grams[:, 1:])
+            histories[heard == SPACE] = SPACE
+            is_scored = (heard != 0) & ((heard != SPACE) | (grams[:, -2] != SPACE))
+
+            reached = owners.astype(np.uint64) << 64 - SPAN_BITS | gram_keys(histories) >> SPAN_BITS
+            order = np.argsort(reached, kind="stable")
+            firsts = np.append(0, np.flatnonzero(np.diff(reached[order])) + 1)
+            owners, histories = owners[order[firsts]], histories.take(order[firsts], axis=0)
+            is_scored, finals = is_scored[order], np.flatnonzero(self.lengths[owners] == place + 1)
+            scored = grams.take(order[is_scored], axis=0)
+            steps.append(_Step(sources[order], choices[order], is_scored, scored, firsts, owners, finals))
+        return steps
+
+
+def _as_words(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counts = (ends - starts - 1) // LONGEST_WORD + 1
+    firsts = np.repeat(starts, counts) + LONGEST_WORD * ranges(0 * counts, counts)
+    return firsts, np.minimum(firsts + LONGEST_WORD, np.repeat(ends, counts))
+
+
+def suspicious_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words that mix letters with digits or symbols, repeat a letter, or are spelled out.
 
     Everything else is taken at face value, which is what makes decoding a whole corpus affordable.
     """
@@ -206,10 +190,13 @@ def suspicious_spans(text: str) -> list[tuple[int, int]]:
     odd = (inside & _next(inside) & (letter != _next(letter))) | (letter & doubled)
     words = np.unique(np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1)
     single = ends - starts == 1
-    firsts, lasts = runs_of(single[:-1] & single[1:] & (np.diff(starts) == 2) & is_space[ends[:-1]])
+    follows = single[:-1] & single[1:]
+    gap_starts, gap_ends = ends[:-1][follows], starts[1:][follows]
+    gaps = gap_ends - gap_starts
+    follows[follows.copy()] = np.logical_and.reduceat(is_space[ranges(gap_starts, gaps)], np.cumsum(gaps) - gaps)
+    firsts, lasts = runs_of(follows)
     spelled = lasts - firsts >= 2
-    spans = zip(starts[np.append(words, firsts[spelled])].tolist(), ends[np.append(words, lasts[spelled])].tolist())
-    return sorted(spans)
+    return np.sort(starts[np.append(words, firsts[spelled])]), np.sort(ends[np.append(words, lasts[spelled])])
 
 
 def _next(values: np.ndarray) -> np.ndarray:

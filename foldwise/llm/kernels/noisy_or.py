@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from foldwise.llm.kernels.text import MAX_WORD_CHARS, places_in, split_words
+from foldwise.llm.kernels.text import places_in, split_words
 
 STEM_CHARS = (3, 5, 7)
 _SEVERAL = "+"
@@ -42,7 +42,7 @@ def _forms_of(words: pa.Array) -> list[pa.Array]:
     """One array per kind and length of term, with that of each word. It is null where the word is too short."""
     lengths = pc.utf8_length(words)
     stems = [pc.if_else(pc.greater(lengths, end), pc.utf8_slice_codeunits(words, 0, end), None) for end in STEM_CHARS]
-    whole = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, MAX_WORD_CHARS), "", " ")
+    whole = pc.binary_join_element_wise(words, "", " ")
     return [whole, *stems, *(pc.binary_join_element_wise(stem, "", _SEVERAL) for stem in stems)]
 
 
@@ -65,15 +65,18 @@ class NoisyOr:
         return _chances(self.strengths, self.leak, rows, places, len(texts))
 
 
-def fit_noisy_or(terms: pa.Array, rows: np.ndarray, places: np.ndarray, labels: np.ndarray) -> NoisyOr:
-    """Expectation-maximisation: the terms of a positive text share the credit for it by their strengths."""
-    uses = np.maximum(np.bincount(places, minlength=len(terms)), 1)
+def fit_noisy_or(terms: pa.Array, uses: np.ndarray, texts: int, positives: pa.ListArray) -> NoisyOr:
+    """Expectation-maximisation: the terms of a positive text share the credit for it by their strengths.
+
+    Of so many ``texts``, ``uses`` have each term. Only the ``positives`` are needed, as the places of their terms.
+    """
+    rows, places = np.asarray(pc.list_parent_indices(positives)), np.asarray(positives.flatten())
     strengths, leak = np.full(len(terms), 0.5), 0.5
     for given_up in SPARSITY:
-        surprise = labels / _chances(strengths, leak, rows, places, len(labels))
+        surprise = 1 / _chances(strengths, leak, rows, places, len(positives))
         credit = strengths * np.bincount(places, surprise[rows], len(terms))
         strengths = np.clip((credit - given_up) / uses, 0, _MAX_STRENGTH)
-        leak = (leak * surprise.sum() + 1) / (len(labels) + 2)
+        leak = (leak * surprise.sum() + 1) / (texts + 2)
     return NoisyOr(terms.filter(strengths > 0), strengths[strengths > 0], leak)
 
 

@@ -12,8 +12,6 @@ import pyarrow.compute as pc
 import regex
 
 BATCH_BYTES = 4 * 2**20
-# No language has longer words; such a run of letters is data.
-MAX_WORD_CHARS = 64
 SPACE = ord(" ")
 
 

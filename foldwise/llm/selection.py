@@ -1,21 +1,15 @@
-"""Choosing a bounded number of rows for a model from a table of any size."""
+"""Choosing a bounded number of labelled rows for a model from a table of any size."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.operators.ranking import Order, top_rows
-
-# Up to this many rows, Spark applies a group's limit before the shuffle too.
-LANE_ROWS = 1000
-
 
-def leading_rows(frame: DataFrame, limit: int, identity: Column, order: Order) -> DataFrame:
-    """At most ``limit`` rows: the first in ``order`` of each lane, into which a hash of ``identity`` deals them.
+def hash_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` distinct rows with the least hashes, or all if there are no more.
 
-    That comes close to the first ``limit`` of all rows, for which every partition would send as many to one task.
+    Only the hashes below a threshold are sorted. It lets about twice as many pass as are needed, which never leaves
+    too few, and spares every partition from sending ``limit`` rows to one task.
     """
-    lanes = math.ceil(limit / LANE_ROWS)
-    dealt = frame.withColumn("lane", F.pmod(F.hash(identity), lanes))
-    return top_rows(dealt, ["lane"], order, limit // lanes).select(frame.columns)
+    distinct, draw = rows.distinct(), F.xxhash64(*rows.columns)
+    share = 2 * (limit + 100) / max(distinct.count(), 1)
+    return distinct.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)

@@ -1,130 +1,104 @@
 """Scoring toxicity on texts whose disguises, as in "1d10t", "i d i o t" or "idiooot", have been undone.
 
 A character language model is counted from the whole corpus. It drives the decoder of ``kernels.lattice``, and a
-noisy-OR classifier is fitted to the restored texts that have labels.
+noisy-OR classifier is fitted to the restored texts that have labels. Texts are decoded and scored where they lie.
 """
 
-from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.kernels.arrow import to_lists, with_columns
+from foldwise.llm.character_model import count_character_grams, store_character_model
 from foldwise.llm.corpus import map_texts, texts_of
-from foldwise.llm.kernels.lattice import ORDER, WORD_START, Restorer, replace_spans
+from foldwise.llm.kernels.characters import CharacterModel
+from foldwise.llm.kernels.lattice import restore
 from foldwise.llm.kernels.noisy_or import NoisyOr, distinct_terms, fit_noisy_or
-from foldwise.llm.scratch import scratch_tables, store
-from foldwise.llm.selection import leading_rows
-from foldwise.llm.span_readings import with_readings
-from foldwise.llm.vocabulary import word_counts
+from foldwise.llm.scratch import scratch_tables
+from foldwise.llm.selection import hash_sample
 from foldwise.runtime.tasks import Batches, schema_with
 
-# Every task holds a character model of up to this many n-grams. A larger one stays a table and is joined to the texts.
-MAX_GRAMS = 200_000
-# The size of the classifier, which every task holds.
-MAX_TERMS = 20_000
 MAX_LABELLED = 100_000
 # A term enters the fit if it doubles the odds of toxicity, and that by at least this many standard errors.
 MIN_Z_SCORE = 4.0
 MIN_TOXIC_TEXTS = 3
 
-GramCounts = dict[str, int] | DataFrame
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    gram_counts: GramCounts
+    characters: CharacterModel
     classifier: NoisyOr
 
 
-def count_character_grams(documents: DataFrame, max_grams: int | None = None) -> GramCounts:
-    """The character model: how often every n-gram occurs in the words of all texts.
-
-    Beyond ``MAX_GRAMS`` n-grams, the counts come as a table of gram and uses. ``max_grams`` asks for a rougher model
-    instead: that many of the commonest n-grams, with all others counted under their last character alone.
-    """
-    padded = word_counts(documents).selectExpr(f"concat('{WORD_START}', word, ' ') AS padded", "uses")
-    starts = padded.selectExpr("*", f"explode(sequence(1, length(padded) - {ORDER - 1})) AS start")
-    grams = starts.groupBy(F.expr(f"substr(padded, start, {ORDER}) AS gram")).agg(F.expr("sum(uses) AS uses"))
-    with scratch_tables(documents.sparkSession) as scratch:
-        table = scratch(grams)
-        grams = table.frame
-        if max_grams is None:
-            return dict(grams.collect()) if table.rows <= MAX_GRAMS else store(grams).frame
-        common = dict(leading_rows(grams, max_grams, F.col("gram"), [F.desc("uses"), "gram"]).collect())
-        others = Counter(dict(grams.groupBy(F.expr("right(gram, 1)")).sum("uses").collect()))
-    for gram, uses in common.items():
-        others[gram[-1]] -= uses
-    return common | dict(+others)
-
-
-def restore_texts(documents: DataFrame, gram_counts: GramCounts, *columns: str) -> DataFrame:
+def restore_texts(documents: DataFrame, characters: CharacterModel, *columns: str) -> DataFrame:
     """The given ``columns`` and the case-folded ``text`` without its disguises. A null text becomes empty."""
-    texts = texts_of(documents, *columns)
-    names, (supplied, restored) = texts.columns, _restoring(texts, gram_counts)
 
-    def restore(batches: Batches) -> Batches:
+    def restore_batches(batches: Batches) -> Batches:
         for batch in batches:
-            yield with_columns(batch.select(names), text=pa.array(restored(batch), pa.string()))
+            yield with_columns(batch, text=pa.array(restore(batch["text"].to_pylist(), characters), pa.string()))
 
-    return map_texts(supplied, restore, schema_with(texts))
+    texts = texts_of(documents, *columns)
+    return map_texts(texts, restore_batches, schema_with(texts))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1).
 
-    The character model counts all documents. The classifier is fitted on at most ``max_labelled`` labelled ones, which
-    a hash of the id chooses; the id is no input of the model. Labels that are null or have no document are ignored.
-    Copies of a text count once, and as toxic if any of their labels says so. Without labels, every score is 0.5.
+    The character model counts all documents. The classifier is fitted on at most ``max_labelled`` labels, which a hash
+    chooses, and that also bounds its size; the id is no input of the model. Labels that are null or have no document
+    are ignored. Copies of a text count once, and as toxic if any of their labels says so. Without labels, every score
+    is 0.5.
     """
-    gram_counts = count_character_grams(documents)
+    characters = store_character_model(count_character_grams(documents))
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS toxic")
-    sample = leading_rows(usable, max_labelled, F.col("doc_id"), [F.xxhash64("doc_id"), "toxic"])
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(hash_sample(usable, max_labelled)), "doc_id")
     with scratch_tables(documents.sparkSession) as scratch:
-        restored = restore_texts(labelled, gram_counts, "toxic").groupBy("text").agg(F.expr("max(toxic) AS toxic"))
-        examples = texts_of(scratch(restored).frame, "toxic")
-        return ToxicityModel(gram_counts, _fit_classifier(examples, _telling_terms(examples)))
+        numbered = restore_texts(labelled, characters, "toxic").withColumn("number", F.monotonically_increasing_id())
+        restored = scratch(numbered).frame
+        copies = restored.groupBy(F.xxhash64("text"))
+        firsts = copies.agg(F.expr("min(number) AS number"), F.expr("max(toxic) AS toxic"))
+        examples = restored.drop("toxic").join(scratch(firsts.select("number", "toxic")).frame, "number")
+        return ToxicityModel(characters, _fit_classifier(examples))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and the ``score`` of the whole restored text, a probability, for every row.
 
-    A null or empty text gets the score of a text without any telling term. Null and repeated ids pass through, an
-    empty table gives no rows, and other columns are not read.
+    A null or empty text gets the score of a text without any telling term. Texts and words may have any length, and
+    length alone adds nothing to a score. Of equally cheap readings, a span always gets the same one. Null and repeated
+    ids pass through, an empty table gives no rows, and other columns are not read.
     """
-    supplied, restored = _restoring(texts_of(documents, "bigint(doc_id) AS doc_id"), model.gram_counts)
-    classifier = documents.sparkSession.sparkContext.broadcast(model.classifier)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": classifier.value.score(restored(batch))})
+            restored = restore(batch["text"].to_pylist(), shared.value.characters)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": shared.value.classifier.score(restored)})
 
-    return map_texts(supplied, score, "doc_id bigint, score double")
+    return map_texts(texts_of(documents, "bigint(doc_id) AS doc_id"), score, "doc_id bigint, score double")
 
 
-def _restoring(texts: DataFrame, gram_counts: GramCounts) -> tuple[DataFrame, Callable[[pa.RecordBatch], list[str]]]:
-    """The texts with any column that restoring them needs, and the function that restores a batch of those rows."""
-    if isinstance(gram_counts, DataFrame):
-        return with_readings(texts, gram_counts), _apply_readings
-    shared = texts.sparkSession.sparkContext.broadcast(Restorer(gram_counts))
-    return texts, lambda batch: list(map(shared.value.restore, batch["text"].to_pylist()))
+def _fit_classifier(examples: DataFrame) -> NoisyOr:
+    texts, toxic_texts = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    telling = _telling_terms(texts_of(examples, "toxic"), (toxic_texts + 1) / (texts + 2)).toArrow().sort_by("term")
+    terms = telling["term"].combine_chunks()
 
+    def locate(batches: Batches) -> Batches:
+        for batch in batches:
+            _, rows, places = distinct_terms(batch["text"].to_pylist(), terms)
+            counts = np.bincount(rows, minlength=batch.num_rows)
+            yield pa.record_batch({"places": to_lists(pa.array(places, pa.int32()), counts)})
 
-def _apply_readings(batch: pa.RecordBatch) -> list[str]:
-    def restore(text: str, rows: list[dict] | None) -> str:
-        readings = {row["span"]: row["reading"] for row in rows or []}
-        return replace_spans(text, lambda span: readings.get(span, span))
+    positives = map_texts(texts_of(examples.where("toxic = 1")), locate, "places array<int>").toArrow()["places"]
+    return fit_noisy_or(terms, np.asarray(telling["texts"]), texts, positives.combine_chunks())
 
-    return list(map(restore, batch["text"].to_pylist(), batch["readings"].to_pylist()))
 
+def _telling_terms(examples: DataFrame, rate: float) -> DataFrame:
+    """Every ``term`` whose ``texts`` are clearly more often toxic than the ``rate`` of all."""
 
-def _telling_terms(examples: DataFrame) -> pa.Array:
     def count(batches: Batches) -> Batches:
         for batch in batches:
             terms, rows, places = distinct_terms(batch["text"].to_pylist())
@@ -132,24 +106,8 @@ def _telling_terms(examples: DataFrame) -> pa.Array:
             texts = np.bincount(places, minlength=len(terms))
             yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic}).filter(texts > 0)
 
-    rate = examples.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
     counts = map_texts(examples, count, "term string, texts bigint, toxic bigint").groupBy("term")
-    toxic, texts = F.sum("toxic"), F.sum("texts")
+    toxic, texts = F.col("toxic"), F.col("texts")
     z_score = (toxic - rate * texts) / F.sqrt(texts * rate * (1 - rate))
     is_telling = (z_score >= MIN_Z_SCORE) & (toxic >= MIN_TOXIC_TEXTS) & (toxic >= texts * 2 * rate / (1 + rate))
-    ranked = counts.agg(z_score.alias("z_score"), is_telling.alias("is_telling")).where("is_telling")
-    chosen = leading_rows(ranked, MAX_TERMS, F.col("term"), [F.desc("z_score"), "term"])
-    return chosen.toArrow()["term"].combine_chunks().sort()
-
-
-def _fit_classifier(examples: DataFrame, terms: pa.Array) -> NoisyOr:
-    def locate(batches: Batches) -> Batches:
-        for batch in batches:
-            _, rows, places = distinct_terms(batch["text"].to_pylist(), terms)
-            lists = to_lists(pa.array(places, pa.int32()), np.bincount(rows, minlength=batch.num_rows))
-            yield pa.record_batch({"toxic": batch["toxic"], "places": lists})
-
-    found = map_texts(examples, locate, "toxic int, places array<int>").toArrow()
-    places = found["places"].combine_chunks()
-    rows = np.asarray(pc.list_parent_indices(places))
-    return fit_noisy_or(terms, rows, np.asarray(places.flatten()), np.asarray(found["toxic"]))
+    return counts.agg(F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts")).where(is_telling)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import map_texts, texts_of
-from foldwise.llm.kernels.text import MAX_WORD_CHARS, folded_words
+from foldwise.llm.kernels.text import folded_words
 from foldwise.runtime.tasks import Batches
 
 
@@ -16,12 +16,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in batches:
             words, uses = folded_words(batch["text"])[0].value_counts().flatten()
-            is_word = pc.and_not(pc.less_equal(pc.utf8_length(words), MAX_WORD_CHARS), _has_digit(words))
-            yield pa.record_batch({"word": words, "uses": uses}).filter(is_word)
+            has_digit = pc.match_substring_regex(words, r"\pN")
+            yield pa.record_batch({"word": words, "uses": uses}).filter(pc.invert(has_digit))
 
     partial = map_texts(texts_of(documents), count, "word string, uses bigint")
     return partial.groupBy("word").agg(F.expr("sum(uses) AS uses"))
-
-
-def _has_digit(words: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(words, r"\pN")

@@ -1,17 +1,25 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
+import math
+import random
 import re
 import zlib
 from collections import Counter
-from itertools import product
+from functools import cache
+from itertools import groupby, product
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from foldwise.llm import jobs, toxicity
-from foldwise.llm.kernels.lattice import MAX_COST_PER_CHARACTER, ORDER, WORD_START, CharacterModel, Restorer, lattice
-from foldwise.llm.kernels.noisy_or import distinct_terms
-from foldwise.llm.toxicity import count_character_grams, fit_toxicity, restore_texts, score_toxicity
+from foldwise.llm import hashed_table, jobs
+from foldwise.llm.character_model import count_character_grams, store_character_model
+from foldwise.llm.kernels import lattice
+from foldwise.llm.kernels.characters import ORDER, UNSEEN_PROBABILITY, WORD_START
+from foldwise.llm.kernels.lattice import best_readings, restore
+from foldwise.llm.kernels.noisy_or import STEM_CHARS, distinct_terms
+from foldwise.llm.selection import hash_sample
+from foldwise.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
 from tests.brute_force import read_records
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose, unordered
 
@@ -21,6 +29,7 @@ DISGUISES = {
     "1d10t": "idiot",
     "ID!OT!": "idiot!",
     "i d i o t": "idiot",
+    "i  d  i   o  t": "idiot",
     "a l.o.s.e.r.": "a loser.",
     "l 0 5 e r": "loser",
     "! d i o 7": "idiot",
@@ -39,9 +48,48 @@ def gram_counts(texts: list[str]) -> Counter:
     return Counter(word[start : start + ORDER] for word in padded for start in range(len(word) - ORDER + 1))
 
 
-@pytest.fixture(scope="module")
-def restorer() -> Restorer:
-    return Restorer(gram_counts(TEXTS))
+def model_of(spark, counts: dict):
+    return store_character_model(spark.createDataFrame(pa.table({"gram": list(counts), "uses": list(counts.values())})))
+
+
+GRAMS = gram_counts(TEXTS)
+
+
+@cache
+def gram_cost(gram: str) -> float:
+    probability = UNSEEN_PROBABILITY
+    for start in reversed(range(ORDER)):
+        if followers := followers_of(gram[start:-1]):
+            probability = (followers[gram[-1]] + len(followers) * probability) / (followers.total() + len(followers))
+    return -math.log(probability)
+
+
+@cache
+def followers_of(context: str) -> Counter:
+    followers = Counter()
+    for gram, uses in GRAMS.items():
+        followers[gram[-1]] += uses * gram[:-1].endswith(context)
+    return +followers
+
+
+def cheapest_of_all_paths(span: str) -> tuple[float, str]:
+    def outcome(path) -> tuple[float, str]:
+        reading = "".join(character for character, _ in path)
+        words = "".join(" " if character in lattice.WORD_ENDS else character for character in reading)
+        model_cost = sum(gram_cost(gram) * uses for gram, uses in gram_counts([words]).items())
+        return model_cost + sum(cost for _, cost in path), reading
+
+    choices = [
+        lattice.choices_for(seen, place, len(run)) if place < lattice.LONGEST_RUN else [("", lattice.PADDING_COST)]
+        for run in ("".join(run) for _, run in groupby(span))
+        for place, seen in enumerate(run)
+    ]
+    return min(map(outcome, product(*choices)))
+
+
+def plainly_restored(word: str) -> str:
+    cost, reading = cheapest_of_all_paths(word)
+    return reading if cost <= lattice.MAX_COST_PER_CHARACTER * (len(word) + 1) else word
 
 
 @pytest.fixture(scope="module")
@@ -52,41 +100,46 @@ def model(spark):
 
 
 @pytest.mark.parametrize("disguise", DISGUISES)
-def test_disguises_are_undone(restorer, disguise):
-    assert restorer.restore(f"The {disguise} is") == f"the {DISGUISES[disguise]} is"
-    assert restorer.restore(disguise) == DISGUISES[disguise]
+def test_disguises_are_undone(model, disguise):
+    meant = DISGUISES[disguise]
+    assert restore([f"The {disguise} is", "", disguise], model.characters) == [f"the {meant} is", "", meant]
 
 
 @pytest.mark.parametrize("text", ["", "2024, 7 of 10", "friend!!! the$$$ of###", "9f8c2d7c6f", prose(5, 300).lower()])
-def test_honest_text_stays(restorer, text):
-    assert restorer.restore(text) == text
+def test_honest_text_stays(model, text):
+    assert restore([text], model.characters) == [text]
 
 
 @pytest.mark.parametrize("copies", [1, 4, 1000])
 @pytest.mark.parametrize("other", ["kidding", "kidding iddiot"])
-def test_a_doubled_letter_is_undone_in_a_corpus_of_any_size(other, copies):
+def test_a_doubled_letter_is_undone_in_a_corpus_of_any_size(spark, other, copies):
     counts = gram_counts([*TEXTS, "idiot " * 1000, other])
-    restorer = Restorer({gram: copies * count for gram, count in counts.items()})
-    assert restorer.restore("Kidding, worthless iddiot") == "kidding, worthless idiot"
+    characters = model_of(spark, {gram: copies * count for gram, count in counts.items()})
+    assert restore(["Kidding, worthless iddiot"], characters) == ["kidding, worthless idiot"]
 
 
-def test_a_doubled_letter_is_read_as_by_the_full_search(restorer):
+def test_a_doubled_letter_is_read_as_by_the_full_search(model):
     words = set(re.findall("[a-z]+", " ".join(TEXTS[:12]).lower()))
-    for span in words | {word[: place + 1] + word[place:] for word in words for place in range(len(word))}:
-        cost, reading = restorer.best_reading(span)
-        assert restorer.decode(span) == (reading if cost <= MAX_COST_PER_CHARACTER * (len(span) + 1) else span)
+    spans = list(words | {word[: place + 1] + word[place:] for word in words for place in range(len(word))})
+    assert restore(spans, model.characters) == list(map(plainly_restored, spans))
+
+
+@pytest.mark.parametrize("transitions", [lattice.MAX_TRANSITIONS, 10])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, monkeypatch, transitions):
+    monkeypatch.setattr(lattice, "MAX_TRANSITIONS", transitions)
+    spans = ["1d10t", "l 0 5 e r", "fr111end", "t-h*3", "ooofff", "a", "w0rthl3sssssss"]
+    for (cost, reading), span in zip(best_readings(spans, model.characters), spans, strict=True):
+        assert (pytest.approx(cost), reading) == cheapest_of_all_paths(span)
+
 
+def test_tied_readings_are_settled_alike_in_any_batch(spark):
+    characters = model_of(spark, gram_counts(["bit blt"]))
+    assert {restore([*others, "b1t"], characters)[-1] for others in ([], ["b1t 1t"], list(DISGUISES))} < {"bit", "blt"}
 
-@pytest.mark.parametrize("span", ["1d10t", "l 0 5 e r", "fr111end", "t-h*3", "ooofff"])
-def test_viterbi_finds_the_cheapest_of_all_paths(restorer, span):
-    def cost_of(path) -> float:
-        total, history = 0, WORD_START
-        for reading, channel_cost in (*path, (" ", 0)):
-            model_cost, history = restorer.step(history, reading)
-            total += channel_cost + model_cost
-        return total
 
-    assert restorer.best_reading(span)[0] == pytest.approx(min(map(cost_of, product(*lattice(span)))))
+def test_an_insult_is_found_beside_a_huge_run_of_letters_and_digits(model):
+    blob = "".join(random.Random(0).choices("abcdefxyz0123456789", k=100_000))
+    assert restore([f"{blob} 1d10t"], model.characters)[0].endswith(" idiot")
 
 
 def test_terms_are_words_their_stems_and_the_stems_that_different_words_share():
@@ -100,28 +153,37 @@ def test_terms_are_words_their_stems_and_the_stems_that_different_words_share():
 
 
 def test_the_character_model_counts_every_text(spark, model):
-    assert model.gram_counts == gram_counts(TEXTS)
-    restored = restore_texts(documents_of(spark, [(1, "You 1d10t"), (2, None)]), model.gram_counts, "doc_id")
+    texts = [*TEXTS, "long" * 100]
+    assert dict(count_character_grams(documents_of(spark, list(enumerate(texts)))).collect()) == gram_counts(texts)
+    restored = restore_texts(documents_of(spark, [(1, "You 1d10t"), (2, None)]), model.characters, "doc_id")
     assert sorted(restored.collect()) == [(1, "you idiot"), (2, "")]
 
 
-def test_grams_beyond_the_size_of_the_model_still_count_as_letters(spark):
-    counts = count_character_grams(documents_of(spark, list(enumerate(TEXTS))), max_grams=20)
-    assert sum(len(gram) == ORDER for gram in counts) == 20
-    small, full = CharacterModel(counts).counts, CharacterModel(gram_counts(TEXTS)).counts
-    assert all(small[gram] == count for gram, count in full.items() if len(gram) == 1)
+def test_a_model_in_more_parts_than_a_task_keeps_reads_alike(spark, monkeypatch, model):
+    monkeypatch.setattr(hashed_table, "PART_BYTES", 2000)
+    characters = model_of(spark, GRAMS)
+    assert 32 * len(GRAMS) > 2000 * hashed_table.CACHED_PARTS
+    rows = ODD_DOCUMENTS + [(100, f"The {disguise} is t-h*3 fr111end 9f8c2d7c6f") for disguise in DISGUISES]
+    expected = [(doc_id, *restore([text or ""], model.characters)) for doc_id, text in rows]
+    assert unordered(restore_texts(documents_of(spark, rows), characters, "doc_id").collect()) == unordered(expected)
 
 
-def test_a_model_too_large_for_a_task_keeps_every_gram_and_reads_alike(spark, monkeypatch, restorer, model):
-    monkeypatch.setattr(toxicity, "MAX_GRAMS", 20)
-    table = count_character_grams(documents_of(spark, list(enumerate(TEXTS))))
-    assert dict(table.collect()) == gram_counts(TEXTS)
-    rows = ODD_DOCUMENTS + [(100, f"The {disguise} is t-h*3 fr111end 9f8c2d7c6f") for disguise in DISGUISES]
-    documents = documents_of(spark, rows)
-    expected = [(doc_id, restorer.restore(text or "")) for doc_id, text in rows]
-    assert unordered(restore_texts(documents, table, "doc_id").collect()) == unordered(expected)
-    joined = score_toxicity(documents, toxicity.ToxicityModel(table, model.classifier))
-    assert unordered(joined.collect()) == unordered(score_toxicity(documents, model).collect())
+def test_scores_are_those_of_a_plain_version(spark, model):
+    def plain_score(text: str) -> float:
+        words = {plainly_restored(word) for word in re.findall("[a-z0-9]+", text.lower())}
+        stems = Counter(word[:end] for word in words for end in STEM_CHARS if len(word) > end)
+        terms = {*(f"{word} " for word in words), *stems, *(f"{stem}+" for stem, count in stems.items() if count > 1)}
+        return 1 - (1 - model.classifier.leak) * math.prod(1 - strengths.get(term, 0) for term in terms)
+
+    strengths = dict(zip(model.classifier.terms.to_pylist(), model.classifier.strengths))
+    texts = [*TEXTS[:30], "you 1d10t", "l0sser and l0sers", "fr13nd"]
+    scores = sorted(score_toxicity(documents_of(spark, list(enumerate(texts))), model).collect())
+    assert [row.score for row in scores] == pytest.approx(list(map(plain_score, texts)))
+
+
+@pytest.mark.parametrize("rows", [0, 19_999, 20_000, 90_000])
+def test_a_sample_is_as_large_as_its_bound_allows(spark, rows):
+    assert hash_sample(spark.range(rows), 20_000).count() == min(rows, 20_000)
 
 
 def test_disguised_insults_score_high_and_odd_texts_low(spark, model):
@@ -139,9 +201,10 @@ def test_without_documents_or_labels_nothing_is_known(spark):
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark, medium_tables):
-    labels = {row["doc_id"]: row["toxic"] for row in read_records(f"{medium_tables}/labels.parquet")}
-    rows = jobs.toxicity(spark, medium_tables).collect()
+    tables = str(Path(medium_tables).with_name("sf0.1"))
+    labels = {row["doc_id"]: row["toxic"] for row in read_records(f"{tables}/labels.parquet")}
+    rows = jobs.toxicity(spark, tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
-    assert outcomes[1, 1] >= outcomes[1, 0]
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
