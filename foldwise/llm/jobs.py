@@ -1,5 +1,7 @@
 """The corpus operators applied to the stored tables. Each job takes ``(spark, tables_dir)`` and returns a DataFrame."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,18 @@ from foldwise.llm.line_dedup import dedup_lines
 from foldwise.llm.packing import Packing, pack_documents
 from foldwise.llm.prefix_trie import build_prefix_trie
 from foldwise.llm.quality import judge_quality
-from foldwise.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
+from foldwise.llm.secret_scan import SecretModel, corpus_dictionary, fit_secret_model, scan_secrets
 from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.token_files import read_token_files, read_token_index, write_token_files
 from foldwise.llm.tokenizing import tokenizer_file
 from foldwise.llm.toxicity import fit_toxicity, score_toxicity
 from foldwise.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from foldwise.runtime.files import exists
 from foldwise.runtime.workspace import output_folder
+from foldwise.sources.tables import table_path
+
+log = logging.getLogger(__name__)
 
 URL_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
 SHARDS = 40
@@ -72,10 +78,19 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_lines(read_corpus_table(spark, tables_dir, "documents"))
 
 
-def secret_scan(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Locate and score every possible credential in all documents, after learning from the table ``findings``."""
-    documents, findings = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "findings"))
-    return scan_secrets(documents, fit_secret_model(findings, corpus_dictionary(documents)), threshold)
+def secret_scan(
+    spark: SparkSession, tables_dir: str, threshold: float = 0.5, findings: DataFrame | str | None = None
+) -> DataFrame:
+    """Locate and score every possible credential in all documents, after learning from labelled ``findings``.
+
+    Those are a DataFrame or a Parquet path, by default the table of that name. Without any, every candidate scores 1.
+    """
+    documents, stored = read_corpus_table(spark, tables_dir, "documents"), table_path(tables_dir, "findings")
+    if findings is None and not exists(spark, stored):
+        log.warning("%s has no labelled findings, so no false positive is removed", tables_dir)
+        return scan_secrets(documents, SecretModel(), threshold)
+    labelled = findings if isinstance(findings, DataFrame) else spark.read.parquet(findings or stored)
+    return scan_secrets(documents, fit_secret_model(labelled, corpus_dictionary(documents)), threshold)
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ SHAPE_FEATURES = (
     "neighbour_transitions",
     "dictionary_coverage",
 )
+# What the names of credentials have in them.
+CREDENTIAL_STEMS = "pass|pwd|secret|token|key|auth|credential"
 
 _LONG_RUN = re.compile(r"[A-Za-z0-9_+/-]{16,}={0,2}")
 _ASSIGNED = re.compile(r"""[:=][ \t]{0,3}["']?([^\s"',;]{8,})""")
@@ -25,8 +27,9 @@ _URL = re.compile(r"""://[^\s"'<>]+""")
 # The password, or else the user's name, which is then often a token.
 _URL_LOGIN = re.compile(r"://(?:[^/:]*:)?([^/]+)@")
 _URL_VALUE = re.compile(r"[?&;#][^?&;#=]+=([^&;#]+)")
-_CREDENTIAL_KEY = re.compile(r"(?:pass|pwd|secret|token|key|auth|credential)\w*\W*$", re.IGNORECASE)
+_CREDENTIAL_KEY = re.compile(rf"(?:{CREDENTIAL_STEMS})\w*\W*$", re.IGNORECASE)
 _KEY_CHARS = 32
+_LETTERS = re.compile(rf"[^\W\d_]{{{MIN_DICTIONARY_CHARS},}}")
 _LINE_END = re.compile(r"[ \t\r]*(?:#|$)", re.MULTILINE)
 
 
@@ -49,6 +52,14 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
             done = end
 
 
+def possible_words(candidate: str) -> Iterator[tuple[int, str]]:
+    """The start and the lower-case text of every stretch that a dictionary could list, from left to right."""
+    for run in _LETTERS.finditer(candidate.lower()):
+        for start in range(*run.span()):
+            for end in range(start + MIN_DICTIONARY_CHARS, min(start + MAX_DICTIONARY_CHARS, run.end()) + 1):
+                yield start, run.string[start:end]
+
+
 def shape_of(candidate: str, dictionary: Container[str]) -> list[float]:
     """The ``SHAPE_FEATURES``. Random keys change class often, rarely step to the next character, and spell little."""
     length, classes = max(len(candidate), 1), list(map(_class_of, candidate))
@@ -59,7 +70,7 @@ def shape_of(candidate: str, dictionary: Container[str]) -> list[float]:
         *(classes.count(kind) / length for kind in ("digit", "capital", "symbol")),
         sum(first != second for first, second in pairwise(classes)) / steps,
         sum(abs(ord(first) - ord(second)) <= 1 for first, second in pairwise(candidate)) / steps,
-        _covered_characters(candidate.lower(), dictionary) / length,
+        _covered_characters(candidate, dictionary) / length,
     ]
 
 
@@ -84,11 +95,10 @@ def _class_of(character: str) -> str:
     return "digit" if character.isdigit() else "symbol"
 
 
-def _covered_characters(text: str, dictionary: Container[str]) -> int:
+def _covered_characters(candidate: str, dictionary: Container[str]) -> int:
     """How many characters lie inside some word of the dictionary."""
     covered = reach = 0
-    for start in range(len(text)):
-        ends = range(start + MIN_DICTIONARY_CHARS, min(start + MAX_DICTIONARY_CHARS, len(text)) + 1)
-        reach = max([reach, *(end for end in ends if text[start:end] in dictionary)])
-        covered += start < reach
+    for start, word in possible_words(candidate):
+        if word in dictionary and start + len(word) > reach:
+            covered, reach = covered + start + len(word) - max(start, reach), start + len(word)
     return covered

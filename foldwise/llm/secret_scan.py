@@ -6,7 +6,9 @@ key from a checksum, a placeholder or a test fixture.
 """
 
 from dataclasses import dataclass
+from itertools import batched, compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -14,18 +16,22 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from foldwise.kernels.arrow import with_columns
 from foldwise.llm.corpus import map_texts, texts_of
+from foldwise.llm.hashed_table import HashedTable
 from foldwise.llm.kernels.findings import (
+    CREDENTIAL_STEMS,
     MAX_DICTIONARY_CHARS,
     MIN_DICTIONARY_CHARS,
     SHAPE_FEATURES,
     candidate_spans,
+    possible_words,
     shape_of,
 )
-from foldwise.llm.scratch import store
-from foldwise.llm.selection import leading_rows
+from foldwise.llm.scratch import scratch_tables, store
+from foldwise.llm.selection import hash_sample
 from foldwise.llm.vocabulary import word_counts
 from foldwise.presets import SEED
 from foldwise.runtime.files import temporary_folder
@@ -34,25 +40,31 @@ from foldwise.runtime.workspace import shared_root
 
 CONTEXT_CHARS = 48
 NEIGHBOUR_WORDS = 3
-MAX_CONTEXT_TERMS = 128
-DICTIONARY_WORDS = 50_000
+# A word counts if it occurs twice, and in this share of the labelled contexts or of the corpus's words.
+MIN_CONTEXT_SHARE = 0.002
+MIN_DICTIONARY_SHARE = 1e-7
 MAX_FINDINGS = 20_000
 
 _PARTS = ("path", "before", "candidate", "after")
+_SPARK_HASH_SEED = 42
+_WORDS_PER_LOOKUP = 2**19
 
 
 @dataclass(frozen=True)
 class SecretModel:
     """Without a ``forest``, nothing is known to be a false positive and every candidate scores 1."""
 
-    dictionary: frozenset[str]
-    forest: PipelineModel | None
+    dictionary: HashedTable | None = None
+    forest: PipelineModel | None = None
 
 
-def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The commonest words of all texts."""
+def corpus_dictionary(documents: DataFrame) -> HashedTable:
+    """Every word of all texts that is not rare."""
     words = word_counts(documents).where(f"length(word) BETWEEN {MIN_DICTIONARY_CHARS} AND {MAX_DICTIONARY_CHARS}")
-    return frozenset(leading_rows(words, size, F.col("word"), [F.desc("uses"), "word"]).toArrow()["word"].to_pylist())
+    with scratch_tables(documents.sparkSession) as scratch:
+        counts = scratch(words.where("uses > 1").selectExpr("xxhash64(word) AS key", "uses")).frame
+        least = MIN_DICTIONARY_SHARE * counts.selectExpr("sum(uses)").scalar()
+        return HashedTable.write(counts.where(F.col("uses") >= least), "dictionary")
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:
@@ -77,28 +89,29 @@ def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFr
 
 
 def fit_secret_model(
-    findings: DataFrame, dictionary: frozenset[str], max_findings: int = MAX_FINDINGS, trees: int = 40, depth: int = 10
+    findings: DataFrame, dictionary: HashedTable, max_findings: int = MAX_FINDINGS, trees: int = 40, depth: int = 14
 ) -> SecretModel:
     """Fit the forest on findings with a boolean ``is_secret``; at most ``max_findings``, chosen by a hash.
 
     Findings with a null label are ignored, and other nulls count as empty. There is no forest unless both labels occur.
     """
     labelled = findings.where("is_secret IS NOT NULL").selectExpr(*_PARTS, "double(is_secret) AS label")
-    digest = F.xxhash64(*labelled.columns)
-    # The forest's random draws follow the order and the partitions of its rows, so both are fixed.
-    sample = leading_rows(labelled, max_findings, digest, [digest]).orderBy(digest).limit(max_findings)
+    # The forest's random draws follow the order and the partitions of its rows, and the sample fixes both.
+    sample = hash_sample(labelled, max_findings)
+    contexts = CountVectorizer(inputCol="terms", outputCol="context", binary=True)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="context", vocabSize=MAX_CONTEXT_TERMS, binary=True),
+        contexts,
         VectorSizeHint(inputCol="shape", size=len(SHAPE_FEATURES)),
         VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=SEED),
     ]
     with temporary_folder(findings.sparkSession, shared_root(findings.sparkSession)) as folder:
-        examples = store(_described(sample, dictionary).select("shape", "terms", "label"), folder).frame
-        if not examples.selectExpr("min(label) < max(label)").first()[0]:
-            return SecretModel(dictionary, None)
+        examples = store(_described(sample, dictionary).select("shape", "terms", "label"), folder)
+        if not examples.frame.selectExpr("min(label) < max(label)").first()[0]:
+            return SecretModel()
+        contexts.setMinDF(max(2.0, MIN_CONTEXT_SHARE * examples.rows))
         # A freshly fitted forest refers to its training rows and the session, which cannot travel to the executors.
-        Pipeline(stages=stages).fit(examples).save(f"{folder}/forest")
+        Pipeline(stages=stages).fit(examples.frame).save(f"{folder}/forest")
         return SecretModel(dictionary, PipelineModel.load(f"{folder}/forest"))
 
 
@@ -124,19 +137,43 @@ def scan_secrets(
     return scored.withColumn("is_secret", F.col("score") >= threshold)
 
 
-def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """Add the candidate's ``shape``, and as ``terms`` the words of its path and those next to it."""
-    filled, shared = findings.fillna("", _PARTS), findings.sparkSession.sparkContext.broadcast(dictionary)
+def _described(findings: DataFrame, dictionary: HashedTable) -> DataFrame:
+    """Add the candidate's ``shape``, and as ``terms`` the words of its path and the words and signs next to it.
+
+    The last word before it counts once more on its own. Any word with a credential's stem counts as that same term
+    there, which carries what the forest has learned over to names that it has never seen.
+    """
+    filled = findings.fillna("", _PARTS)
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
-            shapes = [shape_of(candidate, shared.value) for candidate in batch["candidate"].to_pylist()]
+            candidates = batch["candidate"].to_pylist()
+            known = _known_words(candidates, dictionary)
+            shapes = [shape_of(candidate, known) for candidate in candidates]
             yield with_columns(batch, shape=pa.array(shapes, pa.list_(pa.float64())))
 
-    def terms(part: str) -> Column:
-        words = F.regexp_extract_all(F.lower(part), F.lit(r"""\p{L}+|[=:"']"""), 0)
-        return F.transform(words, lambda word: F.concat(F.lit(f"{part} "), word))
-
-    neighbours = (F.slice(side, 1, NEIGHBOUR_WORDS) for side in (F.reverse(terms("before")), terms("after")))
+    def words(part: str) -> Column:
+        return F.transform(F.regexp_extract_all(part, F.lit(r"\p{Lu}?[\p{L}&&\P{Lu}]+|\p{Lu}+"), 0), F.lower)
+
+    def tagged(tag: str, terms: Column) -> Column:
+        return F.transform(terms, lambda term: F.concat_ws(" ", F.lit(tag), term))
+
+    before = F.slice(F.reverse(words("before")), 1, NEIGHBOUR_WORDS)
+    terms = F.concat(
+        tagged("path", words("path")),
+        tagged("before", before),
+        tagged("name", F.array(F.regexp_replace(F.get(before, 0), f"^.*(?:{CREDENTIAL_STEMS}).*$", "credential"))),
+        tagged("sign", F.array(F.regexp_extract("before", r"""([=:"']?)\s*$""", 1))),
+        tagged("after", F.slice(words("after"), 1, NEIGHBOUR_WORDS)),
+        tagged("closing", F.array(F.left("after", F.lit(1)))),
+    )
     described = map_batches(filled, describe, schema_with(filled, "shape array<double>"))
-    return described.withColumns({"shape": array_to_vector("shape"), "terms": F.concat(terms("path"), *neighbours)})
+    return described.withColumns({"shape": array_to_vector("shape"), "terms": terms})
+
+
+def _known_words(candidates: list[str], dictionary: HashedTable) -> set[str]:
+    known, stretches = set(), (word for candidate in set(candidates) for _, word in possible_words(candidate))
+    for some in batched(stretches, _WORDS_PER_LOOKUP):
+        keys = np.array([xxh64_intdigest(word.encode(), _SPARK_HASH_SEED) for word in some], np.uint64)
+        known.update(compress(some, dictionary.look_up(keys)[:, 0]))
+    return known
