@@ -52,12 +52,19 @@ class Plan:
                     self.bins += bins
         return dict(+stock.counts)
 
-    def best_fit_decreasing(self, histogram: Mapping[int, int]) -> "Plan":
-        """Put the items, largest first, each into the fullest bin that has room. One above the capacity lies alone."""
+    def best_fit_decreasing(self, histogram: Mapping[int, int], fixed_bins: int = 0) -> "Plan":
+        """Put the items, largest first, each into the fullest bin that has room.
+
+        An item that fits nowhere opens a new bin. With ``fixed_bins``, so many are open from the start, and such an
+        item enters the emptiest of them instead.
+        """
         open_runs = BalancedTree()
+        if fixed_bins:
+            open_runs.add((self.capacity, self.bins, fixed_bins))
+            self.bins += fixed_bins
         for size, waiting in sorted(histogram.items(), reverse=True):
             while waiting:
-                tightest = open_runs.pop_ceiling((size,))
+                tightest = open_runs.pop_ceiling((min(size, open_runs.largest[0]) if fixed_bins else size,))
                 room, first_bin, bins = tightest or (self.capacity, self.bins, waiting)
                 # The tightest bin stays the tightest for as long as another item of this size fits.
                 per_bin = min(max(room // size, 1), waiting)
@@ -77,15 +84,16 @@ class Plan:
 
 
 def plan_for_bin_count(histogram: Mapping[int, int], bins: int) -> Plan:
-    """The best-fit plan at the least capacity, found by bisection, that needs at most ``bins`` bins."""
-    too_small, enough = 0, max(1, sum(size * count for size, count in histogram.items()))
-    while enough - too_small > 1:
-        capacity = (too_small + enough) // 2
-        if Plan(capacity).best_fit_decreasing(histogram).bins <= bins:
-            enough = capacity
-        else:
-            too_small = capacity
-    return Plan(enough).best_fit_decreasing(histogram)
+    """The best-fit plan for so many bins, whose capacity is the mean load. No bin is empty while another holds two.
+
+    An item above the mean fills a bin alone, and does not count towards the mean of the others.
+    """
+    total, sharing = sum(size * count for size, count in histogram.items()), bins
+    for size, count in sorted(histogram.items(), reverse=True):
+        if size * sharing <= total:
+            break
+        total, sharing = total - size * count, sharing - count
+    return Plan(total // sharing).best_fit_decreasing(histogram, bins)
 
 
 class _Stock:

@@ -1,4 +1,4 @@
-"""A balanced search tree (AVL) with the two operations that best fit needs."""
+"""A balanced search tree (AVL) with the few operations that best fit needs."""
 
 from dataclasses import dataclass
 
@@ -12,7 +12,7 @@ class _Node:
 
 
 class BalancedTree:
-    """A sorted collection of tuples. Both operations take logarithmic time."""
+    """A sorted collection of tuples. All operations take logarithmic time."""
 
     def __init__(self):
         self._root = None
@@ -21,6 +21,13 @@ class BalancedTree:
     def height(self) -> int:
         return _height(self._root)
 
+    @property
+    def largest(self) -> tuple:
+        node = self._root
+        while node.right:
+            node = node.right
+        return node.key
+
     def add(self, key: tuple) -> None:
         self._root = _added(self._root, key)
 

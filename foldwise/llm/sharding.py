@@ -12,23 +12,29 @@ from foldwise.operators.ranking import with_position
 
 # What a document costs besides its text.
 ROW_BYTES = 16
-# Sizes are planned to this many leading bits, rounded up. That costs under 0.05% of a shard, and no corpus can have
-# more than 110,000 such sizes.
+# Rounding sizes up to this many leading bits costs under 0.05% of a shard, and no corpus has over 110,000 such sizes.
 SIZE_BITS = 12
 
 
 def assign_shards(
-    documents: DataFrame, *, shards: int | None = None, capacity: int | None = None, group_by: str = "text"
+    documents: DataFrame,
+    *,
+    shards: int | None = None,
+    capacity: int | None = None,
+    group_by: str = "text",
+    size_bits: int = SIZE_BITS,
 ) -> DataFrame:
     """Per row: doc_id, size, text_crc32, shard, slot (its place there, from 0) and the ``key`` for ``write_shards``.
 
     Rows with equal values in ``group_by`` stay together. From the largest to the smallest, each group enters the
     shard with the least room that still takes it. Give either the ``capacity`` in bytes, for as few shards as that
-    takes, or the number of ``shards``, for the least capacity that needs no more. A group above the capacity gets a
-    shard of its own, and with very few groups the last shards may stay empty.
+    takes, or the number of ``shards``, which then have the mean load as capacity; a group that fits nowhere enters the
+    lightest. A group above the capacity gets a shard of its own, and shards stay empty only for want of groups.
+    Groups are planned by the leading ``size_bits`` of their sizes. With 63 the plan is exact, and has a row per size.
 
     A null text counts as an empty one, and null values of ``group_by`` are one group. Every row gets a slot, also if
-    its id is null or repeated. Groups of equal size go in the order of a hash. No rows give no shards.
+    its id is null or repeated. Groups of equal size go in the order of a hash. No rows give no shards, and other
+    columns are not read.
     """
     if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
         raise ValueError("give either a positive number of shards or a positive capacity")
@@ -42,7 +48,7 @@ def assign_shards(
     with scratch_tables(documents.sparkSession) as scratch:
         rows = scratch(described).frame
         totals = rows.groupBy("group_id").agg(F.expr("sum(size) AS total"))
-        dropped_bits = f"greatest(length(bin(total)) - {SIZE_BITS}, 0)"
+        dropped_bits = f"greatest(length(bin(total)) - {size_bits:d}, 0)"
         rounded = f"shiftleft(shiftright(total - 1, {dropped_bits}) + 1, {dropped_bits}) AS size"
         groups = scratch(totals.selectExpr("group_id", rounded)).frame
         histogram = size_histogram(groups)

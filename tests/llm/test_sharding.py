@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes that keep groups together."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -47,6 +47,25 @@ def test_a_fixed_capacity_is_filled_by_best_fit(spark):
     assert loads == list(map(sum, best_fit_one_by_one(sizes, 900)))
 
 
+@pytest.mark.parametrize("count", [41, 201, 1001])
+def test_many_groups_of_equal_size_fill_every_shard(spark, count):
+    placed = assign_shards(documents_of(spark, [(n, f"{n:05d}") for n in range(count)]), shards=40).collect()
+    assert sorted(map(len, by_shard(placed).values())) == [count // 40] * 39 + [count // 40 + 1]
+
+
+def test_exact_sizes_give_the_loads_of_placing_the_groups_one_by_one(spark, medium_tables):
+    sizes, loads = Counter(), [0] * 40
+    for row in read_records(f"{medium_tables}/documents.parquet"):
+        sizes[row["text"]] += len(row["text"].encode()) + 16
+    falling = sorted(sizes.values(), reverse=True)
+    capacity = min(sum(falling[alone:]) // (40 - alone) for alone in range(40))
+    for size in falling:
+        fitting = [load for load in loads if load + size <= capacity]
+        loads[loads.index(max(fitting, default=min(loads)))] += size
+    placed = assign_shards(spark.read.parquet(f"{medium_tables}/documents.parquet"), shards=40, size_bits=63).collect()
+    assert [sum(row.size for row in members) for _, members in sorted(by_shard(placed).items())] == loads
+
+
 def test_no_documents_and_no_size(spark):
     assert assign_shards(documents_of(spark, []), shards=3).isEmpty()
     with pytest.raises(ValueError):
