@@ -3,44 +3,50 @@
 Texts are split into words where they lie, and each block of texts lists its distinct words once. A fold over a word's
 bytes then applies the merges, lowest rank first, looking pairs up in a literal map. Decoding concatenates the ids'
 binary pieces. Nothing is shuffled or stored, so no word can be hot and a lost task is simply run again.
+
+The fold's state has one number per piece, a *cell*: the piece's id, and above it the rank of merging it with the next
+piece. So the least cell is the next merge, and a merge changes only two cells.
 """
 
 import base64
 import json
-import zlib
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.kernels.arrow import combined, to_lists
 from foldwise.llm.corpus import map_texts, texts_of
 from foldwise.llm.expressions import let
+from foldwise.llm.kernels.words import SPLIT_PATTERN, numbered_words
 from foldwise.llm.tokenizing import read_tokenizer
 from foldwise.runtime.tasks import Batches
 
-# The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # So much text shares one list of distinct words.
-BLOCK_BYTES = 16 * 2**20
-# Spark searches a map entry by entry, so the ranks are filed by checksum in many maps of about this size.
-RANKS_PER_MAP = 3
+BLOCK_BYTES = 24 * 2**20
+# In a word of more pieces, one step merges all the pairs of the lowest rank instead of the first.
+LONG_WORD_PIECES = 128
 
-_BLOCK = "words array<binary>, documents array<struct<doc_id: bigint, words: array<int>>>"
+_ID_BITS = 24
+_NO_MERGE = 2 ** (2 * _ID_BITS)
+_GONE = -1
+_SCATTER = 40_503
+_BLOCK = "words array<array<tinyint>>, documents array<struct<doc_id: bigint, words: array<int>>>"
 
 
 class Vocabulary:
     """Pieces of bytes with their ranks, which are also their ids.
 
-    Every single byte must be a piece, and a piece must rank after the two that it is merged from, as training gives.
+    Every single byte must be a piece, and every longer piece the merge of two that rank before it, as training gives.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= 2**_ID_BITS - 1:
+            raise ValueError(f"a vocabulary needs a rank for each of the 256 bytes, and ranks of {_ID_BITS} bits")
         self.ranks, self.pattern, self.size = ranks, pattern, max(ranks.values()) + 1
 
     @classmethod
@@ -57,8 +63,8 @@ class Vocabulary:
         through, an empty table gives no rows, and other columns are not read.
         """
         texts = texts_of(documents, "bigint(doc_id) AS doc_id")
-        blocks = map_texts(texts, partial(_word_blocks, self.pattern, BLOCK_BYTES), _BLOCK)
-        by_word = let(self._rank_maps(), lambda maps: F.transform("words", lambda word: _merged_ids(word, maps)))
+        blocks = map_texts(texts, partial(_word_blocks, self.pattern, self._joinable_bytes(), BLOCK_BYTES), _BLOCK)
+        by_word = let(self._rank_maps(), lambda maps: F.transform("words", _Fold(self, maps).ids_of))
 
         def spelled_out(ids_of: Column, document: Column) -> Column:
             ids = F.flatten(F.transform(document["words"], lambda number: ids_of[number]))
@@ -78,58 +84,107 @@ class Vocabulary:
         """This vocabulary's ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
         return _concatenated(ids, [number.to_bytes(4, "little") for number in range(self.size)])
 
+    def _joinable_bytes(self) -> np.ndarray:
+        """For any two bytes, whether some piece has them side by side."""
+        joinable = np.zeros((256, 256), bool)
+        for pair in {pair for piece in self.ranks for pair in pairwise(piece)}:
+            joinable[pair] = True
+        return joinable
+
     def _rank_maps(self) -> Column:
-        maps = [{} for _ in range(len(self.ranks) // RANKS_PER_MAP)]
+        """The cell of every pair that merges. Spark searches a map entry by entry, so there are many tiny ones.
+
+        There are as many maps as ids, so the left id alone tells the pairs in one of them apart.
+        """
+        maps = [{} for _ in range(self.size)]
         for piece, rank in self.ranks.items():
-            maps[zlib.crc32(piece) % len(maps)][piece.hex().upper()] = rank
-        return _literal(maps, "array<map<string, int>>")
+            if len(piece) > 1:
+                left, right = self._halves_of(piece)
+                maps[(left * _SCATTER + right) % len(maps)][left] = rank << _ID_BITS | left
+        filled = [pairs or None for pairs in maps]
+        return _literal(filled, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
+    def _halves_of(self, piece: bytes) -> list[int]:
+        """A rank file does not list the pairs. A piece's is what the merges of lower rank leave of it."""
+        parts, own = [piece[place : place + 1] for place in range(len(piece))], self.ranks[piece]
+        while len(parts) > 2:
+            ranks = [self.ranks.get(left + right, own) for left, right in pairwise(parts)]
+            place = ranks.index(min(ranks))
+            if ranks[place] >= own:
+                raise ValueError(f"{piece!r} is not the merge of two pieces that rank before it")
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return [self.ranks[part] for part in parts]
 
-def _word_blocks(pattern: str, block_bytes: int, batches: Batches) -> Batches:
-    """One row per block of texts: its distinct ``words``, and its ``documents`` as the numbers of theirs."""
-    find_words = regex.compile(pattern).findall
-    for block in combined(batches, block_bytes):
-        split = [pa.array(find_words(text.as_py()), pa.binary()) for text in block["text"]]
-        coded = pa.concat_arrays(split).dictionary_encode()
-        numbers = to_lists(coded.indices, list(map(len, split)))
-        documents = pa.StructArray.from_arrays([block["doc_id"], numbers], ["doc_id", "words"])
-        columns = {"words": coded.dictionary, "documents": documents}
-        yield pa.record_batch({name: to_lists(values, [len(values)]) for name, values in columns.items()})
 
+class _Fold:
+    """The expressions that encode one word."""
+
+    def __init__(self, vocabulary: Vocabulary, rank_maps: Column):
+        self.rank_maps, self.map_count = rank_maps, vocabulary.size
+        signed_bytes = (bytes([value % 256]) for value in range(-128, 128))
+        self.byte_ids = _literal([vocabulary.ranks[byte] for byte in signed_bytes], "array<bigint>")
+
+    def ids_of(self, word: Column) -> Column:
+        unmerged = self._cells(F.transform(word, lambda byte: self.byte_ids[byte + 128]))
+        merged = F.aggregate(word, unmerged, lambda cells, _: self._step(cells))
+        return F.transform(merged, lambda cell: _id_in(cell).cast("int"))
+
+    def _step(self, cells: Column) -> Column:
+        def merged(least: Column) -> Column:
+            size = F.size(cells)
+            is_repeated = (size > LONG_WORD_PIECES) & (F.size(F.array_remove(cells, least)) < size - 1)
+            first = let(F.array_position(cells, least).cast("int") - 1, lambda at: self._merge_one(cells, least, at))
+            return _either(least >= _NO_MERGE, cells, _either(is_repeated, self._merge_all(cells, least), first))
+
+        return let(F.array_min(cells), merged)
 
-def _merged_ids(word: Column, rank_maps: Column) -> Column:
-    """The fold's state is the ``cuts`` between the word's pieces, both ends included. A merge removes a cut."""
+    def _merge_one(self, cells: Column, least: Column, at: Column) -> Column:
+        merged = F.shiftright(least, _ID_BITS)
 
-    def rank_of(piece: Column) -> Column:
-        return rank_maps[F.crc32(piece) % F.size(rank_maps)][F.hex(piece)]
+        def updated(cell: Column, place: Column) -> Column:
+            in_pair = _either(place == at, self._cell(merged, _id_in(F.get(cells, at + 2))), F.lit(_GONE))
+            return _either(F.abs(place - at) > 1, cell, _either(place < at, self._cell(_id_in(cell), merged), in_pair))
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substr(word, start + 1, end - start))
+        return F.array_remove(F.transform(cells, updated), _GONE)
 
-    def state(cuts: Column, is_final: bool) -> Column:
-        return F.struct(cuts.alias("cuts"), F.lit(is_final).alias("is_final"))
+    def _merge_all(self, cells: Column, least: Column) -> Column:
+        """Replacing from the left marks each pair's left and right piece, and spares every other pair of a run."""
+        starts = F.array_join(F.transform(cells, lambda cell: F.when(cell == least, "x").otherwise(".")), "")
 
-    def merge_lowest(now: Column, _: Column) -> Column:
-        cuts = now["cuts"]
-        pair_ranks = F.transform(cuts, lambda _, place: rank_between(F.get(cuts, place - 1), F.get(cuts, place + 1)))
+        def remaining(marks: Column) -> Column:
+            def id_at(cell: Column, place: Column) -> Column:
+                mark = F.substr(marks, place + 1, F.lit(1))
+                return F.when(mark == b".", _id_in(cell)).when(mark == b"l", F.shiftright(least, _ID_BITS))
 
-        def remove(ranks: Column, lowest: Column) -> Column:
-            # All pairs of the lowest rank merge at once. Replacing from the left spares every other one of a run.
-            marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise(".")), "")
-            apart = F.replace(marks, F.lit("xx"), F.lit("x.")).cast("binary")
-            fewer = let(apart, lambda kept: F.filter(cuts, lambda _, at: F.substr(kept, at + 1, F.lit(1)) == b"."))
-            return F.when(lowest.isNull(), state(cuts, True)).otherwise(state(fewer, False))
+            return F.filter(F.transform(cells, id_at), lambda number: number.isNotNull())
 
-        step = let(pair_ranks, lambda ranks: let(F.array_min(ranks), lambda lowest: remove(ranks, lowest)))
-        return F.when(now["is_final"], now).otherwise(step)
+        return self._cells(let(F.regexp_replace(starts, "x.", "lr").cast("binary"), remaining))
 
-    def ids_of(last: Column) -> Column:
-        starts = F.slice(last["cuts"], 1, F.size(last["cuts"]) - 1)
-        return F.transform(starts, lambda start, place: rank_between(start, last["cuts"][place + 1]))
+    def _cells(self, ids: Column) -> Column:
+        def paired(all_ids: Column) -> Column:
+            return F.transform(all_ids, lambda left, place: self._cell(left, F.get(all_ids, place + 1)))
 
-    every_cut = F.sequence(F.lit(0), F.length(word))
-    folded = F.aggregate(every_cut, state(every_cut, False), merge_lowest, ids_of)
-    return F.when(rank_of(word).isNotNull(), F.array(rank_of(word))).otherwise(folded)
+        return let(ids, paired)
+
+    def _cell(self, left: Column, right: Column) -> Column:
+        return F.coalesce(self.rank_maps[(left * _SCATTER + right) % self.map_count][left], left.bitwiseOR(_NO_MERGE))
+
+
+def _either(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Lambdas are interpreted, and there ``if`` takes half the time of ``when``."""
+    return F.call_function("if", condition, then, otherwise)
+
+
+def _id_in(cell: Column) -> Column:
+    return cell.bitwiseAND(2**_ID_BITS - 1)
+
+
+def _word_blocks(pattern: str, joinable: np.ndarray, block_bytes: int, batches: Batches) -> Batches:
+    """One row per block of texts: its distinct ``words``, and its ``documents`` as the numbers of theirs."""
+    for block in combined(batches, block_bytes):
+        words, numbers = numbered_words(block["text"], pattern, joinable)
+        documents = pa.StructArray.from_arrays([block["doc_id"], numbers], ["doc_id", "words"])
+        yield pa.record_batch([to_lists(items, [len(items)]) for items in (words, documents)], ["words", "documents"])
 
 
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:

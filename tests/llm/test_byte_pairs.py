@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 
 from foldwise.llm import byte_pairs, jobs
-from foldwise.llm.byte_pairs import SPLIT_PATTERN, Vocabulary
+from foldwise.llm.byte_pairs import Vocabulary
+from foldwise.llm.kernels.words import SPLIT_PATTERN
 from foldwise.llm.tokenizing import tokenizer_file
 from tests.brute_force import read_records
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, unordered
@@ -37,6 +38,7 @@ def test_the_lowest_rank_merges_first_and_of_equal_ones_the_left(spark):
     vocabulary = Vocabulary(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259})
     encoded = vocabulary.encode(documents_of(spark, [(1, "abc"), (2, "aaa"), (3, "aaaaaaab")]))
     assert sorted(encoded.collect()) == [(1, [97, 256]), (2, [258, 97]), (3, [259, 258, 257])]
+    assert vocabulary.encode(documents_of(spark, [(1, None)])).collect() == [(1, [])]
     assert vocabulary.encode(documents_of(spark, [])).isEmpty()
 
 
@@ -45,9 +47,11 @@ def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
     assert ids.select(Vocabulary(SINGLE_BYTES).decode("ids")).collect() == [(b"\xff\x00\xc3",), (None,)]
 
 
-def test_a_vocabulary_without_every_byte_is_refused():
+def test_a_vocabulary_that_training_cannot_give_is_refused(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})
+    with pytest.raises(ValueError, match="not the merge"):
+        Vocabulary(SINGLE_BYTES | {b"abc": 256, b"ab": 257}).encode(documents_of(spark, []))
 
 
 def test_the_job_hashes_the_ids_and_the_decoded_bytes(spark, medium_tables):
