@@ -5,13 +5,15 @@ the index with the substrings where such a segment could have gone: only for len
 the shifts that the edits on either side of the segment allow. Only built-in functions are used.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.buckets import bounded_buckets
 from foldwise.llm.expressions import banded_edit_distance
 from foldwise.llm.scratch import Store
-from foldwise.llm.templates import find_templates, first_of_marking, marked_middles
+from foldwise.llm.templates import common_frames, links_by_marking, trimmed
 from foldwise.runtime.session import task_count
 
 BUCKET_LIMIT = 2048
@@ -29,14 +31,8 @@ def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame
     Each pair comes once. Among the many lines of one template, only enough pairs come to connect the same lines.
     """
     related = scratch(_sharing_a_segment(lines, max_edits, scratch).selectExpr("*", f"{_PARITIES} AS parities")).frame
-    entries = _segments(_unsplit(related.selectExpr("*", "length(line) AS length", "line AS whole")), max_edits)
-    members = entries.selectExpr("bucket", "line_id", "whole AS line")
-    large = scratch(entries.groupBy("bucket").count().where(f"count >= {MIN_TEMPLATE_LINES}")).frame
-    templates = scratch(find_templates(members.join(large, "bucket", "left_semi"), max_edits))
-    pairs = _probed_pairs(entries.drop("whole").join(templates.frame, "bucket", "left_anti"), max_edits, scratch)
-    if templates.rows:
-        pairs = pairs.union(first_of_marking(scratch(marked_middles(members, templates.frame, max_edits)).frame))
-    pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    candidates = candidate_pairs(related, max_edits, scratch)
+    pairs = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     for side in "ab":
         pairs = pairs.join(related.selectExpr(f"line_id AS {side}", f"line AS line_{side}"), side)
     # Verifying costs far more per byte than the joins do, so adaptive execution would give it too few tasks. The
@@ -46,9 +42,35 @@ def similar_lines(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame
     return measured.where(f"edits <= {max_edits}")
 
 
-def _probed_pairs(entries: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
+def candidate_pairs(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
+    """The pairs of ids (a, b) to verify, some more than once. The ``lines`` also have their ``parities``.
+
+    The buckets of templates are set aside and linked in linear work. Any other crowded bucket is cut again from what
+    varies in it, which thins it out or brings the fields of a template to light.
+    """
+    templates, frames = [], []
+
+    def cut(entries: DataFrame) -> DataFrame:
+        finer = _field_segments(entries, max_edits)
+        large = scratch(finer.groupBy("bucket").count().where(f"count >= {min(MIN_TEMPLATE_LINES, BUCKET_LIMIT)}"))
+        if not large.rows:
+            return finer
+        framed = common_frames(finer.join(large.frame, "bucket"), max_edits).join(large.frame, "bucket")
+        frames.append(scratch(framed).frame)
+        simple = frames[-1].where(f"is_template AND count >= {MIN_TEMPLATE_LINES}")
+        if not simple.isEmpty():
+            templates.append(trimmed(finer, simple))
+        return finer.join(simple, "bucket", "left_anti")
+
+    whole = ("array(struct(0 AS start, length(line) AS length)) AS fields", "0L AS bucket", "true AS indexed")
+    entries = cut(lines.selectExpr("*", "length(line) AS length", *whole))
+    tiled = bounded_buckets(entries, "line_id", BUCKET_LIMIT, lambda some: cut(trimmed(some, frames[-1])), scratch)
+    pairs = _probed_pairs(tiled, max_edits)
+    return pairs.union(links_by_marking(reduce(DataFrame.union, templates), max_edits, scratch)) if templates else pairs
+
+
+def _probed_pairs(tiled: DataFrame, max_edits: int) -> DataFrame:
     """The pairs in which the longer line's probe hits the other's segment, and the quick filters raise no objection."""
-    tiled = bounded_buckets(entries, "line_id", BUCKET_LIMIT, lambda some: _segments(some, max_edits), scratch)
     member = "struct(length, line_id, parities)"
     index = tiled.where("indexed").selectExpr("bucket", "tile", "other_tile", f"{member} AS shorter")
     probes = tiled.selectExpr("bucket", "other_tile AS tile", "tile AS other_tile", f"{member} AS longer")
@@ -62,25 +84,36 @@ def _probed_pairs(entries: DataFrame, max_edits: int, scratch: Store) -> DataFra
 def _sharing_a_segment(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
     """The lines that meet another one in the index. Most meet none, and finding that out moves only hashes."""
     hashed = lines.selectExpr("line_id", "line", "xxhash64(line_id) AS short_id")
-    entries = scratch(_segments(_unsplit(hashed.drop("line_id")), max_edits).select("short_id", "bucket")).frame
-    shared = entries.groupBy("bucket").count().where("count > 1").hint("shuffle_hash")
+    whole = hashed.selectExpr("short_id", "line", "0L AS bucket", "true AS indexed")
+    entries = scratch(_segments(whole, "line", max_edits).select("short_id", "bucket")).frame
+    shared = scratch(entries.groupBy("bucket").count().where("count > 1").select("bucket")).frame.hint("shuffle_hash")
     meeting = scratch(entries.join(shared, "bucket", "left_semi").select("short_id")).frame
     return hashed.join(meeting.hint("shuffle_hash"), "short_id", "left_semi").drop("short_id")
 
 
-def _unsplit(lines: DataFrame) -> DataFrame:
-    """At four bytes per character, a substring is found without scanning the line."""
-    return lines.selectExpr("*", "encode(line, 'UTF-32') AS rest", "0L AS bucket", "true AS indexed").drop("line")
+def _field_segments(entries: DataFrame, max_edits: int) -> DataFrame:
+    """As ``_segments``, of the text in a line's ``fields``. Each field is divided by the substring that is cut out.
+
+    What is left of two lines that match there is again within the threshold, so it can be cut once more.
+    """
+    text = "array_join(transform(fields, field -> substr(line, field.start + 1, field.length)), '')"
+    offset = "aggregate(slice(fields, 1, number), 0, (total, earlier) -> total + earlier.length)"
+    before, through = (f"least(greatest({end} - {offset}, 0), field.length)" for end in ("start", "start + width"))
+    sides = f"struct(field.start AS start, {before} AS length), "
+    sides += f"struct(field.start + {through} AS start, field.length - {through} AS length)"
+    divided = F.expr(f"flatten(transform(fields, (field, number) -> array({sides})))")
+    return _segments(entries, text, max_edits).withColumn("fields", divided).select(entries.columns)
 
 
-def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
-    """One entry per substring with which ``rest`` probes; ``indexed`` where that is one of its own segments.
+def _segments(entries: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """One entry per substring with which ``text`` probes; ``indexed`` where that is one of its own segments.
 
-    The substring becomes part of the ``bucket`` and is cut out of ``rest``. What is left of two lines that match there
-    is again within the threshold, so the result can be split once more in the same way.
+    The substring, which has a ``start`` and a ``width``, becomes part of the ``bucket``.
     """
     cuts = ", ".join(_cut_of(f"greatest(chars - {shorter_by}, 0)") for shorter_by in range(max_edits + 1))
-    sized = entries.selectExpr("*", "int(length(rest) DIV 4) AS chars")
+    # At four bytes per character, a substring is found without scanning the text.
+    sized = entries.selectExpr("*", f"encode({text}, 'UTF-32') AS rest")
+    sized = sized.selectExpr("*", "int(length(rest) DIV 4) AS chars")
     # The line's own cut comes first.
     sized = sized.selectExpr("*", f"posexplode(array_distinct(array({cuts}))) AS (cut_no, cut)")
     sized = sized.selectExpr("*", f"int(cut DIV {max_edits + 1}) AS width")
@@ -96,9 +129,8 @@ def _segments(entries: DataFrame, max_edits: int) -> DataFrame:
     finer = {
         "bucket": F.expr("xxhash64(bucket, cut, segment, substr(rest, 4 * start + 1, 4 * width))"),
         "indexed": F.expr("indexed AND cut_no = 0 AND shift = 0"),
-        "rest": F.expr("concat(substr(rest, 1, 4 * start), substr(rest, 4 * (start + width) + 1))"),
     }
-    return probing.withColumns(finer).select(entries.columns)
+    return probing.withColumns(finer)
 
 
 def _cut_of(length: str) -> str:

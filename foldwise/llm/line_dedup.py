@@ -36,7 +36,8 @@ def dedup_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int
     line. Rarer ones go from a document all of whose lines stand in earlier ones, so that a copy leaves no stub.
 
     A null text stays null. Null ids rank last. Rows that share an id are each treated as that
-    document, so repeated rows get repeated results. Lines and texts may have any length. Other columns are not read.
+    document, so repeated rows get repeated results. Lines and texts may have any length. An empty table gives no
+    rows, and other columns are not read.
     """
     marked = _with_removed(documents.select("doc_id", "text"), max_edits, min_chars)
     return marked.selectExpr("row.doc_id", f"{_KEPT_TEXT} AS text", "size(removed) AS n_removed", "removed")
@@ -105,5 +106,5 @@ def _similar_classes(distinct: DataFrame, max_edits: int, scratch: Store) -> Dat
     members = distinct.join(components.withColumnRenamed("node", "line_id"), "line_id", "left")
     members = members.where("is_copied OR component IS NOT NULL")
     members = scratch(members.selectExpr("line_id", "first_id", "coalesce(component, line_id) AS component")).frame
-    keepers = members.groupBy("component").agg(F.expr("min(first_id) AS kept_in"))
+    keepers = scratch(members.groupBy("component").agg(F.expr("min(first_id) AS kept_in"))).frame
     return members.join(keepers, "component").selectExpr("line_id", "component.hash AS class_id", "kept_in")

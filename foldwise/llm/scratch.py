@@ -1,7 +1,8 @@
 """Intermediate results as Parquet tables in the cluster's shared folder.
 
 Like a checkpoint, such a table survives the loss of any executor. It is also compressed, can be read column by column
-and tells the planner its true size, so Spark broadcasts it only if it really is small.
+and tells the planner its true size, so Spark broadcasts it only if it really is small. An aggregate is stored before
+its own rows are joined to it, because adaptive execution splits a hot key only in a join of two plain shuffles.
 """
 
 import uuid

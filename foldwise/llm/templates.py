@@ -1,49 +1,68 @@
-"""Linking the many lines of one template, such as "Posted on <date>", without pairing them.
+"""Linking the many lines of one template, such as "<n> readers liked this on <date>", without pairing them.
 
-Such lines differ only in a short middle, and each is close to a great many others. Every line is filed under all ways
-of marking k places in its middle, where a mark replaces a character or stands between two. Lines are within k edits
-exactly if they share such a key, so linking each to the first of its key connects the same lines as all pairs would.
+The lines of a bucket share a segment, so their edits lie in the *fields* on either side of it. What a field starts or
+ends with in all of them holds no edit either. If little is left, every line is filed under all ways of marking k
+places there, where a mark replaces a character or stands between two. Lines that share such a key are within k edits,
+and all close lines of the bucket share one. So linking each to the first of its key connects what all pairs would.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.expressions import common_prefix
+from foldwise.llm.scratch import Store
 
-# Middles with more ways to mark them are cheaper to compare pair by pair.
+# Fields with more ways to mark them are cheaper to compare pair by pair.
 MAX_MARKINGS = 8192
 
 
-def find_templates(members: DataFrame, max_edits: int) -> DataFrame:
-    """The buckets of ``members`` (bucket, line) with a short middle, and their ``prefix`` and ``suffix``."""
-    forms = {"ahead": "line", "back": "reverse(line)", "length": "length(line)"}
+def common_frames(members: DataFrame, max_edits: int) -> DataFrame:
+    """Per bucket of ``members`` (bucket, line, fields), the ``frames`` of its fields and whether it ``is_template``.
+
+    A frame is the length of the ``prefix`` and ``suffix`` that all lines have, and the most that ``varies`` between.
+    """
+    fields = members.selectExpr("bucket", "line", "posexplode(fields) AS (number, field)")
+    texts = fields.selectExpr("bucket", "number", "substr(line, field.start + 1, field.length) AS text")
+    forms = {"ahead": "text", "back": "reverse(text)", "length": "length(text)"}
     extremes = [F.expr(f"{end}({form}) AS {end}_{name}") for name, form in forms.items() for end in ("min", "max")]
-    bounds = members.groupBy("bucket").agg(*extremes)
-    # What the first and the last line in sorted order have in common, all have.
+    bounds = texts.groupBy("bucket", "number").agg(*extremes)
+    # What the first and the last text in sorted order have in common, all have.
     prefix, suffix = (common_prefix(F.col(f"min_{way}"), F.col(f"max_{way}")) for way in ("ahead", "back"))
     framed = bounds.withColumn("prefix", prefix).withColumn("suffix", F.least(suffix, F.expr("min_length - prefix")))
-    is_short = f"pow(2 * (max_length - prefix - suffix) + 1, {max_edits}) <= {MAX_MARKINGS}"
-    return framed.where(is_short).select("bucket", "prefix", "suffix")
+    by_bucket = framed.withColumn("varies", F.expr("max_length - prefix - suffix")).groupBy("bucket")
+    return by_bucket.agg(
+        F.expr("sort_array(collect_list(struct(number, prefix, suffix, varies))) AS frames"),
+        F.expr(f"pow(sum(2 * varies + sign(varies)), {max_edits}) <= {MAX_MARKINGS} AS is_template"),
+    )
+
+
+def trimmed(members: DataFrame, frames: DataFrame) -> DataFrame:
+    """The members of the buckets in ``frames``, with only what varies left in their ``fields``."""
+    inside = "struct(field.start + frame.prefix AS start, field.length - frame.prefix - frame.suffix AS length)"
+    fields = f"array_compact(zip_with(fields, frames, (field, frame) -> if(frame.varies > 0, {inside}, NULL)))"
+    return members.join(frames, "bucket").withColumn("fields", F.expr(fields)).select(members.columns)
 
 
-def marked_middles(members: DataFrame, templates: DataFrame, max_edits: int) -> DataFrame:
-    """line_id and every ``marking`` of the templates' lines. The mark is a line feed, which no line holds."""
-    lines = members.join(templates, "bucket").selectExpr(
+def links_by_marking(members: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
+    """Pairs of ids (a, b) from the first of the trimmed lines with each marking to the others.
+
+    The mark is a line feed, which no line holds. Even places lie between characters and odd ones on them.
+    """
+    first, end = "fields[0].start", "element_at(fields, -1).start + element_at(fields, -1).length"
+    places = f"field -> sequence(2 * (field.start - {first}), 2 * (field.start - {first} + field.length))"
+    lines = members.selectExpr(
         "line_id",
-        "xxhash64(left(line, prefix), right(line, suffix)) AS frame",
-        "substr(line, prefix + 1, length(line) - prefix - suffix) AS middle",
-        "0 AS place",
+        f"xxhash64(left(line, {first}), substr(line, {end} + 1)) AS frame",
+        f"substr(line, {first} + 1, {end} - {first}) AS middle",
+        f"flatten(transform(fields, {places})) AS places",
     )
-    # Even places lie between characters and odd ones on them. Marks are set from left to right.
-    marked = lines.distinct()
+    # Marks are set from right to left, which leaves the places of those to come as they are.
+    marked = lines.distinct().withColumn("limit", F.array_max("places"))
     for _ in range(max_edits):
-        chosen = marked.withColumn("place", F.expr("explode(sequence(place, 2 * length(middle)))"))
+        chosen = marked.withColumn("place", F.explode("places")).where("place <= limit")
         middle = r"overlay(middle PLACING '\n' FROM int(place DIV 2) + 1 FOR place % 2)"
-        marked = chosen.withColumns({"middle": F.expr(middle), "place": F.expr("place - place % 2 + 2")})
-    return marked.selectExpr("line_id", "xxhash64(frame, middle) AS marking")
-
-
-def first_of_marking(markings: DataFrame) -> DataFrame:
-    """Pairs of ids (a, b) from the first line of each marking to its others."""
+        marked = chosen.withColumns({"middle": F.expr(middle), "limit": F.expr("place - place % 2")})
+    markings = scratch(marked.selectExpr("line_id", "xxhash64(frame, middle) AS marking")).frame
     firsts = markings.groupBy("marking").agg(F.expr("min(line_id) AS a"), F.expr("count(*) AS lines"))
-    return markings.join(firsts.where("lines > 1"), "marking").selectExpr("a", "line_id AS b").where("a != b")
+    shared = scratch(firsts.where("lines > 1")).frame
+    return markings.join(shared, "marking").selectExpr("a", "line_id AS b").where("a != b")

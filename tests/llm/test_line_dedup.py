@@ -11,6 +11,7 @@ from foldwise.llm.expressions import banded_edit_distance
 from foldwise.llm.line_dedup import MANY_DOCUMENTS, dedup_lines, drop_repeated_lines
 from foldwise.llm.scratch import scratch_tables
 from tests.brute_force import read_records
+from tests.events import logged_events
 from tests.llm.corpora import ODD_DOCUMENTS, components_of, documents_of, prose, unordered
 
 NOTICE = "Subscribe to our newsletter today"
@@ -73,6 +74,42 @@ def test_the_lines_of_a_template_are_connected_by_far_fewer_links_than_pairs(spa
     assert by_links == by_pairs
 
 
+DISTANT_FIELDS = [
+    "{} readers have so far found this review of the product useful, out of {}",
+    "{} readers have so far found {} reviews of this product to be useful to them",
+]
+
+
+def filled_in(spark, template: str, count: int):
+    draw = random.Random(count)
+    lines = {template.format(*(draw.randrange(10 ** draw.randint(2, 4)) for _ in "ab")) for _ in range(count)}
+    return spark.createDataFrame(list(enumerate(sorted(lines))), ["line_id", "line"])
+
+
+@pytest.mark.parametrize("template", DISTANT_FIELDS)
+def test_a_template_with_distant_fields_gives_the_classes_of_all_pairs(spark, monkeypatch, template):
+    monkeypatch.setattr(edit_join, "BUCKET_LIMIT", 100)
+    table = filled_in(spark, template, 800)
+    close = table.toDF("a", "one").join(table.toDF("b", "other"), F.expr("a < b AND levenshtein(one, other, 2) >= 0"))
+    with scratch_tables(spark) as scratch:
+        links = (edit_join.similar_lines(table, 2, scratch), close)
+        found, expected = ({(row.a, row.b) for row in some.collect()} for some in links)
+    by_links, by_pairs = (components_of(range(800), lambda *pair: pair in some) for some in (found, expected))
+    assert found <= expected and by_links == by_pairs
+
+
+def test_the_work_on_a_template_with_distant_fields_grows_with_its_lines(spark, tmp_path):
+    """The close pairs themselves grow faster, until a line has a link for each of its markings."""
+
+    def shuffled_bytes(count: int) -> int:
+        lines = filled_in(spark, DISTANT_FIELDS[0], count).withColumn("parities", F.lit(0))
+        with logged_events(spark, tmp_path) as events, scratch_tables(spark) as scratch:
+            assert edit_join.candidate_pairs(lines, 2, scratch).count() < 20 * count
+        return events.shuffled_bytes
+
+    assert shuffled_bytes(8000) < 2.5 * shuffled_bytes(4000)
+
+
 def test_each_class_of_lines_keeps_its_first(spark):
     long_line = prose(50, 3000)
     cases = [
