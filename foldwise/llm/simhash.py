@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.buckets import MAX_SPLITS, bounded_buckets
 from foldwise.llm.components import connected_components
-from foldwise.llm.corpus import KEY_COLUMN, ROW_KEY, keyed_rows, map_texts, texts_of
+from foldwise.llm.corpus import KEY_COLUMN, ROW_KEY, keyed_rows, map_texts, texts_of, without_rows
 from foldwise.llm.kernels.fingerprints import BITS, spanning_links, split_mask, text_fingerprint
 from foldwise.llm.scratch import Store, scratch_tables, store
 from foldwise.operators.lookup import salted_join
@@ -32,7 +32,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     A text with fewer words than a shingle is one shingle. A null or blank text has fingerprint 0, which links like any
     other. Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the smallest id that
     links lead to; it is null only if all those ids are. Repeated rows get repeated results, an empty table gives
-    none, and other columns are not read.
+    none, texts may have any length, and other columns are not read.
     """
     return _grouped(documents, shingle_words, max_distance).drop("component")
 
@@ -44,8 +44,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     groups = _grouped(documents, shingle_words, max_distance)
     firsts = top_rows(groups.where("doc_id <=> component_id"), ["component"], ["key.digest"], 1).select("key")
-    candidates = keyed_rows(documents).join(firsts, "key", "left_semi")
-    return top_rows(candidates, ["key"], ["key"], 1).select("row.*")
+    copies = groups.groupBy("key").count().join(firsts.withColumn("stays", F.lit(True)), "key", "left")
+    exceptions = store(copies.where("stays IS NULL OR count > 1")).frame
+    unique, repeated = without_rows(documents, exceptions), exceptions.where("stays")
+    if repeated.isEmpty():
+        return unique
+    return unique.union(top_rows(keyed_rows(documents).join(repeated, "key"), ["key"], ["key"], 1).select("row.*"))
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -65,7 +69,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
         components = connected_components(_close_links(distinct.select("fingerprint"), max_distance, scratch))
         members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         members = scratch(members.withColumn("component", F.coalesce("component", "fingerprint"))).frame
-        firsts = members.groupBy("component").agg(F.expr("min(first_id) AS component_id"))
+        firsts = scratch(members.groupBy("component").agg(F.expr("min(first_id) AS component_id"))).frame
         named = members.join(firsts, "component").select("fingerprint", "component", "component_id")
         grouped = salted_join(rows, named, "fingerprint")
         return store(grouped.select("key.doc_id", "fingerprint", "component_id", "key", "component")).frame

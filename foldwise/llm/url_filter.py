@@ -54,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     from the conventions of mirror hosts, tracking parameters and index files. They need not be pages themselves.
 
     A URL that is null or lacks '://' has an empty host and path, no rule and no aliases. Null html has no links, and
-    rules or redirects with a null are ignored. Repeated rows get repeated results. Other columns are not read.
+    rules or redirects with a null are ignored. Repeated rows get repeated results. URLs and html may have any length.
+    An empty table gives no rows, and other columns are not read.
     """
     with scratch_tables(pages.sparkSession) as scratch:
         parsed = scratch(pages.select("page_id", "url", _address("url").alias("node"), _links("html").alias("links")))
@@ -63,7 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         known = located.select("node").distinct().join(classes, "node", "full")
         addresses = scratch(_with_rule(known.withColumn("component", F.coalesce("component", "node")), rules)).frame
         # 'allow' sorts before 'block', so the minimum gives it precedence.
-        inherited = addresses.groupBy("component").agg(F.min("ruled").alias("inherited"))
+        inherited = scratch(addresses.groupBy("component").agg(F.min("ruled").alias("inherited"))).frame
         judged = located.join(addresses.join(inherited, "component"), "node")
         everything = judged.unionByName(parsed.frame.where("node IS NULL"), allowMissingColumns=True)
         reason = "CASE WHEN ruled IS NOT NULL THEN 'rule' WHEN inherited IS NOT NULL THEN 'alias' ELSE 'default' END"

@@ -1,11 +1,14 @@
 """URL rules and their spread over aliases. All pages are made up."""
 
+import random
+
 import duckdb
 import pytest
 
 from foldwise.llm import jobs, jobs_sql
 from foldwise.llm.url_filter import judge_urls, rule_table
-from tests.llm.corpora import unordered
+from tests.events import logged_events
+from tests.llm.corpora import components_of, unordered
 
 SCHEMA = "page_id bigint, url string, html string"
 
@@ -80,3 +83,30 @@ def test_the_job_applies_the_rules_as_sql_does(spark, medium_tables):
     judged = jobs.url_filter(spark, medium_tables).collect()
     ruled = [(*row[:4], row.verdict if row.rule else None) for row in judged]
     assert unordered(ruled) == unordered(pages.query("pages", jobs_sql.OWN_RULES).fetchall())
+
+
+def test_random_redirects_give_the_verdicts_of_a_search_through_all_pairs(spark):
+    draw = random.Random(0)
+    urls = [f"http://site{number}.{draw.choices(['com', 'net', 'org'], [12, 2, 1])[0]}/a" for number in range(200)]
+    redirects = {tuple(draw.sample(urls, 2)) for _ in range(90)}
+    classes, ruled = components_of(urls, lambda *pair: pair in redirects), {"net/a": "block", "org/a": "allow"}
+    inherited = {url: {ruled.get(alias[-5:]) for alias in classes[url]} - {None} for url in urls}
+    expected = [ruled.get(url[-5:]) or min(inherited[url], default="allow") for url in urls]
+    pages = spark.createDataFrame([(number, url, None) for number, url in enumerate(urls)], SCHEMA)
+    rules = rule_table(spark, [("block", "net/"), ("allow", "org/")])
+    judged = judge_urls(pages, rules, spark.createDataFrame(sorted(redirects), ["source", "target"]))
+    assert [row.verdict for row in sorted(judged.collect())] == expected
+
+
+def test_a_giant_class_of_aliases_is_spread_over_tasks(spark, settings, tmp_path):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.shuffle.partitions", 16)
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        settings(f"spark.sql.adaptive.{name}", "8k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+    pages = spark.range(20_000).selectExpr("id AS page_id", "'http://a' || id || '.com/a' AS url", "'' AS html")
+    redirects = pages.selectExpr("url AS source", "'http://hub.net/a' AS target")
+    with logged_events(spark, tmp_path) as events:
+        judged = judge_urls(pages, rule_table(spark, [("block", "net/")]), redirects)
+    assert judged.where("verdict = 'block' AND reason = 'alias'").count() == 20_000
+    assert events.most_rows_shuffled_to_a_task < 15_000
