@@ -95,7 +95,7 @@ def secret_scan(
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by its length, its repetitions and its divergence from its language."""
-    return judge_quality(read_corpus_table(spark, tables_dir, "documents")).drop("key")
+    return judge_quality(read_corpus_table(spark, tables_dir, "documents"))
 
 
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,17 +12,16 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import ROW_KEY, texts_of, without_rows
+from foldwise.llm.corpus import AMPLE_BYTES_PER_CORE
 from foldwise.llm.expressions import jensen_shannon_distance, let
 from foldwise.llm.scratch import scratch_tables, store
 from foldwise.operators.lookup import lookup_join
 from foldwise.operators.ranking import top_rows
+from foldwise.runtime.session import on_every_core
 from foldwise.runtime.workspace import measure
 
 # In Java this is everything but a space and the characters from tab to carriage return.
 WORD = r"\S+"
-# What may become one of a language's common words: articles, prepositions and the like are short and unpunctuated.
-MAX_FUNCTION_WORD_CHARS = 6
 SYMBOL = r"[#*$%&|<>]"
 # The classes of characters besides white space, letters that are not capitals, and all remaining ones.
 MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""")
@@ -36,8 +35,8 @@ class QualityRules:
     """The limits on Jensen-Shannon distances lie between 0 and 1.
 
     A histogram of few items strays from its source by chance, so each limit is widened by ``noise_allowance`` times
-    the divergence that is expected of a sample of so many words. Texts below ``min_words`` are not measured at all,
-    nor are those of a language with fewer than ``min_reference_documents``.
+    the divergence that is expected of a sample of so many words. Texts below ``min_words`` are not measured at all.
+    A language with fewer than ``min_reference_documents`` is measured against the characters of the whole corpus.
     """
 
     min_words: int = 50
@@ -61,29 +60,44 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     A null text counts as an empty one, and so fails. Documents without a language could be in any, so they share one
     reference for characters and have none for words. Words that are equally common rank alphabetically. Repeated rows
-    and null ids are judged like other rows, an empty table gives no rows, and other columns are not read.
+    and null ids are judged like other rows, and texts may have any length. An empty table gives no rows, and other
+    columns are not read.
     """
-    texts = texts_of(documents, ROW_KEY, "coalesce(string(lang), '') AS lang")
     with scratch_tables(documents.sparkSession) as scratch:
-        vocabularies = measure(_common_words(texts, rules.common_words))
-        profiles = scratch(_profiles(lookup_join(texts, vocabularies, "lang", "left"), rules)).frame
-        compared = lookup_join(profiles, measure(_references(profiles, rules)), "lang", "left")
-        kept = ~F.col("base_failed")
-        for kind, limit in (("character", rules.max_character_distance), ("word", rules.max_word_distance)):
-            counts = F.col(f"{kind}_counts")
-            distance = jensen_shannon_distance(_shares(counts), _shares(F.col(f"{kind}_reference")))
-            compared = compared.withColumn(f"{kind}_distance", F.when(F.col("n_words") >= rules.min_words, distance))
-            chance = F.try_divide(F.size(counts) - 1, 8 * F.ln(F.lit(2)) * F.col("n_words"))
-            within = F.col(f"{kind}_distance") ** 2 <= limit**2 + rules.noise_allowance * chance
-            kept &= F.coalesce(within, F.lit(True))
+        judged = _with_verdicts(scratch(_profiled(documents, F.col("doc_id").cast("bigint"), rules)).frame, rules)
         base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-        columns = ("key.doc_id", *base, kept.alias("kept"), "character_distance", "word_distance", "key")
-        return store(compared.select(*columns)).frame
+        return store(judged.selectExpr("row AS doc_id", *base, "kept", "character_distance", "word_distance")).frame
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    return without_rows(documents, judge_quality(documents, rules).where("NOT kept"))
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Each is stored beside its profile, so the verdict is a filter of the next scan and no text is shuffled.
+    """
+    profiles = store(_profiled(documents, F.struct("*"), rules)).frame
+    return _with_verdicts(profiles, rules).where("kept").select("row.*")
+
+
+def _profiled(documents: DataFrame, row: Column, rules: QualityRules) -> DataFrame:
+    """Every document's counts and histograms, with what the caller wants to keep of its ``row``."""
+    strings = (F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("lang", "text"))
+    texts = on_every_core(documents.select(row.alias("row"), *strings), AMPLE_BYTES_PER_CORE)
+    return _profiles(lookup_join(texts, measure(_common_words(texts, rules.common_words)), "lang", "left"), rules)
+
+
+def _with_verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    pooled = _references(profiles.withColumn("lang", F.lit("")), rules).select("character_reference").collect()
+    references = F.coalesce("character_reference", *(F.lit(shares) for [shares] in pooled))
+    compared = lookup_join(profiles, measure(_references(profiles, rules)), "lang", "left")
+    compared, kept = compared.withColumn("character_reference", references), ~F.col("base_failed")
+    for kind, limit in (("character", rules.max_character_distance), ("word", rules.max_word_distance)):
+        counts = F.col(f"{kind}_counts")
+        distance = jensen_shannon_distance(_shares(counts), _shares(F.col(f"{kind}_reference")))
+        compared = compared.withColumn(f"{kind}_distance", F.when(F.col("n_words") >= rules.min_words, distance))
+        chance = F.try_divide(F.size(counts) - 1, 8 * F.ln(F.lit(2)) * F.col("n_words"))
+        within = F.col(f"{kind}_distance") ** 2 <= limit**2 + rules.noise_allowance * chance
+        kept &= F.coalesce(within, F.lit(True))
+    return compared.withColumn("kept", kept)
 
 
 def _words_of(text: str) -> Column:
@@ -91,9 +105,8 @@ def _words_of(text: str) -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per language, a list of the function words that the most documents have; repetition cannot push one up."""
-    short = F.filter(_words_of("text"), lambda word: F.length(word) <= MAX_FUNCTION_WORD_CHARS)
-    words = texts.where("lang != ''").select("lang", F.explode(F.array_distinct(short)).alias("word"))
+    """Per language, a list of the unpunctuated words that the most documents have; repetition cannot push one up."""
+    words = texts.where("lang != ''").select("lang", F.explode(F.array_distinct(_words_of("text"))).alias("word"))
     counted = words.where("NOT contains(word, ',') AND NOT contains(word, '.')").groupBy("lang", "word").count()
     ranked = top_rows(counted, ["lang"], [F.desc("count"), "word"], count)
     return ranked.groupBy("lang").agg(F.expr("array_join(sort_array(collect_list(word)), ',') AS common_words"))
@@ -105,7 +118,7 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     words, n_words = F.col("words"), F.size("words").cast("bigint")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counted = parts.withColumn("codes", _sorted_window_codes(words)).select(
-        "key",
+        "row",
         "lang",
         n_words.alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),

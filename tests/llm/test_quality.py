@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,12 +51,36 @@ def test_a_long_text_of_nothing_but_repeats(spark):
     assert judge_quality(documents_of(spark, [(1, text)])).first()[1:7] == base_counts(text)
 
 
-def test_junk_goes_unless_its_language_has_no_reference(spark, as_if_huge):
+def test_junk_goes_also_in_a_language_without_a_reference_of_its_own(spark, as_if_huge):
     unknown = [(300, JUNK[0][1], "rare"), (301, prose(301, 80), None), (302, None), (302, None)]
     documents = documents_of(spark, CLEAN + CLEAN[:1] + JUNK + unknown)
     kept = drop_low_quality(documents)
     assert kept.dtypes == documents.dtypes
-    assert sorted(row.doc_id for row in kept.collect()) == [100, *range(100, 130), 300, 301]
+    assert sorted(row.doc_id for row in kept.collect()) == [100, *range(100, 130), 301]
+
+
+def test_distances_are_those_of_plain_python(spark):
+    def character_counts(text: str) -> list[int]:
+        marked = [len(re.findall(kind, text)) for kind in ("[A-Z]", "[0-9]", "[.]", "#", " ", "[a-z]")]
+        assert sum(marked) == len(text)
+        return marked
+
+    def distances(counts: list[list[int]]) -> np.ndarray:
+        shares = counts / np.sum(counts, axis=1, keepdims=True)
+        reference = np.median(np.floor(shares * 10_000 + 0.5), axis=0)
+        both = np.stack([shares, np.broadcast_to(reference / reference.sum(), shares.shape)])
+        ratios = np.divide(both, both.mean(axis=0), out=np.ones_like(both), where=both > 0)
+        return np.sqrt((both * np.log2(ratios)).sum(axis=(0, 2)) / 2)
+
+    # Many words are equally common, and a long one is in every text.
+    rows = [(doc_id, f"{text} accordingly") for doc_id, text in CLEAN + JUNK]
+    words = [text.split() for _, text in rows]
+    holders = Counter(word for some in words for word in set(some) if "." not in word)
+    common = sorted(holders, key=lambda word: (-holders[word], word))[:16]
+    word_counts = [[*map(some.count, common), sum(word not in common for word in some)] for some in words]
+    judged = judge_quality(documents_of(spark, rows)).orderBy("doc_id").toPandas()
+    assert judged["word_distance"].values == pytest.approx(distances(word_counts))
+    assert judged["character_distance"].values == pytest.approx(distances([character_counts(t) for _, t in rows]))
 
 
 def test_jensen_shannon_distances_worked_by_hand(spark):
