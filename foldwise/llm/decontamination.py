@@ -2,7 +2,8 @@
 
 Windows as long as an item slide over each document. Their SimHash fingerprints are looked up in a multi-index that
 returns every item within the Hamming radius, and the weighted Jaccard similarity of the shingles decides. The corpus
-is not shuffled: the benchmark travels to it, in blocks of bounded size.
+is not shuffled: the benchmark travels to it, in blocks of bounded size. Where there are several, one pass first
+sets aside the texts that share enough shingles with any item, and only those meet the blocks.
 """
 
 import math
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import KEY_COLUMN, ROW_KEY, map_texts, texts_of, without_rows
-from foldwise.llm.kernels.leaks import BenchmarkIndex, LeakRules
+from foldwise.llm.hashed_table import HashedTable
+from foldwise.llm.kernels.leaks import BenchmarkIndex, LeakRules, Words, item_weights, may_leak
 from foldwise.llm.line_dedup import MIN_CHARS
-from foldwise.llm.scratch import store
+from foldwise.llm.scratch import scratch_tables, store
 from foldwise.runtime.tasks import Batches
 from foldwise.runtime.workspace import measure
 
-# Each block costs one pass over the corpus.
 BLOCK_BYTES = 8 * 2**20
 BLOCK_ITEMS = 25_000
 MIN_LINE_WORDS = 10
@@ -34,9 +35,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     The columns are doc_id, item_id, the most similar window's first_word (from 0), n_words, Hamming distance and
     similarity, and the document's ``key``. Of equally similar windows the first counts. Words are runs of letters and
-    digits, so case, punctuation and line breaks hide nothing.
+    digits, so case, punctuation and line breaks hide nothing. In scripts without spaces, characters are words.
 
-    A null text, or one with fewer words than a shingle, matches nothing, on either side. Texts may have any length.
+    A null or empty text matches nothing, on either side; for short items see ``LeakRules``. Texts may have any length.
     Null ids are ids like others, repeated rows count once, and other columns are not read. If either table is empty,
     so is the result.
     """
@@ -44,19 +45,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     items = measure(benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct())
     blocks = max(1, math.ceil(items.bytes / BLOCK_BYTES), math.ceil(items.rows / BLOCK_ITEMS))
     found = []
-    for number in range(blocks):
-        block = items.frame.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow().sort_by("text")
-        index = context.broadcast(BenchmarkIndex(block["item_id"].to_pylist(), block["text"], rules))
-        found.append(store(_search(texts, index)).frame)
-        index.destroy()
+    with scratch_tables(documents.sparkSession) as scratch:
+        suspects = scratch(_suspects(texts, items.frame, rules)).frame if blocks > 1 else texts
+        for number in range(blocks):
+            block = items.frame.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow().sort_by("text")
+            index = context.broadcast(BenchmarkIndex(block["item_id"].to_pylist(), block["text"], rules))
+            found.append(store(_search(suspects, index)).frame)
+            index.destroy()
     best = "max_by(struct(first_word, n_words, distance, similarity), struct(similarity, -first_word, n_words)) AS best"
     leaks = reduce(DataFrame.union, found).groupBy("key", "item_id").agg(F.expr(best))
     return leaks.select("key.doc_id", "item_id", "best.*", "key")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Per row of ``documents``: doc_id, contaminated, n_items quoted, and the closest one's item_id and similarity."""
-    closest = F.expr("min(struct(-similarity AS unlikeness, item_id)) AS closest")
+    """Per row of ``documents``: doc_id, contaminated, n_items quoted, and the closest one's item_id and similarity.
+
+    Of equally close items, that is the one with the smallest id. Where an id has several texts, such as an item and its
+    lines, the similarity is to the one that matched, and first_word and n_words say which passage that was.
+    """
+    closest = F.expr("min(struct(-similarity AS unlikeness, item_id, first_word, n_words)) AS closest")
     leaks = find_leaks(documents, benchmark, rules).groupBy("key").agg(F.expr("count(*) AS n_items"), closest)
     return documents.selectExpr(ROW_KEY).join(leaks, "key", "left").selectExpr(
         "key.doc_id",
@@ -64,6 +71,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, rules: Leak
         "nvl(n_items, 0) AS n_items",
         "closest.item_id",
         "nvl(-closest.unlikeness, 0D) AS similarity",
+        "closest.first_word",
+        "closest.n_words",
     )
 
 
@@ -91,7 +100,24 @@ def with_remnants(benchmark: DataFrame) -> DataFrame:
         for stays in (is_end, f"{is_end} OR length(trim(line)) < {MIN_CHARS}")
     )
     shortened = lines.where("size(lines) > 2").selectExpr("item_id", f"explode(array({remnants})) AS text")
-    return with_single_lines(benchmark).union(shortened)
+    is_telling = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= LeakRules.shingle_words
+    return with_single_lines(benchmark).union(shortened.where(is_telling))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The texts that could pass the exact check for some item."""
+
+    def weigh(batches: Batches) -> Batches:
+        return (weights for batch in batches for weights in item_weights(batch["text"], rules))
+
+    shingles = map_texts(items, weigh, "key bigint, width bigint, weight bigint")
+    widths = [width for [width] in shingles.select("width").distinct().collect()]
+    lightest = HashedTable.write(shingles.groupBy("key").agg(F.expr("min(weight) AS weight")), "benchmark-shingles")
+
+    def screen(batches: Batches) -> Batches:
+        return (batch.filter(may_leak(Words.of(batch["text"]), widths, lightest.look_up, rules)) for batch in batches)
+
+    return map_texts(texts, screen, f"{KEY_COLUMN}, text string")
 
 
 def _search(texts: DataFrame, index: Broadcast) -> DataFrame:

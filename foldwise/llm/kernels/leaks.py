@@ -1,7 +1,7 @@
 """Finding benchmark items in texts: SimHash of item-sized windows, a multi-index of Hamming blocks, exact checks."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,6 +16,8 @@ from foldwise.llm.kernels.text import folded_words, ranges
 
 BLOCKS = 8
 WINDOW_STARTS_PER_STEP = 256
+# The scripts that put no space between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _SCREEN_BITS = 24
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,12 +26,14 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class LeakRules:
     """A window is a candidate within ``radius`` bits of an item, and a leak from ``min_similarity`` on.
 
-    Texts of similarity 0.8 lie about 10 bits apart, give or take 3.
+    Texts of similarity 0.8 lie about 10 bits apart, give or take 3. An item with fewer words than a shingle is one
+    shingle. With fewer than ``min_item_chars`` letters, such an item occurs by chance and is not looked for.
     """
 
     shingle_words: int = 5
     radius: int = 20
     min_similarity: float = 0.8
+    min_item_chars: int = 12
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.radius < 3 * BLOCKS or not 0 < self.min_similarity <= 1:
@@ -43,6 +47,9 @@ class Leak(NamedTuple):
     distance: int
     similarity: float
 
+    def standing(self) -> tuple:
+        return self.similarity, -self.first_word, self.n_words
+
 
 class Shingles(NamedTuple):
     """The hash of each shingle and its weight, which is its number of characters: short, common words count little."""
@@ -66,20 +73,62 @@ class Shingles(NamedTuple):
         return totals
 
 
-def shingles_of(texts: pa.Array, width: int) -> tuple[Shingles, np.ndarray]:
+class Words(NamedTuple):
+    """The hash, the length and the number of the text of every word. In an unspaced script, each character is one."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    owners: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Words":
+        words, owners = folded_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
+        coded = words.dictionary_encode()
+        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64)
+        numbers = np.asarray(coded.indices)
+        return cls(hashes[numbers], np.asarray(pc.utf8_length(coded.dictionary))[numbers], owners, len(texts))
+
+
+def items_by_width(texts: pa.Array, rules: LeakRules) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number of words that some items' shingles have, with the places of those items."""
+    words = Words.of(texts)
+    counts, chars = (np.bincount(words.owners, weights, len(texts)) for weights in (None, words.lengths))
+    widths = np.where(counts >= rules.shingle_words, rules.shingle_words, counts * (chars >= rules.min_item_chars))
+    return ((width, np.flatnonzero(widths == width)) for width in np.unique(widths[widths > 0]).tolist())
+
+
+def item_weights(texts: pa.Array, rules: LeakRules) -> Iterator[pa.RecordBatch]:
+    """The ``key`` and ``width`` of every shingle of the items, with the ``weight`` of its whole item."""
+    for width, places in items_by_width(texts, rules):
+        shingles, bounds = shingles_of(Words.of(texts.take(places)), width)
+        weights = np.add.reduceat(shingles.weights, bounds[:-1], dtype=np.int64).repeat(np.diff(bounds))
+        yield pa.record_batch({"key": shingles.hashes.view(np.int64), "width": 0 * weights + width, "weight": weights})
+
+
+def may_leak(words: Words, widths: list[int], least_weights: Callable, rules: LeakRules) -> np.ndarray:
+    """Which texts share enough with the benchmark to quote an item, given the lightest item that has each shingle."""
+    shares = np.zeros(words.texts)
+    for width in widths:
+        shingles, bounds = shingles_of(words, width)
+        lightest = least_weights(shingles.hashes)[:, 0]
+        known = np.flatnonzero(lightest)
+        owners = np.searchsorted(bounds, known, side="right") - 1
+        shares += np.bincount(owners, shingles.weights[known] / lightest[known], words.texts)
+    return shares >= rules.min_similarity * (1 - 1e-9)
+
+
+def shingles_of(words: Words, width: int) -> tuple[Shingles, np.ndarray]:
     """The shingles of all texts in a row, and the bounds between the texts."""
-    words, owners = folded_words(texts)
-    coded, count = words.dictionary_encode(), max(len(words) - width + 1, 0)
-    distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-    word_hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64)[np.asarray(coded.indices)]
-    word_lengths = np.asarray(pc.utf8_length(coded.dictionary).take(coded.indices))
+    word_hashes, word_lengths, owners, texts = words
+    count = max(len(owners) - width + 1, 0)
     hashes, weights = np.zeros(count, np.uint64), np.zeros(count, np.int32)
     for place in range(width):
         hashes = (hashes + word_hashes[place : place + count]) * _ODD_MULTIPLIER
         hashes ^= hashes >> BITS // 2
         weights += word_lengths[place : place + count]
     inside = owners[:count] == owners[width - 1 :]
-    return Shingles(hashes[inside], weights[inside]), np.searchsorted(owners[:count][inside], range(len(texts) + 1))
+    return Shingles(hashes[inside], weights[inside]), np.searchsorted(owners[:count][inside], range(texts + 1))
 
 
 class HammingIndex:
@@ -115,9 +164,22 @@ class BenchmarkIndex:
     """A bounded block of benchmark items, ready to be looked for."""
 
     def __init__(self, item_ids: list[int | None], texts: pa.Array, rules: LeakRules):
-        self.rules = rules
-        self.shingles, bounds = shingles_of(texts, rules.shingle_words)
-        self.items = [(item, start, end) for item, (start, end) in zip(item_ids, pairwise(bounds)) if end > start]
+        self.by_width = [
+            _ItemsOfOneWidth([item_ids[place] for place in places], texts.take(places), width, rules)
+            for width, places in items_by_width(texts, rules)
+        ]
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, Leak]]:
+        """The number of a text with its most similar window, for every item that the text leaks."""
+        words = Words.of(texts)
+        return (found for items in self.by_width for found in items.find(words))
+
+
+class _ItemsOfOneWidth:
+    def __init__(self, item_ids: list[int | None], texts: pa.Array, width: int, rules: LeakRules):
+        self.rules, self.width = rules, width
+        self.shingles, bounds = shingles_of(Words.of(texts), width)
+        self.items = [(item, start, end) for item, (start, end) in zip(item_ids, pairwise(bounds))]
         sizes = np.array([end - start for _, start, end in self.items], np.int64)
         prints = [self.shingles.part(start, end).fingerprints([0], [end - start])[0] for _, start, end in self.items]
         self.index = HammingIndex(np.array(prints, "<u8"), sizes, rules.radius)
@@ -126,17 +188,15 @@ class BenchmarkIndex:
         self.screen[self.shingles.hashes >> BITS - _SCREEN_BITS] = True
         self.known = np.unique(self.shingles.hashes)
 
-    def find(self, texts: pa.Array) -> Iterator[tuple[int, Leak]]:
-        """The number of a text with its most similar window, for every item that the text leaks."""
-        shingles, bounds = shingles_of(texts, self.rules.shingle_words)
+    def find(self, words: Words) -> Iterator[tuple[int, Leak]]:
+        shingles, bounds = shingles_of(words, self.width)
         is_known = self.screen[shingles.hashes >> BITS - _SCREEN_BITS]
         screened = shingles.hashes[is_known]
         is_known[is_known] = self.known.take(np.searchsorted(self.known, screened), mode="clip") == screened
         for row in np.unique(np.searchsorted(bounds, np.flatnonzero(is_known), side="right") - 1).tolist():
             start, end, best = *bounds[row : row + 2], {}
             for leak in self._leaks(shingles.part(start, end), is_known[start:end]):
-                if leak.item_id not in best or leak.similarity > best[leak.item_id].similarity:
-                    best[leak.item_id] = leak
+                best[leak.item_id] = max(best.get(leak.item_id, leak), leak, key=Leak.standing)
             yield from ((row, leak) for leak in best.values())
 
     def _leaks(self, text: Shingles, is_known: np.ndarray) -> Iterator[Leak]:
@@ -152,7 +212,7 @@ class BenchmarkIndex:
                 mine, theirs = stretch.part(start, end).bag(), self.shingles.part(*bounds).bag()
                 similarity = (mine & theirs).total() / (mine | theirs).total()
                 if similarity >= self.rules.min_similarity:
-                    yield Leak(item_id, first + start, end - start + self.rules.shingle_words - 1, distance, similarity)
+                    yield Leak(item_id, first + start, end - start + self.width - 1, distance, similarity)
 
     def _promising_windows(self, weights: np.ndarray, is_known: np.ndarray, at_text_start: bool) -> tuple:
         """Starts, ends and item sizes of the windows that could pass the exact check.
