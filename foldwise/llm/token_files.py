@@ -11,7 +11,6 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,13 @@ from foldwise.llm.kernels.text import slices_of_size
 from foldwise.llm.kernels.tokens import encoder_for, id_bytes
 from foldwise.llm.scratch import scratch_tables
 from foldwise.llm.tokenizing import share_tokenizer
-from foldwise.runtime.files import exists, qualified
+from foldwise.runtime.files import exists, open_in_task, qualified
 from foldwise.runtime.session import task_count
 from foldwise.runtime.tasks import Batches, map_batches
 
 INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, file string, file_start bigint"
 IDS_PER_READ = 2**20
+MAX_TEXT_BYTES_PER_FILE = 2**30
 
 
 def write_token_files(
@@ -38,7 +38,8 @@ def write_token_files(
 
     A null or empty text is just the end id, and a long one spans as many chunks as it needs. Null ids come first.
     Rows that share an id are all written, in an order that their texts decide. Other columns are not read. An empty
-    table gives an empty corpus. There is one file per shuffle partition, and an existing corpus is never replaced.
+    table gives an empty corpus. There is a file per task, or more if the text needs them. An existing corpus is never
+    replaced.
     """
     spark = documents.sparkSession
     if exists(spark, f"{folder}/index"):
@@ -50,7 +51,7 @@ def write_token_files(
         if first is None:
             return
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.planes"
-        system, ids_folder = FileSystem.from_uri(ids_uri)
+        system, ids_folder = open_in_task(ids_uri)
         system.create_dir(ids_folder)
         with system.open_output_stream(f"{ids_folder}/{name}") as stream:
             writer = PlaneWriter(stream, layout)
@@ -64,7 +65,8 @@ def write_token_files(
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
     order = ("doc_id", F.xxhash64("text"))
-    ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    [files] = texts.selectExpr(f"ceil(nvl(sum(octet_length(text)), 0) / {MAX_TEXT_BYTES_PER_FILE})").first()
+    ordered = texts.repartitionByRange(max(task_count(spark), files), *order).sortWithinPartitions(*order)
     with scratch_tables(spark) as scratch:
         schema = "doc_id bigint, n_tokens bigint, file string, file_start bigint"
         written = scratch(map_texts(ordered, write_range, schema)).frame
@@ -86,7 +88,7 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     ids_uri = qualified(spark, f"{folder}/ids")
 
     def read_ranges(batches: Batches) -> Batches:
-        system, ids_folder = FileSystem.from_uri(ids_uri)
+        system, ids_folder = open_in_task(ids_uri)
         for name, parts in groupby(_by_file(batches), key=lambda part: part["file"][0].as_py()):
             with system.open_input_file(f"{ids_folder}/{name}") as file:
                 reader = PlaneReader(file)

@@ -50,3 +50,8 @@ def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, tmp
     result = corpus_pipeline.STAGES[place][1](spark, documents, write_tables(spark, tmp_path, []))
     assert result.dtypes == documents.dtypes
     assert result.count() == rows_left
+
+
+def test_packing_takes_the_odd_rows_too(spark):
+    pieces = corpus_pipeline.pack_sequences(spark, documents_of(spark, ODD_DOCUMENTS), "").collect()
+    assert unordered((*piece[:4], piece.ids) for piece in pieces) == unordered(expected_pieces(ODD_DOCUMENTS, 2048))
