@@ -38,7 +38,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every document, with its token ids, their checksum and its place in a sequence of 2048."""
+    """One row per piece of every document, with its token ids, their checksum and its place in a sequence of 2048.
+
+    A null or empty text is one piece of just the end id, and only a text beyond a sequence is cut. Null ids and
+    repeated rows are packed like others. An empty table gives no rows, and other columns are not read.
+    """
     return pack_for_training(docs).pieces(F.expr("crc32(ids) AS ids_crc32"), "ids")
 
 
