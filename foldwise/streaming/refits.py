@@ -1,8 +1,9 @@
 """Keeping a least-squares model current while labelled lines arrive, some of which correct earlier samples.
 
 Subtracting a replaced sample from running sums would leave its rounding behind, which for a huge value is everything.
-So the samples are filed in buckets, each with a triangular factor of its rows. A micro-batch factorises only the
-buckets that it changed, and the model is solved from all factors.
+So the samples are filed in buckets, each with a triangular factor of its rows. The factor of a micro-batch's new
+samples is merged into their bucket's. Only a bucket in which a sample was replaced is read and factorised again, and
+the model is solved from all factors.
 """
 
 from functools import reduce
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from foldwise.kernels.linear import Triangle
 from foldwise.operators.full_batch import compress, least_squares
 from foldwise.runtime.session import small_frame
+from foldwise.runtime.tasks import add_by_key
 from foldwise.runtime.workspace import checkpoint, output_folder
 from foldwise.sinks.tables import AppendTable, KeyedTable
 from foldwise.sources.lines import latest_by_id, newer_than, parse_regression_lines, rejected
@@ -50,7 +52,10 @@ def refit_on_arrival(initial: DataFrame, lines: DataFrame, folder: str, buckets:
         if version in models.batches():
             return
         samples.write(changes, version)
-        touched = compress(samples.read(near=changes), samples.bucket)
+        added, corrections = compress(changes, samples.bucket), changes.where("is_stored")
+        earlier = {bucket: rows for bucket, rows in _triangles(factors.read(before=version)).items() if bucket in added}
+        renewed = {} if corrections.isEmpty() else compress(samples.read(near=corrections), samples.bucket)
+        touched = add_by_key(earlier, added) | renewed
         records = [{"bucket": bucket} | _as_record(triangle) for bucket, triangle in touched.items()]
         factors.write(small_frame(spark, records, _FACTOR_COLUMNS).coalesce(1), version)
         everything = _merged(factors)
@@ -62,7 +67,7 @@ def refit_on_arrival(initial: DataFrame, lines: DataFrame, folder: str, buckets:
         latest = checkpoint(latest_by_id(parsed))
         learn(checkpoint(newer_than(latest, samples.read(before=number + 1, near=latest))), number + 1)
 
-    learn(initial.selectExpr("*", "bigint(NULL) AS line_id"), 0)
+    learn(initial.selectExpr("*", "bigint(NULL) AS line_id", "false AS is_stored"), 0)
     drain_into(parse_regression_lines(lines, "train").drop("line", "file_name"), update, folder)
 
     newest = models.read().orderBy(F.desc("model_id")).limit(1)
@@ -79,6 +84,10 @@ def _as_record(triangle: Triangle) -> dict:
     return {name: np.asarray(value).tolist() for name, value in vars(triangle).items()}
 
 
+def _triangles(factors: DataFrame) -> dict[int, Triangle]:
+    return {bucket: Triangle(rows, *map(np.array, arrays)) for bucket, rows, *arrays in sorted(factors.collect())}
+
+
 def _merged(factors: KeyedTable) -> Triangle | None:
-    triangles = [Triangle(rows, *map(np.array, arrays)) for _, rows, *arrays in sorted(factors.read().collect())]
+    triangles = _triangles(factors.read()).values()
     return reduce(add, triangles) if triangles else None
