@@ -101,7 +101,8 @@ def _with_verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _words_of(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """Splitting at one plain character needs no regular expression, and is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
