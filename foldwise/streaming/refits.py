@@ -1,73 +1,52 @@
-"""Keeping a least-squares model current while labelled lines arrive, some of which correct earlier samples.
+"""Keeping a least-squares model current while labelled lines arrive, some of which correct earlier samples."""
 
-Subtracting a replaced sample from running sums would leave its rounding behind, which for a huge value is everything.
-So the samples are filed in buckets, each with a triangular factor of its rows. The factor of a micro-batch's new
-samples is merged into their bucket's. Only a bucket in which a sample was replaced is read and factorised again, and
-the model is solved from all factors.
-"""
-
-from functools import reduce
-from operator import add
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.kernels.linear import Triangle
-from foldwise.operators.full_batch import compress, least_squares
+from foldwise.operators.full_batch import least_squares
 from foldwise.runtime.session import small_frame
-from foldwise.runtime.tasks import add_by_key
-from foldwise.runtime.workspace import checkpoint, output_folder
-from foldwise.sinks.tables import AppendTable, KeyedTable
-from foldwise.sources.lines import latest_by_id, newer_than, parse_regression_lines, rejected
+from foldwise.runtime.workspace import output_folder
+from foldwise.sinks.tables import AppendTable
+from foldwise.sources.lines import latest_by_id, parse_regression_lines, rejected
 from foldwise.sources.samples import labelled_samples
 from foldwise.sources.tables import FEATURES, SCHEMAS, TARGETS, stream_table
-from foldwise.streaming.runner import BUCKETS, drain_into
-
-_SAMPLE_COLUMNS = "id bigint, line_id bigint, features array<double>, targets array<double>"
-_FACTOR_COLUMNS = "bucket int, rows bigint, factor array<array<double>>, lowest array<double>, highest array<double>"
+from foldwise.streaming.runner import drain_into
+from foldwise.streaming.segments import SEGMENT_ROWS, SegmentedSamples
 
 
 def stream_refit_linear(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, segment_rows: int = SEGMENT_ROWS
 ) -> DataFrame:
     """Keep a saved linear model current as files are added to ``reg_lines``, and return the newest one's weights."""
     lines, folder = stream_table(spark, tables_dir, "reg_lines"), output_folder(spark, output_dir, "live-linear-model")
-    return refit_on_arrival(labelled_samples(spark, tables_dir), lines, folder, buckets)
+    return refit_on_arrival(labelled_samples(spark, tables_dir), lines, folder, segment_rows)
 
 
-def refit_on_arrival(initial: DataFrame, lines: DataFrame, folder: str, buckets: int = BUCKETS) -> DataFrame:
+def refit_on_arrival(initial: DataFrame, lines: DataFrame, folder: str, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Fit the ``initial`` samples, and again after each micro-batch of ``lines``. Returns the last fit's weights.
 
     Of an id's lines the one with the highest ``line_id`` counts, whenever it comes. Every fit is added to ``models`` in
-    the layout of ``reg_models``, and each batch's ``malformed`` lines are counted by reason.
+    the layout of ``reg_models``, and each batch's ``malformed`` lines are counted by reason. A correction has about
+    ``segment_rows`` old samples factorised again, and a new id none.
     """
     spark = lines.sparkSession
-    samples = KeyedTable(spark, f"{folder}/samples", _SAMPLE_COLUMNS, ["id"], buckets)
-    factors = KeyedTable(spark, f"{folder}/factors", _FACTOR_COLUMNS, ["bucket"])
+    samples = SegmentedSamples(spark, folder, segment_rows)
     models = AppendTable(spark, f"{folder}/models", SCHEMAS["reg_models"])
     malformed = AppendTable(spark, f"{folder}/malformed", "reason string, count bigint")
 
-    def learn(changes: DataFrame, version: int) -> None:
+    def learn(arrived: DataFrame, version: int) -> None:
         if version in models.batches():
             return
-        samples.write(changes, version)
-        added, corrections = compress(changes, samples.bucket), changes.where("is_stored")
-        earlier = {bucket: rows for bucket, rows in _triangles(factors.read(before=version)).items() if bucket in added}
-        renewed = {} if corrections.isEmpty() else compress(samples.read(near=corrections), samples.bucket)
-        touched = add_by_key(earlier, added) | renewed
-        records = [{"bucket": bucket} | _as_record(triangle) for bucket, triangle in touched.items()]
-        factors.write(small_frame(spark, records, _FACTOR_COLUMNS).coalesce(1), version)
-        everything = _merged(factors)
+        samples.add(arrived, version)
+        everything = samples.factor()
         fitted = [{"model_id": version, "model": "Linear"} | least_squares(everything).record()] if everything else []
         models.write(small_frame(spark, fitted, models.schema), version)
 
     def update(parsed: DataFrame, number: int) -> None:
         malformed.write(rejected(parsed).groupBy("reason").count(), number + 1)
-        latest = checkpoint(latest_by_id(parsed))
-        learn(checkpoint(newer_than(latest, samples.read(before=number + 1, near=latest))), number + 1)
+        learn(latest_by_id(parsed), number + 1)
 
-    learn(initial.selectExpr("*", "bigint(NULL) AS line_id", "false AS is_stored"), 0)
+    learn(initial.selectExpr("*", "bigint(NULL) AS line_id"), 0)
     drain_into(parse_regression_lines(lines, "train").drop("line", "file_name"), update, folder)
 
     newest = models.read().orderBy(F.desc("model_id")).limit(1)
@@ -76,18 +55,5 @@ def refit_on_arrival(initial: DataFrame, lines: DataFrame, folder: str, buckets:
         F.lit(list(TARGETS))[F.col("target_no")].alias("target"),
         F.lit([*FEATURES, "intercept"])[F.col("term_no")].alias("term"),
         "weight",
-        factors.read().selectExpr("sum(rows)").scalar().alias("n"),
+        samples.factors.read().selectExpr("sum(rows)").scalar().alias("n"),
     )
-
-
-def _as_record(triangle: Triangle) -> dict:
-    return {name: np.asarray(value).tolist() for name, value in vars(triangle).items()}
-
-
-def _triangles(factors: DataFrame) -> dict[int, Triangle]:
-    return {bucket: Triangle(rows, *map(np.array, arrays)) for bucket, rows, *arrays in sorted(factors.collect())}
-
-
-def _merged(factors: KeyedTable) -> Triangle | None:
-    triangles = _triangles(factors.read()).values()
-    return reduce(add, triangles) if triangles else None
