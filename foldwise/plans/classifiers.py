@@ -1,11 +1,13 @@
 """Fitting classifiers for every dataset, on features standardised by that dataset's training rows.
 
 Each job writes its ``models`` with their scalers, in the layout of ``cls_models``. Those that were solved for also
-say whether they ``converged``.
+say whether they ``converged``. ``mlp_classifier`` and ``compare_classifiers`` go on from the ``fits`` that a stopped run
+left in their folder, and raise ``ChangedRunError`` if that run had other data or settings.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from foldwise.functions.decisions import family_class
 from foldwise.functions.losses import hinge_loss, logit_log_loss
 from foldwise.functions.vectors import numbered, unpack
 from foldwise.kernels.distances import Euclidean
+from foldwise.operators.classifier_epochs import Course
 from foldwise.operators.classifiers import score_samples, solve_linear_classifiers, train_classifiers
 from foldwise.operators.knn import classification_errors, label_index
 from foldwise.operators.lookup import lookup_join
@@ -28,15 +31,19 @@ from foldwise.presets import (
     TRAINED_CLASSIFIERS,
     Config,
 )
+from foldwise.runtime.files import exists, publish
 from foldwise.runtime.tasks import in_parallel
 from foldwise.runtime.workspace import Measured, checkpoint, measure, output_folder
-from foldwise.sinks.artifacts import read_classifiers, write_classifiers, write_report
+from foldwise.sinks.artifacts import read_classifiers, saved_step, write_classifiers, write_report
+from foldwise.sinks.manifest import claim_folder, fingerprint
 from foldwise.sources.lines import accepted, count_rejected, parse_label_first
 from foldwise.sources.samples import class_samples
 from foldwise.sources.tables import ATTRIBUTES, read_table
 
 WEIGHTS = numbered("w", len(ATTRIBUTES))
 
+_PARTS = ("fits", "models", "votes", "report.json")
+
 
 def logistic_regression(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, optimizer: str | None = None
@@ -71,8 +78,10 @@ def mlp_classifier(
     folder = output_folder(spark, output_dir, "network-classifiers")
     samples = checkpoint(class_samples(spark, tables_dir))
     training = samples.where("split = 'train'")
-    scalers = fit_group_scalers(training, "dataset_id")
-    fitted = train_classifiers(scale_by_group(training, scalers, "dataset_id", len(ATTRIBUTES)), [config], epochs)
+    claim_folder(spark, folder, _PARTS, data=fingerprint(training), course=Course([config], epochs))
+    scalers = _saved_scalers(training, folder)
+    scaled = scale_by_group(training, scalers, "dataset_id", len(ATTRIBUTES))
+    fitted = train_classifiers(scaled, [config], epochs, folder=f"{folder}/fits")
     return score_samples(samples.drop("label"), _save(fitted, scalers, folder)).select(
         F.expr("id AS row_id"),
         "dataset_id",
@@ -97,20 +106,23 @@ def compare_classifiers(
     folder = output_folder(spark, output_dir, "classifier-comparison")
     parsed = parse_label_first(read_table(spark, tables_dir, "cls_csv_lines"))
     samples = checkpoint(accepted(parsed).withColumnRenamed("line_id", "id"))
-    scalers = fit_group_scalers(samples.where("split = 'train'"), "dataset_id")
+    malformed, data = in_parallel(spark, partial(count_rejected, parsed), partial(fingerprint, samples))
+    claim_folder(spark, folder, _PARTS, data=data | {"malformed_lines": malformed}, course=Course(configs, epochs), k=k)
+    scalers = _saved_scalers(samples.where("split = 'train'"), folder)
     scaled = scale_by_group(samples, scalers, "dataset_id")
     training = scaled.where("split = 'train'")
 
     def trained() -> DataFrame:
-        models = _save(train_classifiers(training, configs, epochs), scalers, folder)
+        models = _save(train_classifiers(training, configs, epochs, folder=f"{folder}/fits"), scalers, folder)
         return count_correct(score_samples(samples, models))
 
     def nearest() -> DataFrame:
         errors = classification_errors(label_index(training, k, Euclidean), scaled, [k], ["split"])
-        return checkpoint(errors.selectExpr("dataset_id", "'kNN' AS model", "split", "n", "n - errors[0] AS correct"))
+        return errors.selectExpr("dataset_id", "'kNN' AS model", "split", "n", "n - errors[0] AS correct")
 
-    *counts, malformed = in_parallel(spark, trained, nearest, lambda: count_rejected(parsed))
-    write_report(spark, folder, malformed_lines=malformed)
+    counts = in_parallel(spark, trained, partial(saved_step, spark, f"{folder}/votes", nearest))
+    if not exists(spark, f"{folder}/report.json"):
+        write_report(spark, folder, malformed_lines=malformed)
     per_model = DataFrame.unionByName(*counts).groupBy("dataset_id", "model")
     return per_model.agg(F.expr("max(if(split = 'train', n, NULL)) AS n_train"), *split_accuracies())
 
@@ -123,6 +135,9 @@ def _fit_linear(
     optimizer: str | None,
     loss: Callable[[str, str], Column],
 ) -> DataFrame:
+    folder = output_folder(spark, output_dir, "linear-classifiers")
+    if exists(spark, f"{folder}/models"):
+        raise FileExistsError(f"{folder}/models")
     samples = checkpoint(class_samples(spark, tables_dir, ("train",)).drop("split"))
     scalers = fit_group_scalers(samples, "dataset_id")
     scaled = scale_by_group(samples, scalers, "dataset_id", len(ATTRIBUTES))
@@ -130,7 +145,7 @@ def _fit_linear(
         fitted = solve_linear_classifiers(scaled, config.model)
     else:
         fitted = train_classifiers(scaled, [replace(config, optimizer=optimizer)])
-    models = _save(fitted, scalers, output_folder(spark, output_dir, "linear-classifiers"))
+    models = _save(fitted, scalers, folder)
     terms = [F.expr("layers[0].bias[0] AS bias"), *unpack("flatten(layers[0].kernel)", WEIGHTS)]
     weights = measure(models.select("dataset_id", *terms))
 
@@ -139,6 +154,13 @@ def _fit_linear(
     return margins.groupBy("dataset_id", "n_train", "bias", *WEIGHTS).agg(F.avg(loss("margin", "label")).alias("loss"))
 
 
+def _saved_scalers(training: DataFrame, folder: str) -> Measured:
+    """Sums round by the order of their rows, so a resumed fit must scale by the very numbers that it began with."""
+    path = f"{folder}/fits/scalers"
+    return measure(saved_step(training.sparkSession, path, lambda: fit_group_scalers(training, "dataset_id").frame))
+
+
 def _save(fitted: DataFrame, scalers: Measured, folder: str) -> DataFrame:
-    write_classifiers(fitted.join(scalers.frame.drop("n_train"), "dataset_id"), f"{folder}/models")
+    models = fitted.join(scalers.frame.drop("n_train"), "dataset_id")
+    publish(fitted.sparkSession, f"{folder}/models", partial(write_classifiers, models))
     return read_classifiers(fitted.sparkSession, f"{folder}/models")

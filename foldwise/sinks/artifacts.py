@@ -2,14 +2,14 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.models import Model
 from foldwise.operators.scaling import Scaler
 from foldwise.presets import Config
-from foldwise.runtime.files import read_bytes, write_bytes
+from foldwise.runtime.files import publish, read_bytes, write_bytes
 from foldwise.runtime.session import small_frame
 from foldwise.sources.tables import SCHEMAS
 
@@ -18,6 +18,12 @@ log = logging.getLogger(__name__)
 _SCALER_COLUMNS = "feature string, mean double, scale double, position int, n bigint"
 
 
+def saved_step(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is computed and stored whole unless an earlier attempt has got that far."""
+    publish(spark, path, lambda staging: compute().write.parquet(staging))
+    return spark.read.parquet(path)
+
+
 def write_report(spark: SparkSession, folder: str, **facts) -> None:
     """Log a few facts and store them as the folder's ``report.json``."""
     text = json.dumps(facts, indent=2)
