@@ -1,13 +1,18 @@
 """Relational jobs on a few rows whose results were worked out by hand, independently of the SQL."""
 
+import hashlib
 import math
 
 import pytest
 
-from foldwise.plans import evaluation, search_logs
+from foldwise.plans import evaluation, knn_classification, knn_regression, search_logs
 from foldwise.sources.tables import ATTRIBUTES, OUTPUTS
 from tests.awkward import regression_row, write_tables
 
+# Four samples on a line, as id: (x1, y1), and each one's error when its nearest one or two others predict it.
+ON_A_LINE = {1: (0, 0), 2: (1, 10), 3: (3, 20), 4: (3, 40)}
+ERRORS_WHEN_LEFT_OUT = {1: {1: 10, 2: 15}, 2: {1: 10, 2: 0}, 3: {1: 20, 2: 5}, 4: {1: 20, 2: 25}}
+
 
 def prediction(run_id: int, key: int, *outputs: float) -> dict:
     return {"run_id": run_id, "id": key} | dict(zip(OUTPUTS, outputs))
@@ -70,3 +75,57 @@ def test_a_worse_rerun_counts_and_ties_go_to_the_lower_number(spark, tables):
 def test_patience_counts_logged_epochs_without_a_strictly_lower_loss(spark, tables):
     stops = sorted(search_logs.early_stopping_replay(spark, tables, [2, 3]).collect())
     assert stops == [(1, 2, 5, 2, 4.0, 1), (1, 3, None, 6, 3.0, 0)]
+
+
+@pytest.fixture(scope="module")
+def line_tables(spark, tmp_path_factory) -> str:
+    labelled = [regression_row(key, [x, *[0] * 11], [y, 0, 0, 0]) for key, (x, y) in ON_A_LINE.items()]
+    blind = [regression_row(9, [2.5, *[0] * 11], [])]
+    return write_tables(tmp_path_factory.mktemp("on-a-line"), {"reg_train": labelled, "reg_blind": blind})
+
+
+def held_out_errors(seed: int) -> dict[int, int]:
+    """Of four samples, the last in the shuffled order is held out."""
+    return ERRORS_WHEN_LEFT_OUT[max(ON_A_LINE, key=lambda key: hashlib.md5(f"{seed}:{key}".encode()).digest())]
+
+
+def test_a_left_out_sample_keeps_its_twin_as_a_neighbour(spark, line_tables):
+    errors = sorted(knn_regression.knn_leave_one_out(spark, line_tables, [1, 2, 9]).collect())
+    assert errors == [(1, 4, 15.0), (2, 4, 11.25), (9, 4, pytest.approx(50 / 3))]
+
+
+def test_each_shuffle_chooses_the_k_that_suits_its_held_out_sample(spark, line_tables):
+    by_seed = {seed: held_out_errors(seed) for seed in (42, 43, 44)}
+    result = knn_regression.knn_repeated_holdout(spark, line_tables, [1, 2], list(by_seed))
+    assert sorted(result.collect()) == [
+        (seed, k, errors[k], errors[k] == min(errors.values())) for seed, errors in by_seed.items() for k in errors
+    ]
+
+
+def test_the_refit_predicts_from_all_samples_with_the_chosen_k(spark, line_tables):
+    k = min((1, 2), key=held_out_errors(42).get)
+    predictions = knn_regression.knn_holdout_refit(spark, line_tables, [1, 2])
+    assert predictions.collect() == [(9, {1: 20, 2: 30}[k], 0, 0, 0, k)]
+
+
+def test_one_far_code_is_nearer_than_two_close_ones_only_when_one_hot(spark, tmp_path):
+    known = [sample(1, 0) | {"split": "train", "a1": 2, "a2": 2}, sample(2, 1) | {"split": "train", "a1": 9}]
+    tables = write_tables(tmp_path, {"cls_samples": [*known, sample(3, 1)]})
+    accuracies = knn_classification.knn_encoding_comparison(spark, tables, k=1)
+    assert sorted(accuracies.collect()) == [(1, "codes", 1, 0.0), (1, "one_hot", 1, 1.0)]
+
+
+def test_datasets_weigh_alike_and_tied_families_all_win(spark, tmp_path):
+    given = {"NN": (0.9, 0.1, 0.9), "SVM": (1.0, 1.0, 1.0), "kNN": (0.0,)}
+    scores = [dict(row_id=key, model=name, score=score) for name in given for key, score in enumerate(given[name], 1)]
+    samples = [sample(1, 1), sample(2, 1), sample(3, 1) | {"dataset_id": 2}]
+    tables = write_tables(tmp_path, {"cls_samples": samples, "cls_scores": scores})
+    ranking = sorted(evaluation.classifier_ranking(spark, tables).collect())
+    assert ranking == [("NN", 2, 0.75, 1), ("SVM", 2, 1.0, 2), ("kNN", 1, 0.0, 0)]
+
+
+def test_a_failed_rerun_costs_a_configuration_its_rank(spark, tmp_path):
+    first = [trial(1, 1, 0.1), trial(2, 2, 0.1), trial(3, 3, None)]
+    second = [row | {"search_id": 2} for row in (trial(4, 1, 0.2), trial(5, 2, 0.9), trial(6, 1, math.nan))]
+    records = search_logs.config_track_record(spark, write_tables(tmp_path, {"search_trials": first + second}))
+    assert sorted(records.collect()) == [(1, 2, 1, 1, 1, 1.0), (2, 2, 0, 1, 2, 1.5), (3, 1, 1, 0, 0, None)]
