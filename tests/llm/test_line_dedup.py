@@ -1,6 +1,7 @@
 """The edit join against the textbook distance of all pairs, and line removal on hand-worked documents."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import edit_join, jobs
 from foldwise.llm.expressions import banded_edit_distance
-from foldwise.llm.line_dedup import MANY_DOCUMENTS, dedup_lines, drop_repeated_lines
+from foldwise.llm.line_dedup import MANY_DOCUMENTS, MIN_CHARS, dedup_lines, drop_repeated_lines
 from foldwise.llm.scratch import scratch_tables
 from tests.brute_force import read_records
 from tests.events import logged_events
@@ -168,3 +169,34 @@ def test_the_job_leaves_each_longer_line_once(spark, small_tables):
     for lost in before - set(after):
         alike = (line for line in before - {lost} if line[:8] == lost[:8] or line[-8:] == lost[-8:])
         assert any(edit_distance(lost, line) <= 2 for line in alike)
+
+
+def deduplicated_in_order(rows: list[tuple[int, str]]) -> list[tuple[int, str, int]]:
+    """Reads the documents one after another and remembers the classes, which come from all pairs of lines."""
+    holders = Counter(line for _, text in rows for line in {raw.strip() for raw in text.split("\n")})
+    long_lines = [line for line in holders if len(line) >= MIN_CHARS]
+    classes = components_of(long_lines, lambda a, b: abs(len(a) - len(b)) <= 2 and edit_distance(a, b) <= 2)
+    seen, results = set(), []
+    for doc_id, text in sorted(rows):
+        raws, common, rare = text.split("\n"), set(), set()
+        lines = {number: raw.strip() for number, raw in enumerate(raws) if raw.strip()}
+        for number, line in lines.items():
+            if line in seen and (line in classes or holders[line] > 1):
+                (common if line in classes or holders[line] >= MANY_DOCUMENTS else rare).add(number)
+            seen |= classes.get(line, {line})
+        removed = set(lines) if common | rare == set(lines) else common
+        kept = [raw for number, raw in enumerate(raws) if number not in removed]
+        results.append((doc_id, "\n".join(kept), len(removed)))
+    return results
+
+
+def test_the_job_equals_reading_the_documents_one_after_another(spark, tmp_path):
+    draw = random.Random(4)
+    originals = [prose(seed, 20)[: draw.randint(18, 45)] for seed in range(50)]
+    pool = [mistyped(line, draw, draw.randint(0, 3)) for line in originals * 3]
+    pool += [*["Yes.", " Yes. ", ""] * 6, *(f"No {number}." for number in range(15))]
+    texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 7))) for _ in range(70)]
+    rows = list(zip(draw.sample(range(-500, 500), 85), texts + texts[:15]))
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.line_dedup(spark, str(tmp_path)).select("doc_id", "text", "n_removed")
+    assert sorted(result.collect()) == deduplicated_in_order(rows)
