@@ -1,8 +1,8 @@
 """Fitting classifiers for every dataset, on features standardised by that dataset's training rows.
 
 Each job writes its ``models`` with their scalers, in the layout of ``cls_models``. Those that were solved for also
-say whether they ``converged``. ``mlp_classifier`` and ``compare_classifiers`` go on from the ``fits`` that a stopped run
-left in their folder, and raise ``ChangedRunError`` if that run had other data or settings.
+say whether they ``converged``. ``mlp_classifier`` and ``compare_classifiers`` go on from the ``fits`` that a stopped
+run left in their folder, and raise ``ChangedRunError`` if that run had other data or settings.
 """
 
 from collections.abc import Callable, Sequence
