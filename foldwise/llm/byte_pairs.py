@@ -1,15 +1,17 @@
 """Byte-level BPE (Sennrich et al., 2016; Radford et al., 2019) as Spark's higher-order functions.
 
-Texts are split into words where they lie, and each block of texts lists its distinct words once. A fold over a word's
-bytes then applies the merges, lowest rank first, looking pairs up in a literal map. Decoding concatenates the ids'
-binary pieces. Nothing is shuffled or stored, so no word can be hot and a lost task is simply run again.
+Texts are split into words where they lie, and each block of texts lists its distinct words once. A literal map gives
+the ranks of the merges that a word's bytes allow, and a fold applies those, lowest rank first. Decoding concatenates
+the ids' binary pieces. Nothing is shuffled or stored, so no word can be hot and a lost task is simply run again.
 
-The fold's state has one number per piece, a *cell*: the piece's id, and above it the rank of merging it with the next
-piece. So the least cell is the next merge, and a merge changes only two cells.
+Spark interprets lambdas, so a step of the fold must be few expressions. Its state is a string with one *symbol* per
+piece, which makes a merge a single ``replace``. A merge only creates pairs of higher rank, so one pass is enough, and
+one whose pair is absent changes nothing, so the map may propose too many.
 """
 
 import base64
 import json
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import pairwise
@@ -22,20 +24,22 @@ from pyspark.sql import functions as F
 from foldwise.kernels.arrow import combined, to_lists
 from foldwise.llm.corpus import map_texts, texts_of
 from foldwise.llm.expressions import let
-from foldwise.llm.kernels.words import SPLIT_PATTERN, numbered_words
+from foldwise.llm.kernels.words import SPLIT_PATTERN, WINDOW_BYTES, numbered_words
 from foldwise.llm.tokenizing import read_tokenizer
 from foldwise.runtime.tasks import Batches
 
 # So much text shares one list of distinct words.
 BLOCK_BYTES = 24 * 2**20
-# In a word of more pieces, one step merges all the pairs of the lowest rank instead of the first.
-LONG_WORD_PIECES = 128
+# In a shorter word, trying a merge twice is cheaper than removing the repeats.
+LONG_WORD_BYTES = 32
 
-_ID_BITS = 24
-_NO_MERGE = 2 ** (2 * _ID_BITS)
-_GONE = -1
-_SCATTER = 40_503
-_BLOCK = "words array<array<tinyint>>, documents array<struct<doc_id: bigint, words: array<int>>>"
+# Every rank needs a Unicode character as its symbol, and the surrogates are none.
+_RANK_BITS = 20
+_SURROGATES = range(0xD800, 0xE000)
+# A prime, and the masks that leave a window's first three and first two bytes.
+_MAP_COUNT = 16_381
+_PREFIX_MASKS = (2**24 - 1, 2**16 - 1)
+_BLOCK = "words array<array<int>>, documents array<struct<doc_id: bigint, words: array<int>>>"
 
 
 class Vocabulary:
@@ -45,8 +49,8 @@ class Vocabulary:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= 2**_ID_BITS - 1:
-            raise ValueError(f"a vocabulary needs a rank for each of the 256 bytes, and ranks of {_ID_BITS} bits")
+        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= 2**_RANK_BITS:
+            raise ValueError(f"a vocabulary needs a rank for each of the 256 bytes, and ranks of {_RANK_BITS} bits")
         self.ranks, self.pattern, self.size = ranks, pattern, max(ranks.values()) + 1
 
     @classmethod
@@ -64,7 +68,7 @@ class Vocabulary:
         """
         texts = texts_of(documents, "bigint(doc_id) AS doc_id")
         blocks = map_texts(texts, partial(_word_blocks, self.pattern, self._joinable_bytes(), BLOCK_BYTES), _BLOCK)
-        by_word = let(self._rank_maps(), lambda maps: F.transform("words", _Fold(self, maps).ids_of))
+        by_word = let(self._rank_maps(), lambda maps: F.transform("words", lambda word: self._ids_of(word, maps)))
 
         def spelled_out(ids_of: Column, document: Column) -> Column:
             ids = F.flatten(F.transform(document["words"], lambda number: ids_of[number]))
@@ -91,18 +95,37 @@ class Vocabulary:
             joinable[pair] = True
         return joinable
 
+    def _ids_of(self, word: Column, rank_maps: Column) -> Column:
+        """Fold the merges that the word allows over its bytes."""
+        symbol_of = {rank: _symbol(piece, rank) for piece, rank in self.ranks.items()}
+        halves = {rank: self._halves_of(piece) for piece, rank in self.ranks.items() if len(piece) > 1}
+        pairs = _table({rank: symbol_of[left] + symbol_of[right] for rank, (left, right) in halves.items()}, "string")
+        symbols, byte_symbols = _table(symbol_of, "string"), _table({byte: chr(byte) for byte in range(256)}, "string")
+        ids = _table({ord(symbol): rank for rank, symbol in symbol_of.items()}, "int")
+
+        def merge(pieces: Column, rank: Column) -> Column:
+            return F.replace(pieces, pairs[rank], symbols[rank])
+
+        unmerged = F.array_join(F.transform(word, lambda window: byte_symbols[window.bitwiseAND(255)]), "")
+        merged = F.aggregate(_possible_merges(word, rank_maps), unmerged, merge)
+        return F.transform(F.split(merged, ""), lambda symbol: ids[F.ascii(symbol)])
+
     def _rank_maps(self) -> Column:
-        """The cell of every pair that merges. Spark searches a map entry by entry, so there are many tiny ones.
+        """From a window of bytes to ranks. Spark searches a map entry by entry, so there are many tiny ones.
 
-        There are as many maps as ids, so the left id alone tells the pairs in one of them apart.
+        A word that holds a piece holds all its windows, so the piece is filed only under the one that the fewest pieces
+        share. A window's entry includes those of its prefixes, under which the shorter pieces are filed.
         """
-        maps = [{} for _ in range(self.size)]
-        for piece, rank in self.ranks.items():
-            if len(piece) > 1:
-                left, right = self._halves_of(piece)
-                maps[(left * _SCATTER + right) % len(maps)][left] = rank << _ID_BITS | left
-        filled = [pairs or None for pairs in maps]
-        return _literal(filled, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+        windows = {rank: _windows_in(piece) for piece, rank in self.ranks.items() if len(piece) > 1}
+        sharers, filed = Counter(window for own in windows.values() for window in own), defaultdict(set)
+        for rank, own in windows.items():
+            filed[min(own, key=sharers.get)].add(rank)
+        maps = [{} for _ in range(_MAP_COUNT)]
+        for window, ranks in filed.items():
+            of_prefixes = (filed.get(window & mask, ()) for mask in _PREFIX_MASKS)
+            maps[window % _MAP_COUNT][window] = sorted(ranks.union(*of_prefixes))
+        filled = [entries or None for entries in maps]
+        return _literal(filled, "array<map<string, array<int>>>").cast("array<map<int, array<int>>>")
 
     def _halves_of(self, piece: bytes) -> list[int]:
         """A rank file does not list the pairs. A piece's is what the merges of lower rank leave of it."""
@@ -116,67 +139,27 @@ class Vocabulary:
         return [self.ranks[part] for part in parts]
 
 
-class _Fold:
-    """The expressions that encode one word."""
-
-    def __init__(self, vocabulary: Vocabulary, rank_maps: Column):
-        self.rank_maps, self.map_count = rank_maps, vocabulary.size
-        signed_bytes = (bytes([value % 256]) for value in range(-128, 128))
-        self.byte_ids = _literal([vocabulary.ranks[byte] for byte in signed_bytes], "array<bigint>")
-
-    def ids_of(self, word: Column) -> Column:
-        unmerged = self._cells(F.transform(word, lambda byte: self.byte_ids[byte + 128]))
-        merged = F.aggregate(word, unmerged, lambda cells, _: self._step(cells))
-        return F.transform(merged, lambda cell: _id_in(cell).cast("int"))
-
-    def _step(self, cells: Column) -> Column:
-        def merged(least: Column) -> Column:
-            size = F.size(cells)
-            is_repeated = (size > LONG_WORD_PIECES) & (F.size(F.array_remove(cells, least)) < size - 1)
-            first = let(F.array_position(cells, least).cast("int") - 1, lambda at: self._merge_one(cells, least, at))
-            return _either(least >= _NO_MERGE, cells, _either(is_repeated, self._merge_all(cells, least), first))
-
-        return let(F.array_min(cells), merged)
-
-    def _merge_one(self, cells: Column, least: Column, at: Column) -> Column:
-        merged = F.shiftright(least, _ID_BITS)
+def _symbol(piece: bytes, rank: int) -> str:
+    """A byte stands for itself, and early merges get the next shortest characters, which keeps the state short."""
+    code = piece[0] if len(piece) == 1 else 256 + rank
+    return chr(code if code < _SURROGATES.start else code + len(_SURROGATES))
 
-        def updated(cell: Column, place: Column) -> Column:
-            in_pair = _either(place == at, self._cell(merged, _id_in(F.get(cells, at + 2))), F.lit(_GONE))
-            return _either(F.abs(place - at) > 1, cell, _either(place < at, self._cell(_id_in(cell), merged), in_pair))
 
-        return F.array_remove(F.transform(cells, updated), _GONE)
+def _windows_in(piece: bytes) -> list[int]:
+    padded = piece.ljust(WINDOW_BYTES, b"\0")
+    starts = range(len(padded) - WINDOW_BYTES + 1)
+    return [int.from_bytes(padded[start : start + WINDOW_BYTES], "little", signed=True) for start in starts]
 
-    def _merge_all(self, cells: Column, least: Column) -> Column:
-        """Replacing from the left marks each pair's left and right piece, and spares every other pair of a run."""
-        starts = F.array_join(F.transform(cells, lambda cell: F.when(cell == least, "x").otherwise(".")), "")
 
-        def remaining(marks: Column) -> Column:
-            def id_at(cell: Column, place: Column) -> Column:
-                mark = F.substr(marks, place + 1, F.lit(1))
-                return F.when(mark == b".", _id_in(cell)).when(mark == b"l", F.shiftright(least, _ID_BITS))
+def _possible_merges(word: Column, rank_maps: Column) -> Column:
+    """Rising ranks, among them those of all the pieces that occur in the word."""
 
-            return F.filter(F.transform(cells, id_at), lambda number: number.isNotNull())
+    def ranks_at(window: Column) -> Column:
+        keys = [window, *(window.bitwiseAND(mask) for mask in _PREFIX_MASKS)]
+        return F.coalesce(*(rank_maps[F.pmod(key, _MAP_COUNT)][key] for key in keys), F.array().cast("array<int>"))
 
-        return self._cells(let(F.regexp_replace(starts, "x.", "lr").cast("binary"), remaining))
-
-    def _cells(self, ids: Column) -> Column:
-        def paired(all_ids: Column) -> Column:
-            return F.transform(all_ids, lambda left, place: self._cell(left, F.get(all_ids, place + 1)))
-
-        return let(ids, paired)
-
-    def _cell(self, left: Column, right: Column) -> Column:
-        return F.coalesce(self.rank_maps[(left * _SCATTER + right) % self.map_count][left], left.bitwiseOR(_NO_MERGE))
-
-
-def _either(condition: Column, then: Column, otherwise: Column) -> Column:
-    """Lambdas are interpreted, and there ``if`` takes half the time of ``when``."""
-    return F.call_function("if", condition, then, otherwise)
-
-
-def _id_in(cell: Column) -> Column:
-    return cell.bitwiseAND(2**_ID_BITS - 1)
+    ranks = F.flatten(F.transform(word, ranks_at))
+    return F.sort_array(F.when(F.size(word) > LONG_WORD_BYTES, F.array_distinct(ranks)).otherwise(ranks))
 
 
 def _word_blocks(pattern: str, joinable: np.ndarray, block_bytes: int, batches: Batches) -> Batches:
@@ -193,6 +176,11 @@ def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
 
 
+def _table(values: Mapping[int, str | int], kind: str) -> Column:
+    """A constant array with each value at the place of its key."""
+    return _literal([values.get(place) for place in range(max(values, default=0) + 1)], f"array<{kind}>")
+
+
 def _literal(value: list, kind: str) -> Column:
     """The optimizer folds this into one constant, where ``lit`` would build an expression for every element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)

@@ -11,13 +11,15 @@ from foldwise.kernels.arrow import to_lists
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A byte is handed over together with those that follow it, as one little-endian integer.
+WINDOW_BYTES = 4
 # The bytes with which white space can start in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"))
 _SCANNED_BYTES = 2**20
 
 
 def numbered_words(texts: pa.Array, pattern: str, joinable: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
-    """The distinct words, each as signed bytes, and per text the places of its words among them.
+    """The distinct words, each as the windows at its bytes, and per text the places of its words among them.
 
     Words are the matches of ``pattern``, cut further between any two bytes that are not ``joinable`` by some merge.
     Under ``SPLIT_PATTERN`` a match starts at every space that no white space follows. The texts are cut there first, so
@@ -31,8 +33,17 @@ def numbered_words(texts: pa.Array, pattern: str, joinable: np.ndarray) -> tuple
     of_stretch = pa.concat_arrays(lists).take(np.argsort(~is_match, kind="stable").argsort())
     words, of_match = _cut(of_stretch.values, lambda one, later: ~joinable[one, later], 1)
     numbers = _chained(of_text, _chained(of_stretch, of_match).take(of_text.values))
+    return _as_windows(words), numbers
+
+
+def _as_windows(words: pa.BinaryArray) -> pa.ListArray:
+    """Per byte of each word, the window that starts there, with zeros beyond the word's end."""
     bounds, content = _offsets_and_bytes(words)
-    return to_lists(pa.array(content.view(np.int8)), np.diff(bounds)), numbers
+    lengths, padded = np.diff(bounds), np.pad(content, (0, WINDOW_BYTES))
+    windows = np.ndarray(len(content), "<i4", padded, strides=1).copy()
+    for left in range(1, WINDOW_BYTES):
+        windows[bounds[1:][lengths >= left] - left] &= 256**left - 1
+    return to_lists(pa.array(windows), lengths)
 
 
 def _is_lone_space(one: np.ndarray, later: np.ndarray) -> np.ndarray:

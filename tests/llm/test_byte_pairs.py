@@ -34,6 +34,21 @@ def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, se
     assert unordered(encoded.collect()) == unordered(expected)
 
 
+def test_every_piece_of_the_vocabulary_is_found_alone_and_beside_others(spark):
+    vocabulary = Vocabulary.load(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    pieces = [piece.decode(errors="ignore") for piece in vocabulary.ranks]
+    rows, library = list(enumerate(gap.join(pieces) for gap in ("\n", "", "\0"))), library_for(vocabulary)
+    encoded = dict(vocabulary.encode(documents_of(spark, rows)).collect())
+    assert encoded == {doc_id: library.encode_ordinary(text) for doc_id, text in rows}
+
+
+def test_ranks_of_a_large_vocabulary_and_pieces_with_zero_bytes_keep_their_ids(spark):
+    ranks = {b"ab": 0xD700, b"cd": 0xD800, b"abcd": 0xF6FF, b"abcde": 2**20 - 1, b"\0\0": 300, b"!\0\0": 301}
+    rows = [(1, "abcdeabcdcdab"), (2, "!\0\0\0\0\0")]
+    encoded = Vocabulary(SINGLE_BYTES | ranks).encode(documents_of(spark, rows))
+    assert sorted(encoded.collect()) == [(1, [2**20 - 1, 0xF6FF, 0xD800, 0xD700]), (2, [301, 300, 0])]
+
+
 def test_the_lowest_rank_merges_first_and_of_equal_ones_the_left(spark):
     vocabulary = Vocabulary(SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259})
     encoded = vocabulary.encode(documents_of(spark, [(1, "abc"), (2, "aaa"), (3, "aaaaaaab")]))
