@@ -11,7 +11,8 @@ from foldwise.llm.scratch import Store, scratch_tables, store
 MAX_EDITS = 2
 # Shorter lines, such as "Yes." and "Yet.", are a few edits apart without being related, so they must be equal.
 MIN_CHARS = 20
-# A short line in this many documents is boilerplate. Fewer may share it without having copied it.
+# A short line in this share of the documents is boilerplate, unless they are so few that chance could explain it.
+COMMON_SHARE = 0.001
 MANY_DOCUMENTS = 10
 
 # 96 bits, so that even a trillion distinct lines are unlikely to hold a collision.
@@ -24,7 +25,9 @@ _KEPT_TEXT = rf"""
 """
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, common_share: float = COMMON_SHARE
+) -> DataFrame:
     """Per row: doc_id, the ``text`` without repeated lines, ``n_removed``, and the lines ``removed``.
 
     Lines end at a line feed and are compared without the spaces around them. Those of ``min_chars`` or more link if
@@ -32,23 +35,26 @@ def dedup_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int
     class keeps its first line in the document with the smallest id. ``removed`` lists line_no (from 0), class_id and
     kept_in (that document) of the others.
 
-    A shorter line, unless blank, forms a class with its exact repeats. These go if ``MANY_DOCUMENTS`` or more hold the
-    line. Rarer ones go from a document all of whose lines stand in earlier ones, so that a copy leaves no stub.
+    A shorter line, unless blank, forms a class with its exact repeats. These go if the documents that hold the line
+    number at least ``common_share`` of the rows and at least ``MANY_DOCUMENTS``. Rarer ones go from a document all of
+    whose lines stand in earlier ones, so that a copy leaves no stub.
 
     A null text stays null. Null ids rank last. Rows that share an id are each treated as that
     document, so repeated rows get repeated results. Lines and texts may have any length. An empty table gives no
     rows, and other columns are not read.
     """
-    marked = _with_removed(documents.select("doc_id", "text"), max_edits, min_chars)
+    marked = _with_removed(documents.select("doc_id", "text"), max_edits, min_chars, common_share)
     return marked.selectExpr("row.doc_id", f"{_KEPT_TEXT} AS text", "size(removed) AS n_removed", "removed")
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, common_share: float = COMMON_SHARE
+) -> DataFrame:
     """The documents with all their columns and the texts of ``dedup_lines``; ``n_chars`` follows if there is one.
 
     A document that has lost lines and has only white space left goes altogether.
     """
-    marked = _with_removed(documents, max_edits, min_chars)
+    marked = _with_removed(documents, max_edits, min_chars, common_share)
     # Through the explode, the filter reads the new text instead of computing it a second time.
     cleaned = marked.selectExpr("row", "size(removed) > 0 AS changed", f"explode(array({_KEPT_TEXT})) AS text")
     row = F.col("row").withField("text", F.col("text"))
@@ -58,14 +64,15 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     return cleaned.where(~F.col("changed") | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
-def _with_removed(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _with_removed(documents: DataFrame, max_edits: int, min_chars: int, common_share: float) -> DataFrame:
+    many = max(MANY_DOCUMENTS, common_share * documents.count())
     exploded = texts_of(documents, ROW_KEY).selectExpr("key", r"posexplode(split(text, '\n')) AS (line_no, raw)")
     # Counting characters scans a line, which its bytes mostly make unnecessary.
     is_long = f"octet_length(line) >= {4 * min_chars} OR length(line) >= {min_chars}"
     is_compared = rf"{is_long} OR line RLIKE r'\S'"
     lines = exploded.selectExpr("key", "line_no", "trim(raw) AS line").where(is_compared)
     with scratch_tables(documents.sparkSession) as scratch:
-        classes = _classes(lines.withColumn("is_long", F.expr(is_long)), max_edits, scratch).hint("shuffle_hash")
+        classes = _classes(lines.withColumn("is_long", F.expr(is_long)), max_edits, many, scratch).hint("shuffle_hash")
         # Adaptive execution splits this join where one line is very frequent.
         repeated = lines.selectExpr("key", "line_no", _LINE_ID).join(classes, "line_id")
         by_class = F.expr("sort_array(collect_set(struct(class_id, line_no, kept_in, is_rare))) AS own")
@@ -85,19 +92,19 @@ def _with_removed(documents: DataFrame, max_edits: int, min_chars: int) -> DataF
     return marked.selectExpr("row", f"{removed} AS removed")
 
 
-def _classes(lines: DataFrame, max_edits: int, scratch: Store) -> DataFrame:
+def _classes(lines: DataFrame, max_edits: int, many: float, scratch: Store) -> DataFrame:
     """line_id, class_id, kept_in and is_rare (short, and not in many documents) of every distinct line that repeats."""
     # A long line gets one row, and a short one a row per document.
     grouped = lines.groupBy("line", "is_long", F.expr("CASE WHEN NOT is_long THEN key.doc_id END AS holder"))
     counted = grouped.agg(F.expr("count(*) > 1 AS is_copied"), F.expr("min(key.doc_id) AS first_id")).drop("holder")
     distinct = scratch(counted.selectExpr(_LINE_ID, "*")).frame
     similar = _similar_classes(distinct.where("is_long"), max_edits, scratch).withColumn("is_rare", F.lit(False))
-    return similar.unionByName(_exact_classes(distinct.where("NOT is_long")))
+    return similar.unionByName(_exact_classes(distinct.where("NOT is_long"), many))
 
 
-def _exact_classes(held: DataFrame) -> DataFrame:
+def _exact_classes(held: DataFrame, many: float) -> DataFrame:
     counted = held.groupBy("line_id").agg(F.expr("count(*) AS documents"), F.expr("min(first_id) AS kept_in"))
-    columns = ("line_id", "line_id.hash AS class_id", "kept_in", f"documents < {MANY_DOCUMENTS} AS is_rare")
+    columns = ("line_id", "line_id.hash AS class_id", "kept_in", f"documents < {many} AS is_rare")
     return counted.where("documents > 1").selectExpr(*columns)
 
 

@@ -200,3 +200,19 @@ def test_the_job_equals_reading_the_documents_one_after_another(spark, tmp_path)
     documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = jobs.line_dedup(spark, str(tmp_path)).select("doc_id", "text", "n_removed")
     assert sorted(result.collect()) == deduplicated_in_order(rows)
+
+
+@pytest.mark.parametrize("size", [100, 1000])
+def test_a_short_line_is_judged_by_its_share_of_the_corpus(spark, size):
+    text = "id || if(id % 25 = 0, '\\n}', '') || if(id % 5 = 0, '\\nRead more', '') AS text"
+    kept = dedup_lines(spark.range(size).selectExpr("id AS doc_id", text), common_share=0.1).collect()
+    lines = Counter(line for row in kept for line in row.text.splitlines())
+    assert (lines["}"], lines["Read more"]) == (size // 25, 1)
+
+
+def test_a_line_that_every_document_holds_is_spread_over_tasks(spark, tiny_partitions, tmp_path):
+    text = f"'{NOTICE}' || if(id % 10 = 9, string(id % 100), '') AS text"
+    with logged_events(spark, tmp_path) as events:
+        cleaned = dedup_lines(spark.range(20_000).selectExpr("id AS doc_id", text))
+        assert cleaned.where("n_removed = 0").select("doc_id").collect() == [(0,)]
+    assert events.most_rows_shuffled_to_a_task < 15_000

@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 
 from foldwise.llm import jobs, simhash
 from tests.brute_force import read_records
+from tests.events import logged_events
 from tests.llm.corpora import ODD_DOCUMENTS, components_of, documents_of, prose, unordered
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -63,3 +64,10 @@ def test_one_text_stays_where_a_group_has_several_under_its_first_id(spark):
     rows = [(doc_id, spell(prose(seed, 60))) for seed, doc_id in enumerate([7, 7, None]) for spell in variants]
     kept = simhash.drop_near_duplicates(documents_of(spark, rows)).collect()
     assert unordered((row.doc_id, row.text.lower()) for row in kept) == unordered(rows[:: len(variants)])
+
+
+def test_a_giant_group_of_copies_is_spread_over_tasks(spark, tiny_partitions, tmp_path):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "'one and the same text' AS text")
+    with logged_events(spark, tmp_path) as events:
+        assert [row.doc_id for row in simhash.drop_near_duplicates(documents).collect()] == [0]
+    assert events.most_rows_shuffled_to_a_task < 15_000

@@ -98,12 +98,7 @@ def test_random_redirects_give_the_verdicts_of_a_search_through_all_pairs(spark)
     assert [row.verdict for row in sorted(judged.collect())] == expected
 
 
-def test_a_giant_class_of_aliases_is_spread_over_tasks(spark, settings, tmp_path):
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    settings("spark.sql.shuffle.partitions", 16)
-    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
-        settings(f"spark.sql.adaptive.{name}", "8k")
-    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "8k")
+def test_a_giant_class_of_aliases_is_spread_over_tasks(spark, tiny_partitions, tmp_path):
     pages = spark.range(20_000).selectExpr("id AS page_id", "'http://a' || id || '.com/a' AS url", "'' AS html")
     redirects = pages.selectExpr("url AS source", "'http://hub.net/a' AS target")
     with logged_events(spark, tmp_path) as events:
