@@ -1,5 +1,7 @@
 """Logged search trials: which of them count, and in which order they rank."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,15 @@ def flatten_parameters(trials: DataFrame) -> DataFrame:
     )
 
 
-def latest_trials(trials: DataFrame, *columns: str) -> DataFrame:
+def latest_trials(trials: DataFrame, *columns: str, also: Sequence[Column] = ()) -> DataFrame:
     """``trial_id`` and ``columns`` of the last attempt at each ``search_id, config_no``, even if it failed.
 
-    The errors of crashed and diverged attempts alike become null. Works on streams too.
+    The errors of crashed and diverged attempts alike become null. ``also`` adds aggregates over all attempts. Works on
+    streams too.
     """
     attempts = trials.withColumns({name: finite_or_null(name) for name in columns if name in ERRORS})
     latest = F.expr(f"max_by(struct(trial_id, {', '.join(columns)}), trial_id) AS latest")
-    return attempts.groupBy("search_id", "config_no").agg(latest).select("search_id", "config_no", "latest.*")
+    return attempts.groupBy("search_id", "config_no").agg(latest, *also).select("*", "latest.*").drop("latest")
 
 
 def best_first() -> list[Column]:

@@ -62,9 +62,9 @@ def logged_scores(spark: SparkSession, tables_dir: str, families: tuple[str, ...
     return drop_copies(rows.selectExpr("row_id AS id", "model", "double(score) AS score"), "id", "model")
 
 
-def logged_losses(spark: SparkSession, tables_dir: str, monitor: str, read: Reader = read_table) -> DataFrame:
+def logged_losses(spark: SparkSession, tables_dir: str, monitor: str) -> DataFrame:
     """``trial_id, epoch`` and the ``monitor`` column of the loss histories."""
-    rows = read(spark, tables_dir, "epoch_losses").select("trial_id", "epoch", monitor)
+    rows = read_table(spark, tables_dir, "epoch_losses").select("trial_id", "epoch", monitor)
     return drop_copies(rows, "trial_id", "epoch")
 
 

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from foldwise.runtime.workspace import checkpoint
+from foldwise.operators.lookup import lookup_join
+from foldwise.runtime.workspace import Measured, checkpoint
+from foldwise.sinks.tables import KeyedTable
 
 POLL_SETTING = "spark.foldwise.streaming.pollInterval"
 # The buckets of a table in which micro-batches look up their keys. Large tables want more.
@@ -27,3 +29,8 @@ def drain_into(stream: DataFrame, handle: Callable[[DataFrame, int], None], fold
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(checkpoint(batch), number))
     drain(writer, stream.sparkSession, folder)
+
+
+def rows_of(table: KeyedTable, wanted: Measured) -> DataFrame:
+    """The rows whose first key is ``wanted``. Only the buckets of those keys are read."""
+    return lookup_join(table.read(near=wanted.frame), wanted, table.keys[0], "left_semi")

@@ -1,40 +1,36 @@
 """Watching searches and fits while they run.
 
-A late row can overturn a verdict, so each job keeps the rows that count in a table and judges again only the
-searches or trials that a micro-batch touched, with the same operators as the batch jobs.
+A late row can overturn a verdict. Each job judges again only the searches or trials that a micro-batch names, and
+as a rule reads none of the trials or epochs that it has filed before.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators.lookup import lookup_join
 from foldwise.operators.stopping import replay_stopping
-from foldwise.operators.trials import latest_trials, winners
 from foldwise.presets import REFIT_SCHEDULE
-from foldwise.runtime.workspace import measure, output_folder
+from foldwise.runtime.workspace import output_folder
 from foldwise.sinks.tables import KeyedTable
-from foldwise.sources.samples import logged_losses
 from foldwise.sources.tables import stream_table
+from foldwise.streaming.histories import Histories, changed_chunks
 from foldwise.streaming.runner import BUCKETS, drain_into
+from foldwise.streaming.standings import SHORTLIST, Standings, changed_trials
 
 
 def stream_best_config(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    buckets: int = BUCKETS,
+    shortlist: int = SHORTLIST,
 ) -> DataFrame:
-    """Keep every search's current winner in ``winners``. A worse rerun can dethrone it; an older trial cannot."""
-    folder = output_folder(spark, output_dir, "live-winners")
-    trial = "config_no int, trial_id bigint, model string, mee_val double"
-    keys = ["search_id", "config_no"]
-    latest = KeyedTable(spark, f"{folder}/latest_trials", f"search_id bigint, {trial}", keys, buckets)
-    best = KeyedTable(spark, f"{folder}/winners", f"search_id bigint, n_configs bigint, {trial}", ["search_id"])
+    """Keep every search's current winner in ``winners``. A worse rerun can dethrone it; an older trial cannot.
 
-    def update(changed: DataFrame, number: int) -> None:
-        latest.write(changed, number)
-        searches = winners(_touched(latest, changed), "search_id")
-        best.write(searches.select("search_id", "n_configs", "winner.*"), number)
-
-    trials = latest_trials(stream_table(spark, tables_dir, "search_trials"), "model", "mee_val")
-    drain_into(trials, update, folder, "update")
-    return best.read()
+    The best ``shortlist`` configurations stand by as successors. Their number changes the work, never the result.
+    """
+    folder = output_folder(spark, output_dir, "live-winners")
+    standings = Standings(spark, folder, shortlist, buckets)
+    drain_into(changed_trials(stream_table(spark, tables_dir, "search_trials")), standings.update, folder, "update")
+    return standings.winners()
 
 
 def stream_early_stopping(
@@ -46,20 +42,12 @@ def stream_early_stopping(
 ) -> DataFrame:
     """Keep each trial's ``status``: its best training loss, and the epoch at which it has stalled, if any."""
     folder = output_folder(spark, output_dir, "live-stopping")
-    logged = "trial_id bigint, epoch int, loss double"
-    epochs = KeyedTable(spark, f"{folder}/epochs", logged, ["trial_id", "epoch"], buckets)
+    histories = Histories(spark, folder, buckets)
     columns = "trial_id bigint, stop_epoch int, best_epoch int, best_loss double"
     status = KeyedTable(spark, f"{folder}/status", columns, ["trial_id"])
 
-    def update(arrived: DataFrame, number: int) -> None:
-        epochs.write(arrived, number)
-        status.write(replay_stopping(_touched(epochs, arrived), "loss", [patience]), number)
+    def update(changed: DataFrame, number: int) -> None:
+        status.write(replay_stopping(histories.update(changed, number), "loss", [patience]), number)
 
-    drain_into(logged_losses(spark, tables_dir, "loss", stream_table), update, folder)
+    drain_into(changed_chunks(stream_table(spark, tables_dir, "epoch_losses")), update, folder, "update")
     return status.read()
-
-
-def _touched(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The rows whose first key occurs in the batch. Only the buckets of those keys are read."""
-    keys = measure(batch.select(table.keys[0]).distinct())
-    return lookup_join(table.read(near=keys.frame), keys, table.keys[0], "left_semi")
