@@ -63,3 +63,34 @@ def run_within(spark, monkeypatch, tmp_path):
 
 def test_repeated_holdouts_shuffle_each_row_about_once_per_seed(run_within):
     run_within(8, knn_regression.knn_repeated_holdout, knn_regression_sql.HOLDOUT_ERRORS_BY_SEED, HOLDOUT_ROWS)
+
+
+def test_a_sweep_up_to_500_neighbours_shuffles_no_matches(run_within):
+    run_within(4, knn_regression.knn_k_sweep_regression, knn_regression_sql.ERRORS_BY_K, SPLIT_ROWS)
+
+
+def test_a_task_holds_no_more_matches_for_more_queries():
+    points = np.random.default_rng(1).normal(size=(3000, 6))
+    cut = Regions.fit(points, 2, Euclidean)
+    members = {f"/{part}": np.flatnonzero(cut.locate(points) == part) for part in range(4)}
+    cells = {name: cell_of(ids, points[ids], 500, Euclidean) for name, ids in members.items()}
+    stored = SimpleNamespace(cuts=[SimpleNamespace(read={"": cut}.get)], cells=SimpleNamespace(read=cells.get))
+    search = neighbours._Search(neighbours.NeighbourList(500), Euclidean, Regions, False, 1.0, 2**16)
+
+    def peak_bytes(count: int) -> int:
+        queries = np.random.default_rng(count).normal(size=(6 * count, 6))
+        queries = queries[cut.locate(queries) == 0][:count]
+        home = {"_cell": ["/0"] * count, "_margin": cut.margins(queries, np.zeros(count, int))}
+        batch, answered = pa.record_batch({"id": np.arange(count), "features": to_vectors(queries), **home}), []
+        tracemalloc.start()
+        try:
+            for found in search.all_visits(stored, iter([batch])):
+                answered += found["id"].to_pylist()
+                expected = np.argsort(np.square(points - queries[answered[-1]]).sum(axis=1))[:500]
+                assert found["neighbours"][-1].values.field("id").to_pylist() == expected.tolist()
+            assert sorted(answered) == list(range(count))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(3200) < 1.3 * peak_bytes(800)
