@@ -94,3 +94,7 @@ def test_a_task_holds_no_more_matches_for_more_queries():
             tracemalloc.stop()
 
     assert peak_bytes(3200) < 1.3 * peak_bytes(800)
+
+
+def test_the_job_from_raw_lines_shuffles_only_rows_for_its_three_searches(run_within):
+    run_within(9, knn_regression.knn_regression_job, knn_regression_sql.PREDICTIONS_FROM_LINES, HOLDOUT_ROWS)
