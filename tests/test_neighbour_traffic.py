@@ -98,3 +98,8 @@ def test_a_task_holds_no_more_matches_for_more_queries():
 
 def test_the_job_from_raw_lines_shuffles_only_rows_for_its_three_searches(run_within):
     run_within(9, knn_regression.knn_regression_job, knn_regression_sql.PREDICTIONS_FROM_LINES, HOLDOUT_ROWS)
+
+
+def test_a_wide_join_shuffles_no_copy_of_a_cell(run_within):
+    # A wide row counts two and a half times. It travels in the sample of the cut, as a known row and as a query.
+    run_within(10, knn_regression.knn_join_wide, knn_regression_sql.NEAREST_EMBEDDINGS)
