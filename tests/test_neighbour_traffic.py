@@ -103,3 +103,7 @@ def test_the_job_from_raw_lines_shuffles_only_rows_for_its_three_searches(run_wi
 def test_a_wide_join_shuffles_no_copy_of_a_cell(run_within):
     # A wide row counts two and a half times. It travels in the sample of the cut, as a known row and as a query.
     run_within(10, knn_regression.knn_join_wide, knn_regression_sql.NEAREST_EMBEDDINGS)
+
+
+def test_leaving_one_out_shuffles_no_matches(run_within):
+    run_within(4, knn_regression.knn_leave_one_out, knn_regression_sql.LEAVE_ONE_OUT_ERRORS)
