@@ -107,3 +107,7 @@ def test_a_wide_join_shuffles_no_copy_of_a_cell(run_within):
 
 def test_leaving_one_out_shuffles_no_matches(run_within):
     run_within(4, knn_regression.knn_leave_one_out, knn_regression_sql.LEAVE_ONE_OUT_ERRORS)
+
+
+def test_approximate_predictions_shuffle_no_matches(run_within):
+    assert run_within(4, knn_regression.knn_regress_approx).num_rows == ROWS
