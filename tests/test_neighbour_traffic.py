@@ -111,3 +111,7 @@ def test_leaving_one_out_shuffles_no_matches(run_within):
 
 def test_approximate_predictions_shuffle_no_matches(run_within):
     assert run_within(4, knn_regression.knn_regress_approx).num_rows == ROWS
+
+
+def test_an_exact_join_shuffles_no_matches(run_within):
+    run_within(4, knn_regression.knn_join, knn_regression_sql.NEAREST_LABELLED)
