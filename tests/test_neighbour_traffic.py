@@ -115,3 +115,7 @@ def test_approximate_predictions_shuffle_no_matches(run_within):
 
 def test_an_exact_join_shuffles_no_matches(run_within):
     run_within(4, knn_regression.knn_join, knn_regression_sql.NEAREST_LABELLED)
+
+
+def test_an_approximate_sweep_shuffles_no_matches(run_within):
+    assert run_within(3, knn_regression.knn_k_sweep_approx, rows=HOLDOUT_ROWS).num_rows == 10
