@@ -119,3 +119,7 @@ def test_an_exact_join_shuffles_no_matches(run_within):
 
 def test_an_approximate_sweep_shuffles_no_matches(run_within):
     assert run_within(3, knn_regression.knn_k_sweep_approx, rows=HOLDOUT_ROWS).num_rows == 10
+
+
+def test_errors_by_split_shuffle_no_matches(run_within):
+    run_within(3, knn_regression.knn_mee_by_split, knn_regression_sql.ERRORS_BY_SPLIT)
