@@ -123,3 +123,7 @@ def test_an_approximate_sweep_shuffles_no_matches(run_within):
 
 def test_errors_by_split_shuffle_no_matches(run_within):
     run_within(3, knn_regression.knn_mee_by_split, knn_regression_sql.ERRORS_BY_SPLIT)
+
+
+def test_streamed_predictions_shuffle_no_matches(run_within):
+    run_within(4, predictions.stream_knn_regress, knn_regression_sql.BLIND_PREDICTIONS)
