@@ -127,3 +127,7 @@ def test_errors_by_split_shuffle_no_matches(run_within):
 
 def test_streamed_predictions_shuffle_no_matches(run_within):
     run_within(4, predictions.stream_knn_regress, knn_regression_sql.BLIND_PREDICTIONS)
+
+
+def test_exact_predictions_shuffle_no_matches(run_within):
+    run_within(4, knn_regression.knn_regress, knn_regression_sql.BLIND_PREDICTIONS)
