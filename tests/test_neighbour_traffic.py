@@ -131,3 +131,7 @@ def test_streamed_predictions_shuffle_no_matches(run_within):
 
 def test_exact_predictions_shuffle_no_matches(run_within):
     run_within(4, knn_regression.knn_regress, knn_regression_sql.BLIND_PREDICTIONS)
+
+
+def test_an_approximate_join_shuffles_no_matches(run_within):
+    assert run_within(4, knn_regression.knn_join_approx).num_rows == 5 * ROWS
