@@ -23,7 +23,7 @@ from foldwise.plans.scoring import usable_regressors
 from foldwise.presets import COMPARISON_SCHEDULE, NEIGHBOURS, NETWORK, OPTIMIZERS, Config, Schedule
 from foldwise.runtime.files import publish
 from foldwise.runtime.session import small_frame
-from foldwise.runtime.workspace import checkpoint, measure, output_folder
+from foldwise.runtime.workspace import measure, output_folder
 from foldwise.sinks.artifacts import write_regressors
 from foldwise.sinks.tables import AppendTable
 from foldwise.sources.samples import labelled_samples
@@ -130,8 +130,8 @@ def cross_validate_regressors(spark: SparkSession, tables_dir: str, folds: int =
     """Compare least squares and nearest neighbours by cross-validation, scaling within each fold."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, got {folds}")
-    samples = checkpoint(with_folds(labelled_samples(spark, tables_dir), folds))
-    by_fold = compress(samples, "fold")
+    stored = measure(with_folds(labelled_samples(spark, tables_dir), folds))
+    samples, by_fold = stored.frame, compress(stored.frame, "fold")
     if len(by_fold) < folds:
         return small_frame(spark, [], "model string, fold int, n_val bigint, mee_val double")
 
@@ -145,7 +145,8 @@ def cross_validate_regressors(spark: SparkSession, tables_dir: str, folds: int =
 
     scalers = measure(models.select("fold", "feature_mean", "feature_scale"))
     training = samples.withColumn("fold", F.expr(f"explode(array_remove(sequence(1, {folds:d}), fold))"))
-    index = NeighbourIndex(scale_by_group(training, scalers, "fold", len(FEATURES)), k, by="fold")
+    known = stored.repeated(scale_by_group(training, scalers, "fold", len(FEATURES)), folds)
+    index = NeighbourIndex(known, k, by="fold")
     nearest = regression_errors(index, scale_by_group(samples, scalers, "fold", len(FEATURES)), [k], ["fold"])
     return linear.unionByName(nearest.selectExpr("'kNN' AS model", "fold", "n AS n_val", "errors[0] AS mee_val"))
 

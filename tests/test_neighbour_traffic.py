@@ -135,3 +135,8 @@ def test_exact_predictions_shuffle_no_matches(run_within):
 
 def test_an_approximate_join_shuffles_no_matches(run_within):
     assert run_within(4, knn_regression.knn_join_approx).num_rows == 5 * ROWS
+
+
+def test_cross_validation_shuffles_each_row_about_once_per_fold(run_within):
+    # So small a table is also shuffled almost whole in the samples of the five cuts.
+    assert run_within(10, regressors.cross_validate_regressors)["n_val"].to_pylist() == [ROWS // 5] * 10
