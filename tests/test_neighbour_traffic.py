@@ -109,6 +109,10 @@ def test_leaving_one_out_shuffles_no_matches(run_within):
     run_within(4, knn_regression.knn_leave_one_out, knn_regression_sql.LEAVE_ONE_OUT_ERRORS)
 
 
+def test_a_holdout_and_its_refit_shuffle_no_matches(run_within):
+    run_within(6, knn_regression.knn_holdout_refit, knn_regression_sql.PREDICTIONS_WITH_BEST_K, HOLDOUT_ROWS)
+
+
 def test_approximate_predictions_shuffle_no_matches(run_within):
     assert run_within(4, knn_regression.knn_regress_approx).num_rows == ROWS
 
