@@ -117,6 +117,10 @@ def test_approximate_predictions_shuffle_no_matches(run_within):
     assert run_within(4, knn_regression.knn_regress_approx).num_rows == ROWS
 
 
+def test_a_comparison_of_regressors_shuffles_no_matches(run_within):
+    assert run_within(6, studies.compare_regressors, schedule=Schedule(1, 1)).num_rows == 3
+
+
 def test_an_exact_join_shuffles_no_matches(run_within):
     run_within(4, knn_regression.knn_join, knn_regression_sql.NEAREST_LABELLED)
 
