@@ -42,6 +42,12 @@ class Euclidean:
         return np.sqrt(distances)
 
 
+class Codes(Euclidean):
+    """Straight-line distance between the codes of categories, of which many rows share each combination."""
+
+    mostly_copies = True
+
+
 class Mismatches:
     """The number of differing codes. It orders rows as the Euclidean distance of their one-hot encodings does."""
 

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.kernels.distances import Euclidean, Mismatches
+from foldwise.kernels.distances import Codes, Mismatches
 from foldwise.operators.knn import classification_errors, classify, holdout_sweep_by_dataset, label_index, per_k
 from foldwise.operators.lookup import lookup_join
 from foldwise.operators.metrics import split_accuracies
@@ -22,7 +22,7 @@ from foldwise.sources.lines import accepted, count_rejected, parse_whitespace
 from foldwise.sources.samples import SPLITS, class_samples
 from foldwise.sources.tables import ATTRIBUTES, read_table
 
-ENCODINGS = {"codes": Euclidean, "one_hot": Mismatches}
+ENCODINGS = {"codes": Codes, "one_hot": Mismatches}
 
 
 def knn_classify(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -16,7 +16,7 @@ from foldwise.operators import neighbours
 from foldwise.operators.distance_profile import distance_profile
 from foldwise.operators.knn import classify, label_index, per_k
 from foldwise.operators.neighbours import NeighbourIndex, NeighbourList, TargetMeans
-from foldwise.plans import knn_regression, knn_regression_sql
+from foldwise.plans import knn_classification, knn_regression, knn_regression_sql
 from foldwise.runtime.files import open_in_task
 from foldwise.runtime.workspace import shared_root
 from tests import brute_force
@@ -95,6 +95,14 @@ def test_a_tied_vote_is_positive_and_k_is_capped_at_the_rows_there_are(spark):
     assert classify(label_index(known, 500, Mismatches), queries, 500).collect() == [(1, 1, 0.5, 1)]
 
 
+def test_repeated_codes_are_thinned_out_before_any_cut(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 10_000)
+    known = spark.range(3000).selectExpr("1 AS dataset_id", "id", "array(id % 3, id % 4) AS features", "0 AS label")
+    index = label_index(known, 5, knn_classification.ENCODINGS["codes"])
+    assert (len(index.levels), index.cells.rows) == (0, 12 * 5)
+    assert sorted(row.id for row in index.cells.frame.collect()) == list(range(12 * 5))
+
+
 def test_the_smallest_k_with_the_least_error_wins_and_nan_never_does(spark):
     sweep = spark.sql("SELECT array(double('nan'), 1D, 1D) AS errors")
     assert [row.k for row in per_k(sweep, [1, 5, 3]).where("is_best").collect()] == [3]
