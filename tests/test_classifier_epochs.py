@@ -12,6 +12,7 @@ from foldwise.operators import classifier_epochs
 from foldwise.operators.classifier_epochs import Course, store_blocks, train_blocks
 from foldwise.operators.classifiers import train_classifiers
 from foldwise.presets import NETWORK_CLASSIFIER, SEED, TRAINED_CLASSIFIERS, Config
+from foldwise.runtime import session
 from tests import brute_force
 from tests.events import logged_events
 from tests.test_classifiers import UNSCALED, categorical_datasets, logistic_hits, loss_of
@@ -84,6 +85,20 @@ def test_a_dataset_divided_among_tasks_gets_the_same_weights_and_its_rows_stay_p
     assert events.shuffled_bytes < 2 * 15_000 * 4 * (6 + 4)
 
 
+def test_an_epoch_of_many_blocks_starts_one_task_per_core(spark, settings, monkeypatch, tmp_path):
+    def tasks_of(epochs: int) -> int:
+        with logged_events(spark, tmp_path) as events:
+            train_blocks(blocks, Course([NETWORK_CLASSIFIER], epochs))
+        return len(events.task_metrics)
+
+    settings("spark.sql.shuffle.partitions", 12)
+    monkeypatch.setattr(session, "is_local", lambda spark: False)
+    monkeypatch.setattr(classifier_epochs, "BLOCK_VALUES", 12_000)
+    blocks = store_blocks(samples_of(spark, [12_000]), Course([NETWORK_CLASSIFIER]))
+    # One more task averages the dataset's models.
+    assert tasks_of(2) - tasks_of(1) == spark.sparkContext.defaultParallelism + 1
+
+
 def test_all_families_read_one_stored_copy_of_the_rows(spark, tmp_path):
     wide = np.random.default_rng(2).normal(size=(3000, 64))
     samples, single_precision = samples_of(spark, [3000], wide, LABELS[:3000]), wide.size * 4
