@@ -12,7 +12,7 @@ from foldwise.operators import classifier_epochs
 from foldwise.operators.classifier_epochs import Course, store_blocks, train_blocks
 from foldwise.operators.classifiers import train_classifiers
 from foldwise.presets import NETWORK_CLASSIFIER, SEED, TRAINED_CLASSIFIERS, Config
-from foldwise.runtime import session
+from foldwise.runtime import session, tasks
 from tests import brute_force
 from tests.events import logged_events
 from tests.test_classifiers import UNSCALED, categorical_datasets, logistic_hits, loss_of
@@ -99,6 +99,14 @@ def test_an_epoch_of_many_blocks_starts_one_task_per_core(spark, settings, monke
     assert tasks_of(2) - tasks_of(1) == spark.sparkContext.defaultParallelism + 1
 
 
+def test_divided_datasets_do_not_count_on_another_job_to_ship_the_package(spark, monkeypatch):
+    monkeypatch.setattr(classifier_epochs, "BLOCK_VALUES", 6000)
+    monkeypatch.setattr(tasks, "_shipped", set())
+    course = Course([NETWORK_CLASSIFIER], 1)
+    classifier_epochs._train_divided_datasets(store_blocks(samples_of(spark, [1000]), course), 2, 1, course, None)
+    assert tasks._shipped == {spark.sparkContext.applicationId}
+
+
 def test_all_families_read_one_stored_copy_of_the_rows(spark, tmp_path):
     wide = np.random.default_rng(2).normal(size=(3000, 64))
     samples, single_precision = samples_of(spark, [3000], wide, LABELS[:3000]), wide.size * 4
