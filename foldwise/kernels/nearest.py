@@ -18,6 +18,8 @@ LEAF_ROWS = 128
 BLOCK_QUERIES = 2**12
 BLOCK_MATCHES = 2**17
 TILE_PAIRS = 2**15
+# A cell remembers the screening form of so many leaves. That of all its leaves would nearly double its size.
+KEPT_LEAVES = 128
 # Distances that agree in this many bits tie, so that rounding cannot separate equally distant rows.
 DISTANCE_BITS = 42
 
@@ -162,6 +164,8 @@ class Cell:
     def _encoded(self, leaf: int) -> np.ndarray:
         """A leaf's rows as the metric screens them. That waits for the first visit, to keep a stored cell small."""
         if leaf not in self._encodings:
+            if len(self._encodings) >= KEPT_LEAVES:
+                self._encodings.popitem()
             rows = self.leaves[leaf]
             centred, standing = self.columns[:, rows].T - self.regions.origin, self.ranks[rows] / len(self.ranks)
             self._encodings[leaf] = self.metric.encode_points(centred, standing)

@@ -45,7 +45,8 @@ from foldwise.runtime.workspace import Measured, measure
 
 log = logging.getLogger(__name__)
 
-CELL_BYTES = 32 * 2**20
+# A task holds a few cells while it searches, and several copies of one while it prepares it.
+CELL_BYTES = 16 * 2**20
 # One level cuts a cell into at most 2 ** 8 parts, aiming at this filling and sampling this many rows for each.
 MAX_CUT_DEPTH = 8
 TARGET_FILL = 0.7
