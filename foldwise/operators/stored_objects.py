@@ -1,11 +1,11 @@
 """Objects of bounded size that are built once per key, and read from the shared folder by the tasks that need them."""
 
-import io
 import pickle
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
@@ -22,7 +22,10 @@ PIECE_BYTES = 2**19
 
 @dataclass(frozen=True)
 class StoredObjects:
-    """A Parquet table in ``folder`` that has one partition per key."""
+    """A Parquet table in ``folder`` that has one partition per key.
+
+    An object's arrays are stored as parts of their own beside its outline, so that they are read into place.
+    """
 
     folder: str
 
@@ -33,14 +36,12 @@ class StoredObjects:
         path = f"{shared_root(spark)}/objects-{uuid.uuid4().hex}"
 
         def in_pieces(group: pa.Table) -> pa.Table:
-            content = pickle.dumps(build(group), pickle.HIGHEST_PROTOCOL)
-            bounds = pa.array([*range(0, len(content), PIECE_BYTES), len(content)], pa.int32())
-            buffers = [None, bounds.buffers()[1], pa.py_buffer(content)]
-            pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-            names = [_name_of(group[key][0].as_py())] * len(pieces)
-            return pa.table({"name": names, "start": bounds[:-1], "piece": pieces})
-
-        pieces = map_groups(rows, [key], in_pieces, "name string, start int, piece binary")
+            name, arrays = _name_of(group[key][0].as_py()), []
+            outline = pickle.dumps(build(group), pickle.HIGHEST_PROTOCOL, buffer_callback=arrays.append)
+            parts = [memoryview(outline), *(array.raw() for array in arrays)]
+            return pa.concat_tables(_pieces_of(name, number, part) for number, part in enumerate(parts))
+
+        pieces = map_groups(rows, [key], in_pieces, "name string, part int, size int, start int, piece binary")
         pieces.write.options(**FEW_LARGE_ROWS).parquet(path, partitionBy="name", compression="none")
         return cls(qualified(spark, path))
 
@@ -48,13 +49,25 @@ class StoredObjects:
         """Inside a task: the object of a key, or None if the key had no rows."""
         system, folder = open_in_task(self.folder)
         entries = system.get_file_info(FileSelector(f"{folder}/name={_name_of(key)}", allow_not_found=True))
-        paths, content = [entry.path for entry in entries if entry.extension == "parquet"], io.BytesIO()
-        for path in paths:
-            with pq.ParquetFile(path, filesystem=system) as file:
+        parts = {}
+        for path in (entry.path for entry in entries if entry.extension == "parquet"):
+            with pq.ParquetFile(path, filesystem=system, buffer_size=PIECE_BYTES) as file:
                 for row in file.iter_batches(1, use_threads=False):
-                    content.seek(row["start"][0].as_py())
-                    content.write(row["piece"][0].as_buffer())
-        return pickle.loads(content.getbuffer()) if paths else None
+                    number, size, start = (row[name][0].as_py() for name in ("part", "size", "start"))
+                    if number not in parts:
+                        parts[number] = np.empty(size, np.uint8)
+                    piece = np.frombuffer(row["piece"][0].as_buffer(), np.uint8)
+                    parts[number][start : start + len(piece)] = piece
+        return pickle.loads(parts[0], buffers=[parts[number] for number in range(1, len(parts))]) if parts else None
+
+
+def _pieces_of(name: str, number: int, part: memoryview) -> pa.Table:
+    """Rows that refer to the bytes of a part without copying them. An empty part gets a row too."""
+    bounds = pa.array([0, *range(PIECE_BYTES, len(part), PIECE_BYTES), len(part)], pa.int32())
+    count, buffers = len(bounds) - 1, [None, bounds.buffers()[1], pa.py_buffer(part)]
+    labels = {"name": name, "part": pa.scalar(number, pa.int32()), "size": bounds[-1]}
+    columns = {label: pa.repeat(value, count) for label, value in labels.items()}
+    return pa.table(columns | {"start": bounds[:-1], "piece": pa.Array.from_buffers(pa.binary(), count, buffers)})
 
 
 def _name_of(key: str) -> str:
