@@ -50,16 +50,23 @@ def runs(rows: pa.RecordBatch | pa.Table, key: str) -> Iterator[tuple[object, pa
 
 
 def combined(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Concatenate consecutive batches until they reach the target size."""
+    """Concatenate consecutive batches until they reach the target size. They are not held beside the result."""
     waiting, size = [], 0
+
+    def drained() -> pa.RecordBatch:
+        whole = pa.concat_batches(waiting)
+        waiting.clear()
+        return whole
+
     for batch in batches:
         waiting.append(batch)
         size += batch.nbytes
+        del batch
         if size >= target_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
+            size = 0
+            yield drained()
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield drained()
 
 
 def pack_rows(batch: pa.RecordBatch) -> bytes:
