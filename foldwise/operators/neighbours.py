@@ -40,7 +40,7 @@ from foldwise.operators.lookup import OUTPUT_BYTES, Handler, lookup_join, map_be
 from foldwise.operators.ranking import top_rows
 from foldwise.operators.stored_objects import StoredObjects
 from foldwise.runtime.session import small_frame, task_count
-from foldwise.runtime.tasks import Batches, map_batches, map_groups, schema_with
+from foldwise.runtime.tasks import Batches, map_batches, map_groups, releasing, schema_with
 from foldwise.runtime.workspace import Measured, measure
 
 log = logging.getLogger(__name__)
@@ -166,7 +166,7 @@ class NeighbourIndex:
         homed = measure(_pass_through(rows.withColumn("_margin", F.lit(math.inf)), self.levels))
         large = homed.projected(homed.frame.where(self._is_stored))
         placed = _dealt(large, self._forecast(large, search))
-        found = map_batches(placed, partial(search.all_visits, self._stored), answered)
+        found = map_batches(placed, releasing(partial(search.all_visits, self._stored)), answered)
         if not self.by:
             return found
         small, cells = (side.where(~self._is_stored) for side in (homed.frame, self.cells.frame))
@@ -201,7 +201,7 @@ class NeighbourIndex:
         stride = 1 + homed.rows // (FORECAST_QUERIES_PER_TASK * task_count(spark))
         sample = homed.frame.where(f"pmod(xxhash64(id), {stride}) = 0")
         by_home = sample.repartition(spark.sparkContext.defaultParallelism, "_cell").sortWithinPartitions("_cell")
-        count_visits = partial(search.count_visits, self._stored)
+        count_visits = releasing(partial(search.count_visits, self._stored))
         counts = map_batches(by_home, count_visits, "home string, settled long, unsettled long, visits long").collect()
         loads = defaultdict(int)
         for row in counts:

@@ -76,6 +76,20 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
     return frame.mapInArrow(function, schema)
 
 
+def releasing(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The function, followed by handing the memory that it has freed back to the system.
+
+    Workers outlive their tasks, and their allocators would keep that memory while other workers train beside them.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that needs this package. The caller must bound the size of a group."""
     ship_package(frame.sparkSession)
