knn_k_sweep_regression: search one pool of nearby rows per area

Symptom: A search for 500 neighbours cost more per query the more cells the index had.
Evidence: The search stage took 40 of 53 task seconds on 200,000 rows. Each small group of queries read and encoded the neighbouring cells again, under a loose radius, and one outlier drew in most cells.
Fix: Bound each radius from the surrounding leaves, gather an area's nearby rows once into a pool no larger than a cell, and search only that. Outliers visit the other cells together. The neighbours are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1318 -> 972 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 16484 -> 7812 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 170 -> 68 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1403 -> 1071 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -9,6 +9,10 @@ Each cell is prepared once and stored in the shared folder. A query is shuffled
 home. That task reads the cells they touch, one at a time, and merges the matches itself. So no match and no copy of a
 cell is shuffled, and the shuffle grows neither with k nor with the number of cells or tasks.
 
+With a large k a task has room for the matches of few queries, and would read the same cells again for every few.
+So it pools the rows around each area of the home and searches that pool alone. Only the queries that no pool serves
+visit other cells, and those with unusually wide balls, which may touch every cell, do so together.
+
 Wide vectors are cut around pivots instead, whose bounds do not weaken with the number of dimensions. Where the data
 has so little structure that a query touches most cells anyway, these simply stream past the queries.
 
@@ -35,6 +39,7 @@ from foldwise.kernels.arrow import combined, runs, to_lists, to_matrix, to_vecto
 from foldwise.kernels.distances import Euclidean, Metric
 from foldwise.kernels.nearest import Cell, EmptyCell, Matches, Partitioning, grouped
 from foldwise.kernels.pivots import Pivots
+from foldwise.kernels.pools import Pool
 from foldwise.kernels.regions import Regions
 from foldwise.operators.lookup import OUTPUT_BYTES, Handler, lookup_join, map_beside_context, map_with_context
 from foldwise.operators.ranking import top_rows
@@ -57,6 +62,13 @@ QUERY_BYTES = 12 * 2**20
 BLOCK_QUERIES = 2048
 # Queries visit other cells in groups that have room for about so many matches.
 GROUP_MATCHES = 2**18
+# Exact searches for more neighbours than this use pools. One is no larger than a cell, and has room for so many times
+# the rows of its area. It is worth making for the queries of so many groups.
+POOLED_K = 128
+POOL_TO_AREA = 8
+MIN_POOLED_GROUPS = 2
+# A ball is wide if its squared radius is so many times the median of its area, in which equal radii count once.
+WIDE_BALL = 4
 # How many cells besides its home, and how many cuts, a task keeps for its next group.
 KEPT_CELLS = 2
 KEPT_CUTS = 16
@@ -318,7 +330,7 @@ class _IndexReader:
             found.k = k
             return found
 
-        self.home_cell, self.other_cell = lru_cache(1)(cell), lru_cache(KEPT_CELLS)(cell)
+        self._cell, self.home_cell, self.other_cell = cell, lru_cache(1)(cell), lru_cache(KEPT_CELLS)(cell)
         self._cuts = [lru_cache(KEPT_CUTS)(level.read) for level in stored.cuts]
 
     def homes(self, batches: Batches) -> Iterator[tuple[str, Cell | EmptyCell, pa.RecordBatch]]:
@@ -342,6 +354,14 @@ class _IndexReader:
                     visitors[f"{name}/{part}"][block[rows[visits]]] = True
             waiting += visitors.items()
 
+    def fill(self, pool: Pool, home: str, points: np.ndarray, radius: np.ndarray) -> None:
+        """Add each cell that the pool's queries touch, unless those that do have been given up."""
+        for name, places in self.touched(home, points, radius):
+            if places[0] < pool.served:
+                cell = self.home_cell(name) if name == home else self._cell(name)
+                if isinstance(cell, Cell):
+                    pool.add(cell, places[0])
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -372,7 +392,8 @@ class _Search:
         """Answer queries that come sorted by home, from every cell that their balls touch."""
         index = _IndexReader(stored, self.k)
         for home, cell, queries in index.homes(batches):
-            yield from combined(self._from_home(index, home, cell, queries), OUTPUT_BYTES)
+            answers = self._by_area if isinstance(cell, Cell) and self._pools(queries.num_rows) else self._from_home
+            yield from combined(answers(index, home, cell, queries), OUTPUT_BYTES)
 
     def count_visits(self, stored: _StoredIndex, batches: Batches) -> Batches:
         """Per home: the queries that it settles, the others, and the cells that those touch."""
@@ -386,6 +407,44 @@ class _Search:
             counts = {"settled": [inside.sum()], "unsettled": [(~inside).sum()], "visits": [visits]}
             yield pa.record_batch({"home": [home], **counts})
 
+    def _pools(self, queries: int) -> bool:
+        """Whether a pool can answer this search, and is worth making for so many queries."""
+        suits = self.reach == 1 and self.metric is Euclidean and self.partitioning is Regions and self.k > POOLED_K
+        return suits and queries * self.k >= MIN_POOLED_GROUPS * self.group_matches
+
+    def _by_area(self, index: _IndexReader, home: str, cell: Cell, queries: pa.RecordBatch) -> Batches:
+        """Answer each query from its home if its ball stays there, else from its area's pool, else by visits."""
+        points, carried, is_open = to_matrix(queries["features"]), _carried(queries), np.ones(queries.num_rows, bool)
+        fine_cell = partial(Cell, k=self.k, metric=self.metric, fine=True)
+
+        def answer_from(known: Cell, places: np.ndarray) -> Batches:
+            is_open[places] = False
+            for block, matches in known.search(points[places], radius[places]) if len(places) else ():
+                yield from self._answered(carried.take(places[block]), matches)
+
+        # The finer home, and then each pool, takes the room of the cells that visits have kept.
+        index.other_cell.cache_clear()
+        finer = fine_cell(cell.take(slice(None)))
+        radius, regions = finer.bounds(points), finer.regions
+        yield from answer_from(finer, np.flatnonzero(radius < np.asarray(queries["_margin"])))
+        del finer
+
+        room = CELL_BYTES // (8 * (4 + points.shape[1] + cell.targets.shape[1]))
+        area_depth = min(regions.depth, (POOL_TO_AREA * len(cell.ids) // room).bit_length())
+        is_wide = np.isinf(radius)
+        for _, area in grouped(regions.locate(points) >> (regions.depth - area_depth)):
+            is_wide[area] |= radius[area] / WIDE_BALL > np.median(np.unique(radius[area]))
+            places = area[is_open[area] & ~is_wide[area]]
+            places = places[np.argsort(radius[places], kind="stable")]
+            if self._pools(len(places)):
+                pool = Pool(regions, points[places], radius[places], room)
+                index.fill(pool, home, points[places], radius[places])
+                if self._pools(pool.served):
+                    yield from answer_from(fine_cell(pool.drained()), places[: pool.served])
+        for visitors in (is_open & ~is_wide, is_open & is_wide):
+            if visitors.any():
+                yield from self._from_home(index, home, cell, queries.filter(visitors))
+
     def _from_home(self, index: _IndexReader, home: str, cell: Cell | EmptyCell, queries: pa.RecordBatch) -> Batches:
         """A cell answers leaf by leaf, so the unsettled queries of a group lie close together and touch few others."""
         points, margins, carried = to_matrix(queries["features"]), np.asarray(queries["_margin"]), _carried(queries)
