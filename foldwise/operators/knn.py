knn_repeated_holdout: share one index and search among the seeds

Symptom: Every seed stored, shuffled and searched its own copy of nearly the same training rows.
Evidence: On 200,000 rows, building the cells read 780,175 rows and 106 of the 156 MB shuffled, and the search took 58 task seconds.
Fix: Index each row once with a flag per seed, search once per held-out row for somewhat more neighbours, and let each seed take its first k. A seed with a row that finds too few is measured again on its own index, so results stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2175 -> 1352 s, shuffle 1.55 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 27880 -> 13328 s, shuffle 9.27 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 227 -> 132 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 1 GB of input CPU 2096 -> 1484 s, shuffle 1.55 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 252 -> 105 MB.

@@ -1,6 +1,9 @@
 """Nearest-neighbour regression and classification, and their errors for many values of k from one search."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +13,15 @@ from foldwise.functions.losses import euclidean_error
 from foldwise.functions.vectors import MAX_UNROLLED
 from foldwise.kernels.distances import Metric
 from foldwise.operators.neighbours import NeighbourIndex, TargetMeans
-from foldwise.operators.splits import holdout, holdout_by_group
+from foldwise.operators.shared_index import SharedIndex
+from foldwise.operators.splits import held_out_rows, holdout, holdout_by_group
 from foldwise.presets import HOLDOUT_SHARE
+from foldwise.runtime.tasks import in_parallel
 from foldwise.runtime.workspace import Measured, checkpoint
 
 DATASET = "dataset_id"
+# Every seed that shares an index adds a flag to its rows and matches.
+SEEDS_PER_INDEX = 5
 
 
 def regress(index: NeighbourIndex, queries: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
@@ -47,6 +54,33 @@ def holdout_sweep(samples: Measured, ks: Sequence[int], share: float = HOLDOUT_S
     return per_k(sweep, ks).select("k", "error", "is_best")
 
 
+def holdout_errors_by_seed(samples: Measured, splits: Measured, seeds: Sequence[int], ks: Sequence[int]) -> DataFrame:
+    """Each seed's ``n`` and ``errors``. ``splits`` has the samples' ``holdout`` for every ``seed``.
+
+    The seeds share an index and a search. Where held-out rows lie so close together that this leaves one of them
+    without enough neighbours, their seed is measured again on an index of its own.
+    """
+    sweeps, pending = [], set(seeds)
+    for sharing in batched(seeds, SEEDS_PER_INDEX):
+        parts = (partial(held_out_rows, splits.frame.where(f"seed = {seed:d}"), seed) for seed in sharing)
+        sizes, conditions = zip(*in_parallel(samples.frame.sparkSession, *parts))
+        if not 0 < max(sizes) < samples.rows:
+            continue
+        held_out = dict(zip(sharing, conditions))
+        index = SharedIndex(samples, max(ks), "seed", held_out, 1 - max(sizes) / samples.rows)
+        seeds_of_row = F.array_compact(F.array(*(F.when(condition, seed) for seed, condition in held_out.items())))
+        queries = samples.frame.where(reduce(or_, conditions)).withColumn("seed", seeds_of_row)
+        sweep = checkpoint(regression_errors(index, queries, ks, ["seed"]))
+        whole = [row.seed for row in sweep.collect() if row.n == sizes[sharing.index(row.seed)]]
+        sweeps.append(sweep.where(F.col("seed").isin(whole)))
+        pending -= set(whole)
+    if pending:
+        rows = splits.frame.where(F.col("seed").isin(pending))
+        index = NeighbourIndex(splits.projected(rows.where("split = 'train'")), max(ks), by="seed")
+        sweeps.append(regression_errors(index, rows.where("split = 'val'"), ks, ["seed"]))
+    return reduce(DataFrame.unionByName, sweeps)
+
+
 def label_index(known: DataFrame, k: int, metric: Metric, by: str | None = DATASET) -> NeighbourIndex:
     """An index of ``id, features, label`` in which, by default, every dataset is a problem of its own."""
     return NeighbourIndex(known.withColumn("targets", F.expr("array(double(label))")), k, metric, by)

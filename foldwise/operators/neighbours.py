@@ -84,7 +84,7 @@ class NeighbourList:
     column = "neighbours"
     kind = pa.list_(pa.struct({"id": pa.int64(), "distance": pa.float64(), "targets": pa.list_(pa.float64())}))
 
-    def summarize(self, matches: Matches, metric: Metric) -> pa.Array:
+    def summarize(self, queries: pa.RecordBatch, matches: Matches, metric: Metric) -> pa.Array:
         fields = [pa.array(matches.ids), pa.array(metric.report(matches.distances)), to_vectors(matches.targets)]
         return to_lists(pa.StructArray.from_arrays(fields, ["id", "distance", "targets"]), matches.counts)
 
@@ -108,7 +108,7 @@ class TargetMeans:
     def k(self) -> int:
         return max(self.ks)
 
-    def summarize(self, matches: Matches, metric: Metric) -> pa.Array:
+    def summarize(self, queries: pa.RecordBatch, matches: Matches, metric: Metric) -> pa.Array:
         filled = np.arange(matches.counts.max()) < matches.counts[:, None]
         sums = np.zeros((*filled.shape, matches.targets.shape[1]))
         sums[filled] = matches.targets
@@ -161,7 +161,7 @@ class NeighbourIndex:
         neighbour, and the index must have been built for one more. A ``reach`` below 1 makes the search approximate:
         it skips the parts of space that lie beyond that fraction of the radius found near the query.
         """
-        search = _Search(answer, self.metric, self.partitioning, exclude_self, reach, GROUP_MATCHES)
+        search = _Search(answer, self.metric, self.partitioning, exclude_self, reach, self._group_matches)
         if not 1 <= search.k <= self.k:
             raise ValueError(f"this index finds 1 to {self.k} neighbours, not {search.k}")
         if not 0 < reach <= 1:
@@ -193,6 +193,10 @@ class NeighbourIndex:
     def cell_count(self) -> int:
         return self.cells.frame.select("_cell").distinct().count()
 
+    @property
+    def _group_matches(self) -> int:
+        return GROUP_MATCHES
+
     @property
     def _is_stored(self) -> Column:
         """Of several problems, the uncut ones may be too many for a file each, and meet their queries in a shuffle.
@@ -493,7 +497,7 @@ class _Search:
         if not found.all():
             queries, matches = queries.filter(found), matches.of_queries(found)
         if queries.num_rows:
-            yield with_columns(queries, **{self.answer.column: self.answer.summarize(matches, self.metric)})
+            yield with_columns(queries, **{self.answer.column: self.answer.summarize(queries, matches, self.metric)})
 
 
 def _carried(queries: pa.RecordBatch) -> pa.RecordBatch:

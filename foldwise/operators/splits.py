@@ -44,6 +44,12 @@ def holdout(samples: Measured, share: float = HOLDOUT_SHARE, seed: int = SEED) -
     return _cut(samples, {"train": int(samples.rows * (1 - share))}, "val", seed)
 
 
+def held_out_rows(split: DataFrame, seed: int = SEED) -> tuple[int, Column]:
+    """How many rows a ``holdout`` has set aside, and a condition on ``id`` that finds them again without a join."""
+    rows, first_key = split.where("split = 'val'").select(F.count("*"), F.min(shuffle_key(seed))).first()
+    return rows, shuffle_key(seed) >= (first_key or _AFTER_EVERY_KEY)
+
+
 def holdout_by_group(samples: DataFrame, by: str, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """As ``holdout``, exactly within every group. Also adds ``n_train``, the group's number of 'train' rows."""
     _check_shares(share)
