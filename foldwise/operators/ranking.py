write_search_results: rank and write each search in one shuffle

Symptom: Exporting 7 MB of trials wrote 55 MB of shuffle and read 70 MB.
Evidence: The rows were range-partitioned (11.5 MB, and 14.8 MB read again to sample them) and joined with offsets (9.5 MB), only to be gathered by search again for their files (9.4 MB).
Fix: A file is one task's work anyway, so with_position can now hand over whole groups in order, and export_ranking writes them as they lie. Reruns are still reduced before the first shuffle, and no broadcast is added.
Effect: at 1 GB of input CPU 1182 -> 1088 s, shuffle 0.57 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3809 -> 3713 s, shuffle 3.39 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1080 -> 1085 s, shuffle 0.48 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -21,12 +21,21 @@ def top_rows(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> D
     return frame.withColumn("rank", rank).where(f"rank <= {count}")
 
 
-def with_position(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def with_position(frame: DataFrame, by: Sequence[str], order: Order, whole_groups: bool = False) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``. The order must have no ties.
 
     A window would sort a whole group in one task. Here the rows are range-partitioned instead, so a large group
-    spans many tasks, and each piece learns only how many rows come before it.
+    spans many tasks, and each piece learns only how many rows come before it. Rows without a group drop out.
+
+    A caller that needs each group in one task anyway asks for ``whole_groups``. It gets them so, and in order, from a
+    single shuffle.
     """
+    if whole_groups:
+        grouped = frame.where(" AND ".join(f"{name} IS NOT NULL" for name in by))
+        ordered = grouped.repartition(task_count(frame.sparkSession), *by).sortWithinPartitions(*by, *order)
+        group = Window.partitionBy(*by)
+        numbers = {"position": F.row_number().over(group.orderBy(*order)), "group_size": F.count("*").over(group)}
+        return ordered.withColumns({name: number.cast("long") for name, number in numbers.items()})
     ranges = frame.repartitionByRange(task_count(frame.sparkSession), *by, *order)
     pieces = ranges.sortWithinPartitions(*by, *order).withColumn("_piece", F.spark_partition_id())
     return number_pieces(pieces, by, ["_piece"]).drop("_piece")

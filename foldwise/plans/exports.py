@@ -43,6 +43,6 @@ def write_search_results(spark: SparkSession, tables_dir: str, output_dir: str |
     """Export each search's ranking to ``rankings/search_id=<search>`` as a comma file; returns it as read back."""
     path = f"{output_folder(spark, output_dir, 'search-exports')}/rankings"
     latest = latest_trials(flatten_parameters(read_table(spark, tables_dir, "search_trials")), *RANKING_COLUMNS)
-    ranking = with_position(latest, ["search_id"], best_first()).withColumnRenamed("position", "rank")
-    export_ranking(ranking.withColumn("hidden", F.expr("array_join(hidden, ',')")), path, by="search_id")
+    ranking = with_position(latest, ["search_id"], best_first(), whole_groups=True)
+    export_ranking(ranking.withColumn("hidden", F.expr("array_join(hidden, ',')")), path, by="search_id", in_order=True)
     return read_ranking(spark, path, by="search_id")
