knn_repeated_holdout: visit other cells in smaller groups

Symptom: The shared index raised the Python workers' memory on a large table.
Evidence: The seeds' flags make each match larger, and a group still held two blocks of matches.
Fix: Lower the shared index's limit so that a group closes after about one block.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2175 -> 1352 s, shuffle 1.55 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 27880 -> 13328 s, shuffle 9.27 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 227 -> 132 s, peak JVM execution memory of a task 369 -> 252 MB; with hot keys, at 1 GB of input CPU 2096 -> 1484 s, shuffle 1.55 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 48 -> 47 s, peak JVM execution memory of a task 252 -> 105 MB.

@@ -55,7 +55,7 @@ class SharedIndex(NeighbourIndex):
     @property
     def _group_matches(self) -> int:
         """The flags make every match larger."""
-        return super()._group_matches // (1 + math.ceil(len(self.problems) / (2 + self.target_width)))
+        return super()._group_matches // (2 + math.ceil(len(self.problems) / (2 + self.target_width)))
 
 
 def _ample_neighbours(k: int, share: float, rows: int) -> int:
